@@ -44,7 +44,7 @@ def deflate_matrix(spark: SparkSession, folder: str) -> DataFrame:
     pairs = spectral.power_iteration(matrix)
     publish_eigenpairs(pairs, scratch_path(spark, "removed"))
     cells = matrix.entries.where("i <= j").withColumnRenamed("value", "weight")
-    return deflate(cells, pairs.values.sum(), pairs.vectors.select("idx", "vec[0] AS entry"))
+    return deflate(cells, pairs.values.sum(), pairs.vectors.select("idx", "get(vec, 0) AS entry"))
 
 
 def cooccurrence_eigenvector(spark: SparkSession, folder: str) -> DataFrame:
