@@ -33,8 +33,12 @@ class Version:
     notes: dict[str, Any]
     schemas: dict[str, Any]
 
+    @property
+    def folder(self) -> str:
+        return f"{self.root}/{self.name}"
+
     def path(self, output: str) -> str:
-        return f"{self.root}/{self.name}/{output}"
+        return f"{self.folder}/{output}"
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
@@ -44,7 +48,7 @@ class Version:
 
     def write_text(self, file: str, text: str) -> None:
         """Write a short report as one plain file."""
-        Folder(self.spark, f"{self.root}/{self.name}").create(file, text)
+        Folder(self.spark, self.folder).create(file, text)
 
     def read(self, table: str) -> DataFrame:
         return read_versions([self], table)
