@@ -55,15 +55,18 @@ def lengths(matrix: np.ndarray) -> np.ndarray:
     return np.sqrt(np.einsum("...i,...i->...", matrix, matrix))
 
 
-def stable_order(codes: np.ndarray) -> np.ndarray:
-    """A stable argsort of non-negative integers.
+def pop_highest(values: np.ndarray, n: int) -> np.ndarray:
+    """The columns of each row's ``n`` highest values, the first on ties, and -1 where only ``-inf`` is left.
 
-    Where code and position fit one word together, a plain sort does it several times faster.
+    Overwrites the values that it picks. For a short list, a few scans are far quicker than a partial sort.
     """
-    bits = len(codes).bit_length()
-    if int(codes.max(initial=0)).bit_length() + bits > 63:
-        return np.argsort(codes, kind="stable")
-    return np.sort(codes.astype(np.int64) << bits | np.arange(len(codes))) & ((1 << bits) - 1)
+    rows = np.arange(len(values))
+    picks = np.empty((len(values), n), np.int64)
+    for place in range(n):
+        best = values.argmax(axis=1)
+        picks[:, place] = np.where(values[rows, best] > -np.inf, best, -1)
+        values[rows, best] = -np.inf
+    return picks
 
 
 def run_positions(run_lengths: np.ndarray) -> np.ndarray:

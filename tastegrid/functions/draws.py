@@ -17,12 +17,9 @@ def uniform_below(bound: str | int, seed: int, purpose: str, *keys: str) -> Colu
 
 def normal_vector(dim: int, deviation: float, seed: int, purpose: str, *keys: str) -> Column:
     """``dim`` independent normal values of mean 0, by the Box-Muller transform."""
-    radius, angle = (
-        f"((shiftrightunsigned({_hash_sql(seed, purpose, *keys, 'slot', half)}, 12) + 0.5D) / {2**52}D)"
-        for half in ("0", "1")
-    )
+    radius, angle = (f"(shiftrightunsigned(xxhash64(own, slot, {n}), 12) + 0.5D) / {2**52}D" for n in range(2))
     draw = f"{float(deviation)}D * sqrt(-2 * ln({radius})) * cos(2 * pi() * {angle})"
-    return F.expr(f"transform(sequence(1, {dim}), slot -> {draw})")
+    return F.expr(f"transform(array_repeat({_hash_sql(seed, purpose, *keys)}, {dim}), (own, slot) -> {draw})")
 
 
 def _hash_sql(seed: int, purpose: str, *keys: str) -> str:

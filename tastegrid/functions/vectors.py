@@ -1,8 +1,4 @@
-"""Expressions over ``array<double>`` columns. Arguments are column names or SQL expressions.
-
-Spark interprets array lambdas element by element, so short vectors of known length are written out term by
-term, which keeps them inside whole-stage code generation.
-"""
+"""Expressions over ``array<double>`` columns. Arguments are column names or SQL expressions."""
 
 from __future__ import annotations
 
@@ -14,7 +10,10 @@ from pyspark.sql import functions as F
 from tastegrid.functions.arrays import from_matrix, to_matrix
 
 INFINITY = "double('inf')"
-LONGEST_UNROLLED = 96
+
+# How many terms of a dot product fit one generated method, and how many are worth generating code for at all.
+TERMS_PER_METHOD = 12
+MOST_TERMS = 128
 
 
 def is_finite(value: str) -> Column:
@@ -31,10 +30,17 @@ def is_vector(vec: str, dim: int) -> Column:
 
 
 def dot(a: str, b: str, dim: int) -> Column:
-    """Dot product of two vectors of ``dim`` values."""
-    if dim > LONGEST_UNROLLED:
-        return F.expr(f"aggregate(zip_with({a}, {b}, (x, y) -> x * y), 0D, (total, x) -> total + x)")
-    return F.expr(_sum_sql([f"{a}[{i}] * {b}[{i}]" for i in range(dim)]))
+    """Dot product of two vectors of ``dim`` values.
+
+    Spark interprets array lambdas element by element, so the terms are written out. But whole-stage code
+    generation would put a long sum in one method, too large for the JVM to compile. Leaving the last terms to
+    a lambda has Spark generate the sum in small methods, which is ten times as fast.
+    """
+    written = dim if dim <= TERMS_PER_METHOD else min(dim - 1, MOST_TERMS)
+    terms = [f"{a}[{i}] * {b}[{i}]" for i in range(written)]
+    if written < dim:
+        terms.append(f"aggregate(sequence({written}, {dim - 1}), 0D, (total, i) -> total + {a}[i] * {b}[i])")
+    return F.expr(_sum_sql(terms))
 
 
 def euclidean_distance(a: str, b: str) -> Column:

@@ -21,7 +21,7 @@ def cluster_report(points: DataFrame, k: int) -> DataFrame:
     Every row repeats ``requested_k`` and ``average_diameter``, in which empty clusters count as 0.
     """
     centers = farthest_first_centers(points, k)
-    diameters = cluster_diameters(assign_clusters(points, centers), centers)
+    diameters = cluster_diameters(points, centers)
     average = diameters.selectExpr("coalesce(avg(diameter), 0)").first()[0]
     clusters = centers.table(points.sparkSession).join(diameters, "cluster_id")
     return clusters.select("cluster_id", "id", "vec", "n_points", "diameter").withColumns(

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import columns, distances, from_matrix, to_matrix
+from tastegrid.functions.arrays import columns, distances, from_matrix, lengths, to_matrix
 from tastegrid.functions.vectors import vector_sum
 from tastegrid.plans.folding import fold
 from tastegrid.plans.staging import small_table
@@ -81,46 +81,45 @@ def traverse(points: pa.Table, k: int) -> Centers:
     if not points.num_rows:
         return Centers(np.zeros(0, np.int64), np.zeros((0, 0)), np.zeros(0))
     points = points.sort_by("id")
-    vectors = np.asfortranarray(to_matrix(points["vec"]))
+    vectors = to_matrix(points["vec"])
+    centred = np.asfortranarray(vectors - vectors[0])
+    squares = lengths(centred) ** 2 * (1 - 1e-9)
     nearest = np.full(len(vectors), np.inf)
     chosen, gaps = [], []
     while len(chosen) < k and nearest[farthest := nearest.argmax()] > 0:
         chosen.append(farthest)
         gaps.append(nearest[farthest])
-        nearest = np.minimum(nearest, distances(vectors[[farthest]], vectors)[0])
+        # One product bounds all distances from below; only points that it cannot rule out are measured.
+        floors = squares + (squares[farthest] - centred @ (2 * centred[farthest]))
+        near = np.flatnonzero(~(floors > nearest * nearest))
+        apart = np.sqrt(np.square(vectors[near] - vectors[farthest]).cumsum(axis=1)[:, -1])
+        nearest[near] = np.minimum(nearest[near], apart)
     return Centers(columns(points, "id")[0][chosen], vectors[chosen], np.array(gaps))
 
 
 def assign_clusters(points: DataFrame, centers: Centers) -> DataFrame:
     """Add the nearest centre's ``cluster_id`` and ``distance`` to batch or streaming points, without a shuffle."""
-    return assign_to_prefixes(points, centers, [len(centers)]).drop("k")
-
-
-def assign_to_prefixes(points: DataFrame, centers: Centers, ks: list[int]) -> DataFrame:
-    """``(id, vec, k, cluster_id, distance)``: each point's nearest among the first ``k`` centres, for each k."""
     vectors = centers.vectors
 
-    def assign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            apart = distances(vectors, to_matrix(batch["vec"], vectors.shape[1]))
-            for k in ks:
-                labels = {
-                    "k": np.full(batch.num_rows, k, np.int32),
-                    "cluster_id": apart[:k].argmin(axis=0).astype(np.int32),
-                    "distance": apart[:k].min(axis=0),
-                }
-                yield pa.record_batch({"id": batch["id"], "vec": batch["vec"], **labels})
+    @F.arrow_udf("cluster_id int, distance double")
+    def nearest(vec: pa.Array) -> pa.Array:
+        apart = distances(vectors, to_matrix(vec, vectors.shape[1]))
+        fields = [apart.argmin(axis=0).astype(np.int32), apart.min(axis=0)]
+        return pa.StructArray.from_arrays(fields, ["cluster_id", "distance"])
 
-    schema = "id long, vec array<double>, k int, cluster_id int, distance double"
-    return points.select("id", "vec").mapInArrow(assign, schema)
+    return points.withColumn("_nearest", nearest("vec")).selectExpr(*points.columns, "_nearest.*")
 
 
-def cluster_sizes(assigned: DataFrame, centers: Centers) -> DataFrame:
+def cluster_sizes(points: DataFrame, centers: Centers) -> DataFrame:
     """``(cluster_id, id, n_points, radius, sse)`` for every centre, empty clusters included."""
-    totals = assigned.groupBy("cluster_id").agg(
-        F.expr("count(1) AS n_points"), F.expr("max(distance) AS radius"), F.expr("sum(distance * distance) AS sse")
+    members = assign_clusters(points, centers).groupBy("cluster_id")
+    totals = members.agg(
+        F.expr("count(1) AS n_points"),
+        F.expr("max(distance) AS radius"),
+        F.expr("sum(distance * distance) AS sse"),
     )
-    return centers.table(assigned.sparkSession).select("cluster_id", "id").join(totals, "cluster_id", "left").fillna(0)
+    clusters = centers.table(points.sparkSession).select("cluster_id", "id")
+    return clusters.join(totals, "cluster_id", "left").fillna(0)
 
 
 def refine_centers(points: DataFrame, centers: Centers, iterations: int) -> Centers:

@@ -1,34 +1,62 @@
 """Cluster diameters without comparing all pairs of members.
 
-Two sweeps to the farthest member find a long pair. A longer one must have both ends far from any pivot, since
-its length is at most the sum of their distances from it, and one end beyond half the length. That leaves a
-thin outer shell to compare, in tiles, with a thicker one.
+A few sweeps to the farthest member find a long pair. A longer one must have both ends far from any pivot,
+since its length is at most the sum of their distances from it, and one end beyond half that length. That
+leaves a thin outer shell to compare, in tiles, with a thicker one. Only the shells are ever shuffled.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import columns, distances, lengths, row_slices, to_matrix
+from tastegrid.functions.arrays import columns, distances, from_matrix, lengths, row_slices, to_matrix
 from tastegrid.functions.vectors import vector_sum
-from tastegrid.operators.centers import Centers, assign_clusters, assign_to_prefixes
+from tastegrid.operators.centers import Centers
 from tastegrid.plans.limits import block_vectors, pieces
 from tastegrid.plans.staging import checkpoint, small_table
 from tastegrid.plans.tiles import block_of, map_tiles
 
-DIAMETER_SCHEMA = "k int, cluster_id int, n_points long, radius double, diameter double, point_a long, point_b long"
+DIAMETER_SCHEMA = (
+    "k int, cluster_id int, n_points long, radius double, diameter double, point_a long, point_b long"
+)
+
+
+def cluster_diameters(points: DataFrame, centers: Centers, accuracy: float = 1.0) -> DataFrame:
+    """``(cluster_id, n_points, radius, diameter, point_a, point_b)`` for every centre.
+
+    ``diameter`` is the distance between the two members named, and provably at least ``accuracy`` times the
+    largest; so by default it is exact. With fewer than two members it is 0 and names nobody.
+    """
+    return _diameters(_Clusterings(points, centers.vectors, [len(centers)]), accuracy).drop("k")
+
+
+def average_diameter(points: DataFrame, centers: Centers) -> DataFrame:
+    """One row: the mean diameter after one assignment to the centres. Empty clusters count as 0."""
+    return cluster_diameters(points, centers).selectExpr(
+        "int(count(1)) AS n_centers", "coalesce(avg(diameter), 0) AS average_diameter"
+    )
+
+
+def diameter_by_k(points: DataFrame, centers: Centers, ks: Sequence[int]) -> DataFrame:
+    """``(k, n_centers, average_diameter, radius)`` with the first ``k`` centres. All ``ks`` share the passes."""
+    clusterings = _diameters(_Clusterings(points, centers.vectors, sorted(set(ks))), accuracy=1.0).groupBy("k")
+    return clusterings.agg(
+        F.expr("int(count(1)) AS n_centers"),
+        F.expr("avg(diameter) AS average_diameter"),
+        F.expr("max(radius) AS radius"),
+    )
 
 
 @dataclass
 class _Cluster:
-    """What is known about one cluster. ``reach`` is the farthest member's distance from each of the ``pivots``."""
+    """What is known about one cluster. ``reach`` is the farthest member's distance from each of ``pivots``."""
 
     n_points: int = 0
     radius: float = 0.0
@@ -42,142 +70,153 @@ class _Cluster:
             self.diameter, self.ends = length, (min(a, b), max(a, b))
 
 
-def cluster_diameters(assigned: DataFrame, centers: Centers, accuracy: float = 1.0) -> DataFrame:
-    """``(cluster_id, n_points, radius, diameter, point_a, point_b)`` for every centre.
+@dataclass(frozen=True)
+class _Clusterings:
+    """The points, clustered around the first ``k`` centres for each of ``ks``.
 
-    ``diameter`` is the distance between the two members named, and provably at least ``accuracy`` times the
-    largest; so by default it is exact. With fewer than two members it is 0 and names nobody.
+    Labels are recomputed in every pass, which is cheaper than storing a labelled copy of the points.
     """
-    members = assigned.selectExpr("*", f"{len(centers)} AS k")
-    return _diameters(members, centers, [len(centers)], accuracy).drop("k")
-
-
-def average_diameter(points: DataFrame, centers: Centers) -> DataFrame:
-    """One row: the mean diameter after one assignment to the centres. Empty clusters count as 0."""
-    diameters = cluster_diameters(assign_clusters(points, centers), centers)
-    return diameters.selectExpr("int(count(1)) AS n_centers", "coalesce(avg(diameter), 0) AS average_diameter")
-
 
-def diameter_by_k(points: DataFrame, centers: Centers, ks: list[int]) -> DataFrame:
-    """``(k, n_centers, average_diameter, radius)`` using the first ``k`` centres. All ``ks`` share the passes."""
-    diameters = _diameters(assign_to_prefixes(points, centers, ks), centers, ks, accuracy=1.0)
-    return diameters.groupBy("k").agg(
-        F.expr("int(count(1)) AS n_centers"),
-        F.expr("avg(diameter) AS average_diameter"),
-        F.expr("max(radius) AS radius"),
-    )
-
-
-def _diameters(assigned: DataFrame, centers: Centers, ks: list[int], accuracy: float) -> DataFrame:
+    points: DataFrame
+    centers: np.ndarray
+    ks: Sequence[int]
+
+    def clusters(self) -> list[tuple[int, int]]:
+        """All pairs of ``k`` and cluster id. A ``cluster`` key is a position in this list."""
+        return [(k, cluster_id) for k in self.ks for cluster_id in range(min(k, len(self.centers)))]
+
+    def scan(self, pivots: Mapping[int, Sequence], visit: Callable[..., dict], schema: str) -> DataFrame:
+        """Map ``visit(cluster, ids, vectors, distances from each pivot)`` over each batch's clusters."""
+        centers, ks, keys = self.centers, self.ks, {pair: key for key, pair in enumerate(self.clusters())}
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                (ids,), vectors = columns(batch, "id"), to_matrix(batch["vec"], centers.shape[1])
+                from_centers = distances(centers, vectors)
+                for k in ks:
+                    labels = from_centers[:k].argmin(axis=0)
+                    for cluster_id in np.unique(labels):
+                        if (key := keys[k, cluster_id]) in pivots:
+                            rows = np.flatnonzero(labels == cluster_id)
+                            apart = distances(np.asarray(pivots[key]), vectors[rows])
+                            found = pa.record_batch(visit(key, ids[rows], vectors[rows], apart))
+                            yield found.append_column("cluster", pa.repeat(key, found.num_rows))
+
+        return self.points.select("id", "vec").mapInArrow(run, f"{schema}, cluster long")
+
+    def sweep(self, pivots: Mapping[int, Sequence]) -> dict[tuple[int, int], Row]:
+        """By cluster and pivot number: the ``farthest`` member, and the members' count, id range and sum."""
+        schema = """pivot long, distance double, id long, vec array<double>,
+                    n long, lowest long, highest long, total array<double>"""
+        nominees = self.scan(pivots, _nominate, schema).groupBy("cluster", "pivot")
+        found = nominees.agg(
+            F.expr("max(struct(distance, id, vec)) AS farthest"),
+            F.expr("sum(n) AS n"),
+            F.expr("struct(min(lowest), max(highest)) AS id_range"),
+            vector_sum("total", self.centers.shape[1]).alias("total"),
+        )
+        return {(row["cluster"], row["pivot"]): row for row in found.collect()}
+
+
+def _diameters(clusterings: _Clusterings, accuracy: float) -> DataFrame:
     if not 0 < accuracy <= 1:
         raise ValueError(f"accuracy must be above 0 and at most 1, not {accuracy}")
+    clusters = _find_long_pairs(clusterings) if len(clusterings.centers) else {}
+    # Only a pair longer than its cluster's goal matters, and none is longer than twice a pivot's reach.
+    goals = {key: cluster.diameter / accuracy for key, cluster in clusters.items()}
+    goals = {key: goal for key, goal in goals.items() if goal < 2 * clusters[key].reach.min()}
+    if goals:
+        for key, longest in _search_shells(_shells(clusterings, clusters, goals), clusters, goals):
+            clusters[key].offer(*longest)
     rows = []
-    if len(centers):
-        label = f"bigint(k) * {len(centers)} + cluster_id AS cluster"
-        members = checkpoint(assigned.selectExpr(label, "id", "vec", "distance"))
-        clusters = _sweep(members, centers.vectors.shape[1])
-        _search_shells(members, clusters, accuracy)
-        for k in ks:
-            for cluster_id in range(min(k, len(centers))):
-                found = clusters.get(k * len(centers) + cluster_id, _Cluster())
-                rows.append((k, cluster_id, found.n_points, found.radius, found.diameter, *found.ends))
-    return small_table(assigned.sparkSession, rows, DIAMETER_SCHEMA)
-
-
-def _sweep(members: DataFrame, dim: int) -> dict[int, _Cluster]:
-    """Find each cluster's size, a long pair, and two pivots: the mean, and the middle of a long pair."""
-    totals = members.groupBy("cluster").agg(
-        F.count("id"), F.max("distance"), F.min("id"), F.max("id"), vector_sum("vec", dim)
+    for key, (k, cluster_id) in enumerate(clusterings.clusters()):
+        cluster = clusters.get(key, _Cluster())
+        rows.append((k, cluster_id, cluster.n_points, cluster.radius, cluster.diameter, *cluster.ends))
+    return small_table(clusterings.points.sparkSession, rows, DIAMETER_SCHEMA)
+
+
+def _find_long_pairs(clusterings: _Clusterings) -> dict[int, _Cluster]:
+    """Each cluster's size, a long pair, and two pivots: the members' mean, and the middle of a long pair."""
+    own_centers = [[clusterings.centers[cluster_id]] for _, cluster_id in clusterings.clusters()]
+    first = {key: row for (key, _), row in clusterings.sweep(dict(enumerate(own_centers))).items()}
+    means = {key: np.divide(row.total, row.n) for key, row in first.items()}
+    second = clusterings.sweep({key: [row.farthest.vec, means[key]] for key, row in first.items()})
+    middles = {key: np.add(row.farthest.vec, second[key, 0].farthest.vec) / 2 for key, row in first.items()}
+    third = clusterings.sweep(
+        {key: [second[key, 0].farthest.vec, second[key, 1].farthest.vec, middles[key]] for key in first}
     )
-    clusters, means = {}, {}
-    for key, n_points, radius, lowest, highest, total in totals.collect():
-        clusters[key] = _Cluster(n_points, radius, ends=(lowest, highest) if n_points > 1 else (None, None))
-        means[key] = np.array(total) / n_points
-
-    outermost = _farthest(members, {key: [mean] for key, mean in means.items()})
-    opposite = _farthest(members, {key: [outermost[key, 0].vec] for key in clusters})
-    middles = {key: np.add(outermost[key, 0].vec, opposite[key, 0].vec) / 2 for key in clusters}
-    back = _farthest(members, {key: [opposite[key, 0].vec, middles[key]] for key in clusters})
-    for key, cluster in clusters.items():
-        cluster.offer(back[key, 0].distance, opposite[key, 0].id, back[key, 0].id)
-        cluster.pivots = np.array([means[key], middles[key]])
-        cluster.reach = np.array([outermost[key, 0].distance, back[key, 1].distance])
-    return clusters
-
-
-def _by_cluster(batches: Iterator[pa.RecordBatch], pivots: Mapping) -> Iterator[tuple[int, pa.RecordBatch, np.ndarray]]:
-    """Each batch's members of each cluster that has pivots, and their distances from those, a row per pivot."""
-    for batch in batches:
-        (keys,) = columns(batch, "cluster")
-        order = np.argsort(keys)
-        present, starts = np.unique(keys[order], return_index=True)
-        for key, rows in zip(present, np.split(order, starts[1:])):
-            if key in pivots:
-                part = batch.take(rows)
-                yield key, part, distances(np.asarray(pivots[key]), to_matrix(part["vec"]))
 
+    clusters = {}
+    for key, row in first.items():
+        clusters[key] = _Cluster(
+            n_points=row.n,
+            radius=row.farthest.distance,
+            ends=tuple(row.id_range) if row.n > 1 else (None, None),
+            pivots=np.array([means[key], middles[key]]),
+            reach=np.array([second[key, 1].farthest.distance, third[key, 2].farthest.distance]),
+        )
+        for pivot in (0, 1):
+            start, end = second[key, pivot].farthest, third[key, pivot].farthest
+            clusters[key].offer(end.distance, start.id, end.id)
+    return clusters
 
-def _farthest(members: DataFrame, pivots: Mapping) -> dict:
-    """By cluster and pivot number, the farthest member's ``distance``, ``id`` and ``vec``."""
 
-    def nominate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for _, part, apart in _by_cluster(batches, pivots):
-            best = part.take(apart.argmax(axis=1)).append_column("distance", pa.array(apart.max(axis=1)))
-            yield best.append_column("pivot", pa.array(range(len(apart))))
+def _nominate(_: int, ids: np.ndarray, vectors: np.ndarray, apart: np.ndarray) -> dict:
+    farthest, n_pivots = apart.argmax(axis=1), len(apart)
+    return {
+        "pivot": np.arange(n_pivots),
+        "distance": apart.max(axis=1),
+        "id": ids[farthest],
+        "vec": from_matrix(vectors[farthest]),
+        "n": np.full(n_pivots, len(ids)),
+        "lowest": np.full(n_pivots, ids.min()),
+        "highest": np.full(n_pivots, ids.max()),
+        "total": from_matrix(np.tile(vectors.sum(axis=0), (n_pivots, 1))),
+    }
 
-    schema = "cluster long, id long, vec array<double>, distance double, pivot long"
-    nominees = members.select("cluster", "id", "vec").mapInArrow(nominate, schema)
-    winners = nominees.groupBy("cluster", "pivot").agg(F.expr("max(struct(distance, id, vec))"))
-    return {(key, pivot): member for key, pivot, member in winners.collect()}
 
+def _shells(clusterings: _Clusterings, clusters: dict[int, _Cluster], goals: dict[int, float]) -> DataFrame:
+    """The distinct members that could end a pair beyond the goal, and whether each pivot sees them as outer."""
 
-def _search_shells(members: DataFrame, clusters: dict[int, _Cluster], accuracy: float) -> None:
-    """Offer each cluster its longest pair, if that could be longer than the accuracy allows to miss."""
-    goals = {key: c.diameter / accuracy for key, c in clusters.items() if c.diameter / accuracy < 2 * c.reach.min()}
-    if not goals:
-        return
-    spark = members.sparkSession
-    pivots = {key: clusters[key].pivots for key in goals}
-    reach = {key: clusters[key].reach for key in goals}
+    def in_shell(key: int, ids: np.ndarray, vectors: np.ndarray, apart: np.ndarray) -> dict:
+        kept = (apart + clusters[key].reach[:, None] >= goals[key]).all(axis=0)
+        outer = 2 * apart[:, kept] >= goals[key]
+        return {"id": ids[kept], "vec": from_matrix(vectors[kept]), "outer0": outer[0], "outer1": outer[1]}
 
-    def in_shell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for key, part, apart in _by_cluster(batches, pivots):
-            for number, outer in enumerate(2 * apart >= goals[key]):
-                part = part.append_column(f"outer{number}", pa.array(outer))
-            yield part.filter((apart + reach[key][:, None] >= goals[key]).all(axis=0))
+    schema = "id long, vec array<double>, outer0 boolean, outer1 boolean"
+    members = clusterings.scan({key: clusters[key].pivots for key in goals}, in_shell, schema)
+    return checkpoint(members.groupBy("cluster", "vec", "outer0", "outer1").agg(F.expr("min(id) AS id")))
 
-    schema = "cluster long, id long, vec array<double>, outer0 boolean, outer1 boolean"
-    shell = members.select("cluster", "id", "vec").mapInArrow(in_shell, schema)
-    shell = checkpoint(shell.groupBy("cluster", "vec", "outer0", "outer1").agg(F.expr("min(id) AS id")))
 
-    sizes = shell.groupBy("cluster").agg(F.count("id"), F.count_if("outer0"), F.count_if("outer1"))
+def _search_shells(shells: DataFrame, clusters: dict[int, _Cluster], goals: dict[int, float]) -> list[Row]:
+    """Each cluster's longest pair beyond its goal, if any. The pivot with fewer outer members is used."""
+    spark = shells.sparkSession
+    sizes = shells.groupBy("cluster").agg(F.count("id"), F.count_if("outer0"), F.count_if("outer1"))
     block, layouts, searches, tiles = block_vectors(spark), [], {}, 0
     for key, n_shell, *n_outer in sizes.collect():
         pivot = int(np.argmin(n_outer))
-        outer_blocks, shell_blocks = pieces(n_outer[pivot], block), pieces(n_shell, block)
-        layouts.append((key, pivot, tiles, outer_blocks, shell_blocks))
-        searches[key] = (pivots[key][pivot], goals[key])
-        tiles += outer_blocks * shell_blocks
-
-    layout = small_table(spark, layouts, "cluster long, pivot int, first long, outer_blocks long, shell_blocks long")
-    placed = shell.join(layout, "cluster")
+        height, width = pieces(n_outer[pivot], block), pieces(n_shell, block)
+        layouts.append((key, pivot, tiles, height, width))
+        searches[key] = (clusters[key].pivots[pivot], goals[key])
+        tiles += height * width
+    layout = small_table(spark, layouts, "cluster long, pivot int, first_tile long, height long, width long")
+    placed = shells.join(layout, "cluster")
 
     def spread(df: DataFrame, over: str, tile: str) -> DataFrame:
         copies = df.selectExpr("*", f"explode(sequence(0L, {over} - 1)) AS block")
-        return copies.selectExpr("cluster", "id", "vec", f"first + {tile} AS tile")
+        return copies.selectExpr("cluster", "id", "vec", f"first_tile + {tile} AS tile")
 
-    outer = placed.where("IF(pivot = 0, outer0, outer1)")
     inputs = [
-        spread(outer, "shell_blocks", f"{block_of('id', 'outer_blocks')} * shell_blocks + block"),
-        spread(placed, "outer_blocks", f"block * shell_blocks + {block_of('id', 'shell_blocks')}"),
+        spread(placed.where("IF(pivot = 0, outer0, outer1)"), "width", f"{block_of('id', 'height')} * width + block"),
+        spread(placed, "height", f"block * width + {block_of('id', 'width')}"),
     ]
-    pairs = map_tiles(inputs, tiles, partial(_long_pairs, searches=searches), "cluster long, length double, a long, b long")
-    for key, longest in pairs.groupBy("cluster").agg(F.expr("max(struct(length, a, b))")).collect():
-        clusters[key].offer(*longest)
+    kernel = partial(_longer_pairs, searches=searches)
+    pairs = map_tiles(inputs, tiles, kernel, "cluster long, length double, a long, b long")
+    return pairs.groupBy("cluster").agg(F.expr("max(struct(length, a, b))")).collect()
 
 
-def _long_pairs(outer: pa.Table, shell: pa.Table, searches: Mapping) -> Iterator[dict]:
-    """Ever longer pairs of one tile, going inwards from the outermost points for as long as the bound allows."""
+def _longer_pairs(outer: pa.Table, shell: pa.Table, searches: Mapping) -> Iterator[dict]:
+    """Ever longer pairs of one tile, going inwards from the outermost points while the bound allows."""
     if not (outer.num_rows and shell.num_rows):
         return
     key = outer["cluster"][0].as_py()

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tastegrid.functions.draws import normal_vector
 from tastegrid.functions.vectors import dot, is_finite, is_vector, vector_sum
 from tastegrid.plans.joins import lookup
-from tastegrid.plans.staging import Staged, stage
+from tastegrid.plans.staging import Staged, stage, stage_all
 from tastegrid.sources.store import Version
 from tastegrid.sources.tables import SCHEMAS, require_columns
 
@@ -40,7 +40,7 @@ class FactorModel:
         """Load a model, leaving out its :func:`unusable_rows`."""
         users = require_columns(users, SCHEMAS["user_factors"]).where(is_vector("vec", factors))
         items = require_columns(items, SCHEMAS["item_factors"]).where(is_vector("vec", factors))
-        return cls(stage(users), stage(items.where(is_finite("bias"))), factors)
+        return cls(*stage_all(users, items.where(is_finite("bias"))), factors)
 
     @classmethod
     def from_rows(cls, rows: Staged, factors: int) -> FactorModel:

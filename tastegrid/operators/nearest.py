@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from tastegrid.functions.arrays import columns, lengths, row_slices, to_matrix
+from tastegrid.functions.arrays import columns, lengths, pop_highest, row_slices, to_matrix
 from tastegrid.operators.decomposition import Summary, Svd
 from tastegrid.plans.audit import audit_sample, first_good_enough
 from tastegrid.plans.limits import block_vectors, cores, pieces, task_rows
@@ -45,7 +45,7 @@ def approximate_nearest_points(points: DataFrame, k: int, recall: float = 0.94,
     staged = stage(points.select("id", "vec"))
     if staged.rows <= 2 * ATTEMPTS[0][1]:
         return nearest_points(staged, staged, k)
-    sample = audit_sample(staged.df, "id")
+    sample = stage(audit_sample(staged.df, "id"))
     shape = Summary.of(sample.df)
     attempts = (_along_curves(staged, shape, k, curves, stretch, seed) for curves, stretch in ATTEMPTS)
     truth = nearest_points(sample, staged, k)
@@ -111,15 +111,12 @@ def _nearest_in_block(queries: pa.Table, points: pa.Table, k: int) -> Iterator[d
     a, b = to_matrix(queries["vec"]), to_matrix(points["vec"])
     # One product about a central origin picks the nearest; their distances then come from plain differences.
     origin = np.median(b, axis=0)
-    centred = b - origin
-    half_squares, keep = lengths(centred) ** 2 / 2, min(k + 1, len(b))
-    picks = [
-        np.argpartition(half_squares - (a[rows] - origin) @ centred.T, keep - 1)[:, :keep].copy()
-        for rows in row_slices(len(a), len(b))
-    ]
-    for nearest in np.vstack(picks).T:
-        other = other_ids[nearest] != ids
-        yield {"id": ids[other], "neighbor_id": other_ids[nearest][other], "distance": lengths(a - b[nearest])[other]}
+    left = np.column_stack([a - origin, np.ones(len(a))])
+    right = np.vstack([(b - origin).T, -(lengths(b - origin) ** 2) / 2])
+    picks = np.vstack([pop_highest(left[rows] @ right, k + 1) for rows in row_slices(len(a), len(b))])
+    row, place = np.nonzero((picks >= 0) & (other_ids[picks] != ids[:, None]))
+    column = picks[row, place]
+    yield {"id": ids[row], "neighbor_id": other_ids[column], "distance": lengths(a[row] - b[column])}
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:

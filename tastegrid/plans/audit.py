@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.plans.joins import sized
-from tastegrid.plans.staging import Staged, checkpoint, stage
+from tastegrid.plans.staging import checkpoint, stage
 
 log = logging.getLogger(__name__)
 
@@ -17,9 +17,9 @@ log = logging.getLogger(__name__)
 AUDIT_SIZE = 512
 
 
-def audit_sample(df: DataFrame, key: str) -> Staged:
+def audit_sample(df: DataFrame, key: str) -> DataFrame:
     """A repeatable uniform sample of the rows, small enough to search exactly."""
-    return stage(df.orderBy(F.expr(f"xxhash64('audit', {key})"), key).limit(AUDIT_SIZE))
+    return df.orderBy(F.expr(f"xxhash64('audit', {key})"), key).limit(AUDIT_SIZE)
 
 
 def first_good_enough(

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from functools import partial
 from typing import Any
 
 import pyarrow as pa
@@ -14,6 +15,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
 
+from tastegrid.plans.concurrency import together
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -67,6 +70,12 @@ def stage(df: DataFrame, **metrics: Column | str) -> Staged:
     return Staged(saved, measured.pop("_rows"), measured.pop("_size"), measured)
 
 
+def stage_all(*dfs: DataFrame) -> list[Staged]:
+    """Stage independent tables side by side."""
+    shared_folder(dfs[0].sparkSession)
+    return together(dfs[0].sparkSession, *(partial(stage, df) for df in dfs))
+
+
 def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str) -> DataFrame:
     """A table of model-sized values, such as centres or a spectrum, whose exact size the planner knows."""
     struct = StructType.fromDDL(schema)

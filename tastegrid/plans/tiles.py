@@ -45,7 +45,7 @@ def map_tiles(inputs: Sequence[DataFrame], tiles: int, kernel: Kernel, schema: s
         for result in kernel(*tables):
             yield pa.RecordBatch.from_pydict(result, arrow_schema)
 
-    tasks = max(1, min(tiles, max(4 * cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    tasks = max(1, min(tiles, max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))))
     tagged = [df.selectExpr("*", f"{n}Y AS _input") for n, df in enumerate(inputs)]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     dealt = rows.selectExpr("*", f"int(tile % {tasks}) AS _task").repartitionById(tasks, "_task")
@@ -61,14 +61,14 @@ class Grid:
 
     @classmethod
     def covering(cls, spark: SparkSession, left_rows: int, right_rows: int, block_rows: int) -> Grid:
-        """Blocks of about ``block_rows`` at most, halved further until every core has a tile."""
+        """Blocks of about ``block_rows`` at most. A small grid is cut finer, until it keeps all cores busy."""
         left, right = pieces(left_rows, block_rows), pieces(right_rows, block_rows)
-        wanted = cores(spark)
-        while left * right < wanted:
+        available = cores(spark)
+        while left * right < 0.9 * available * pieces(left * right, available):
             if left_rows / left >= right_rows / right:
-                left *= 2
+                left += 1
             else:
-                right *= 2
+                right += 1
         return cls(left, right)
 
     @property

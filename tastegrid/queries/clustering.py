@@ -46,24 +46,23 @@ def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_sizes(spark: SparkSession, folder: str) -> DataFrame:
     """Each cluster's number of points, empty clusters included."""
-    return centers.cluster_sizes(*_clustered(inputs.points(spark, folder))).select("cluster_id", "n_points")
+    return centers.cluster_sizes(*_with_centers(inputs.points(spark, folder))).select("cluster_id", "n_points")
 
 
 def cluster_diameters(spark: SparkSession, folder: str) -> DataFrame:
     """Each cluster's size, radius and exact diameter."""
-    return diameters.cluster_diameters(*_clustered(inputs.points(spark, folder))).drop("point_a", "point_b")
+    return diameters.cluster_diameters(*_with_centers(inputs.points(spark, folder))).drop("point_a", "point_b")
 
 
 def cluster_diameters_approx(spark: SparkSession, folder: str) -> DataFrame:
     """For each cluster, two members that are at least 95% of its diameter apart."""
-    found = diameters.cluster_diameters(*_clustered(inputs.points(spark, folder)), accuracy=0.95)
+    found = diameters.cluster_diameters(*_with_centers(inputs.points(spark, folder)), accuracy=0.95)
     return found.selectExpr("cluster_id", "n_points", "point_a", "point_b", "diameter")
 
 
 def average_diameter(spark: SparkSession, folder: str) -> DataFrame:
     """The mean diameter of the eight clusters."""
-    points = inputs.points(spark, folder)
-    return diameters.average_diameter(points, centers.farthest_first_centers(points, CLUSTERS))
+    return diameters.average_diameter(*_with_centers(inputs.points(spark, folder)))
 
 
 def diameter_by_k(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,8 +75,7 @@ def diameter_by_k(spark: SparkSession, folder: str) -> DataFrame:
 def kcenter_approx(spark: SparkSession, folder: str) -> DataFrame:
     """A hundred centres that cover the points, with each cluster's exact size and radius."""
     points = inputs.points(spark, folder)
-    chosen = centers.approximate_centers(points, COVERING_CENTERS)
-    sizes = centers.cluster_sizes(centers.assign_clusters(points, chosen), chosen)
+    sizes = centers.cluster_sizes(points, centers.approximate_centers(points, COVERING_CENTERS))
     return sizes.selectExpr("cluster_id", "id AS point_id", "n_points", "radius")
 
 
@@ -85,16 +83,15 @@ def kmeans_refine(spark: SparkSession, folder: str) -> DataFrame:
     """The centres after ten steps of k-means, with each cluster's size and squared error."""
     points = inputs.points(spark, folder)
     moved = centers.refine_centers(points, centers.farthest_first_centers(points, CLUSTERS), iterations=10)
-    sizes = centers.cluster_sizes(centers.assign_clusters(points, moved), moved)
-    clusters = moved.table(spark).join(sizes, "cluster_id")
+    clusters = moved.table(spark).join(centers.cluster_sizes(points, moved), "cluster_id")
     return clusters.selectExpr("cluster_id", "posexplode(vec) AS (dim, coordinate)", "n_points", "sse")
 
 
 def pca_then_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's cluster in the space of the first three principal components."""
     points = inputs.points(spark, folder)
-    assigned, _ = _clustered(checkpoint(decomposition.pca(points, 3).apply(points)))
-    return assigned.selectExpr("id AS point_id", "cluster_id", "distance")
+    reduced = checkpoint(decomposition.pca(points, 3).apply(points))
+    return centers.assign_clusters(*_with_centers(reduced)).selectExpr("id AS point_id", "cluster_id", "distance")
 
 
 def nearest_points_approx(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,7 +107,7 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def segment_top_items(spark: SparkSession, folder: str) -> DataFrame:
     """In each user segment, the five items that reach the largest share of its members."""
-    assigned, _ = _clustered(_user_points(spark, folder))
+    assigned = centers.assign_clusters(*_with_centers(_user_points(spark, folder)))
     members = stage(assigned.selectExpr("id AS user_id", "cluster_id AS segment"))
     visits = lookup(inputs.positives(spark, folder), members, "user_id")
     reach = visits.groupBy("segment", "item_id").agg(F.expr("count(1) AS n_users"))
@@ -119,9 +116,8 @@ def segment_top_items(spark: SparkSession, folder: str) -> DataFrame:
     return with_sizes.selectExpr("segment", "rank", "item_id", "n_users", "n_users / count AS share")
 
 
-def _clustered(points: DataFrame) -> tuple[DataFrame, centers.Centers]:
-    chosen = centers.farthest_first_centers(points, CLUSTERS)
-    return centers.assign_clusters(points, chosen), chosen
+def _with_centers(points: DataFrame) -> tuple[DataFrame, centers.Centers]:
+    return points, centers.farthest_first_centers(points, CLUSTERS)
 
 
 def _user_points(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,7 +20,7 @@ from tastegrid.streaming.runner import StreamJob
 COVARIANCE_SCHEMA = "i int, j int, n_points long, mean_i double, mean_j double, covariance double"
 
 # Points kept per centre. The more there are, the closer the centres come to those of the whole stream.
-POINTS_PER_CENTER = 8
+POINTS_PER_CENTER = 24
 
 
 class ClusterSizes(StreamJob):
