@@ -8,28 +8,38 @@ import pytest
 from tastegrid.plans.limits import BLOCK_VECTORS, BROADCAST_BYTES, TASK_ROWS
 from tastegrid.session import build_session
 from tests import made_up
-from tests.support import Tables, settings
+from tests.support import Tables
+
+SETTINGS = {
+    "spark.sql.shuffle.partitions": "8",
+    "spark.driver.memory": "4g",
+    # Thousands of tiny jobs: the time goes to compiling and allocating, not to running.
+    "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:+UseTransparentHugePages",
+    "spark.sql.codegen.cache.maxEntries": "4000",
+}
+
+# So low that a few hundred rows take the plans meant for billions.
+TIGHT_LIMITS = {BROADCAST_BYTES: 0, TASK_ROWS: 40, BLOCK_VECTORS: 16, "spark.sql.autoBroadcastJoinThreshold": -1}
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "6g"})
+    session = build_session("local[*]", SETTINGS)
     session.sparkContext.setLogLevel("OFF")
     return session
 
 
-@pytest.fixture
-def tight_limits(spark):
-    """Limits so low that a few hundred rows take the plans meant for billions."""
-    limits = {BROADCAST_BYTES: 0, TASK_ROWS: 40, BLOCK_VECTORS: 16, "spark.sql.autoBroadcastJoinThreshold": -1}
-    with settings(spark, limits):
-        yield
+@pytest.fixture(scope="session")
+def tight_spark(spark):
+    session = spark.newSession()
+    for key, value in TIGHT_LIMITS.items():
+        session.conf.set(key, str(value))
+    return session
 
 
-@pytest.fixture(params=["usual limits", "tight limits"])
-def any_limits(request):
-    if request.param == "tight limits":
-        request.getfixturevalue("tight_limits")
+@pytest.fixture(params=["spark", "tight_spark"])
+def either_spark(request):
+    return request.getfixturevalue(request.param)
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from contextlib import contextmanager
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
@@ -25,6 +25,28 @@ ARROW_TYPES = {
     "array<float>": pa.list_(pa.float32()),
 }
 
+# The fixtures of a session and of the tables that it reads.
+SETUPS = {
+    "sample": ("spark", "sample"),
+    "awkward": ("spark", "awkward"),
+    "tight": ("tight_spark", "awkward"),
+    "lonely": ("spark", "lonely"),
+    "empty": ("spark", "empty"),
+}
+
+
+class Runner(ThreadPoolExecutor):
+    """Runs queries side by side, since one on small tables leaves most cores idle."""
+
+    def __init__(self) -> None:
+        super().__init__(max_workers=6)
+
+    def start(self, query, spark, tables: Tables) -> Future[pa.Table]:
+        return self.submit(lambda: query(spark, tables.folder).toArrow())
+
+    def __exit__(self, *_) -> None:
+        self.shutdown(cancel_futures=True)
+
 
 class Tables:
     """A folder of the standard tables, also open in DuckDB."""
@@ -55,26 +77,16 @@ class Tables:
         return rows["id"].to_numpy(), np.array(rows["vec"].to_pylist()).reshape(-1, dim)
 
 
-@contextmanager
-def settings(spark, values: dict):
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, str(value))
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
-
-
 def rows_of(df: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted with nulls first."""
     rows = (df.select(*columns) if columns else df).collect()
     return sorted(map(tuple, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
-def frame_of(df: DataFrame, *order: str) -> pd.DataFrame:
-    return df.toArrow().to_pandas().sort_values(list(order or df.columns[:1]), ignore_index=True)
+def frame_of(table: DataFrame | pa.Table, *order: str) -> pd.DataFrame:
+    """The rows sorted by the given columns, or by the first."""
+    frame = (table.toArrow() if isinstance(table, DataFrame) else table).to_pandas()
+    return frame.sort_values(list(order or frame.columns[:1]), ignore_index=True)
 
 
 def points_of(spark, vectors, partitions: int = 3) -> DataFrame:
