@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import normal_vector
 from tastegrid.functions.vectors import dot, is_finite, is_vector, vector_sum
-from tastegrid.plans.joins import lookup
+from tastegrid.plans.joins import lookup_each
 from tastegrid.plans.staging import Staged, stage, stage_all
 from tastegrid.sources.store import Version
 from tastegrid.sources.tables import SCHEMAS, require_columns
@@ -96,17 +96,15 @@ def score_pairs(requests: DataFrame, model: FactorModel, popularity: Staged | No
     The ``model`` scores a pair if it knows both ids. Otherwise the item's ``popularity`` stands in, and failing
     that the ``default`` of 0.
     """
-    joined = lookup(requests, model.users.select("user_id", "vec AS _p"), "user_id", "left")
-    joined = lookup(joined, model.items.select("item_id", "vec AS _q", "bias AS _bias"), "item_id", "left")
-    joined = joined.withColumn("_product", dot("_p", "_q", model.factors)).drop("_p", "_q")
-    if popularity is None:
-        joined = joined.selectExpr("*", "double(NULL) AS _fallback")
-    else:
-        joined = lookup(joined, popularity.select("item_id", "score AS _fallback"), "item_id", "left")
+    tables = [model.users.select("user_id", "vec AS _p"), model.items.select("item_id", "vec AS _q", "bias AS _bias")]
+    fallback = "NULL"
+    if popularity is not None:
+        tables, fallback = [popularity.select("item_id", "score AS _popularity"), *tables], "_popularity"
+    joined = lookup_each(requests, tables, "left").withColumn("_product", dot("_p", "_q", model.factors))
     return joined.selectExpr(
         *requests.columns,
-        "nvl2(_product, 'model', nvl2(_fallback, 'popularity', 'default')) AS source",
-        "coalesce(_bias + _product, _fallback, 0) AS score",
+        f"nvl2(_product, 'model', nvl2({fallback}, 'popularity', 'default')) AS source",
+        f"coalesce(_bias + _product, {fallback}, 0) AS score",
     )
 
 
@@ -154,9 +152,12 @@ def bpr_step(
 
 
 def _with_margin(triplets: DataFrame, model: FactorModel, how: str) -> DataFrame:
-    joined = lookup(triplets, model.users.select("user_id", "vec AS p"), "user_id", how)
-    joined = lookup(joined, model.items.select("item_id AS pos_item", "vec AS qi", "bias AS bi"), "pos_item", how)
-    joined = lookup(joined, model.items.select("item_id AS neg_item", "vec AS qj", "bias AS bj"), "neg_item", how)
+    tables = [
+        model.users.select("user_id", "vec AS p"),
+        model.items.select("item_id AS pos_item", "vec AS qi", "bias AS bi"),
+        model.items.select("item_id AS neg_item", "vec AS qj", "bias AS bj"),
+    ]
+    joined = lookup_each(triplets, tables, how)
     products = {"pqi": dot("p", "qi", model.factors), "pqj": dot("p", "qj", model.factors)}
     return joined.withColumns(products).selectExpr("*", "(bi + pqi) - (bj + pqj) AS margin")
 

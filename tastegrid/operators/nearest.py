@@ -88,7 +88,7 @@ def _curve_places(coordinates: np.ndarray, curve: int, seed: int) -> pa.Array:
     cells = np.clip(coordinates @ turn + random.uniform(2**30, 3 * 2**30, dim), 0, 2**32 - 1).astype(">u4")
     bits = np.unpackbits(cells.view(np.uint8)).reshape(n, dim, 32).transpose(0, 2, 1).reshape(n, 32 * dim)
     keys = np.hstack([np.full((n, 1), curve, np.uint8), np.packbits(bits, axis=1)])
-    return pa.FixedSizeBinaryArray.from_buffers(pa.binary(keys.shape[1]), n, [None, pa.py_buffer(keys)]).cast(pa.binary())
+    return pa.Array.from_buffers(pa.binary(keys.shape[1]), n, [None, pa.py_buffer(keys)]).cast(pa.binary())
 
 
 def _stretches(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Table]:

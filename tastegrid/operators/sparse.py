@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import is_finite, vector_sum
-from tastegrid.plans.joins import HotKeys, fits_broadcast, hot_keys, lookup
+from tastegrid.plans.joins import HotKeys, fits_broadcast, hot_keys, lookup, lookup_each
 from tastegrid.plans.staging import Staged, checkpoint, stage
 from tastegrid.sources.tables import SCHEMAS, require_columns
 
@@ -97,8 +97,7 @@ def deflate(cells: DataFrame, eigenvalue: float, vector: Staged) -> DataFrame:
 
     The deflated matrix is dense, but every other cell is just minus the eigenvalue times two entries.
     """
-    ends = lookup(cells, vector.select("idx AS i", "entry AS at_i"), "i", "left")
-    ends = lookup(ends, vector.select("idx AS j", "entry AS at_j"), "j", "left")
+    ends = lookup_each(cells, [vector.select(f"idx AS {end}", f"entry AS at_{end}") for end in "ij"], "left")
     return ends.selectExpr("i", "j", "weight", f"weight - ({float(eigenvalue)!r}D) * nvl(at_i * at_j, 0) AS deflated")
 
 

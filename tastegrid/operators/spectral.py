@@ -20,7 +20,7 @@ from tastegrid.functions.draws import normal_vector
 from tastegrid.functions.vectors import dot, times_matrix
 from tastegrid.operators.decomposition import RANK_TOLERANCE, triangular_factor
 from tastegrid.operators.sparse import SparseMatrix
-from tastegrid.plans.joins import lookup
+from tastegrid.plans.joins import lookup_each
 from tastegrid.plans.staging import Staged, checkpoint, small_table, stage
 
 log = logging.getLogger(__name__)
@@ -72,8 +72,8 @@ class TruncatedSvd:
     def cells(self, df: DataFrame, row: str, column: str, name: str) -> DataFrame:
         """Add the low-rank approximation's value at each row and column; 0 outside the matrix."""
         scaled = f"zip_with(vec, {_array_sql(self.values)}, (x, s) -> x * s) AS _left"
-        ends = lookup(df, self.left.select(f"idx AS {row}", scaled), row, "left")
-        ends = lookup(ends, self.right.select(f"idx AS {column}", "vec AS _right"), column, "left")
+        sides = [self.left.select(f"idx AS {row}", scaled), self.right.select(f"idx AS {column}", "vec AS _right")]
+        ends = lookup_each(df, sides, "left")
         return ends.select(*df.columns, F.coalesce(dot("_left", "_right", len(self.values)), F.lit(0.0)).alias(name))
 
 

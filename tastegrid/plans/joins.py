@@ -60,6 +60,17 @@ def lookup(
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
+def lookup_each(facts: DataFrame, tables: Sequence[Staged], how: str = "inner") -> DataFrame:
+    """:func:`lookup` in several tables, each by its first column. Hot keys are counted before any join."""
+    joined, hot = facts, {}
+    for table in tables:
+        key = table.df.columns[0]
+        if not fits_broadcast(table) and key not in hot:
+            hot[key] = hot_keys(facts, key)
+        joined = lookup(joined, table, key, how, hot.get(key))
+    return joined
+
+
 def restrict(df: DataFrame, selection: Selection, key: str) -> DataFrame:
     """Keep the rows that meet a condition, or whose ``key`` occurs in a table. ``None`` keeps all."""
     if isinstance(selection, DataFrame):

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.jobs.ingest import CurrentRatings
 from tastegrid.operators import feedback, matrices, unseen
+from tastegrid.plans.joins import restrict
 from tastegrid.plans.staging import checkpoint, scratch_path
 from tastegrid.queries import inputs
 from tastegrid.sources.store import publish_tables
@@ -51,10 +52,10 @@ def utility_matrix(spark: SparkSession, folder: str) -> DataFrame:
 
 def dense_rating_rows(spark: SparkSession, folder: str) -> DataFrame:
     """Each target user's ratings of the target items as one dense vector, 0 where there is none."""
-    entries = latest_ratings(spark, folder).where(f"item_id BETWEEN 1 AND {DENSE_ITEMS}")
-    users = inputs.target_users(spark, folder).selectExpr("user_id AS id").dropna().distinct()
-    entries = entries.selectExpr("user_id AS id", "item_id - 1 AS dim", "rating AS value")
-    return matrices.matrix_rows(entries, DENSE_ITEMS, users).toDF("user_id", "n_rated", "vec")
+    users = inputs.target_users(spark, folder).dropna().distinct()
+    log = restrict(inputs.rating_log(spark, folder).where(f"item_id BETWEEN 1 AND {DENSE_ITEMS}"), users, "user_id")
+    entries = feedback.latest_ratings(log).selectExpr("user_id AS id", "item_id - 1 AS dim", "rating AS value")
+    return matrices.matrix_rows(entries, DENSE_ITEMS, users.toDF("id")).toDF("user_id", "n_rated", "vec")
 
 
 def implicit_positives(spark: SparkSession, folder: str) -> DataFrame:

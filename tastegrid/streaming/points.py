@@ -97,8 +97,9 @@ class Covariance(StreamJob):
         summary = Summary.of(rows)
         if self.state.latest():
             summary = summary.merge(self.summary())
+        factor = small_table(self.spark, list(enumerate(summary.factor)), "i int, vec array<double>")
         with self.state.publish(batch=batch) as version:
-            version.write("factor", small_table(self.spark, list(enumerate(summary.factor)), "i int, vec array<double>"))
+            version.write("factor", factor)
         self.state.prune()
 
     def summary(self) -> Summary:

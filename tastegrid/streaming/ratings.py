@@ -23,7 +23,7 @@ from tastegrid.plans.staging import checkpoint
 from tastegrid.sources.formats import parse_ratings
 from tastegrid.sources.incremental import AppendTable, KeyedTable, highest_wins
 from tastegrid.sources.store import Store
-from tastegrid.streaming.runner import StreamJob
+from tastegrid.streaming.runner import StreamJob, thin_out_copies
 
 
 class RatingIngest(StreamJob):
@@ -79,7 +79,7 @@ class Popularity(StreamJob):
         self.scores = Store(spark, f"{output}/scores")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return item_user_counts(implicit_positives(stream))
+        return item_user_counts(implicit_positives(thin_out_copies(stream.select("user_id", "item_id"))))
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         # Even a repeated batch has to be computed, or Spark's state would not advance.
@@ -109,7 +109,7 @@ class WeeklyTopItems(StreamJob):
     def prepare(self, stream: DataFrame) -> DataFrame:
         monday = "date_sub(to_date(rated_at), weekday(rated_at)) AS week"
         visits = stream.where(f"{HAS_IDS} AND rated_at IS NOT NULL").selectExpr(monday, "item_id", "user_id")
-        return visits.distinct().groupBy("week", "item_id").agg(F.expr("count(1) AS n_users"))
+        return thin_out_copies(visits).distinct().groupBy("week", "item_id").agg(F.expr("count(1) AS n_users"))
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         # Counts only grow, so a week's new list comes from its old list and the items whose counts changed.

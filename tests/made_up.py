@@ -37,7 +37,16 @@ RATING_LINES = [
     f"{LARGEST_ID + 1},2,3,9",
 ]
 
-REQUEST_LINES = ["user,item,ts", "", " 600 , 1001 , née ", "600,1001,", "600,1001,,", "+1,04,x\r", "99999,2,7", "1,99999,7"]
+REQUEST_LINES = [
+    "user,item,ts",
+    "",
+    " 600 , 1001 , née ",
+    "600,1001,",
+    "600,1001,,",
+    "+1,04,x\r",
+    "99999,2,7",
+    "1,99999,7",
+]
 
 POINT_LINES = [
     "",
@@ -76,7 +85,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
         (int(seq) - 200, pick([*users, None], 1), pick([*items, None], 2), pick(ratings), pick(times))
         for seq in random.permutation(1200)
     ]
-    requests = [(n, pick([*users, 777, None], 1), pick([*items, 777, None], 2), pick(["9", "", None])) for n in range(150)]
+    requests = [
+        (n, pick([*users, 777, None], 1), pick([*items, 777, None], 2), pick(["9", "", None])) for n in range(150)
+    ]
     points = [" ".join(map(str, random.integers(0, 3, 8))) for _ in range(60)]
     return {
         "rating_log": log,
@@ -84,7 +95,9 @@ def awkward_rows() -> dict[str, list[tuple]]:
         "score_requests": requests + requests[:10] + requests[:1] * 70,
         "request_lines": numbered(REQUEST_LINES + [f"{user},{item},9" for _, user, item, _ in requests]),
         "target_users": [(user,) for user in [*users[:40], *users[-8:], 1, 1, None, 777]],
-        "preference_triplets": [(n, pick([*users, None], 1), pick(items, 2), pick([*items, None], 2)) for n in range(200)],
+        "preference_triplets": [
+            (n, pick([*users, None], 1), pick(items, 2), pick([*items, None], 2)) for n in range(200)
+        ],
         "user_factors": vector_rows([888, *users], 40),
         "item_factors": [(*row, pick([0.0, 0.5, -0.25] * 5 + [None, nan])) for row in vector_rows([888, *items], 40)],
         "point_vectors": vector_rows((random.permutation(150) * 5 - 20).tolist(), 16),
