@@ -49,5 +49,6 @@ def label_points(points: DataFrame, k: int, output: str) -> Version:
     """Publish ``k`` farthest-first ``centers``, and ``labels (id, cluster_id, center_id, distance)``."""
     centers = farthest_first_centers(points, k)
     table = centers.table(points.sparkSession)
-    labels = assign_clusters(points, centers).join(table.selectExpr("cluster_id", "id AS center_id"), "cluster_id")
+    center_ids = F.broadcast(table.selectExpr("cluster_id", "id AS center_id"))
+    labels = assign_clusters(points, centers).join(center_ids, "cluster_id")
     return publish_tables(output, centers=table, labels=labels.selectExpr("id", "cluster_id", "center_id", "distance"))

@@ -160,12 +160,15 @@ def energy_retained(spark: SparkSession, decomposition: Svd) -> DataFrame:
     return small_table(spark, rows, "k int, singular_value double, energy double, frobenius_error double")
 
 
+def column_means(rows: DataFrame, dim: int) -> list[float]:
+    """Each column's mean; zeros if there are no rows."""
+    count, totals = rows.select(F.count("vec"), vector_sum("vec", dim)).first()
+    return [total / count if count else 0.0 for total in totals]
+
+
 def center_columns(rows: DataFrame, dim: int) -> DataFrame:
     """Subtract each column's mean."""
-    count, totals = rows.select(F.count("vec"), vector_sum("vec", dim)).first()
-    if not count:
-        return rows
-    shifted = ", ".join(f"vec[{i}] - ({total / count!r}D)" for i, total in enumerate(totals))
+    shifted = ", ".join(f"vec[{i}] - ({mean!r}D)" for i, mean in enumerate(column_means(rows, dim)))
     return rows.withColumn("vec", F.expr(f"array({shifted})"))
 
 

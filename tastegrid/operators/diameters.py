@@ -200,7 +200,7 @@ def _search_shells(shells: DataFrame, clusters: dict[int, _Cluster], goals: dict
         searches[key] = (clusters[key].pivots[pivot], goals[key])
         tiles += height * width
     layout = small_table(spark, layouts, "cluster long, pivot int, first_tile long, height long, width long")
-    placed = shells.join(layout, "cluster")
+    placed = shells.join(F.broadcast(layout), "cluster")
 
     def spread(df: DataFrame, over: str, tile: str) -> DataFrame:
         copies = df.selectExpr("*", f"explode(sequence(0L, {over} - 1)) AS block")

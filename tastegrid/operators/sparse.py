@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import is_finite, vector_sum
-from tastegrid.plans.joins import HotKeys, fits_broadcast, hot_keys, lookup, lookup_each
+from tastegrid.plans.joins import fits_broadcast, hot_keys, lookup, lookup_each
 from tastegrid.plans.staging import Staged, checkpoint, stage
 from tastegrid.sources.tables import SCHEMAS, require_columns
 
@@ -53,12 +53,12 @@ class SparseMatrix:
         A hub's row is summed piecewise, and its column is salted once the vectors are too large to broadcast.
         """
         block = vector_block(vectors.selectExpr("idx AS j", "vec"), self.column_ids.rows, width)
-        terms = lookup(self.entries, block, "j", hot=() if fits_broadcast(block) else self._hubs)
+        terms = lookup(self.entries, block, "j", hot=None if fits_broadcast(block) else self._hubs)
         return terms.groupBy(F.expr("i AS idx")).agg(vector_sum("vec", width, "value").alias("vec"))
 
     @cached_property
-    def _hubs(self) -> HotKeys:
-        return hot_keys(self.entries, "j")
+    def _hubs(self) -> DataFrame:
+        return checkpoint(hot_keys(self.entries, "j"))
 
 
 def upper_cells(contributions: DataFrame) -> DataFrame:

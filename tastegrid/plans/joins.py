@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.plans.limits import broadcast_bytes, pieces, task_rows
-from tastegrid.plans.staging import Staged, small_table, stage
+from tastegrid.plans.limits import broadcast_bytes, task_rows
+from tastegrid.plans.staging import Staged, stage
 
 # A key outside the most frequent ten thousand holds under 0.01% of the rows.
 MOST_HOT_KEYS = 10_000
 
 Selection = DataFrame | Column | str | None
-HotKeys = Sequence[tuple[Any, int]]
 
 
 def fits_broadcast(table: Staged) -> bool:
@@ -24,50 +22,43 @@ def fits_broadcast(table: Staged) -> bool:
 
 
 def sized(table: Staged) -> DataFrame:
-    """The table, marked for broadcast if it is small enough."""
+    """The table, marked for broadcast if it is small enough. For joins whose keys are evenly spread."""
     return F.broadcast(table.df) if fits_broadcast(table) else table.df
 
 
-def hot_keys(facts: DataFrame, key: str) -> HotKeys:
-    """The keys, null among them, with too many rows for one task, and how many tasks each needs."""
+def hot_keys(facts: DataFrame, key: str) -> DataFrame:
+    """A bounded table of the keys, null among them, with too many rows for one task, and the tasks each needs."""
     limit = task_rows(facts.sparkSession)
-    heavy = facts.groupBy(key).count().where(f"count > {limit}").orderBy(F.desc("count")).take(MOST_HOT_KEYS)
-    return [(value, pieces(count, limit)) for value, count in heavy]
+    counts = facts.groupBy(F.expr(f"{key} AS _hot_key")).count().where(f"count > {limit}")
+    hottest = counts.orderBy(F.desc("count"), "_hot_key").limit(MOST_HOT_KEYS)
+    return hottest.selectExpr("_hot_key", f"count DIV {limit} + 1 AS _salts")
 
 
-def lookup(
-    facts: DataFrame, table: Staged, key: str, how: str = "inner", hot: HotKeys | None = None
-) -> DataFrame:
+def lookup(facts: DataFrame, table: Staged, key: str, how: str = "inner", hot: DataFrame | None = None) -> DataFrame:
     """Inner, left, semi or anti join of possibly skewed ``facts`` to a table with few rows per key.
 
-    A small table is broadcast. Otherwise each hot key's facts are spread over salts and only its own table
-    rows are copied to them. Pass ``hot`` from :func:`hot_keys` when the same facts are joined repeatedly.
+    A small table is broadcast. Otherwise each hot key's facts are spread over salts, and only that key's table
+    rows are copied to them. Pass ``hot`` where :func:`hot_keys` is known already or can be had more cheaply.
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.df), key, how)
-    hot = hot_keys(facts, key) if hot is None else hot
-    if not hot:
-        return facts.join(table.df, key, how)
-    schema = f"_hot_key {facts.schema[key].dataType.simpleString()}, _salts long"
+    salts = F.broadcast(hot_keys(facts, key) if hot is None else hot)
 
     def salted(df: DataFrame, salt: str) -> DataFrame:
-        salts = F.broadcast(small_table(df.sparkSession, hot, schema))
-        joined = df.join(salts, F.expr(f"{key} <=> _hot_key"), "left")
-        return joined.select(*df.columns, F.expr(salt).alias("_salt"))
+        return df.join(salts, F.expr(f"{key} <=> _hot_key"), "left").selectExpr(*df.columns, f"{salt} AS _salt")
 
-    left = salted(facts, "pmod(xxhash64(spark_partition_id(), *), coalesce(_salts, 1))")
-    right = salted(table.df, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
+    # The partition is part of the hash so that exact copies of a row are spread too.
+    left = salted(facts, "nvl2(_salts, pmod(xxhash64(spark_partition_id(), *), _salts), 0)")
+    right = salted(table.df, "explode(sequence(0L, nvl(_salts, 1) - 1))")
     return left.join(right, [key, "_salt"], how).drop("_salt")
 
 
 def lookup_each(facts: DataFrame, tables: Sequence[Staged], how: str = "inner") -> DataFrame:
     """:func:`lookup` in several tables, each by its first column. Hot keys are counted before any join."""
-    joined, hot = facts, {}
+    joined = facts
     for table in tables:
         key = table.df.columns[0]
-        if not fits_broadcast(table) and key not in hot:
-            hot[key] = hot_keys(facts, key)
-        joined = lookup(joined, table, key, how, hot.get(key))
+        joined = lookup(joined, table, key, how, None if fits_broadcast(table) else hot_keys(facts, key))
     return joined
 
 

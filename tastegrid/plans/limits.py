@@ -29,6 +29,11 @@ def cores(spark: SparkSession) -> int:
     return spark.sparkContext.defaultParallelism
 
 
+def shuffle_width(spark: SparkSession) -> int:
+    """How many tasks to give a stage whose work far exceeds its bytes."""
+    return max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def pieces(total: int, size: int) -> int:
     """How many pieces of at most ``size`` hold ``total``; at least one."""
     return max(1, -(-total // size))

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from tastegrid.plans.limits import cores, pieces
+from tastegrid.plans.limits import cores, pieces, shuffle_width
 
 Kernel = Callable[..., Iterable[Mapping[str, Any]]]
 
@@ -45,7 +45,7 @@ def map_tiles(inputs: Sequence[DataFrame], tiles: int, kernel: Kernel, schema: s
         for result in kernel(*tables):
             yield pa.RecordBatch.from_pydict(result, arrow_schema)
 
-    tasks = max(1, min(tiles, max(cores(spark), int(spark.conf.get("spark.sql.shuffle.partitions")))))
+    tasks = max(1, min(tiles, shuffle_width(spark)))
     tagged = [df.selectExpr("*", f"{n}Y AS _input") for n, df in enumerate(inputs)]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     dealt = rows.selectExpr("*", f"int(tile % {tasks}) AS _task").repartitionById(tasks, "_task")

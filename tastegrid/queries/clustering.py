@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tastegrid.functions import vectors
 from tastegrid.jobs import clustering
 from tastegrid.operators import centers, decomposition, diameters, nearest
 from tastegrid.operators.factors import FACTORS
@@ -32,6 +33,14 @@ def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     return clustering.cluster_report(inputs.points(spark, folder), CLUSTERS).withColumnRenamed("id", "point_id")
 
 
+def euclidean_distance(spark: SparkSession, folder: str) -> DataFrame:
+    """Each point's distance from the mean of all, which shows the outliers that centres will be drawn to."""
+    points = inputs.points(spark, folder)
+    mean = F.lit(decomposition.column_means(points, inputs.POINT_DIM))
+    apart = vectors.euclidean_distance("vec", "mean")
+    return points.withColumn("mean", mean).select("id", apart).toDF("point_id", "distance")
+
+
 def farthest_first_centers(spark: SparkSession, folder: str) -> DataFrame:
     """Eight well spread centres, each with its distance from the earlier ones."""
     chosen = centers.farthest_first_centers(inputs.points(spark, folder), CLUSTERS)

@@ -1,5 +1,6 @@
 """DuckDB SQL for :mod:`tastegrid.queries.clustering`."""
 
+from tastegrid.queries.dense_sql import CENTER_COLUMNS
 from tastegrid.queries.files_sql import PARSED_POINTS
 from tastegrid.queries.inputs_sql import POINTS, POSITIVES, is_vector
 
@@ -59,6 +60,8 @@ CLUSTER_DIAMETER_JOB = f"""WITH {PARSED_POINTS},
 
 CLUSTER_REPORT = f"WITH {_CENTERS} SELECT cluster_id, id AS point_id, vec, {_REPORT} FROM {_profiles('centers')}"
 
+EUCLIDEAN_DISTANCE = f"SELECT point_id, sqrt(sum(value ^ 2)) AS distance FROM ({CENTER_COLUMNS}) GROUP BY point_id"
+
 FARTHEST_FIRST_CENTERS = f"WITH {_CENTERS} SELECT cluster_id, id AS point_id, gap FROM centers"
 
 ASSIGN_CLUSTERS = f"WITH {_CENTERS} SELECT id AS point_id, cluster_id, distance FROM {_members('centers')}"

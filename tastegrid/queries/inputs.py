@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tastegrid.operators import feedback
 from tastegrid.operators.factors import FactorModel
 from tastegrid.operators.matrices import valid_rows
-from tastegrid.plans.joins import lookup
+from tastegrid.plans.joins import sized
 from tastegrid.plans.ranking import with_index
 from tastegrid.plans.staging import Staged, scratch_path
 from tastegrid.sources.lines import write_lines
@@ -45,7 +45,7 @@ class TextFile:
             return df
         numbers = with_index(self.lines.select("line_no"), ["line_no"], "position")
         positions = df.selectExpr("* EXCEPT (line_no)", "line_no - 1 AS position")
-        return lookup(positions, numbers, "position", hot=()).select(df.columns)
+        return positions.join(sized(numbers), "position").select(df.columns)
 
 
 def rating_log(spark: SparkSession, folder: str) -> DataFrame:

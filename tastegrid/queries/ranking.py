@@ -16,10 +16,12 @@ from tastegrid.sources.tables import read_table
 
 RESUMED_SETTINGS = TrainingSettings(decay_every=5, epochs_per_merge=5)
 WARM_START_SETTINGS = TrainingSettings(epochs=5, epochs_per_merge=3)
-HOLDOUT_SETTINGS = TrainingSettings(factors=32, epochs=16, rate=0.05, regularization=0.02)
+HOLDOUT_SETTINGS = TrainingSettings(
+    factors=24, epochs=12, triplets_per_user=60, rate=0.15, regularization=0.03, epochs_per_merge=3
+)
 SEARCH_GRID = [
-    replace(HOLDOUT_SETTINGS, epochs=9, epochs_per_merge=3, factors=width, rate=rate, regularization=regularization)
-    for width, rate, regularization in product((8, 24), (0.05, 0.1), (0.01, 0.04))
+    replace(HOLDOUT_SETTINGS, epochs=9, factors=width, rate=rate, regularization=regularization)
+    for width, rate, regularization in product((8, 24), (0.1, 0.2), (0.01, 0.04))
 ]
 
 

@@ -59,7 +59,7 @@ def rating_svd(spark: SparkSession, folder: str) -> DataFrame:
     version = publish_rating_svd(inputs.utility(spark, folder).df, COMPONENTS, scratch_path(spark, "rating-svd"))
     cells = version.read("item_factors").selectExpr("item_id", "posexplode(vec) AS (n, loading)")
     loadings = cells.selectExpr("n + 1 AS component", "item_id", "loading")
-    return loadings.join(version.read("singular_values"), "component")
+    return loadings.join(F.broadcast(version.read("singular_values")), "component")
 
 
 def svd_request_scores(spark: SparkSession, folder: str) -> DataFrame:
