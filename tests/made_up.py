@@ -61,9 +61,9 @@ POINT_LINES = [
 ]
 
 
-def awkward_rows() -> dict[str, list[tuple]]:
+def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
     """Small tables full of ties, copies, gaps, nulls and keys that hold a third of the rows."""
-    random = np.random.default_rng(7)
+    random = np.random.default_rng(seed)
     users = [1, 600, LARGEST_ID, -5, *range(10, 130)]
     items = [-1, 0, LARGEST_ID, *range(1, 40), *range(990, 1120)]
 

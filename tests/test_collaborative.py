@@ -88,6 +88,8 @@ def sparse_vectors(kind: str) -> np.ndarray:
         matrix[:, :5] = random.normal(size=(700, 5)) * (random.random((700, 5)) < 0.6)
     elif kind == "one against all":
         matrix[:, 0], matrix[5] = 1, -np.eye(400)[0]
+    elif kind == "one lopsided key":
+        matrix[:, 1:], matrix[:, 0] = np.eye(399)[np.arange(700) % 399], random.uniform(-3, 30, 700)
     elif kind == "a third are copies":
         matrix[::3] = np.arange(400) < 20
     return matrix
@@ -100,9 +102,10 @@ def entries_of(spark, matrix, first_seqs):
     return small_table(spark, rows, "id long, key long, value double, first_seq long")
 
 
-@pytest.mark.parametrize(
-    "kind", ["rarely overlapping", "one key for all", "several common keys", "one against all", "a third are copies"]
-)
+SKEWS = ["one key for all", "one against all", "one lopsided key", "a third are copies"]
+
+
+@pytest.mark.parametrize("kind", ["rarely overlapping", "several common keys", *SKEWS])
 def test_neighbor_search_is_exact(spark, kind):
     matrix, first_seqs = sparse_vectors(kind), np.random.default_rng(4).permutation(700)
     units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
@@ -115,7 +118,7 @@ def test_neighbor_search_is_exact(spark, kind):
     assert_allclose(found["similarity"], np.take_along_axis(cosines, expected, 1).ravel(), atol=1e-12)
 
 
-@pytest.mark.parametrize("kind", ["one key for all", "a third are copies"])
+@pytest.mark.parametrize("kind", SKEWS)
 def test_hot_keys_and_copies_do_not_pair_everything(spark, monkeypatch, kind):
     join, compared = similarity.overlapping_pairs, []
 

@@ -137,6 +137,22 @@ def test_training_finds_planted_tastes(either_spark, planted):
     assert {epoch.n_triplets for epoch in trained.history} == {20_000}
 
 
+def test_no_shard_gets_all_of_an_oversized_user(tight_spark, monkeypatch):
+    liked = np.repeat(np.eye(200, dtype=bool), 3, axis=1)
+    liked[0, :550] = True
+    run, largest = training.map_tiles, []
+
+    def measuring_run(inputs, *rest):
+        packs, rows = inputs
+        for table in (packs.selectExpr("tile", "explode(items)"), rows):
+            largest.append(max(row["count"] for row in table.groupBy("tile").count().collect()))
+        return run(inputs, *rest)
+
+    monkeypatch.setattr(training, "map_tiles", measuring_run)
+    training.train_bpr(pairs_of(tight_spark, liked), replace(QUICK, epochs=1))
+    assert max(largest) < 120
+
+
 def test_an_item_that_every_shard_pulls_does_not_overshoot(spark):
     liked = np.tile([True, False], (300, 1))
     liked[0] = False, True
