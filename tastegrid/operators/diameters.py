@@ -21,7 +21,7 @@ from tastegrid.functions.vectors import vector_sum
 from tastegrid.operators.centers import Centers
 from tastegrid.plans.limits import block_vectors, pieces
 from tastegrid.plans.staging import checkpoint, small_table
-from tastegrid.plans.tiles import block_of, map_tiles
+from tastegrid.plans.tiles import block_of, for_each_block, map_tiles
 
 DIAMETER_SCHEMA = (
     "k int, cluster_id int, n_points long, radius double, diameter double, point_a long, point_b long"
@@ -199,16 +199,15 @@ def _search_shells(shells: DataFrame, clusters: dict[int, _Cluster], goals: dict
         layouts.append((key, pivot, tiles, height, width))
         searches[key] = (clusters[key].pivots[pivot], goals[key])
         tiles += height * width
-    layout = small_table(spark, layouts, "cluster long, pivot int, first_tile long, height long, width long")
-    placed = shells.join(F.broadcast(layout), "cluster")
-
-    def spread(df: DataFrame, over: str, tile: str) -> DataFrame:
-        copies = df.selectExpr("*", f"explode(sequence(0L, {over} - 1)) AS block")
-        return copies.selectExpr("cluster", "id", "vec", f"first_tile + {tile} AS tile")
+    grids = small_table(spark, layouts, "cluster long, pivot int, first_tile long, height long, width long")
+    placed = shells.join(F.broadcast(grids), "cluster")
 
+    tallest, widest = (max(layout[position] for layout in layouts) for position in (-2, -1))
+    outer = for_each_block(placed.where("IF(pivot = 0, outer0, outer1)"), "id", widest, "width")
+    inner = for_each_block(placed, "id", tallest, "height")
     inputs = [
-        spread(placed.where("IF(pivot = 0, outer0, outer1)"), "width", f"{block_of('id', 'height')} * width + block"),
-        spread(placed, "height", f"block * width + {block_of('id', 'width')}"),
+        outer.selectExpr("cluster", "id", "vec", f"first_tile + {block_of('id', 'height')} * width + _block AS tile"),
+        inner.selectExpr("cluster", "id", "vec", f"first_tile + _block * width + {block_of('id', 'width')} AS tile"),
     ]
     kernel = partial(_longer_pairs, searches=searches)
     pairs = map_tiles(inputs, tiles, kernel, "cluster long, length double, a long, b long")

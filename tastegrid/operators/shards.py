@@ -1,0 +1,112 @@
+"""Dealing positives and model rows into training shards of bounded size.
+
+Users are hashed into shards. A shard draws its negatives from a pool: the whole catalogue while that fits a
+task, and beyond it a random part that changes at every turn. A user with more positives than fit a task meets
+them pool by pool in the same way. In both cases each item keeps the chance it would have in a uniform draw.
+"""
+
+from __future__ import annotations
+
+import logging
+from dataclasses import dataclass
+from functools import partial
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tastegrid.plans.concurrency import together
+from tastegrid.plans.joins import lookup, sized
+from tastegrid.plans.limits import pieces, task_rows
+from tastegrid.plans.staging import Staged, checkpoint, stage
+from tastegrid.plans.tiles import block_of
+
+log = logging.getLogger(__name__)
+
+FEWEST_SHARDS = 8
+
+
+@dataclass(frozen=True)
+class TrainingSet:
+    """Positives dealt into shards, ready for any number of trainings. A shard's number is its ``tile``.
+
+    ``ids`` lists every ``(side, id)`` of the model. ``packs`` holds each shard's pairs as arrays; those of
+    oversized users are kept apart by ``pool``. ``routes`` says which items the other users of a shard have, and
+    is needed only with several pools. The ``fingerprint`` tells one set of positives from another.
+    """
+
+    ids: DataFrame
+    packs: DataFrame
+    routes: DataFrame | None
+    users_per_shard: np.ndarray
+    n_pools: int
+    n_users: int
+    n_items: int
+    fingerprint: int | None
+
+    @classmethod
+    def prepare(
+        cls, positives: DataFrame, shards: int = FEWEST_SHARDS, catalog: DataFrame | None = None
+    ) -> TrainingSet:
+        """``positives`` are distinct pairs. The items of ``catalog`` serve as further negatives."""
+        spark = positives.sparkSession
+        limit = task_rows(spark)
+        pairs = stage(positives.select("user_id", "item_id"), fingerprint="bit_xor(xxhash64(user_id, item_id))")
+        degrees = stage(_degrees(pairs.df, catalog), users="count_if(side = 'user')")
+        users = degrees.df.where("side = 'user'").selectExpr("id AS user_id", "n")
+        n_users, n_items = degrees.metrics["users"], degrees.rows - degrees.metrics["users"]
+        n_shards, n_pools = max(shards, pieces(pairs.rows, limit)), pieces(n_items, limit)
+        log.info("training on %d users and %d items in %d shards", n_users, n_items, n_shards)
+
+        shard = f"{block_of('user_id', n_shards)} AS tile"
+        dealt, routes = pairs.df.selectExpr("*", shard, "bigint(NULL) AS pool"), None
+        if n_pools > 1:
+            flagged = lookup(pairs.df, stage(users.where(f"n > {limit}")), "user_id", "left")
+            dealt = flagged.selectExpr("*", shard, f"nvl2(n, {block_of('item_id', n_pools)}, NULL) AS pool")
+            routes = checkpoint(dealt.where("pool IS NULL").selectExpr("tile", "item_id AS id").distinct())
+        drawable = users.where(f"n < {n_items}").groupBy(F.expr(shard)).count()
+        packs, counts = together(spark, partial(checkpoint, _packed(dealt)), drawable.collect)
+
+        users_per_shard = np.zeros(n_shards, np.int64)
+        for tile, count in counts:
+            users_per_shard[tile] = count
+        ids, fingerprint = degrees.df.drop("n"), pairs.metrics["fingerprint"]
+        return cls(ids, packs, routes, users_per_shard, n_pools, n_users, n_items, fingerprint)
+
+    @property
+    def n_shards(self) -> int:
+        return len(self.users_per_shard)
+
+    def quotas(self, triplets: int) -> np.ndarray:
+        """How many of an epoch's triplets each shard draws, so that all users are equally likely."""
+        shares = np.cumsum(self.users_per_shard) / max(1, self.users_per_shard.sum())
+        return np.diff(np.rint(shares * triplets).astype(np.int64), prepend=0)
+
+    def deal_positives(self, turn: int) -> DataFrame:
+        """``(tile, users, items)``: the pairs that each shard trains on in a turn."""
+        return self.packs.where(f"pool IS NULL OR pool = (tile + {turn % self.n_pools}) % {self.n_pools}").drop("pool")
+
+    def deal_model(self, rows: Staged, turn: int) -> DataFrame:
+        """Copy each user to their shard, and each item to the shards that have it ``in_pool`` or as a positive."""
+        first_shard = f"pmod({block_of('id', self.n_pools)} - {turn % self.n_pools}, {self.n_pools})"
+        tiles = f"""CASE WHEN side = 'user' THEN array({block_of("id", self.n_shards)})
+                         WHEN {first_shard} < {self.n_shards}
+                         THEN sequence({first_shard}, {self.n_shards - 1}L, {self.n_pools}L) END"""
+        dealt = rows.df.selectExpr("*", "side = 'item' AS in_pool", f"explode({tiles}) AS tile")
+        if self.routes is None:
+            return dealt
+        outside_pool = self.routes.where(f"tile % {self.n_pools} != {first_shard}")
+        others = outside_pool.join(sized(rows.where("side = 'item'")), "id")
+        return dealt.unionByName(others.selectExpr("*", "false AS in_pool"))
+
+
+def _degrees(pairs: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    ends = pairs.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)", "1 AS n")
+    if catalog is not None:
+        ends = ends.union(catalog.selectExpr("'item'", "item_id", "0"))
+    return ends.groupBy("side", "id").agg(F.expr("sum(n) AS n"))
+
+
+def _packed(dealt: DataFrame) -> DataFrame:
+    packs = dealt.groupBy("tile", "pool").agg(F.expr("collect_list(struct(user_id, item_id)) AS pairs"))
+    return packs.selectExpr("tile", "pool", "pairs.user_id AS users", "pairs.item_id AS items")

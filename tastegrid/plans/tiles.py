@@ -14,6 +14,7 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -21,17 +22,30 @@ from tastegrid.plans.limits import cores, pieces, shuffle_width
 
 Kernel = Callable[..., Iterable[Mapping[str, Any]]]
 
+# Beyond this many copies of each row, making them needs more tasks than reading the rows did.
+MANY_COPIES = 16
+
+MOST_TILES_PER_TASK = 64
+MOST_TASKS = 200_000
+
 
 def block_of(key: str, blocks: int | str) -> str:
     """SQL for the block that a key belongs to."""
     return f"pmod(xxhash64({key}), {blocks})"
 
 
+def for_each_block(df: DataFrame, key: str, blocks: int, own_blocks: str | None = None) -> DataFrame:
+    """Copy every row to each ``_block`` of the other side. ``own_blocks`` is SQL for a lower count per row."""
+    if blocks > MANY_COPIES:
+        df = df.repartition(shuffle_width(df.sparkSession), F.expr(f"xxhash64({key})"))
+    return df.selectExpr("*", f"explode(sequence(0L, {own_blocks or blocks} - 1)) AS _block")
+
+
 def map_tiles(inputs: Sequence[DataFrame], tiles: int, kernel: Kernel, schema: str) -> DataFrame:
     """Bring the rows of each ``tile`` together in one shuffle, and run ``kernel`` on them.
 
-    The kernel takes one Arrow table per input and yields batches as dicts of columns. A tile's work far
-    exceeds its bytes, so tiles are dealt evenly to tasks and adaptive execution may not merge these.
+    The kernel takes one Arrow table per input and yields batches as dicts of columns; a missing column is null.
+    A tile's work far exceeds its bytes, so tiles are dealt evenly to tasks that adaptive execution may not merge.
     """
     spark = inputs[0].sparkSession
     struct = StructType.fromDDL(schema)
@@ -43,9 +57,10 @@ def map_tiles(inputs: Sequence[DataFrame], tiles: int, kernel: Kernel, schema: s
         source = rows["_input"].to_numpy()
         tables = [rows.select(names).filter(source == n) for n, names in enumerate(input_columns)]
         for result in kernel(*tables):
-            yield pa.RecordBatch.from_pydict(result, arrow_schema)
+            nulls = dict.fromkeys(arrow_schema.names, pa.nulls(len(next(iter(result.values())))))
+            yield pa.RecordBatch.from_pydict({**nulls, **result}, arrow_schema)
 
-    tasks = max(1, min(tiles, shuffle_width(spark)))
+    tasks = max(min(tiles, shuffle_width(spark)), min(pieces(tiles, MOST_TILES_PER_TASK), MOST_TASKS))
     tagged = [df.selectExpr("*", f"{n}Y AS _input") for n, df in enumerate(inputs)]
     rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
     dealt = rows.selectExpr("*", f"int(tile % {tasks}) AS _task").repartitionById(tasks, "_task")
@@ -86,12 +101,12 @@ class Grid:
 
     def spread_left(self, df: DataFrame, key: str) -> DataFrame:
         """Copy each left row to all tiles of its block."""
-        copies = df.selectExpr("*", f"explode(sequence(0L, {self.right_blocks - 1})) AS _block")
+        copies = for_each_block(df, key, self.right_blocks)
         return copies.selectExpr(*df.columns, self.tile(self.left_block(key), "_block"))
 
     def spread_right(self, df: DataFrame, key: str) -> DataFrame:
         """Copy each right row to all tiles of its block."""
-        copies = df.selectExpr("*", f"explode(sequence(0L, {self.left_blocks - 1})) AS _block")
+        copies = for_each_block(df, key, self.left_blocks)
         return copies.selectExpr(*df.columns, self.tile("_block", self.right_block(key)))
 
 
@@ -101,11 +116,9 @@ def map_triangle(rows: DataFrame, n_rows: int, block_rows: int, kernel: Kernel,
     On the diagonal, where a block meets itself, ``b`` is the very same table as ``a``.
     """
     blocks = max(pieces(n_rows, block_rows), math.isqrt(2 * cores(rows.sparkSession) - 1))
-    copies = rows.selectExpr(
-        "*", f"{block_of('id', blocks)} AS _own", f"explode(sequence(0L, {blocks - 1})) AS _other"
-    )
-    tile = "greatest(_own, _other) * (greatest(_own, _other) + 1) DIV 2 + least(_own, _other) AS tile"
-    tiled = copies.selectExpr(*rows.columns, "int(sign(_own - _other)) AS _side", tile)
+    copies = for_each_block(rows, "id", blocks).selectExpr("*", f"{block_of('id', blocks)} AS _own")
+    tile = "greatest(_own, _block) * (greatest(_own, _block) + 1) DIV 2 + least(_own, _block) AS tile"
+    tiled = copies.selectExpr(*rows.columns, "int(sign(_own - _block)) AS _side", tile)
 
     def run(table: pa.Table) -> Iterable[Mapping[str, Any]]:
         side = table["_side"].to_numpy()

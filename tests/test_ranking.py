@@ -12,7 +12,8 @@ from tastegrid.operators import factors, training
 from tastegrid.operators.descent import TripletSampler
 from tastegrid.operators.factors import FactorModel
 from tastegrid.operators.feedback import PAIR_COLUMNS
-from tastegrid.operators.training import TrainingSet, TrainingSettings
+from tastegrid.operators.shards import TrainingSet
+from tastegrid.operators.training import TrainingSettings
 from tastegrid.operators.unseen import sample_triplets
 from tastegrid.plans.staging import small_table
 from tastegrid.sources.store import Store
