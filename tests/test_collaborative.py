@@ -122,9 +122,9 @@ def test_neighbor_search_is_exact(spark, kind):
 def test_hot_keys_and_copies_do_not_pair_everything(spark, monkeypatch, kind):
     join, compared = similarity.overlapping_pairs, []
 
-    def counting_join(left, right, best):
-        compared.append(join(left, right).count())
-        return join(left, right, best)
+    def counting_join(left, right, best, probes):
+        compared.append(join(left, right, None, probes).count())
+        return join(left, right, best, probes)
 
     monkeypatch.setattr(similarity, "overlapping_pairs", counting_join)
     entries = entries_of(spark, sparse_vectors(kind), range(700))
