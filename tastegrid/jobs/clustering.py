@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.jobs.ingest import write_points
 from tastegrid.operators.centers import assign_clusters, farthest_first_centers
-from tastegrid.operators.diameters import cluster_diameters
+from tastegrid.operators.diameters import cluster_report
 from tastegrid.sources.formats import read_points
 from tastegrid.sources.store import Store, Version, publish_tables
 
@@ -15,20 +15,6 @@ from tastegrid.sources.store import Store, Version, publish_tables
 REPORT = "k={k}\nInitial centroids: {centers}\nAverage diameter: {average:.6f}\n"
 
 
-def cluster_report(points: DataFrame, k: int) -> DataFrame:
-    """A row per farthest-first centre with its cluster's size and diameter.
-
-    Every row repeats ``requested_k`` and ``average_diameter``, in which empty clusters count as 0.
-    """
-    centers = farthest_first_centers(points, k)
-    diameters = cluster_diameters(points, centers)
-    average = diameters.selectExpr("coalesce(avg(diameter), 0)").first()[0]
-    clusters = centers.table(points.sparkSession).join(diameters, "cluster_id")
-    return clusters.select("cluster_id", "id", "vec", "n_points", "diameter").withColumns(
-        {"requested_k": F.lit(k), "average_diameter": F.lit(average)}
-    )
-
-
 def cluster_points_file(spark: SparkSession, path: str, k: int, output: str, dim: int | None = None) -> Version:
     """Cluster a points file, and publish ``clusters``, ``report.txt``, ``points`` and ``quarantine``.
 

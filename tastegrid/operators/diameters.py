@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import columns, distances, from_matrix, lengths, row_slices, to_matrix
 from tastegrid.functions.vectors import vector_sum
-from tastegrid.operators.centers import Centers
+from tastegrid.operators.centers import Centers, farthest_first_centers
 from tastegrid.plans.limits import block_vectors, pieces
 from tastegrid.plans.staging import checkpoint, small_table
 from tastegrid.plans.tiles import block_of, for_each_block, map_tiles
@@ -44,6 +44,20 @@ def average_diameter(points: DataFrame, centers: Centers) -> DataFrame:
     )
 
 
+def cluster_report(points: DataFrame, k: int) -> DataFrame:
+    """A row per farthest-first centre with its cluster's size and diameter.
+
+    Every row repeats ``requested_k`` and ``average_diameter``, in which empty clusters count as 0.
+    """
+    centers = farthest_first_centers(points, k)
+    diameters = cluster_diameters(points, centers)
+    average = diameters.selectExpr("coalesce(avg(diameter), 0)").first()[0]
+    clusters = centers.table(points.sparkSession).join(diameters, "cluster_id")
+    return clusters.select("cluster_id", "id", "vec", "n_points", "diameter").withColumns(
+        {"requested_k": F.lit(k), "average_diameter": F.lit(average)}
+    )
+
+
 def diameter_by_k(points: DataFrame, centers: Centers, ks: Sequence[int]) -> DataFrame:
     """``(k, n_centers, average_diameter, radius)`` with the first ``k`` centres. All ``ks`` share the passes."""
     clusterings = _diameters(_Clusterings(points, centers.vectors, sorted(set(ks))), accuracy=1.0).groupBy("k")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import is_finite
 from tastegrid.plans.joins import lookup
-from tastegrid.plans.ranking import with_index
+from tastegrid.plans.ranking import top_n, with_index
 from tastegrid.plans.staging import Staged, checkpoint, stage
 from tastegrid.sources.tables import require_columns
 
@@ -121,6 +121,15 @@ def popularity_scores(counts: DataFrame) -> Staged:
     return replace(staged, df=scores, size=staged.size + 8 * staged.rows)
 
 
+def segment_top_items(positives: DataFrame, members: DataFrame, n: int = 5) -> DataFrame:
+    """``(segment, rank, item_id, n_users, share)``: the items that reach most of ``members (user_id, segment)``."""
+    staged = stage(members)
+    reach = lookup(positives, staged, "user_id").groupBy("segment", "item_id").agg(F.expr("count(1) AS n_users"))
+    best = top_n(reach, ["segment"], [F.desc("n_users"), "item_id"], n)
+    with_sizes = best.join(staged.df.groupBy("segment").count(), "segment")
+    return with_sizes.selectExpr("segment", "rank", "item_id", "n_users", "n_users / count AS share")
+
+
 def monthly_reach_sketches(log: DataFrame) -> DataFrame:
     """A HyperLogLog sketch of each item's users per calendar month. Undated rows form the null month."""
     monthly = log.where(HAS_IDS).groupBy("item_id", F.expr("trunc(to_date(rated_at), 'month') AS month"))

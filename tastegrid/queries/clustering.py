@@ -7,12 +7,10 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions import vectors
 from tastegrid.jobs import clustering
-from tastegrid.operators import centers, decomposition, diameters, nearest
+from tastegrid.operators import centers, decomposition, diameters, feedback, nearest
 from tastegrid.operators.factors import FACTORS
 from tastegrid.operators.matrices import valid_rows
-from tastegrid.plans.joins import lookup
-from tastegrid.plans.ranking import top_n
-from tastegrid.plans.staging import checkpoint, scratch_path, stage
+from tastegrid.plans.staging import checkpoint, scratch_path
 from tastegrid.queries import inputs
 from tastegrid.sources.tables import read_table
 
@@ -30,7 +28,7 @@ def cluster_diameter_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     """The clusters of the point table with their centres' coordinates, and their average diameter."""
-    return clustering.cluster_report(inputs.points(spark, folder), CLUSTERS).withColumnRenamed("id", "point_id")
+    return diameters.cluster_report(inputs.points(spark, folder), CLUSTERS).withColumnRenamed("id", "point_id")
 
 
 def euclidean_distance(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,12 +115,8 @@ def user_segments(spark: SparkSession, folder: str) -> DataFrame:
 def segment_top_items(spark: SparkSession, folder: str) -> DataFrame:
     """In each user segment, the five items that reach the largest share of its members."""
     assigned = centers.assign_clusters(*_with_centers(_user_points(spark, folder)))
-    members = stage(assigned.selectExpr("id AS user_id", "cluster_id AS segment"))
-    visits = lookup(inputs.positives(spark, folder), members, "user_id")
-    reach = visits.groupBy("segment", "item_id").agg(F.expr("count(1) AS n_users"))
-    best = top_n(reach, ["segment"], [F.desc("n_users"), "item_id"], 5)
-    with_sizes = best.join(members.df.groupBy("segment").count(), "segment")
-    return with_sizes.selectExpr("segment", "rank", "item_id", "n_users", "n_users / count AS share")
+    members = assigned.selectExpr("id AS user_id", "cluster_id AS segment")
+    return feedback.segment_top_items(inputs.positives(spark, folder), members)
 
 
 def _with_centers(points: DataFrame) -> tuple[DataFrame, centers.Centers]:

@@ -1,4 +1,4 @@
-"""Training, serving and judging the ranking model."""
+"""Training, serving and evaluating the ranking model."""
 
 from __future__ import annotations
 
@@ -17,7 +17,7 @@ from tastegrid.sources.tables import read_table
 RESUMED_SETTINGS = TrainingSettings(decay_every=5, epochs_per_merge=5)
 WARM_START_SETTINGS = TrainingSettings(epochs=5, epochs_per_merge=3)
 HOLDOUT_SETTINGS = TrainingSettings(
-    factors=24, epochs=12, triplets_per_user=60, rate=0.15, regularization=0.03, epochs_per_merge=3
+    factors=32, epochs=12, triplets_per_user=60, rate=0.15, regularization=0.04, epochs_per_merge=3
 )
 SEARCH_GRID = [
     replace(HOLDOUT_SETTINGS, epochs=9, factors=width, rate=rate, regularization=regularization)

@@ -58,7 +58,7 @@ MODEL_USER_AUC = f"""WITH {_SERVED_SCORES}, {POSITIVES},
 RANKING_HIT_RATE = f"""WITH {_SERVED_SCORES},
     past AS (SELECT DISTINCT user_id, item_id FROM rating_log WHERE {HAS_IDS} AND rated_at < {CUTOFF}),
     later AS (SELECT user_id, item_id FROM rating_log WHERE {HAS_IDS} AND rated_at >= {CUTOFF} EXCEPT FROM past),
-    judged AS (SELECT user_id, count(*) AS n_later FROM later SEMI JOIN served USING (user_id) GROUP BY user_id),
+    tested AS (SELECT user_id, count(*) AS n_later FROM later SEMI JOIN served USING (user_id) GROUP BY user_id),
     reach AS (SELECT item_id, count(*) AS n_past FROM past GROUP BY item_id),
     methods(method) AS (VALUES ('model'), ('popularity')),
     offers AS (
@@ -67,7 +67,7 @@ RANKING_HIT_RATE = f"""WITH {_SERVED_SCORES},
         QUALIFY row_number() OVER (PARTITION BY method, user_id ORDER BY merit DESC, item_id) <= 5),
     hits AS (SELECT method, user_id, count(*) AS n FROM offers JOIN later USING (user_id, item_id) GROUP BY ALL),
     outcomes AS (
-        SELECT method, n_later, coalesce(n, 0) AS n FROM (FROM judged, methods) LEFT JOIN hits USING (method, user_id))
+        SELECT method, n_later, coalesce(n, 0) AS n FROM (FROM tested, methods) LEFT JOIN hits USING (method, user_id))
     SELECT method, count(n) AS n_users, coalesce(sum(n), 0)::BIGINT AS n_hits,
            avg((n > 0)::INT) AS hit_rate, avg(n / n_later) AS recall
     FROM methods LEFT JOIN outcomes USING (method) GROUP BY method"""

@@ -42,7 +42,7 @@ class Version:
 
     def write(self, table: str, df: DataFrame) -> DataFrame:
         """Write a Parquet table and return it as stored."""
-        df.write.parquet(self.path(table))
+        (df.coalesce(1) if df.isLocal() else df).write.parquet(self.path(table))
         self.schemas[table] = df.schema.jsonValue()
         return self.read(table)
 

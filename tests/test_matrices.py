@@ -14,6 +14,7 @@ from tastegrid.sources.tables import SCHEMAS
 from tests.brute_force import distance_correlation, leading_eigenpairs
 from tests.support import frame_of, points_of, rows_of, vectors_of
 
+# A symmetric matrix with one negative eigenvalue, and a tall one that would expose a mistaken transposition.
 SQUARE = np.array([[8, 2, 1, 0, 2], [2, 3, 0, 6, 0], [1, 0, 4, 0, 0], [0, 6, 0, 8, 1], [2, 0, 0, 1, 7]], float)
 TALL = np.array([[1, 2], [2, 1], [3, 4], [4, 3]], float)
 

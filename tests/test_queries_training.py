@@ -1,4 +1,4 @@
-"""The queries that draw or learn, judged by their distributions and their ranking quality."""
+"""The queries that draw or learn, checked by their distributions and their ranking quality."""
 
 import numpy as np
 import pytest

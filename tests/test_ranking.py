@@ -8,7 +8,7 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tastegrid.jobs import ranking
-from tastegrid.operators import factors, training
+from tastegrid.operators import factors, retrieval, training
 from tastegrid.operators.descent import TripletSampler
 from tastegrid.operators.factors import FactorModel
 from tastegrid.operators.feedback import PAIR_COLUMNS
@@ -138,6 +138,16 @@ def test_training_finds_planted_tastes(either_spark, planted):
     assert {epoch.n_triplets for epoch in trained.history} == {20_000}
 
 
+def test_a_model_can_be_served_and_evaluated_straight_from_training(spark, uneven):
+    positives = pairs_of(spark, uneven)
+    model = training.train_bpr(positives, replace(QUICK, epochs=1, triplets=300)).model
+    scores = scores_of(model)
+    aucs = frame_of(retrieval.user_auc(model, positives))["auc"]
+    assert_allclose(aucs, [*(mean_auc(scores[n], uneven[[n]]) for n in range(5)), np.nan])
+    best = frame_of(retrieval.top_unseen_items(model, positives, n=1))["item_id"]
+    assert best.tolist() == np.where(uneven, -np.inf, scores)[:5].argmax(axis=1).tolist()
+
+
 def test_no_shard_gets_all_of_an_oversized_user(tight_spark, monkeypatch):
     liked = np.repeat(np.eye(200, dtype=bool), 3, axis=1)
     liked[0, :550] = True
