@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tastegrid.operators.feedback import (
     HAS_IDS,
-    implicit_positives,
     item_user_counts,
     latest_ratings,
     merge_ratings,
@@ -23,7 +22,7 @@ from tastegrid.plans.staging import checkpoint
 from tastegrid.sources.formats import parse_ratings
 from tastegrid.sources.incremental import AppendTable, KeyedTable, highest_wins
 from tastegrid.sources.store import Store
-from tastegrid.streaming.runner import StreamJob, thin_out_copies
+from tastegrid.streaming.runner import StreamJob, first_sightings
 
 
 class RatingIngest(StreamJob):
@@ -72,22 +71,20 @@ class UserMeans(StreamJob):
 class Popularity(StreamJob):
     """From interactions to ``(item_id, n_users, score)``. All scores are published anew, as the scale moves."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output: str) -> None:
         super().__init__(spark, output)
         self.scores = Store(spark, f"{output}/scores")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return item_user_counts(implicit_positives(thin_out_copies(stream.select("user_id", "item_id"))))
+        return first_sightings(stream.where(HAS_IDS).select("user_id", "item_id"), "user_id", "item_id")
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         # Even a repeated batch has to be computed, or Spark's state would not advance.
-        counts = checkpoint(rows)
+        counts = checkpoint(item_user_counts(rows))
         if self.scores.has_batch(batch):
             return
         if self.scores.latest():
-            counts = counts.union(self.read().drop("score")).groupBy("item_id").agg(F.expr("max(n_users) AS n_users"))
+            counts = _add_counts(counts.union(self.read().drop("score")))
         with self.scores.publish(batch=batch) as version:
             version.write("scores", popularity_scores(counts).df)
         self.scores.prune()
@@ -99,26 +96,27 @@ class Popularity(StreamJob):
 class WeeklyTopItems(StreamJob):
     """From dated interactions to ``(week, rank, item_id, n_users)``, where a late row corrects its own week."""
 
-    output_mode = "update"
-
     def __init__(self, spark: SparkSession, output: str, n: int = 5) -> None:
         super().__init__(spark, output)
         self.n = n
+        self.counts = KeyedTable(spark, f"{output}/counts", _add_counts)
         self.lists = KeyedTable(spark, f"{output}/lists", highest_wins("batch", "week", "rank"))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         monday = "date_sub(to_date(rated_at), weekday(rated_at)) AS week"
         visits = stream.where(f"{HAS_IDS} AND rated_at IS NOT NULL").selectExpr(monday, "item_id", "user_id")
-        return thin_out_copies(visits).distinct().groupBy("week", "item_id").agg(F.expr("count(1) AS n_users"))
+        return first_sightings(visits, *visits.columns)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        # Counts only grow, so a week's new list comes from its old list and the items whose counts changed.
-        contenders = checkpoint(rows)
-        if not self.lists.is_empty():
-            listed = self.lists.read(matching=contenders.select("week")).select(contenders.columns)
-            contenders = contenders.union(listed).groupBy("week", "item_id").agg(F.expr("max(n_users) AS n_users"))
-        lists = top_n(contenders, ["week"], [F.desc("n_users"), "item_id"], self.n)
+        added = checkpoint(rows.groupBy("week", "item_id").agg(F.expr("count(1) AS n_users")))
+        self.counts.upsert(added, batch)
+        touched = self.counts.read(matching=added.select("week"))
+        lists = top_n(touched, ["week"], [F.desc("n_users"), "item_id"], self.n)
         self.lists.upsert(lists.selectExpr("week", "rank", "item_id", "n_users", f"{batch}L AS batch"), batch)
 
     def read(self) -> DataFrame:
         return self.lists.read().drop("batch")
+
+
+def _add_counts(counts: DataFrame) -> DataFrame:
+    return counts.groupBy(counts.drop("n_users").columns).agg(F.expr("sum(n_users) AS n_users"))
