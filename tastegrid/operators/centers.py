@@ -1,7 +1,7 @@
 """Farthest-first centres (Gonzalez, 1985), assignment to centres, and k-means refinement.
 
 Points are ``(id, vec)`` rows of equal length. Distances are Euclidean, and ties go to the lowest point id or
-the lowest cluster id.
+the lowest cluster id. The points are scanned several times, so checkpoint them first if they are costly to derive.
 """
 
 from __future__ import annotations
