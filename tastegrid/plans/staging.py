@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, BinaryType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
 from tastegrid.plans.concurrency import together
 
@@ -83,12 +83,21 @@ def small_table(spark: SparkSession, rows: Sequence[Sequence[Any]], schema: str)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
-def _row_bytes(schema: StructType) -> str:
-    """SQL for the in-memory size of a row of scalars, strings and arrays of numbers."""
-    terms = [f"{16 + 8 * len(schema)}L"]
-    for column in schema:
-        if isinstance(column.dataType, ArrayType):
-            terms.append(f"coalesce(16 + 8L * array_size(`{column.name}`), 0)")
-        elif isinstance(column.dataType, (StringType, BinaryType)):
-            terms.append(f"coalesce(octet_length(`{column.name}`), 0)")
-    return " + ".join(terms)
+def _row_bytes(schema: StructType, prefix: str = "") -> str:
+    """SQL for the in-memory size of a row or a struct."""
+    names = ["`" + name.replace("`", "``") + "`" for name in schema.names]
+    payloads = [_payload_bytes(prefix + name, column.dataType) for name, column in zip(names, schema)]
+    return " + ".join([f"{16 + 8 * len(schema)}L", *filter(None, payloads)])
+
+
+def _payload_bytes(value: str, kind: DataType) -> str | None:
+    """SQL for what a value takes beyond its slot of eight bytes; ``None`` if it fits there."""
+    if isinstance(kind, (StringType, BinaryType)):
+        return f"coalesce(octet_length({value}), 0)"
+    if isinstance(kind, StructType):
+        return _row_bytes(kind, f"{value}.")
+    if not isinstance(kind, ArrayType):
+        return None
+    slots, each = f"16 + 8L * array_size({value})", _payload_bytes("_element", kind.elementType)
+    whole = f"aggregate({value}, {slots}, (_total, _element) -> _total + {each})" if each else slots
+    return f"coalesce({whole}, 0)"
