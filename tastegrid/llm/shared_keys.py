@@ -31,15 +31,17 @@ ENTRIES_PER_ROW = 3
 
 @dataclass(frozen=True)
 class KeyExchange:
-    """Keys are 64-bit hashes that travel as ``dtype``.
+    """Keys are 64-bit hashes that are ``sent`` in one integer type and ``reported`` to their owners in another.
 
-    With 32 bits, about one key in three thousand is wrongly reported as shared, and none is ever missed. With
-    ``spare_first``, a shared key is not reported to the smallest of its owners.
+    Narrow types never lose a shared key, but let others through: one in three thousand if 32 bits are sent. A
+    report has to tell apart only its owner's keys, so it can be narrower still. With ``spare_first``, a shared
+    key is not reported to the smallest of its owners.
     """
 
     ranges: int
     task_entries: int
-    dtype: type = np.uint64
+    sent: type = np.uint64
+    reported: type = np.uint64
     spare_first: bool = False
 
     @classmethod
@@ -53,19 +55,18 @@ class KeyExchange:
 
         def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for owners, keys in _gathered(map(entries_of, runs_of(batches)), self.task_entries):
-                reported, needed = self._settle(owners, keys)
-                for packs in (self._to_owners(owners[reported], keys[reported]), self._to_keys(owners, keys, needed)):
+                shared, needed = self._settle(owners, keys)
+                for packs in (self._to_owners(owners, keys, shared), self._to_keys(owners, keys, needed)):
                     yield from map(pa.RecordBatch.from_pydict, packs)
 
         def match(packs: pa.Table) -> Iterator[dict]:
             settled = packs["settled"].to_numpy()
             yield packs.filter(settled).to_pydict()
-            owners, keys = self._unpack(packs.filter(~settled))
-            reported, _ = self._settle(owners, keys)
-            yield from self._to_owners(owners[reported], keys[reported])
+            owners, keys = _unpack(packs.filter(~settled), self.sent)
+            yield from self._to_owners(owners, keys, self._settle(owners, keys)[0])
 
         def gather(packs: pa.Table) -> Iterator[dict]:
-            owners, keys = self._unpack(packs)
+            owners, keys = _unpack(packs, self.reported)
             order = np.lexsort((keys, owners))
             order = order[changes(owners[order]) | changes(keys[order])]
             starts = np.flatnonzero(changes(owners[order]))
@@ -79,10 +80,10 @@ class KeyExchange:
     def is_reported(self, reported: pa.Array, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Whether each key is among those ``reported``, a ``keys`` column, for the row that it comes from."""
         data, offsets = flat_bytes(reported)
-        known = data.view(self.dtype)
+        known = data.view(self.reported)
         salts = np.arange(len(reported), dtype=np.uint64) * GOLDEN
         tags = known + np.repeat(salts, np.diff(offsets) // known.itemsize)
-        return pc.is_in(pa.array(keys.astype(self.dtype) + salts[rows]), pa.array(tags)).to_numpy(zero_copy_only=False)
+        return np.asarray(pc.is_in(pa.array(keys.astype(self.reported) + salts[rows]), pa.array(tags)))
 
     def _settle(self, owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entries to report, and a mask that leaves each key one entry, of its smallest owner."""
@@ -100,10 +101,12 @@ class KeyExchange:
 
     def _to_keys(self, owners: np.ndarray, keys: np.ndarray, needed: np.ndarray) -> Iterator[dict]:
         keys = keys[needed]
-        return self._pack(owners[needed], keys, keys, settled=False)
+        return self._pack(owners[needed], keys.astype(self.sent), keys, settled=False)
 
-    def _to_owners(self, owners: np.ndarray, keys: np.ndarray) -> Iterator[dict]:
-        return self._pack(owners, keys, owners.view(np.uint64) * GOLDEN, settled=True)
+    def _to_owners(self, owners: np.ndarray, keys: np.ndarray, shared: np.ndarray) -> Iterator[dict]:
+        shared = shared[np.argsort(owners[shared])]
+        owners = owners[shared]
+        return self._pack(owners, keys[shared].astype(self.reported), owners.view(np.uint64) * GOLDEN, settled=True)
 
     def _pack(self, owners: np.ndarray, keys: np.ndarray, address: np.ndarray, settled: bool) -> Iterator[dict]:
         """One block per range of ``address``. Owners go as differences, byte plane by byte plane."""
@@ -111,7 +114,7 @@ class KeyExchange:
             return
         tiles = ((address >> 32) * self.ranges >> 32).astype(np.min_scalar_type(self.ranges))
         order = np.argsort(tiles, kind="stable")
-        tiles, owners, keys = tiles[order], owners[order], keys.astype(self.dtype)[order]
+        tiles, owners, keys = tiles[order], owners[order], keys[order]
         bounds = np.append(np.flatnonzero(changes(tiles)), len(tiles))
         codec, payloads = pa.Codec("zstd", 1), []
         for start, end in pairwise(bounds):
@@ -120,13 +123,14 @@ class KeyExchange:
         tiles = tiles[bounds[:-1]].astype(np.int64)
         yield {"tile": tiles, "settled": np.full(len(tiles), settled), "n": np.diff(bounds), "payload": payloads}
 
-    def _unpack(self, packs: pa.Table) -> Entries:
-        codec, owners, keys = pa.Codec("zstd"), [np.empty(0, np.int64)], [np.empty(0, self.dtype)]
-        for n, payload in zip(packs["n"].to_pylist(), packs["payload"].to_pylist()):
-            keys.append(np.frombuffer(payload, self.dtype, n))
-            planes = np.frombuffer(codec.decompress(payload[keys[-1].nbytes :], 8 * n), np.uint8).reshape(8, n)
-            owners.append(np.ascontiguousarray(planes.T).view(np.int64).cumsum())
-        return np.concatenate(owners), np.concatenate(keys)
+
+def _unpack(packs: pa.Table, key_type: type) -> Entries:
+    codec, owners, keys = pa.Codec("zstd"), [np.empty(0, np.int64)], [np.empty(0, key_type)]
+    for n, payload in zip(packs["n"].to_pylist(), packs["payload"].to_pylist()):
+        keys.append(np.frombuffer(payload, key_type, n))
+        planes = np.frombuffer(codec.decompress(payload[keys[-1].nbytes :], 8 * n), np.uint8).reshape(8, n)
+        owners.append(np.ascontiguousarray(planes.T).view(np.int64).cumsum())
+    return np.concatenate(owners), np.concatenate(keys)
 
 
 def _gathered(parts: Iterator[Entries], size: int) -> Iterator[Entries]:

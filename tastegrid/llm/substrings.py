@@ -47,8 +47,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, doublings: int = DOUBLING
     # The key is never null, so that no join pushes a filter into the shuffle that all of them share.
     texts = with_rest(docs).selectExpr("*", "coalesce(doc_id, xxhash64(text)) AS owner")
     n_bytes = texts.selectExpr("coalesce(sum(octet_length(text)), 0)").first()[0]
-    sieve = replace(KeyExchange.covering(docs.sparkSession, n_bytes // TYPICAL_WORD_BYTES), dtype=np.uint32)
-    decider = replace(sieve, dtype=np.uint64, spare_first=True)
+    exchange = KeyExchange.covering(docs.sparkSession, n_bytes // TYPICAL_WORD_BYTES)
+    sieve, decider = replace(exchange, sent=np.uint32, reported=np.uint16), replace(exchange, spare_first=True)
 
     candidates = texts
     for level in range(1, len(lengths)):
