@@ -20,12 +20,21 @@ from pyspark.sql import DataFrame
 
 from tastegrid.functions.arrays import run_positions
 from tastegrid.llm.hashing import changes
-from tastegrid.llm.segments import ID_TYPE, as_strings, encode_corpus, joined, read_vocabulary
-from tastegrid.llm.texts import binary_column, flat_bytes, map_runs, offsets_of
+from tastegrid.llm.segments import (
+    ID_TYPE,
+    IDS_SCHEMA,
+    LONG_RUN_BYTES,
+    as_strings,
+    corpus_encoder,
+    joined,
+    read_vocabulary,
+)
+from tastegrid.llm.texts import binary_column, flat_bytes, id_and_text, map_runs, offsets_of
 
 # The words within which merges apply: contractions, letters, numbers, other marks, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+DECODED_SCHEMA = f"{IDS_SCHEMA}, decoded binary"
 NONE = -1
 
 
@@ -56,16 +65,23 @@ class ByteBpe:
 
         Null and empty texts have no ids. The names of special tokens are ordinary text.
         """
-        return encode_corpus(docs, self.encode_texts)
+        encode = corpus_encoder(docs.sparkSession, self.encode_texts)
+        return map_runs(id_and_text(docs), lambda run: {"ids": encode(run["text"])}, IDS_SCHEMA, size=LONG_RUN_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id``, ``ids`` and their ``decoded`` bytes. Null ids are none; an unknown id is an error."""
-        return map_runs(
-            encoded.selectExpr("bigint(doc_id) AS doc_id", "ids"),
-            lambda run: {"decoded": self.decode_ids(run["ids"])},
-            "doc_id long, ids binary, decoded binary",
-            column="ids",
-        )
+        rows = encoded.selectExpr("bigint(doc_id) AS doc_id", "ids")
+        return map_runs(rows, lambda run: {"decoded": self.decode_ids(run["ids"])}, DECODED_SCHEMA, column="ids")
+
+    def encode_and_decode(self, docs: DataFrame) -> DataFrame:
+        """``decode(encode(docs))`` with one Python worker per task instead of two."""
+        encode = corpus_encoder(docs.sparkSession, self.encode_texts)
+
+        def both(run: pa.RecordBatch) -> dict:
+            ids = encode(run["text"])
+            return {"ids": ids, "decoded": self.decode_ids(ids)}
+
+        return map_runs(id_and_text(docs), both, DECODED_SCHEMA, size=LONG_RUN_BYTES)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         split = list(map(regex.compile(SPLIT_PATTERN).findall, as_strings(texts)))

@@ -84,7 +84,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def byte_token_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's number of byte-level tokens, and digests of its ids and of the bytes that they decode to."""
     bpe = ByteBpe.from_file(BYTE_RANKS)
-    return bpe.decode(bpe.encode(read_documents(spark, folder))).selectExpr(
+    return bpe.encode_and_decode(read_documents(spark, folder)).selectExpr(
         "doc_id",
         "length(ids) DIV 4 AS n_tokens",
         "sha2(ids, 256) AS ids_sha256",

@@ -14,16 +14,17 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import SparkSession
 
-from tastegrid.llm.texts import binary_column, flat_bytes, id_and_text, map_runs
+from tastegrid.llm.texts import binary_column, flat_bytes
 
 Encoder = Callable[[pa.Array], pa.Array]
 
 ID_TYPE = np.dtype("<u4")
 IDS_SCHEMA = "doc_id long, ids binary"
 
-RUN_BYTES = 12 << 20
+# Long runs repeat more of their words.
+LONG_RUN_BYTES = 12 << 20
 MOST_REMEMBERED = 1_000_000
 MOST_REMEMBERED_BYTES = 64 << 20
 MOST_VOCABULARY_BYTES = 64 << 20
@@ -48,15 +49,17 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     return path.read_bytes()
 
 
-def encode_corpus(docs: DataFrame, encode: Encoder) -> DataFrame:
-    """``(doc_id, ids)`` for every input row, calling ``encode`` only on segments that a worker has not met lately."""
+def corpus_encoder(spark: SparkSession, encode: Encoder) -> Encoder:
+    """An encoder for runs of texts that calls ``encode`` only on segments that its worker has not met lately."""
     # A worker keeps its copy of a broadcast from task to task, so each has a private memory that outlives them.
-    memory = docs.sparkSession.sparkContext.broadcast({})
+    memory = spark.sparkContext.broadcast({})
 
-    def encode_run(run: pa.RecordBatch) -> dict:
-        return {"ids": encode_by_segment(run["text"], lambda distinct: _recall(distinct, encode, memory.value))}
+    def encode_run(texts: pa.Array) -> pa.Array:
+        ids = encode_by_segment(texts, lambda distinct: _recall(distinct, encode, memory.value))
+        pa.default_memory_pool().release_unused()
+        return ids
 
-    return map_runs(id_and_text(docs), encode_run, IDS_SCHEMA, size=RUN_BYTES)
+    return encode_run
 
 
 def encode_by_segment(texts: pa.Array, encode: Encoder) -> pa.Array:

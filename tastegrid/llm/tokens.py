@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 from array import array
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tastegrid.llm.segments import ID_TYPE, IDS_SCHEMA, as_strings, encode_by_segment, encode_corpus, read_vocabulary
+from tastegrid.llm.segments import (
+    ID_TYPE,
+    IDS_SCHEMA,
+    LONG_RUN_BYTES,
+    as_strings,
+    corpus_encoder,
+    encode_by_segment,
+    read_vocabulary,
+)
 from tastegrid.llm.texts import binary_column, id_and_text, map_runs, offsets_of
 
 TEXTS_AT_ONCE = 256
@@ -34,10 +41,13 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     distinct words; any other is given the texts.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
-    probe, encode = pa.array([PROBE]), partial(_encode, tokenizer)
-    if encode_by_segment(probe, encode) == encode(probe):
-        return encode_corpus(docs, lambda segments: _encode(shipped.value, segments))
-    return map_runs(id_and_text(docs), lambda run: {"ids": _encode(shipped.value, run["text"])}, IDS_SCHEMA)
+
+    def encode(texts: pa.Array) -> pa.Array:
+        return _encode(shipped.value, texts)
+
+    probe = pa.array([PROBE])
+    chosen = corpus_encoder(docs.sparkSession, encode) if encode_by_segment(probe, encode) == encode(probe) else encode
+    return map_runs(id_and_text(docs), lambda run: {"ids": chosen(run["text"])}, IDS_SCHEMA, size=LONG_RUN_BYTES)
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
