@@ -27,6 +27,9 @@ DIAMETER_SCHEMA = (
     "k int, cluster_id int, n_points long, radius double, diameter double, point_a long, point_b long"
 )
 
+# Bounds are widened by this factor, so that rounding never rules out a member.
+LEEWAY = 1 + 1e-12
+
 
 def cluster_diameters(points: DataFrame, centers: Centers, accuracy: float = 1.0) -> DataFrame:
     """``(cluster_id, n_points, radius, diameter, point_a, point_b)`` for every centre.
@@ -138,7 +141,7 @@ def _diameters(clusterings: _Clusterings, accuracy: float) -> DataFrame:
     clusters = _find_long_pairs(clusterings) if len(clusterings.centers) else {}
     # Only a pair longer than its cluster's goal matters, and none is longer than twice a pivot's reach.
     goals = {key: cluster.diameter / accuracy for key, cluster in clusters.items()}
-    goals = {key: goal for key, goal in goals.items() if goal < 2 * clusters[key].reach.min()}
+    goals = {key: goal for key, goal in goals.items() if goal < 2 * LEEWAY * clusters[key].reach.min()}
     if goals:
         for key, longest in _search_shells(_shells(clusterings, clusters, goals), clusters, goals):
             clusters[key].offer(*longest)
@@ -193,8 +196,8 @@ def _shells(clusterings: _Clusterings, clusters: dict[int, _Cluster], goals: dic
     """The distinct members that could end a pair beyond the goal, and whether each pivot sees them as outer."""
 
     def in_shell(key: int, ids: np.ndarray, vectors: np.ndarray, apart: np.ndarray) -> dict:
-        kept = (apart + clusters[key].reach[:, None] >= goals[key]).all(axis=0)
-        outer = 2 * apart[:, kept] >= goals[key]
+        kept = (LEEWAY * (apart + clusters[key].reach[:, None]) >= goals[key]).all(axis=0)
+        outer = 2 * LEEWAY * apart[:, kept] >= goals[key]
         return {"id": ids[kept], "vec": from_matrix(vectors[kept]), "outer0": outer[0], "outer1": outer[1]}
 
     schema = "id long, vec array<double>, outer0 boolean, outer1 boolean"
@@ -213,6 +216,8 @@ def _search_shells(shells: DataFrame, clusters: dict[int, _Cluster], goals: dict
         layouts.append((key, pivot, tiles, height, width))
         searches[key] = (clusters[key].pivots[pivot], goals[key])
         tiles += height * width
+    if not layouts:
+        return []
     grids = small_table(spark, layouts, "cluster long, pivot int, first_tile long, height long, width long")
     placed = shells.join(F.broadcast(grids), "cluster")
 

@@ -4,6 +4,8 @@ from pathlib import Path
 
 import numpy as np
 import pytest
+from hypothesis import example, given, settings
+from hypothesis import strategies as st
 from numpy.testing import assert_allclose
 
 from tastegrid.functions.vectors import euclidean_distance
@@ -80,6 +82,23 @@ def test_centers_and_diameters_are_exact(spark, shape):
     assert_allclose(frame_of(cluster_diameters(points, centers[:3]))["diameter"], exact, rtol=1e-12)
 
 
+COORDINATES = st.sampled_from([-1.0, 0.0, 0.7, 1.1, 2.8, 7.3])
+SCATTERED = st.lists(st.tuples(COORDINATES, COORDINATES), min_size=1, max_size=7)
+COLLINEAR = st.lists(COORDINATES.map(lambda x: (x, 0.3 * x + 4.1)), min_size=2, max_size=5)
+
+
+@pytest.mark.parametrize("accuracy", [1.0, 0.95])
+@settings(max_examples=10, deadline=None, derandomize=True)
+@given(vectors=SCATTERED | COLLINEAR)
+@example(vectors=[(0.7, 4.1), (2.8, 7.3), (2.8, 7.3)])
+@example(vectors=[(-1.0, 0.0), (1.0, 0.0), (0.0, 1.1)])
+def test_diameters_of_small_sets_with_copies_and_collinear_points(spark, accuracy, vectors):
+    points, exact = points_of(spark, vectors, 1), all_distances(np.array(vectors), np.array(vectors)).max()
+    (found,) = cluster_diameters(points, farthest_first_centers(points, 1), accuracy).collect()
+    assert found.n_points == len(vectors)
+    assert accuracy * exact - 1e-12 <= found.diameter <= exact + 1e-12
+
+
 def test_approximate_centers_keep_their_bound(spark):
     vectors = cloud("sphere", 3000)
     centers = approximate_centers(points_of(spark, vectors), 20, slack=0.03).vectors
