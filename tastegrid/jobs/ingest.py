@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.operators.feedback import latest_ratings, merge_ratings
-from tastegrid.plans.staging import checkpoint
 from tastegrid.sources.formats import read_interactions, read_points, read_ratings, read_score_requests
 from tastegrid.sources.incremental import KeyedTable
 from tastegrid.sources.store import Store, Version, publish_tables
@@ -36,10 +35,15 @@ def load_points(spark: SparkSession, path: str, output: str, dim: int | None = N
 
 
 def write_points(parsed: DataFrame, version: Version) -> DataFrame:
-    """Write malformed lines as ``quarantine`` and the rest as ``points``, which are returned."""
-    parsed = checkpoint(parsed.withColumn("line", F.expr("IF(status = 'ok', NULL, line)")))
-    version.write("quarantine", parsed.where("status != 'ok'").drop("vec"))
-    return version.write("points", parsed.where("status = 'ok'").selectExpr("line_no AS id", "vec"))
+    """In one pass, write malformed lines as ``quarantine`` and the rest as ``points``, which are returned."""
+    rows = parsed.selectExpr(
+        "* EXCEPT (line)",
+        "line_no AS id",
+        "IF(status = 'ok', NULL, line) AS line",
+        "IF(status = 'ok', 'points', 'quarantine') AS part",
+    )
+    version.write_split("lines", rows, points=["id", "vec"], quarantine=["line_no", "line", "n_tokens", "status"])
+    return version.read("points")
 
 
 class CurrentRatings:
@@ -49,7 +53,7 @@ class CurrentRatings:
     """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        self.table = KeyedTable(spark, root, merge_ratings)
+        self.table = KeyedTable(spark, root, merge_ratings, "user_id")
 
     def merge(self, log_batch: DataFrame) -> None:
         """Insert and update pairs. A batch without the log's columns and types is refused untouched."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -60,12 +60,12 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame, **metrics: Column | str) -> Staged:
-    """Checkpoint a table, and in the same pass measure it and evaluate the given aggregates."""
+def stage(df: DataFrame, save: Callable[[DataFrame], DataFrame] = checkpoint, /, **metrics: Column | str) -> Staged:
+    """Checkpoint or otherwise ``save`` a table, and in the same pass measure it and evaluate the given aggregates."""
     observation = Observation()
     measures = {"_rows": "count(1)", "_size": f"coalesce(sum({_row_bytes(df.schema)}), 0)", **metrics}
     named = [(F.expr(m) if isinstance(m, str) else m).alias(name) for name, m in measures.items()]
-    saved = checkpoint(df.observe(observation, *named))
+    saved = save(df.observe(observation, *named))
     measured = dict(observation.get)
     return Staged(saved, measured.pop("_rows"), measured.pop("_size"), measured)
 

@@ -8,9 +8,9 @@ from __future__ import annotations
 
 import json
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -32,6 +32,7 @@ class Version:
     name: str
     notes: dict[str, Any]
     schemas: dict[str, Any]
+    places: dict[str, str | None] = field(default_factory=dict)
 
     @property
     def folder(self) -> str:
@@ -46,12 +47,34 @@ class Version:
         self.schemas[table] = df.schema.jsonValue()
         return self.read(table)
 
+    def write_parts(self, table: str, df: DataFrame) -> list[str]:
+        """Write a table with a subfolder for each value of its column ``part``, and return those values."""
+        df.write.partitionBy("part").parquet(self.path(table))
+        self.schemas[table] = df.drop("part").schema.jsonValue()
+        names = Folder(self.spark, self.path(table)).names()
+        return [name.removeprefix("part=") for name in names if name.startswith("part=")]
+
+    def write_split(self, name: str, df: DataFrame, **tables: Sequence[str]) -> None:
+        """Write in one pass several tables, each of some columns of the rows whose ``part`` names it."""
+        written = self.write_parts(name, df)
+        for table, columns in tables.items():
+            self.schemas[table] = df.select(*columns).schema.jsonValue()
+            self.places[table] = f"{name}/part={table}" if table in written else None
+
     def write_text(self, file: str, text: str) -> None:
         """Write a short report as one plain file."""
         Folder(self.spark, self.folder).create(file, text)
 
     def read(self, table: str) -> DataFrame:
-        return read_versions([self], table)
+        place = self.places.get(table, table)
+        return self.read_like(table, [self.path(place)] if place else [])
+
+    def read_like(self, table: str, paths: Sequence[str]) -> DataFrame:
+        """The rows in any number of folders, under the schema of one of this version's tables."""
+        return self.spark.read.schema(self.schema(table)).parquet(*paths)
+
+    def schema(self, table: str) -> StructType:
+        return StructType.fromJson(self.schemas[table])
 
 
 class Store:
@@ -65,7 +88,7 @@ class Store:
 
     def versions(self) -> Iterator[Version]:
         """The published versions, newest first."""
-        for name in reversed(self._version_names()):
+        for name in reversed(self.version_names()):
             marker = self._folder.read(f"{name}/{MARKER}")
             if marker is not None:
                 yield Version(self.spark, self.root, name, **json.loads(marker))
@@ -88,28 +111,26 @@ class Store:
     @contextmanager
     def publish(self, **notes: Any) -> Iterator[Version]:
         """Open a new version, which readers see once the block ends without an error."""
-        taken = self._version_names()
+        taken = self.version_names()
         name = f"v{int(taken[-1][1:]) + 1 if taken else 1:09d}"
         version = Version(self.spark, self.root, name, notes, {})
         yield version
-        self._folder.create(f"{name}/{MARKER}", json.dumps({"notes": notes, "schemas": version.schemas}))
+        marker = {"notes": notes, "schemas": version.schemas, "places": version.places}
+        self._folder.create(f"{name}/{MARKER}", json.dumps(marker))
         self._own_versions.append(name)
 
-    def prune(self, keep: int = 3) -> None:
-        """Remove versions that this very object published, but for its newest ``keep``."""
-        while len(self._own_versions) > keep:
-            self._folder.remove(self._own_versions.pop(0))
+    def prune(self, keep: int = 3, spare: Collection[str] = ()) -> None:
+        """Remove versions that this very object published, but for its newest ``keep`` and those to ``spare``."""
+        for name in self._own_versions[: max(0, len(self._own_versions) - keep)]:
+            if name not in spare:
+                self._folder.remove(name)
+                self._own_versions.remove(name)
 
-    def _version_names(self) -> list[str]:
+    def version_names(self) -> list[str]:
+        """All versions that were ever begun and are still there, oldest first."""
         return [name for name in self._folder.names() if re.fullmatch("v[0-9]{9}", name)]
 
 
-def read_versions(versions: Sequence[Version], table: str) -> DataFrame:
-    """The rows that a table has in any of the given versions."""
-    reader = versions[0].spark.read.schema(StructType.fromJson(versions[0].schemas[table]))
-    return reader.parquet(*(version.path(table) for version in versions))
-
-
 def publish_tables(root: str, **tables: DataFrame) -> Version:
     """Publish some tables together as the next version under ``root``."""
     spark = next(iter(tables.values())).sparkSession

@@ -20,7 +20,7 @@ from tastegrid.operators.feedback import (
 from tastegrid.plans.ranking import top_n
 from tastegrid.plans.staging import checkpoint
 from tastegrid.sources.formats import parse_ratings
-from tastegrid.sources.incremental import AppendTable, KeyedTable, highest_wins
+from tastegrid.sources.incremental import BUCKETS, AppendTable, KeyedTable, highest_wins
 from tastegrid.sources.store import Store
 from tastegrid.streaming.runner import StreamJob, first_sightings
 
@@ -28,10 +28,10 @@ from tastegrid.streaming.runner import StreamJob, first_sightings
 class RatingIngest(StreamJob):
     """From ``(line_no, line)`` rows to each pair's current rating, with unreadable lines in ``quarantine``."""
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS) -> None:
         super().__init__(spark, output)
         self._last_line_wins = highest_wins("line_no", "user_id", "item_id")
-        self.ratings = KeyedTable(spark, f"{output}/ratings", self._last_line_wins)
+        self.ratings = KeyedTable(spark, f"{output}/ratings", self._last_line_wins, "user_id", buckets)
         self.quarantine = AppendTable(spark, f"{output}/quarantine")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -54,14 +54,14 @@ class UserMeans(StreamJob):
     subtract revised ratings, and would drift.
     """
 
-    def __init__(self, spark: SparkSession, output: str) -> None:
+    def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS) -> None:
         super().__init__(spark, output)
-        self.ratings = KeyedTable(spark, f"{output}/ratings", merge_ratings)
-        self.means = KeyedTable(spark, f"{output}/means", highest_wins("batch", "user_id"))
+        self.ratings = KeyedTable(spark, f"{output}/ratings", merge_ratings, "user_id", buckets)
+        self.means = KeyedTable(spark, f"{output}/means", highest_wins("batch", "user_id"), "user_id", buckets)
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
         self.ratings.upsert(latest_ratings(rows), batch)
-        touched = self.ratings.read(matching=rows.select("user_id"))
+        touched = self.ratings.read(matching=rows)
         self.means.upsert(user_means(touched).selectExpr("*", f"{batch}L AS batch"), batch)
 
     def read(self) -> DataFrame:
@@ -96,11 +96,11 @@ class Popularity(StreamJob):
 class WeeklyTopItems(StreamJob):
     """From dated interactions to ``(week, rank, item_id, n_users)``, where a late row corrects its own week."""
 
-    def __init__(self, spark: SparkSession, output: str, n: int = 5) -> None:
+    def __init__(self, spark: SparkSession, output: str, n: int = 5, buckets: int = BUCKETS) -> None:
         super().__init__(spark, output)
         self.n = n
-        self.counts = KeyedTable(spark, f"{output}/counts", _add_counts)
-        self.lists = KeyedTable(spark, f"{output}/lists", highest_wins("batch", "week", "rank"))
+        self.counts = KeyedTable(spark, f"{output}/counts", _add_counts, "week", buckets)
+        self.lists = KeyedTable(spark, f"{output}/lists", highest_wins("batch", "week", "rank"), "week", buckets=1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         monday = "date_sub(to_date(rated_at), weekday(rated_at)) AS week"
@@ -110,7 +110,7 @@ class WeeklyTopItems(StreamJob):
     def absorb(self, rows: DataFrame, batch: int) -> None:
         added = checkpoint(rows.groupBy("week", "item_id").agg(F.expr("count(1) AS n_users")))
         self.counts.upsert(added, batch)
-        touched = self.counts.read(matching=added.select("week"))
+        touched = self.counts.read(matching=added)
         lists = top_n(touched, ["week"], [F.desc("n_users"), "item_id"], self.n)
         self.lists.upsert(lists.selectExpr("week", "rank", "item_id", "n_users", f"{batch}L AS batch"), batch)
 

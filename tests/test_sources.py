@@ -78,17 +78,38 @@ def test_pruning_spares_what_others_wrote(spark, tmp_path):
 
 
 def test_keyed_table_is_the_same_before_and_after_compaction(spark, tmp_path):
-    table, expected = KeyedTable(spark, str(tmp_path), highest_wins("n", "key"), compact_every=2), {}
+    table, expected = KeyedTable(spark, str(tmp_path), highest_wins("n", "key"), "key", 1, compact_every=2), {}
     for n in range(7):
         table.upsert(small_table(spark, [(n % 3, n), (10 + n, n)], "key int, n int"), batch=n)
         expected |= {n % 3: n, 10 + n: n}
         assert rows_of(table.read()) == sorted(expected.items())
+    assert [level for _, level in table.store.current().notes["pieces"]["0"]] == [2, 1, 0]
     assert len(list(table.store.versions())) == 4
     assert rows_of(table.read(matching=small_table(spark, [(1,), (1,), (99,)], "key int"))) == [(1, 4)]
 
 
-def test_append_table_takes_a_batch_once(spark, tmp_path):
+def test_a_batch_of_one_key_reads_and_rewrites_one_bucket(spark, tmp_path):
+    def reopened():
+        return KeyedTable(spark, str(tmp_path), highest_wins("n", "key"), "key", compact_every=3)
+
+    def buckets(paths):
+        return {Path(path).parent.name for path in paths}
+
+    reopened().upsert(spark.range(500).selectExpr("id AS key", "0 AS n"))
+    for n in range(1, 6):
+        reopened().upsert(spark.range(7, 8).selectExpr("id AS key", f"{n} AS n"))
+    found = reopened().read(matching=small_table(spark, [(7,)], "key int"))
+    assert rows_of(found) == [(7, 5)]
+    assert buckets(found.inputFiles()) == buckets(tmp_path.glob("v00000000[2-6]/rows/*/*.parquet"))
+    assert (len(buckets(found.inputFiles())), len(buckets(reopened().read().inputFiles()))) == (1, 16)
+    assert [Path(folder).name[-1] for folder in reopened().unused_folders()] == ["2", "4", "5"]
+
+
+def test_append_table_takes_a_batch_once_and_skips_unfinished_ones(spark, tmp_path):
     for batch in (0, 1, 1):
+        with pytest.raises(InterruptedError), Store(spark, str(tmp_path)).publish() as unfinished:
+            unfinished.write("rows", spark.range(5))
+            raise InterruptedError
         AppendTable(spark, str(tmp_path)).append(spark.range(batch, batch + 1), batch)
     assert rows_of(AppendTable(spark, str(tmp_path)).read()) == [(0,), (1,)]
 
