@@ -13,9 +13,9 @@ from tastegrid.jobs import clustering, collaborative, matrices, ranking
 from tastegrid.operators import neighborhood
 from tastegrid.operators.feedback import implicit_positives
 from tastegrid.operators.matrices import usual_length, valid_rows
+from tastegrid.operators.schedule import TrainingSettings
 from tastegrid.operators.sparse import SparseMatrix, upper_cells
 from tastegrid.operators.spectral import leading_eigenpairs
-from tastegrid.operators.training import TrainingSettings
 from tastegrid.session import build_session
 from tastegrid.sources.store import Version
 

@@ -1,112 +1,156 @@
-"""Dealing positives and model rows into training shards of bounded size.
+"""Dealing users into training shards of bounded size, and drawing each shard's triplets.
 
-Users are hashed into shards. A shard draws its negatives from a pool: the whole catalogue while that fits a
-task, and beyond it a random part that changes at every turn. A user with more positives than fit a task meets
-them pool by pool in the same way. In both cases each item keeps the chance it would have in a uniform draw.
+Items are known by their place in the numbered catalogue. So a shard needs only its users' positives and the
+length of the catalogue to draw from all that they lack, and can ask afterwards for the model rows that it drew.
+A user with too many positives for a shard stays in a table, and the shard receives just their drawn triplets.
 """
 
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tastegrid.functions.arrays import columns
+from tastegrid.operators.descent import TripletSampler
+from tastegrid.operators.feedback import item_catalog
+from tastegrid.operators.schedule import TrainingSettings
+from tastegrid.operators.unseen import TripletSource
 from tastegrid.plans.concurrency import together
 from tastegrid.plans.joins import lookup, sized
-from tastegrid.plans.limits import pieces, task_rows
-from tastegrid.plans.staging import Staged, checkpoint, stage
-from tastegrid.plans.tiles import block_of
+from tastegrid.plans.limits import pieces
+from tastegrid.plans.staging import Staged, checkpoint, small_table, stage
+from tastegrid.plans.tiles import block_of, map_tiles
 
 log = logging.getLogger(__name__)
 
-FEWEST_SHARDS = 8
+DRAWN_SCHEMA = "tile long, sample_id long, user_id long, pos_idx long, neg_idx long"
 
 
 @dataclass(frozen=True)
 class TrainingSet:
     """Positives dealt into shards, ready for any number of trainings. A shard's number is its ``tile``.
 
-    ``ids`` lists every ``(side, id)`` of the model. ``packs`` holds each shard's pairs as arrays; those of
-    oversized users are kept apart by ``pool``. ``routes`` says which items the other users of a shard have, and
-    is needed only with several pools. The ``fingerprint`` tells one set of positives from another.
+    ``ids`` lists every ``(side, id)`` of the model, an item with its ``place``. ``packs`` holds each shard's
+    pairs as arrays, and ``busy`` those of the users that no shard can hold. ``drawable`` counts the users who lack
+    some item: of each shard, then the busy ones. The ``fingerprint`` tells one set of positives from another.
     """
 
     ids: DataFrame
     packs: DataFrame
-    routes: DataFrame | None
-    users_per_shard: np.ndarray
-    n_pools: int
+    busy: TripletSource | None
+    drawable: np.ndarray
     n_users: int
     n_items: int
     fingerprint: int | None
 
     @classmethod
     def prepare(
-        cls, positives: DataFrame, shards: int = FEWEST_SHARDS, catalog: DataFrame | None = None
+        cls, positives: DataFrame, settings: TrainingSettings = TrainingSettings(), catalog: DataFrame | None = None
     ) -> TrainingSet:
         """``positives`` are distinct pairs. The items of ``catalog`` serve as further negatives."""
         spark = positives.sparkSession
-        limit = task_rows(spark)
         pairs = stage(positives.select("user_id", "item_id"), fingerprint="bit_xor(xxhash64(user_id, item_id))")
-        degrees = stage(_degrees(pairs.df, catalog), users="count_if(side = 'user')")
-        users = degrees.df.where("side = 'user'").selectExpr("id AS user_id", "n")
-        n_users, n_items = degrees.metrics["users"], degrees.rows - degrees.metrics["users"]
-        n_shards, n_pools = max(shards, pieces(pairs.rows, limit)), pieces(n_items, limit)
-        log.info("training on %d users and %d items in %d shards", n_users, n_items, n_shards)
-
-        shard = f"{block_of('user_id', n_shards)} AS tile"
-        dealt, routes = pairs.df.selectExpr("*", shard, "bigint(NULL) AS pool"), None
-        if n_pools > 1:
-            flagged = lookup(pairs.df, stage(users.where(f"n > {limit}")), "user_id", "left")
-            dealt = flagged.selectExpr("*", shard, f"nvl2(n, {block_of('item_id', n_pools)}, NULL) AS pool")
-            routes = checkpoint(dealt.where("pool IS NULL").selectExpr("tile", "item_id AS id").distinct())
-        drawable = users.where(f"n < {n_items}").groupBy(F.expr(shard)).count()
-        packs, counts = together(spark, partial(checkpoint, _packed(dealt)), drawable.collect)
-
-        users_per_shard = np.zeros(n_shards, np.int64)
+        listed = pairs.df if catalog is None else pairs.df.select("item_id").union(catalog.select("item_id"))
+        is_busy = f"count > {settings.most_held_items}"
+        items, users = together(
+            spark,
+            partial(item_catalog, listed),
+            partial(stage, pairs.df.groupBy("user_id").count(), busy=f"count_if({is_busy})"),
+        )
+        between_merges = settings.epoch_size(users.rows) * min(settings.epochs, settings.epochs_per_merge)
+        n_shards = max(settings.shards, pieces(max(pairs.rows, between_merges), settings.shard_size))
+        log.info("training on %d users and %d items in %d shards", users.rows, items.rows, n_shards)
+
+        held, busy = pairs.df, None
+        if users.metrics["busy"]:
+            held = lookup(pairs.df, users.where(is_busy), "user_id", "left_anti")
+            busy = TripletSource.of(lookup(pairs.df, users.where(is_busy), "user_id", "left_semi"), items)
+        shard = block_of("user_id", n_shards)
+        placed = lookup(held, items, "item_id").selectExpr("user_id", "item_idx", f"{shard} AS tile")
+        lacking = users.df.where(f"count < {items.rows}").groupBy(F.expr(f"IF({is_busy}, {n_shards}, {shard})"))
+        packs, counts = together(spark, partial(checkpoint, _packed(placed)), lacking.count().collect)
+
+        drawable = np.zeros(n_shards + 1, np.int64)
         for tile, count in counts:
-            users_per_shard[tile] = count
-        ids, fingerprint = degrees.df.drop("n"), pairs.metrics["fingerprint"]
-        return cls(ids, packs, routes, users_per_shard, n_pools, n_users, n_items, fingerprint)
+            drawable[tile] = count
+        user_ids = users.df.selectExpr("'user' AS side", "user_id AS id", "bigint(NULL) AS place")
+        ids = user_ids.union(items.df.selectExpr("'item'", "item_id", "item_idx"))
+        return cls(ids, packs, busy, drawable, users.rows, items.rows, pairs.metrics["fingerprint"])
 
     @property
     def n_shards(self) -> int:
-        return len(self.users_per_shard)
-
-    def quotas(self, triplets: int) -> np.ndarray:
-        """How many of an epoch's triplets each shard draws, so that all users are equally likely."""
-        shares = np.cumsum(self.users_per_shard) / max(1, self.users_per_shard.sum())
-        return np.diff(np.rint(shares * triplets).astype(np.int64), prepend=0)
-
-    def deal_positives(self, turn: int) -> DataFrame:
-        """``(tile, users, items)``: the pairs that each shard trains on in a turn."""
-        return self.packs.where(f"pool IS NULL OR pool = (tile + {turn % self.n_pools}) % {self.n_pools}").drop("pool")
-
-    def deal_model(self, rows: Staged, turn: int) -> DataFrame:
-        """Copy each user to their shard, and each item to the shards that have it ``in_pool`` or as a positive."""
-        first_shard = f"pmod({block_of('id', self.n_pools)} - {turn % self.n_pools}, {self.n_pools})"
-        tiles = f"""CASE WHEN side = 'user' THEN array({block_of("id", self.n_shards)})
-                         WHEN {first_shard} < {self.n_shards}
-                         THEN sequence({first_shard}, {self.n_shards - 1}L, {self.n_pools}L) END"""
-        dealt = rows.df.selectExpr("*", "side = 'item' AS in_pool", f"explode({tiles}) AS tile")
-        if self.routes is None:
-            return dealt
-        outside_pool = self.routes.where(f"tile % {self.n_pools} != {first_shard}")
-        others = outside_pool.join(sized(rows.where("side = 'item'")), "id")
-        return dealt.unionByName(others.selectExpr("*", "false AS in_pool"))
-
-
-def _degrees(pairs: DataFrame, catalog: DataFrame | None) -> DataFrame:
-    ends = pairs.selectExpr("stack(2, 'user', user_id, 'item', item_id) AS (side, id)", "1 AS n")
-    if catalog is not None:
-        ends = ends.union(catalog.selectExpr("'item'", "item_id", "0"))
-    return ends.groupBy("side", "id").agg(F.expr("sum(n) AS n"))
-
-
-def _packed(dealt: DataFrame) -> DataFrame:
-    packs = dealt.groupBy("tile", "pool").agg(F.expr("collect_list(struct(user_id, item_id)) AS pairs"))
-    return packs.selectExpr("tile", "pool", "pairs.user_id AS users", "pairs.item_id AS items")
+        return len(self.drawable) - 1
+
+    def draws(self, settings: TrainingSettings, epochs: range) -> Draws:
+        """Share out each epoch's triplets so that all users are equally likely."""
+        shares = np.cumsum(self.drawable) / max(1, self.drawable.sum())
+        quotas = np.diff(np.rint(shares * settings.epoch_size(self.n_users)).astype(np.int64), prepend=0)
+        return Draws(epochs, quotas, self.n_items, settings.seed)
+
+    def sources(self, draws: Draws) -> list[DataFrame]:
+        """The two tables that shards take their triplets from: the packs, and the busy users' triplets."""
+        if self.busy is None:
+            return [self.packs, small_table(self.packs.sparkSession, [], DRAWN_SCHEMA)]
+        drawn = self.busy.draw(int(draws.quotas[-1]) * len(draws.epochs), draws.seed, draws.epochs[0])
+        tile = f"{block_of('user_id', self.n_shards)} AS tile"
+        return [self.packs, checkpoint(drawn.selectExpr(tile, "sample_id", "user_id", "pos_idx", "neg_idx"))]
+
+    def deal_model(self, rows: Staged, draws: Draws, sources: list[DataFrame]) -> DataFrame:
+        """Copy each user to their shard, and each item to the shards that draw it.
+
+        Shards that draw more negatives than there are items would ask for most of them, and simply get all.
+        """
+        own_shard = block_of("id", self.n_shards)
+        if self.n_items * self.n_shards <= draws.quotas.sum() * len(draws.epochs):
+            tiles = f"IF(side = 'user', array({own_shard}), sequence(0L, {self.n_shards - 1}L))"
+            return rows.df.selectExpr("*", f"explode({tiles}) AS tile")
+        wanted = map_tiles(sources, self.n_shards, draws.wanted_items, "tile long, place long")
+        users = rows.df.where("side = 'user'").selectExpr("*", f"{own_shard} AS tile")
+        return users.unionByName(wanted.join(sized(rows.where("side = 'item'")), "place"))
+
+
+@dataclass(frozen=True)
+class Draws:
+    """The triplets of some epochs, as seeds. ``quotas`` are per epoch: of each shard, then of the busy users."""
+
+    epochs: range
+    quotas: np.ndarray
+    n_items: int
+    seed: int
+
+    def of_shard(self, packs: pa.Table, drawn: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each epoch, the users' ids and, as two rows, the places of their positives and negatives."""
+        shard = _shard_of(packs, drawn)
+        if quota := self.quotas[shard]:
+            owners, places = (packs[name].combine_chunks().flatten().to_numpy() for name in ("users", "places"))
+            user_ids, owners = np.unique(owners, return_inverse=True)
+            sampler = TripletSampler(owners, places, self.n_items)
+        sample_ids, *given = columns(drawn.sort_by("sample_id"), "sample_id", "user_id", "pos_idx", "neg_idx")
+        for position, epoch in enumerate(self.epochs):
+            random = np.random.default_rng([self.seed, shard, epoch])
+            triplets = np.stack(given)[:, sample_ids % len(self.epochs) == position]
+            if quota:
+                user, pair = sampler.draw(random, quota)
+                among = random.integers(quota + 1, size=triplets.shape[1])
+                triplets = np.insert(np.vstack([user_ids[user], pair]), among, triplets, axis=1)
+            yield triplets[0], triplets[1:]
+
+    def wanted_items(self, packs: pa.Table, drawn: pa.Table) -> Iterator[dict]:
+        places = np.unique(np.hstack([pair for _, pair in self.of_shard(packs, drawn)]))
+        yield {"tile": np.full(len(places), _shard_of(packs, drawn)), "place": places}
+
+
+def _shard_of(packs: pa.Table, drawn: pa.Table) -> int:
+    return (packs if packs.num_rows else drawn)["tile"][0].as_py()
+
+
+def _packed(placed: DataFrame) -> DataFrame:
+    packs = placed.groupBy("tile").agg(F.expr("collect_list(struct(user_id, item_idx)) AS pairs"))
+    return packs.selectExpr("tile", "pairs.user_id AS users", "pairs.item_idx AS places")

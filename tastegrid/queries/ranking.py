@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.jobs import ranking
 from tastegrid.operators import evaluation, factors, feedback, retrieval, training, unseen
-from tastegrid.operators.training import TrainingSettings
+from tastegrid.operators.schedule import TrainingSettings
 from tastegrid.plans.staging import scratch_path, stage
 from tastegrid.queries import inputs
 from tastegrid.sources.tables import read_table
@@ -33,6 +33,12 @@ def bpr_score_job(spark: SparkSession, folder: str) -> DataFrame:
     return requests.renumber(version.read("scores").drop("pair"))
 
 
+def bpr_recommend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's five best unseen items by a model of the time before the cut-off, and which they picked later."""
+    log = inputs.rating_log(spark, folder)
+    return ranking.recommend_unseen(log, inputs.CUTOFF, scratch_path(spark, "unseen")).read("lists")
+
+
 def init_factors(spark: SparkSession, folder: str) -> DataFrame:
     """The random model that training starts from."""
     return factors.init_factors(factors.model_ids(inputs.positives(spark, folder)))

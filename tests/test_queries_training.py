@@ -4,9 +4,11 @@ import numpy as np
 import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
-from tastegrid.queries import ranking, streams
+from tastegrid.jobs.ranking import FILE_SETTINGS, recommend_unseen
+from tastegrid.queries import inputs, ranking, streams
 from tastegrid.queries.files_sql import READ_INTERACTIONS, READ_SCORE_REQUESTS
 from tastegrid.queries.inputs_sql import CUTOFF, HAS_IDS, MODEL, POSITIVES
+from tastegrid.sources.store import Store
 from tests.brute_force import dense_matrix, mean_auc
 from tests.support import frame_of
 
@@ -104,7 +106,26 @@ def test_parameter_search_keeps_the_best_trial(spark, sample):
     assert trials["auc"].max() > 0.72
 
 
-def test_score_job_prefers_training_pairs_and_falls_back(spark, sample):
+def test_recommended_lists_are_unseen_and_picked_more_often_than_popular_ones(spark, sample, tmp_path):
+    version = recommend_unseen(inputs.rating_log(spark, sample.folder), inputs.CUTOFF, str(tmp_path))
+    pairs = sample.frame(
+        f"""SELECT user_id, item_id, min(rated_at) < {CUTOFF} AS is_past FROM rating_log
+            WHERE {HAS_IDS} AND rated_at IS NOT NULL GROUP BY ALL"""
+    )
+    lists = frame_of(version.read("lists"), "user_id", "rank")
+    users, items, past = dense_matrix(pairs[pairs["is_past"]])
+    assert_array_equal(lists["user_id"], np.repeat(users, 5))
+    known = lists.merge(pairs)
+    assert known["picked_later"].all() and not known["is_past"].any()
+
+    popular = items[np.argsort(-np.where(past > 0, -1, past.sum(axis=0)), kind="stable")[:, :5]]
+    offered = lists[["user_id"]].assign(item_id=popular.ravel())
+    assert version.notes["popular_later_picks"] == len(offered.merge(pairs[~pairs["is_past"]]))
+    assert version.notes["later_picks"] == len(known) > 1.7 * version.notes["popular_later_picks"]
+
+
+def test_score_job_trains_one_model_prefers_training_pairs_and_falls_back(spark, sample, tmp_path, monkeypatch):
+    monkeypatch.setattr(ranking, "scratch_path", lambda *_: str(tmp_path))
     wanted = sample.frame(
         f"""WITH training AS ({READ_INTERACTIONS}),
             counts AS (SELECT item_id, ln(1 + count(*)) AS v FROM training GROUP BY item_id),
@@ -125,3 +146,7 @@ def test_score_job_prefers_training_pairs_and_falls_back(spark, sample):
         if pairs["trained"].nunique() == 2
     ]
     assert np.mean(aucs) > 0.8
+
+    losses = frame_of(Store(spark, str(tmp_path)).current().read("history"))["avg_loss"].to_numpy()
+    assert len(losses) == FILE_SETTINGS.epochs
+    assert (losses[1:] < 1.05 * losses[:-1]).all()

@@ -9,13 +9,13 @@ from numpy.testing import assert_allclose
 
 from tastegrid.jobs import ranking
 from tastegrid.operators import factors, retrieval, training
-from tastegrid.operators.descent import TripletSampler
 from tastegrid.operators.factors import FactorModel
 from tastegrid.operators.feedback import PAIR_COLUMNS
+from tastegrid.operators.schedule import TrainingSettings
 from tastegrid.operators.shards import TrainingSet
-from tastegrid.operators.training import TrainingSettings
 from tastegrid.operators.unseen import sample_triplets
 from tastegrid.plans.staging import small_table
+from tastegrid.plans.tiles import map_tiles
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import SCHEMAS
 from tests.brute_force import mean_auc
@@ -114,10 +114,19 @@ def test_sampled_triplets_are_uniform_and_repeatable(spark, tight_spark, uneven)
     assert drawn.equals(frame_of(sample_triplets(pairs_of(tight_spark, uneven).repartition(5), 30_000)))
 
 
-@pytest.mark.parametrize("pool_size", [100, 30])
-def test_a_shard_draws_uniform_triplets(uneven, pool_size):
-    user, pair = TripletSampler(*np.nonzero(uneven), pool_size).draw(np.random.default_rng(0), 100_000)
-    assert_uniform_triplets(user, *pair, uneven, ~uneven & (np.arange(100) < pool_size))
+@pytest.mark.parametrize("most_held_items", [100, 30])
+def test_training_draws_every_positive_and_every_lacked_item_uniformly(tight_spark, uneven, most_held_items):
+    settings = replace(QUICK, most_held_items=most_held_items)
+    data = TrainingSet.prepare(pairs_of(tight_spark, uneven), settings)
+    draws = data.draws(settings, range(1, 4))
+
+    def listed(packs, drawn):
+        return ({"user": user, "pos": pair[0], "neg": pair[1]} for user, pair in draws.of_shard(packs, drawn))
+
+    drawn = frame_of(map_tiles(data.sources(draws), data.n_shards, listed, "user long, pos long, neg long"))
+    assert len(drawn) == 3 * QUICK.triplets
+    assert_uniform_triplets(drawn["user"], drawn["pos"], drawn["neg"], uneven, ~uneven)
+    assert len(drawn.drop_duplicates(["user", "pos"])) + len(drawn.drop_duplicates(["user", "neg"])) == uneven[:5].size
 
 
 @pytest.fixture
@@ -130,9 +139,9 @@ def planted():
 
 def test_training_finds_planted_tastes(either_spark, planted):
     shown, liked = planted
-    # One user has every item and one nearly so. Under tight limits they are oversized, and there are three pools.
+    # One user has every item and one nearly so. Neither is held by a shard.
     shown[0], shown[1, :90], liked[:2] = True, True, True
-    trained = training.train_bpr(pairs_of(either_spark, shown), replace(QUICK, epochs=8))
+    trained = training.train_bpr(pairs_of(either_spark, shown), replace(QUICK, epochs=8, most_held_items=50))
     assert mean_auc(scores_of(trained.model), liked & ~shown, ~liked) > 0.9
     assert trained.history[-1].avg_loss < 0.7 * trained.history[0].avg_loss
     assert {epoch.n_triplets for epoch in trained.history} == {20_000}
@@ -148,20 +157,23 @@ def test_a_model_can_be_served_and_evaluated_straight_from_training(spark, uneve
     assert best.tolist() == np.where(uneven, -np.inf, scores)[:5].argmax(axis=1).tolist()
 
 
-def test_no_shard_gets_all_of_an_oversized_user(tight_spark, monkeypatch):
+def test_a_shard_gets_only_the_rows_that_it_draws(tight_spark):
     liked = np.repeat(np.eye(200, dtype=bool), 3, axis=1)
     liked[0, :550] = True
-    run, largest = training.map_tiles, []
+    settings = replace(QUICK, epochs=1, triplets=400, triplets_per_user=0, shard_size=40, most_held_items=40)
+    data = TrainingSet.prepare(pairs_of(tight_spark, liked), settings)
+    draws = data.draws(settings, range(1, 2))
+    rows = data.deal_model(training.begin_training(data, settings).rows, draws, data.sources(draws))
+    for table in (data.packs.selectExpr("tile", "explode(places)"), rows):
+        assert max(row["count"] for row in table.groupBy("tile").count().collect()) < 120
+    assert rows.where("side = 'item'").count() <= 2 * 400
 
-    def measuring_run(inputs, *rest):
-        packs, rows = inputs
-        for table in (packs.selectExpr("tile", "explode(items)"), rows):
-            largest.append(max(row["count"] for row in table.groupBy("tile").count().collect()))
-        return run(inputs, *rest)
 
-    monkeypatch.setattr(training, "map_tiles", measuring_run)
-    training.train_bpr(pairs_of(tight_spark, liked), replace(QUICK, epochs=1))
-    assert max(largest) < 120
+@pytest.mark.parametrize("triplets", [200, 2000], ids=["rows asked for", "all rows sent"])
+def test_sizing_settings_do_not_change_the_model(spark, tight_spark, planted, triplets):
+    settings = replace(QUICK, epochs=3, triplets=triplets, triplets_per_user=0)
+    usual, tight = (training.train_bpr(pairs_of(session, planted[0]), settings) for session in (spark, tight_spark))
+    assert_allclose(scores_of(tight.model), scores_of(usual.model), atol=1e-9)
 
 
 def test_an_item_that_every_shard_pulls_does_not_overshoot(spark):
@@ -171,7 +183,7 @@ def test_an_item_that_every_shard_pulls_does_not_overshoot(spark):
     assert np.median(np.diff(scores_of(many))) == pytest.approx(np.median(np.diff(scores_of(few))), rel=0.2)
 
 
-def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path, planted, monkeypatch):
+def test_a_resumed_run_equals_an_unbroken_one(spark, tight_spark, tmp_path, planted, monkeypatch):
     positives, settings = pairs_of(spark, planted[0]), replace(QUICK, decay_every=3)
     unbroken = training.train_bpr(positives, settings)
     assert ranking.train_model(positives, str(tmp_path), settings, stop_after=4) is None
@@ -181,7 +193,7 @@ def test_a_resumed_run_equals_an_unbroken_one(spark, tmp_path, planted, monkeypa
 
     starts = []
     monkeypatch.setattr(ranking, "advance", lambda *a: starts.append(len(a[0].history)) or training.advance(*a))
-    version = ranking.train_model(positives.repartition(3), str(tmp_path), settings)
+    version = ranking.train_model(pairs_of(tight_spark, planted[0]).repartition(3), str(tmp_path), settings)
     assert starts == [4]
     assert_allclose(frame_of(version.read("history")), unbroken.history, atol=1e-7)
     assert_allclose(scores_of(FactorModel.load(version)), scores_of(unbroken.model), atol=1e-5)
