@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 
 from tastegrid.functions.arrays import columns, lengths, pop_highest, row_slices, to_matrix
 from tastegrid.operators.decomposition import Summary, Svd
-from tastegrid.plans.audit import audit_sample, first_good_enough
+from tastegrid.plans.audit import audit_sample, first_good_enough, widening
 from tastegrid.plans.limits import block_vectors, cores, pieces, task_rows
 from tastegrid.plans.ranking import top_n
 from tastegrid.plans.staging import Staged, stage
@@ -19,8 +19,9 @@ from tastegrid.plans.tiles import Grid, map_tiles
 
 NEIGHBOR_SCHEMA = "id long, neighbor_id long, distance double"
 
-# The successive attempts of the approximate search: how many curves, and how many points are compared along one.
-ATTEMPTS = ((4, 1024), (12, 2048), (24, 8192))
+# The first attempt of the approximate search: how many curves, and how many points are compared along one.
+FIRST_CURVES = 4
+FIRST_STRETCH = 1024
 
 # A curve follows the principal directions that hold this share of the variance, but no more than so many.
 CURVE_ENERGY = 0.99
@@ -40,16 +41,18 @@ def approximate_nearest_points(points: DataFrame, k: int, recall: float = 0.94,
 
     Points are sorted along several randomly turned and shifted Z-order curves, and compared only with the
     points of their stretch (Zhang, Li and Jestes, 2012). Stretches have a fixed length, so dense regions and
-    copies cost no more than others. Curves are added until a sample, searched exactly, shows the ``recall``.
+    copies cost no more than others. Curves are added and stretches doubled until a sample, searched exactly,
+    shows the ``recall``.
     """
     staged = stage(points.select("id", "vec"))
-    if staged.rows <= 2 * ATTEMPTS[0][1]:
-        return nearest_points(staged, staged, k)
     sample = stage(audit_sample(staged.df, "id"))
-    shape = Summary.of(sample.df)
-    attempts = (_along_curves(staged, shape, k, curves, stretch, seed) for curves, stretch in ATTEMPTS)
     truth = nearest_points(sample, staged, k)
-    return first_good_enough(attempts, truth, "-distance", recall, lambda: nearest_points(staged, staged, k))
+    if not staged.rows:
+        return truth
+    shape = Summary.of(sample.df)
+    stretches = enumerate(widening(FIRST_STRETCH, 2 * staged.rows, 2))
+    attempts = (_along_curves(staged, shape, k, FIRST_CURVES * (2 * n + 1), stretch, seed) for n, stretch in stretches)
+    return first_good_enough(attempts, truth, "-distance", recall)
 
 
 def _along_curves(points: Staged, shape: Summary, k: int, curves: int, stretch: int, seed: int) -> DataFrame:

@@ -1,69 +1,76 @@
 """Probes: the few candidates that stand in for all those which a query never meets in the similarity join.
 
 Such a candidate scores only on the dense keys, or 0 if there are none. So the best of them head a few short
-lists: for each dense key the highest and the lowest weights, and the earliest candidates, which win ties. What
-follows each list bounds the score of everyone else, as in Fagin, Lotem and Naor's threshold algorithm (2003).
+lists: for each dense key the highest and the lowest weights, and the earliest candidates, which win ties. A query
+meets the heads of the lists of its own keys. What follows each list bounds the score of everyone else, as in
+Fagin, Lotem and Naor's threshold algorithm (2003).
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import partial
 
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.sparse_join import SparseVectors
-from tastegrid.plans.concurrency import together
+from tastegrid.operators.sparse_join import EVERYONE, Meeting, SparseVectors
+from tastegrid.plans.ranking import top_n
 
 
 @dataclass(frozen=True)
 class Probes:
-    """Two SQL conditions.
+    """Which queries meet which candidates whether they overlap or not, and a SQL condition on the outcome.
 
-    ``chosen`` holds for the probes. ``beatable`` holds for a query's ``dense`` part and a neighbour's
-    ``similarity`` and ``first_seq`` if a candidate that the query has not met could outrank that neighbour.
+    ``beatable`` holds for a query's ``dense`` part and a neighbour's ``similarity`` and ``first_seq`` if a
+    candidate that the query has not met could outrank that neighbour.
     """
 
-    chosen: str = "true"
+    meetings: tuple[Meeting, ...] = (EVERYONE,)
     beatable: str = "false"
 
 
 @dataclass(frozen=True)
-class _List:
-    """The head of a list; the ``weight`` and ``first_seq`` of the next candidate, and the ``drop`` to any lighter."""
+class _Rest:
+    """The unprobed end of a list: its first ``weight`` and ``first_seq``, and the ``drop`` to any lighter weight."""
 
-    ids: list[int]
     weight: float
     first_seq: int
     drop: float
 
 
-def choose_probes(candidates: SparseVectors, depth: int | None) -> Probes:
-    """The first ``depth`` of every list, or all candidates."""
-    if depth is None or candidates.summary.rows <= 2 * depth:
+def choose_probes(candidates: SparseVectors, depth: int, all_holders: bool = False) -> Probes:
+    """The first ``depth`` of every list. With ``all_holders``, also whoever else weighs its key with its sign."""
+    if candidates.summary.rows <= 2 * depth:
         return Probes()
-    summary = candidates.summary.df
-    weights = [f"{sign}dense[{n}]" for n in range(len(candidates.dense_keys)) for sign in "+-"]
-    (*earliest, next_earliest), *lists = together(
-        summary.sparkSession,
-        partial(summary.select("id", "first_seq").orderBy("first_seq", "id").take, depth + 1),
-        *(partial(_read_list, summary, weight, depth) for weight in weights),
-    )
-    ids = {row["id"] for row in earliest}.union(*(head.ids for head in lists))
-    chosen = f"id IN ({', '.join(map(str, sorted(ids)))})"
-    return Probes(chosen, _beatable(dict(zip(weights, lists)), next_earliest["first_seq"]))
-
-
-def _beatable(lists: dict[str, _List], earliest_unprobed: int) -> str:
-    """``lists`` are keyed by the SQL for their signed weight. One matters to a query if that is above 0 for it."""
-    ceilings, squares, drops, seqs = ["0D"], ["0D"], ["4D"], [f"{earliest_unprobed}L"]
-    for weight, head in lists.items():
-        ceilings.append(f"greatest({weight}, 0) * {head.weight!r}D")
-        squares.append(f"pow(greatest({weight}, 0), 2)")
-        drops.append(f"IF({weight} > 0, {weight} * {head.drop!r}D, NULL)")
-        seqs.append(f"IF({weight} > 0, {head.first_seq}L, NULL)")
-    ceiling, length = " + ".join(ceilings), f"sqrt({' + '.join(squares)})"
+    # The first list has no weights, and so is that of the earliest candidates.
+    weights = ["0D", *(f"{sign}dense[{n}]" for n in range(len(candidates.dense_keys)) for sign in "+-")]
+    listed = candidates.summary.df.selectExpr("id", "first_seq", f"posexplode(array({', '.join(weights)})) AS (n, w)")
+    ranked = top_n(listed, ["n"], [F.desc("w"), "first_seq", "id"], depth + 1)
+    following = sorted(ranked.where(f"rank > {depth}").select("n", "w", "first_seq", "id").collect())
+    lighter = [f"max(IF({weight} < {row.w!r}D, {weight}, -2))" for weight, row in zip(weights, following)]
+    lighter = candidates.summary.df.selectExpr(*lighter).first() if candidates.dense_keys else [-2.0]
+
+    meetings, rests, earliest = [], {}, following[0].first_seq
+    for weight, row, below in zip(weights, following, lighter):
+        earlier = f"first_seq < {row.first_seq}L OR first_seq = {row.first_seq}L AND id < {row.id}L"
+        head = f"{weight} > {row.w!r}D OR {weight} = {row.w!r}D AND ({earlier})"
+        if all_holders and row.w > 0:
+            meetings.append(Meeting(f"{weight} > 0", f"{weight} > 0", is_few=False))
+            rests[weight] = _Rest(0.0, earliest, 0.0)
+        else:
+            meetings.append(Meeting(f"{weight} > 0" if row.n else "true", head, is_few=True))
+            rests[weight] = _Rest(row.w, row.first_seq, row.w - below)
+    return Probes(tuple(meetings), _beatable(rests, earliest))
+
+
+def _beatable(rests: dict[str, _Rest], earliest_unprobed: int) -> str:
+    """``rests`` are keyed by the SQL for their signed weight. One matters to a query if that is above 0 for it."""
+    ceilings, drops, seqs = [], ["4D"], [f"{earliest_unprobed}L"]
+    for weight, rest in rests.items():
+        ceilings.append(f"greatest({weight}, 0) * {rest.weight!r}D")
+        drops.append(f"IF({weight} > 0, {weight} * {rest.drop!r}D, NULL)")
+        seqs.append(f"IF({weight} > 0, {rest.first_seq}L, NULL)")
+    ceiling = f"aggregate(array({', '.join(ceilings)}), 0D, (total, x) -> total + x)"
+    length = "sqrt(aggregate(dense, 0D, (total, x) -> total + x * x))" if len(rests) > 1 else "0D"
 
     def outranks(score: str, first_seq: str) -> str:
         rival, own = f"rint((least({score}, {length}) + 1e-14) * 1e9)", "rint(similarity * 1e9)"
@@ -73,11 +80,3 @@ def _beatable(lists: dict[str, _List], earliest_unprobed: int) -> str:
     at_ceiling = outranks(ceiling, f"array_max(array({', '.join(seqs)}))")
     below_ceiling = outranks(f"{ceiling} - array_min(array({', '.join(drops)}))", seqs[0])
     return f"{at_ceiling} OR {below_ceiling}"
-
-
-def _read_list(summary: DataFrame, weight: str, depth: int) -> _List:
-    candidates = summary.selectExpr("id", f"{weight} AS weight", "first_seq")
-    *head, following = candidates.orderBy(F.desc("weight"), "first_seq", "id").take(depth + 1)
-    lighter = candidates.where(F.col("weight") < following["weight"]).orderBy(F.desc("weight")).first()
-    drop = following["weight"] - (lighter["weight"] if lighter else -2.0)
-    return _List([row["id"] for row in head], following["weight"], following["first_seq"], drop)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable, Iterator
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,10 +22,16 @@ def audit_sample(df: DataFrame, key: str) -> DataFrame:
     return df.orderBy(F.expr(f"xxhash64('audit', {key})"), key).limit(AUDIT_SIZE)
 
 
-def first_good_enough(
-    attempts: Iterable[DataFrame], truth: DataFrame, merit: str, recall: float, exact: Callable[[], DataFrame]
-) -> DataFrame:
-    """The first of ever wider searches that reaches ``recall``, or the exact search if none does.
+def widening(first: int, enough: int, factor: int) -> Iterator[int]:
+    """Ever larger widths, up to the first that is ``enough`` for a search to miss nothing."""
+    yield first
+    while first < enough:
+        first *= factor
+        yield first
+
+
+def first_good_enough(attempts: Iterable[DataFrame], truth: DataFrame, merit: str, recall: float) -> DataFrame:
+    """The first of ever wider searches that reaches ``recall``, or else the widest. Each one's recall is logged.
 
     ``truth`` holds the exact lists of a sample of ids. A row counts as found if its ``merit``, a SQL
     expression, is at least that of the last entry of its id's exact list.
@@ -37,7 +43,9 @@ def first_good_enough(
     for attempt in attempts:
         result = checkpoint(attempt)
         found = result.join(sized(bars), "id").where(f"{merit} >= bar").count()
-        log.info("search found %d of %d audited neighbours", found, bars.metrics["wanted"])
-        if found >= recall * bars.metrics["wanted"]:
+        wanted = bars.metrics["wanted"]
+        log.info("search reached a recall of %.3f on %d audited neighbours", found / wanted if wanted else 1, wanted)
+        if found >= recall * wanted:
             return result
-    return exact()
+    log.warning("no search reached a recall of %.3f", recall)
+    return result

@@ -11,12 +11,17 @@ from pyspark.sql import functions as F
 from tastegrid.plans.limits import task_rows
 from tastegrid.plans.staging import Staged, small_table, stage
 
+TRIMMING_LIMIT = "spark.sql.optimizer.windowGroupLimitThreshold"
+
 
 def top_n(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: int) -> DataFrame:
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
     Spark trims each group to ``n`` rows per partition before the shuffle, so a huge group is never gathered.
+    It does that only up to a limit on ``n``, which is raised for the session if need be.
     """
+    if n > int(df.sparkSession.conf.get(TRIMMING_LIMIT)):
+        df.sparkSession.conf.set(TRIMMING_LIMIT, str(n))
     window = Window.partitionBy(*by).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(window)).where(f"rank <= {n}")
 

@@ -118,15 +118,34 @@ def test_neighbor_search_is_exact(spark, kind):
     assert_allclose(found["similarity"], np.take_along_axis(cosines, expected, 1).ravel(), atol=1e-12)
 
 
-@pytest.mark.parametrize("kind", SKEWS)
-def test_hot_keys_and_copies_do_not_pair_everything(spark, monkeypatch, kind):
+@pytest.fixture
+def compared(monkeypatch):
+    """The number of pairs in each join of the neighbour search."""
     join, compared = similarity.overlapping_pairs, []
 
-    def counting_join(left, right, best, probes):
-        compared.append(join(left, right, None, probes).count())
-        return join(left, right, best, probes)
+    def counting_join(left, right, best, meetings):
+        compared.append(join(left, right, None, meetings).count())
+        return join(left, right, best, meetings)
 
     monkeypatch.setattr(similarity, "overlapping_pairs", counting_join)
+    return compared
+
+
+@pytest.mark.parametrize("key", ["IF(id % 100 < 19, -1L, NULL)", "-1 - id % 20"], ids=["one at 19%", "twenty at 5%"])
+def test_frequent_keys_cost_pairs_in_proportion_to_the_vectors(spark, compared, key):
+    rows = spark.range(12_000).selectExpr("id", f"stack(2, id, 1D, {key}, sin(id)) AS (key, value)", "id AS first_seq")
+    entries = rows.dropna()
+    found = frame_of(similarity.cosine_neighbors(entries, entries, 2), "id", "rank")
+    assert sum(compared) < 20 * 12_000
+
+    holders = frame_of(entries.where("key = -1"))
+    weights = (holders["value"] / np.hypot(holders["value"], 1)).to_numpy()
+    best = -np.sort(9 * np.eye(len(weights)) - np.outer(weights, weights))[:, :2]
+    assert_allclose(found["similarity"].to_numpy().reshape(-1, 2)[holders["id"]], best, atol=2e-9)
+
+
+@pytest.mark.parametrize("kind", SKEWS)
+def test_hot_keys_and_copies_do_not_pair_everything(spark, compared, kind):
     entries = entries_of(spark, sparse_vectors(kind), range(700))
     similarity.cosine_neighbors(entries, entries, 2)
     assert sum(compared) < 40 * 700

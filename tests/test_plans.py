@@ -5,7 +5,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tastegrid.plans.audit import first_good_enough
+from tastegrid.plans.audit import first_good_enough, widening
 from tastegrid.plans.folding import fold
 from tastegrid.plans.joins import lookup
 from tastegrid.plans.ranking import top_n, with_index, with_position
@@ -54,8 +54,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
-def test_top_n_trims_groups_before_the_shuffle(spark, capsys):
-    assert "Partial" in plan_of(top_n(skewed(spark), ["key"], ["payload"], 3), capsys)
+@pytest.mark.parametrize("n", [3, 8192])
+def test_top_n_trims_groups_before_the_shuffle(spark, capsys, n):
+    groups = spark.newSession().range(100_000).selectExpr("id % 2 AS key", "id")
+    assert "Partial" in plan_of(top_n(groups, ["key"], ["id"], n), capsys)
 
 
 def test_index_is_gapless_across_partitions(spark):
@@ -86,13 +88,14 @@ def test_grid_blocks_stay_within_their_limit(spark, left, right):
     assert max(left / grid.left_blocks, right / grid.right_blocks) <= 1000
 
 
-def test_audit_widens_until_recall_is_reached_and_ends_exact(spark):
+def test_audit_widens_until_recall_is_reached(spark):
     def lists(*scores):
         return small_table(spark, [(1, score) for score in scores], "id long, score double")
 
     truth, poor, half = lists(9, 8), lists(2, 1), lists(9, 1)
     for recall, expected in ((0.5, half), (0.9, truth)):
-        assert rows_of(first_good_enough([poor, half], truth, "score", recall, lambda: truth)) == rows_of(expected)
+        assert rows_of(first_good_enough([poor, half, truth], truth, "score", recall)) == rows_of(expected)
+    assert list(widening(2, 20, 4)) == [2, 8, 32]
 
 
 def test_filters_and_columns_reach_the_scan(spark, sample, capsys):
