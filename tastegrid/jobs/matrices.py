@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tastegrid.operators.decomposition import Projection, Summary, Svd, approximation_errors, energy_retained, svd
 from tastegrid.operators.matrices import gram_matrix
-from tastegrid.operators.pairwise import compare_projections, row_gram_matrix
-from tastegrid.operators.sparse import SparseMatrix
+from tastegrid.operators.pairwise import compare_projections, distance_correlation, match_ids, row_gram_matrix
+from tastegrid.operators.sparse import SparseMatrix, deflate_by
 from tastegrid.operators.spectral import Eigenpairs, truncated_svd
-from tastegrid.plans.staging import small_table
-from tastegrid.sources.store import Version, publish_tables
+from tastegrid.plans.staging import small_table, stage
+from tastegrid.sources.store import Store, Version, publish_tables
+
+REDUCTION_SCHEMA = "n_matched long, n_only_original long, n_only_reduced long, n_pairs long, correlation double"
 
 
 def analyze_matrix(rows: DataFrame, output: str, seed: int = 42) -> Version:
@@ -66,6 +69,30 @@ def compress_vectors(rows: DataFrame, output: str, energy: float = 0.9) -> Versi
     )
 
 
+def audit_reduction(original: DataFrame, reduced: DataFrame, output: str) -> Version:
+    """Publish in ``summary`` how well a separately made table keeps a matrix's distances, and the ``unmatched`` ids.
+
+    Either table holds ``(id, vec)`` rows or ``(id, dim, value)`` entries.
+    """
+    counts = {side: f"count_if(found_in = '{side}')" for side in ("both", "original", "reduced")}
+    ids = stage(match_ids(original, reduced), **counts)
+    figures = (*map(ids.metrics.get, counts), ids.metrics["both"] ** 2, distance_correlation(original, reduced))
+    summary = small_table(original.sparkSession, [figures], REDUCTION_SCHEMA)
+    return publish_tables(output, summary=summary, unmatched=ids.df.where("found_in != 'both'"))
+
+
+def publish_deflation(matrix: SparseMatrix, vector: DataFrame, output: str) -> Version:
+    """Deflate a symmetric matrix by an ``(idx, entry)`` vector, and publish its stored ``cells``.
+
+    Every other cell follows from the unit ``vector`` and the ``quotient`` in the notes.
+    """
+    cells, quotient, unit = deflate_by(matrix, vector)
+    with Store(vector.sparkSession, output).publish(quotient=quotient) as version:
+        version.write("vector", unit)
+        version.write("cells", cells.withColumn("quotient", F.lit(quotient)))
+    return version
+
+
 def publish_eigenpairs(pairs: Eigenpairs, output: str) -> Version:
     """Publish the ``vectors``, and a ``report`` of each eigenvalue, the iterations and whether they sufficed."""
     return publish_tables(output, vectors=pairs.entries(), report=pairs.report())

@@ -145,6 +145,19 @@ def low_rank_approximation(rows: DataFrame, decomposition: Svd, k: int) -> DataF
     return Projection(basis @ basis.T).apply(rows)
 
 
+def restore_rows(u: DataFrame, singular_values: DataFrame, v: DataFrame, k: int) -> DataFrame:
+    """The rank-``k`` approximation from a stored decomposition alone, as one map over ``u``.
+
+    ``u`` and ``v`` are ``(id, vec)`` rows, and ``singular_values`` has ``k`` and ``singular_value``. A ``k`` beyond
+    the number of components uses them all.
+    """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    values = singular_values.toArrow().sort_by("k")["singular_value"].to_numpy()
+    right = to_matrix(v.toArrow().sort_by("id")["vec"], len(values))
+    return Projection((right * np.where(np.arange(len(values)) < k, values, 0)).T).apply(u)
+
+
 def approximation_errors(rows: DataFrame, decomposition: Svd, k: int) -> DataFrame:
     """``(id, error)``: how far each row lies from its rank-``k`` approximation."""
     dropped = decomposition.right[:, k:]

@@ -47,6 +47,10 @@ class SparseMatrix:
     def transposed(self) -> SparseMatrix:
         return SparseMatrix(self.entries.selectExpr("j AS i", "i AS j", "value"), self.column_ids, self.row_ids)
 
+    def upper_half(self) -> DataFrame:
+        """The ``(i, j, weight)`` cells with ``i <= j``."""
+        return self.entries.where("i <= j").withColumnRenamed("value", "weight")
+
     def times(self, vectors: DataFrame, width: int) -> DataFrame:
         """The matrix times ``width`` vectors: one join, and one sum that combines map-side.
 
@@ -101,5 +105,20 @@ def deflate(cells: DataFrame, eigenvalue: float, vector: Staged) -> DataFrame:
     return ends.selectExpr("i", "j", "weight", f"weight - ({float(eigenvalue)!r}D) * nvl(at_i * at_j, 0) AS deflated")
 
 
+def deflate_by(matrix: SparseMatrix, vector: DataFrame) -> tuple[DataFrame, float, DataFrame]:
+    """:func:`deflate` a symmetric matrix by any ``(idx, entry)`` vector, whatever its length and sign.
+
+    Returns the cells with ``i <= j``, the Rayleigh quotient that stands in for the eigenvalue, and the vector at
+    unit length. A zero vector has the quotient 0 and changes nothing.
+    """
+    given = stage(vector.selectExpr("idx", "double(entry) AS entry"), largest="max(abs(entry))")
+    # Dividing by the largest entry first keeps the squares from overflowing or vanishing.
+    scaled = given.select("idx", f"entry / {given.metrics['largest'] or 1.0!r}D AS entry")
+    length = scaled.df.selectExpr("sqrt(sum(entry * entry))").first()[0]
+    unit = scaled.select("idx", f"entry / {length or 1.0!r}D AS entry")
+    ((quotient, _),) = rayleigh_quotients(matrix, unit.df.selectExpr("idx", "array(entry) AS vec"), 1)
+    return deflate(matrix.upper_half(), quotient, unit), quotient, unit.df
+
+
 def _indices(entries: DataFrame, column: str) -> Staged:
     return stage(entries.selectExpr(f"{column} AS idx").distinct())

@@ -69,10 +69,14 @@ class TruncatedSvd:
     left: Staged
     right: Staged
 
+    def coordinates(self) -> Staged:
+        """``(idx, vec)``: each row along the right vectors. Lengths and angles are those of the approximation."""
+        return self.left.select("idx", f"zip_with(vec, {_array_sql(self.values)}, (x, s) -> x * s) AS vec")
+
     def cells(self, df: DataFrame, row: str, column: str, name: str) -> DataFrame:
         """Add the low-rank approximation's value at each row and column; 0 outside the matrix."""
-        scaled = f"zip_with(vec, {_array_sql(self.values)}, (x, s) -> x * s) AS _left"
-        sides = [self.left.select(f"idx AS {row}", scaled), self.right.select(f"idx AS {column}", "vec AS _right")]
+        left = self.coordinates().select(f"idx AS {row}", "vec AS _left")
+        sides = [left, self.right.select(f"idx AS {column}", "vec AS _right")]
         ends = lookup_each(df, sides, "left")
         return ends.select(*df.columns, F.coalesce(dot("_left", "_right", len(self.values)), F.lit(0.0)).alias(name))
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tastegrid.jobs import collaborative
 from tastegrid.operators import evaluation, feedback, neighborhood
@@ -21,6 +22,24 @@ def cf_recommend_job(spark: SparkSession, folder: str) -> DataFrame:
     return version.read("lists").selectExpr("method", "rank", "item_id", "score")
 
 
+def latent_recommend_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every user's ten nearest users in five factors of the ratings, and the five items that those rate best."""
+    version = collaborative.publish_latent(inputs.rating_log(spark, folder), scratch_path(spark, "latent"))
+    neighbors = version.read("neighbors").groupBy("user_id").agg(F.expr("sort_array(collect_list(neighbor_id)) AS ids"))
+    lists = version.read("lists").groupBy("user_id")
+    return (
+        version.read("coordinates")
+        .join(neighbors, "user_id", "left")
+        .join(lists.agg(F.expr("sort_array(collect_list(struct(rank, item_id, score))) AS best")), "user_id", "left")
+        .selectExpr(
+            "user_id",
+            "nvl(ids, array()) AS neighbor_ids",
+            "nvl(best.item_id, array()) AS item_ids",
+            "nvl(best.score, array()) AS scores",
+        )
+    )
+
+
 def recommend_user_based(spark: SparkSession, folder: str) -> DataFrame:
     """Every user's five best items by their ten most similar users."""
     log = inputs.rating_log(spark, folder)

@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.jobs import matrices as jobs
 from tastegrid.operators import decomposition, matrices, pairwise
 from tastegrid.operators.decomposition import Summary
+from tastegrid.operators.factors import FACTORS
+from tastegrid.operators.feedback import latest_ratings
+from tastegrid.plans.joins import restrict
 from tastegrid.plans.staging import scratch_path, small_table
 from tastegrid.queries import inputs
 from tastegrid.sources.tables import read_table
 
 RANK = 5
+RESTORED_RANKS = (2, 8, 20)
 
 
 def matrix_analysis_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +64,17 @@ def low_rank_approximation(spark: SparkSession, folder: str) -> DataFrame:
     return matrices.matrix_cells(rebuilt).withColumnRenamed("id", "point_id")
 
 
+def restore_from_svd(spark: SparkSession, folder: str) -> DataFrame:
+    """Every cell of the points at ranks 2, 8 and 20, rebuilt from their stored decomposition without the points."""
+    version = jobs.publish_svd(inputs.points(spark, folder), scratch_path(spark, "svd"))
+    stored = [version.read(name) for name in ("u", "singular_values", "v")]
+    cells = [
+        matrices.matrix_cells(decomposition.restore_rows(*stored, k)).selectExpr(f"{k} AS k", "*")
+        for k in RESTORED_RANKS
+    ]
+    return reduce(lambda a, b: a.union(b), cells).withColumnRenamed("id", "point_id")
+
+
 def energy_retained(spark: SparkSession, folder: str) -> DataFrame:
     """For every rank, how much of the points' energy it keeps and how large its error is."""
     return decomposition.energy_retained(spark, decomposition.svd(inputs.points(spark, folder)))
@@ -91,6 +108,14 @@ def distance_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return small_table(spark, results, "dropped_dim int, n_pairs long, correlation double")
 
 
+def reduced_distance_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the stored user factors keep the distances between the served users' rows of raw ratings."""
+    served = restrict(inputs.rating_log(spark, folder), inputs.target_users(spark, folder), "user_id")
+    ratings = latest_ratings(served).selectExpr("user_id AS id", "item_id AS dim", "rating AS value")
+    factors = matrices.valid_rows(read_table(spark, folder, "user_factors"), "user_id", FACTORS)
+    return jobs.audit_reduction(ratings, factors, scratch_path(spark, "reduction")).read("summary")
+
+
 def compare_projections(spark: SparkSession, folder: str) -> DataFrame:
     """PCA against random projection on the small matrix, over all pairs of rows."""
     rows = inputs.small_matrix(spark, folder)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.jobs.matrices import publish_eigenpairs, publish_rating_svd
+from tastegrid.jobs.matrices import publish_deflation, publish_eigenpairs, publish_rating_svd
 from tastegrid.operators import spectral
 from tastegrid.operators.feedback import implicit_positives
 from tastegrid.operators.sparse import SparseMatrix, deflate, rayleigh_quotients, upper_cells
@@ -43,8 +43,14 @@ def deflate_matrix(spark: SparkSession, folder: str) -> DataFrame:
     matrix = _matrix(spark, folder)
     pairs = spectral.power_iteration(matrix)
     publish_eigenpairs(pairs, scratch_path(spark, "removed"))
-    cells = matrix.entries.where("i <= j").withColumnRenamed("value", "weight")
-    return deflate(cells, pairs.values.sum(), pairs.vectors.select("idx", "get(vec, 0) AS entry"))
+    return deflate(matrix.upper_half(), pairs.values.sum(), pairs.vectors.select("idx", "get(vec, 0) AS entry"))
+
+
+def deflate_by_vector(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left in each stored cell once the direction of the matrix's row sums is taken out."""
+    matrix = _matrix(spark, folder)
+    row_sums = matrix.entries.groupBy(F.expr("i AS idx")).agg(F.expr("sum(value) AS entry"))
+    return publish_deflation(matrix, row_sums, scratch_path(spark, "deflated")).read("cells")
 
 
 def cooccurrence_eigenvector(spark: SparkSession, folder: str) -> DataFrame:

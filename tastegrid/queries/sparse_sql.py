@@ -13,3 +13,12 @@ RAYLEIGH_QUOTIENT = f"""WITH {SYMMETRIC_ENTRIES},
     SELECT trial, coalesce(q, 0) AS quotient,
            coalesce(sqrt(sum((w - q * v) ^ 2) / nullif(sum(v * v), 0)), 0) AS residual
     FROM trials LEFT JOIN quotients USING (trial) LEFT JOIN paired USING (trial) GROUP BY trial, q"""
+
+DEFLATE_BY_VECTOR = f"""WITH {SYMMETRIC_ENTRIES},
+    sums AS (SELECT i AS idx, sum(weight) AS total FROM entries GROUP BY 1),
+    unit AS (SELECT idx, coalesce(total / nullif(sqrt(sum(total * total) OVER ()), 0), 0) AS v FROM sums),
+    cells AS (
+        SELECT i, j, sum(weight) AS weight, any_value(a.v * b.v) AS outer_product
+        FROM entries JOIN unit a ON a.idx = i JOIN unit b ON b.idx = j GROUP BY i, j),
+    rayleigh AS (SELECT sum(weight * outer_product) AS quotient FROM cells)
+    SELECT i, j, weight, weight - quotient * outer_product AS deflated, quotient FROM cells, rayleigh WHERE i <= j"""
