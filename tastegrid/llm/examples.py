@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import columns
-from tastegrid.llm.texts import id_and_text, map_runs, restored, runs_of, with_rest
+from tastegrid.llm.texts import id_and_text, map_batches, map_runs, restored, runs_of, with_rest
 from tastegrid.plans.staging import checkpoint
 
 # 32 MB of four-byte features.
@@ -65,7 +65,7 @@ def keep_below(docs: DataFrame, model: Classifier, threshold: float) -> DataFram
         return (run.filter(model.scores(run["text"]) < threshold) for run in runs_of(batches))
 
     rows = with_rest(docs)
-    return restored(docs, rows.mapInArrow(keep, rows.schema))
+    return restored(docs, map_batches(rows, keep, rows.schema))
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

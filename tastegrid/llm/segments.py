@@ -25,8 +25,11 @@ IDS_SCHEMA = "doc_id long, ids binary"
 
 # Long runs repeat more of their words.
 LONG_RUN_BYTES = 12 << 20
-MOST_REMEMBERED = 1_000_000
-MOST_REMEMBERED_BYTES = 64 << 20
+
+MEMORY_SCHEMA = pa.schema({"segment": pa.large_binary(), "ids": pa.large_binary()})
+MOST_REMEMBERED_BYTES = 48 << 20
+MOST_REMEMBERED_RUNS = 256
+
 MOST_VOCABULARY_BYTES = 64 << 20
 
 # Flags of bytes. White space beyond ASCII starts with one of four bytes in UTF-8.
@@ -52,14 +55,8 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
 def corpus_encoder(spark: SparkSession, encode: Encoder) -> Encoder:
     """An encoder for runs of texts that calls ``encode`` only on segments that its worker has not met lately."""
     # A worker keeps its copy of a broadcast from task to task, so each has a private memory that outlives them.
-    memory = spark.sparkContext.broadcast({})
-
-    def encode_run(texts: pa.Array) -> pa.Array:
-        ids = encode_by_segment(texts, lambda distinct: _recall(distinct, encode, memory.value))
-        pa.default_memory_pool().release_unused()
-        return ids
-
-    return encode_run
+    memory = spark.sparkContext.broadcast([])
+    return lambda texts: encode_by_segment(texts, lambda distinct: _recall(distinct, encode, memory.value))
 
 
 def encode_by_segment(texts: pa.Array, encode: Encoder) -> pa.Array:
@@ -90,17 +87,15 @@ def as_strings(values: pa.Array) -> list[str]:
     return [(value or b"").decode(errors="replace") for value in values.cast(pa.large_binary()).to_numpy(False)]
 
 
-def _recall(distinct: pa.Array, encode: Encoder, memory: dict) -> pa.Array:
-    """Encode what ``memory`` lacks. It then holds these segments and, within its bounds, the latest others."""
-    known, known_ids = memory.get("latest", (distinct[:0], distinct[:0]))
-    asked = pc.index_in(known, distinct).fill_null(-1).to_numpy()
-    source = np.full(len(distinct), -1)
-    source[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
-    new = source < 0
-    source[new] = len(known) + np.arange(new.sum())
-    ids = pa.concat_arrays([known_ids, encode(distinct.filter(new))]).take(source)
-
-    latest = [pa.concat_arrays([now, old.filter(asked < 0)]) for now, old in ((distinct, known), (ids, known_ids))]
-    fitting = np.searchsorted(sum(flat_bytes(column)[1] for column in latest), MOST_REMEMBERED_BYTES) - 1
-    memory["latest"] = [column[: min(fitting, MOST_REMEMBERED)] for column in latest]
-    return ids
+def _recall(distinct: pa.Array, encode: Encoder, memory: list[pa.RecordBatch]) -> pa.Array:
+    """Encode what ``memory`` lacks and add it there. Beyond its bounds, the oldest additions are forgotten."""
+    known = pa.Table.from_batches(memory, MEMORY_SCHEMA)
+    asked = pc.index_in(known["segment"], distinct)
+    places, is_new = asked.drop_null().to_numpy(), np.ones(len(distinct), bool)
+    is_new[places] = False
+    new = distinct.filter(is_new)
+    memory.append(pa.record_batch([new, encode(new)], MEMORY_SCHEMA))
+    ids = pa.concat_arrays([*known["ids"].filter(asked.is_valid()).chunks, memory[-1]["ids"]])
+    while sum(added.nbytes for added in memory) > MOST_REMEMBERED_BYTES or len(memory) > MOST_REMEMBERED_RUNS:
+        del memory[0]
+    return ids.take(pc.inverse_permutation(np.concatenate([places, np.flatnonzero(is_new)])))

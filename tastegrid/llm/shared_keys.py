@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.llm.hashing import GOLDEN, changes, has_equal_neighbor
-from tastegrid.llm.texts import binary_column, flat_bytes, runs_of
+from tastegrid.llm.texts import binary_column, flat_bytes, map_batches, runs_of
 from tastegrid.plans.limits import cores, pieces, task_rows
 from tastegrid.plans.tiles import map_tiles
 
@@ -73,7 +73,7 @@ class KeyExchange:
             yield {"owner": owners[order[starts]], "keys": binary_column(keys[order], np.append(starts, len(order)))}
 
         # What a task settles by itself depends on the order of its rows, which a retry must therefore repeat.
-        sent = texts.sortWithinPartitions("owner", "text").mapInArrow(send, PACK_SCHEMA)
+        sent = map_batches(texts.sortWithinPartitions("owner", "text"), send, PACK_SCHEMA)
         matched = map_tiles([sent], self.ranges, match, PACK_SCHEMA)
         return map_tiles([matched], self.ranges, gather, "owner long, keys binary")
 

@@ -21,6 +21,10 @@ from tastegrid.llm.hashing import LOAD_BYTES, hash_slices
 RUN_BYTES = 1 << 20
 ROW_CHARGE = 1 << 10
 
+# Both the JVM and the Python worker keep buffers as large as the largest batch that has passed between them.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 SPACE = ord(" ")
 
 # Two ways of reading words, as byte translations that turn every separator into a space.
@@ -59,6 +63,16 @@ def runs_of(batches: Iterable[pa.RecordBatch], column: str = "text", size: int =
         starts = np.flatnonzero(np.diff((np.cumsum(charges) - charges) // size, prepend=-1))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
+        pa.default_memory_pool().release_unused()
+
+
+def map_batches(
+    df: DataFrame, apply: Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: StructType | str
+) -> DataFrame:
+    """``mapInArrow`` for rows that hold whole texts. A session without a batch size gets a small one."""
+    if df.sparkSession.conf.get(BATCH_SETTING, None) is None:
+        df.sparkSession.conf.set(BATCH_SETTING, str(BATCH_BYTES))
+    return df.mapInArrow(apply, schema)
 
 
 def map_runs(
@@ -77,7 +91,7 @@ def map_runs(
             result = {**dict(zip(run.column_names, run.columns)), **kernel(run)}
             yield pa.RecordBatch.from_pydict(result, arrow_schema)
 
-    return df.mapInArrow(apply, struct)
+    return map_batches(df, apply, struct)
 
 
 def flat_bytes(values: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
