@@ -50,7 +50,10 @@ def collect_examples(
     draws, sizes = columns(examples.selectExpr("draw", "size(features) AS n").toArrow().sort_by("draw"), "draw", "n")
     beyond = draws[np.cumsum(sizes) > max_values]
     sample = (examples.where(f"draw < {beyond[0]}L") if len(beyond) else examples).toArrow().sort_by("draw")
-    return sample["features"].combine_chunks(), sample["label"].to_numpy()
+    features, marks = sample["features"].combine_chunks(), sample["label"].to_numpy()
+    del sample
+    pa.default_memory_pool().release_unused()
+    return features, marks
 
 
 def score_documents(docs: DataFrame, model: Classifier) -> DataFrame:

@@ -14,7 +14,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from tastegrid.functions.arrays import run_positions
+from tastegrid.functions.arrays import row_slices, run_positions
 from tastegrid.llm.examples import sigmoid
 
 
@@ -57,11 +57,17 @@ class TermSets:
 
     def totals(self, values: np.ndarray) -> np.ndarray:
         """For each set, the sum of its terms' values."""
-        return np.bincount(self.rows, values[self.terms], len(self.sizes))
+        return _sums(self.rows, values, self.terms, len(self.sizes))
 
     def credits(self, amounts: np.ndarray, n_terms: int) -> np.ndarray:
         """For each term, the sum of its sets' amounts."""
-        return np.bincount(self.terms, amounts[self.rows], n_terms)
+        return _sums(self.terms, amounts, self.rows, n_terms)
+
+
+def _sums(groups: np.ndarray, values: np.ndarray, picks: np.ndarray, n_groups: int) -> np.ndarray:
+    """Add up ``values[picks]`` by group, a slice at a time so that no temporary is as long as the sample."""
+    parts = (np.bincount(groups[part], values[picks[part]], n_groups) for part in row_slices(len(groups), 1))
+    return sum(parts, np.zeros(n_groups))
 
 
 @dataclass
@@ -123,7 +129,7 @@ class _Adam:
 
 def _evidence(sets: TermSets, n_terms: int, labels: np.ndarray, significance: float) -> np.ndarray:
     """Each term's smoothed log ratio between the labels, if it significantly favours label 1, and else zero."""
-    ones, both = sets.credits(labels, n_terms), np.bincount(sets.terms, minlength=n_terms)
+    ones, both = sets.credits(labels, n_terms), sets.credits(np.ones(len(labels)), n_terms)
     share = (ones.sum() + 1) / (both.sum() + 2)
     ratio = np.log((ones + share) / (both - ones + 1 - share) * (1 - share) / share)
     return np.where(ones - share * both > significance * np.sqrt(both * share * (1 - share)), ratio, 0)
