@@ -20,20 +20,15 @@ from pyspark.sql import DataFrame
 
 from tastegrid.functions.arrays import run_positions
 from tastegrid.llm.hashing import changes
-from tastegrid.llm.segments import (
-    ID_TYPE,
-    IDS_SCHEMA,
-    LONG_RUN_BYTES,
-    as_strings,
-    corpus_encoder,
-    joined,
-    read_vocabulary,
-)
+from tastegrid.llm.segments import ID_TYPE, IDS_SCHEMA, as_strings, corpus_encoder, joined, read_vocabulary
 from tastegrid.llm.texts import binary_column, flat_bytes, id_and_text, map_runs, offsets_of
 
 # The words within which merges apply: contractions, letters, numbers, other marks, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# Each merge has a fixed cost per replay, so runs are long.
+RUN_BYTES = 12 << 20
+
 DECODED_SCHEMA = f"{IDS_SCHEMA}, decoded binary"
 NONE = -1
 
@@ -66,7 +61,7 @@ class ByteBpe:
         Null and empty texts have no ids. The names of special tokens are ordinary text.
         """
         encode = corpus_encoder(docs.sparkSession, self.encode_texts)
-        return map_runs(id_and_text(docs), lambda run: {"ids": encode(run["text"])}, IDS_SCHEMA, size=LONG_RUN_BYTES)
+        return map_runs(id_and_text(docs), lambda run: {"ids": encode(run["text"])}, IDS_SCHEMA, size=RUN_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
         """``doc_id``, ``ids`` and their ``decoded`` bytes. Null ids are none; an unknown id is an error."""
@@ -81,7 +76,7 @@ class ByteBpe:
             ids = encode(run["text"])
             return {"ids": ids, "decoded": self.decode_ids(ids)}
 
-        return map_runs(id_and_text(docs), both, DECODED_SCHEMA, size=LONG_RUN_BYTES)
+        return map_runs(id_and_text(docs), both, DECODED_SCHEMA, size=RUN_BYTES)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
         split = list(map(regex.compile(SPLIT_PATTERN).findall, as_strings(texts)))

@@ -23,11 +23,8 @@ Encoder = Callable[[pa.Array], pa.Array]
 ID_TYPE = np.dtype("<u4")
 IDS_SCHEMA = "doc_id long, ids binary"
 
-# Long runs repeat more of their words.
-LONG_RUN_BYTES = 12 << 20
-
-MEMORY_SCHEMA = pa.schema({"segment": pa.large_binary(), "ids": pa.large_binary()})
-MOST_REMEMBERED_BYTES = 48 << 20
+MEMORY_SCHEMA = pa.schema({"segment": pa.binary(), "ids": pa.binary()})
+MOST_REMEMBERED_BYTES = 32 << 20
 MOST_REMEMBERED_RUNS = 256
 
 MOST_VOCABULARY_BYTES = 64 << 20
@@ -89,12 +86,12 @@ def as_strings(values: pa.Array) -> list[str]:
 
 def _recall(distinct: pa.Array, encode: Encoder, memory: list[pa.RecordBatch]) -> pa.Array:
     """Encode what ``memory`` lacks and add it there. Beyond its bounds, the oldest additions are forgotten."""
-    known = pa.Table.from_batches(memory, MEMORY_SCHEMA)
+    known, distinct = pa.Table.from_batches(memory, MEMORY_SCHEMA), distinct.cast(pa.binary())
     asked = pc.index_in(known["segment"], distinct)
     places, is_new = asked.drop_null().to_numpy(), np.ones(len(distinct), bool)
     is_new[places] = False
     new = distinct.filter(is_new)
-    memory.append(pa.record_batch([new, encode(new)], MEMORY_SCHEMA))
+    memory.append(pa.record_batch([new, encode(new).cast(pa.binary())], MEMORY_SCHEMA))
     ids = pa.concat_arrays([*known["ids"].filter(asked.is_valid()).chunks, memory[-1]["ids"]])
     while sum(added.nbytes for added in memory) > MOST_REMEMBERED_BYTES or len(memory) > MOST_REMEMBERED_RUNS:
         del memory[0]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 
 import numpy as np
@@ -9,17 +10,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from tastegrid.llm.segments import (
-    ID_TYPE,
-    IDS_SCHEMA,
-    LONG_RUN_BYTES,
-    as_strings,
-    corpus_encoder,
-    encode_by_segment,
-    read_vocabulary,
-)
+from tastegrid.llm.segments import ID_TYPE, IDS_SCHEMA, as_strings, corpus_encoder, encode_by_segment, read_vocabulary
 from tastegrid.llm.texts import binary_column, id_and_text, map_runs, offsets_of
 
+RUN_BYTES = 3 << 20
 TEXTS_AT_ONCE = 256
 
 # Has every kind of cut between segments, to show whether a tokenizer treats them independently.
@@ -47,7 +41,7 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
 
     probe = pa.array([PROBE])
     chosen = corpus_encoder(docs.sparkSession, encode) if encode_by_segment(probe, encode) == encode(probe) else encode
-    return map_runs(id_and_text(docs), lambda run: {"ids": chosen(run["text"])}, IDS_SCHEMA, size=LONG_RUN_BYTES)
+    return map_runs(id_and_text(docs), lambda run: {"ids": chosen(run["text"])}, IDS_SCHEMA, size=RUN_BYTES)
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
@@ -66,6 +60,8 @@ def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
 
 
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
+    # A task has one core. The library would start a thread, with a heap of its own, for each core of the machine.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     ids, counts = array("I"), array("q")
     for start in range(0, len(texts), TEXTS_AT_ONCE):
         batch = as_strings(texts[start : start + TEXTS_AT_ONCE])
