@@ -43,6 +43,8 @@ def _recommend_all(spark: SparkSession, given: argparse.Namespace) -> Version:
     log, sizes = spark.read.parquet(given.rating_log), (given.neighbors, given.top)
     if given.method == "user":
         return collaborative.publish_user_based(log, given.output, given.targets, *sizes)
+    if given.method == "latent":
+        return collaborative.publish_latent(log, given.output, given.targets, given.factors, *sizes)
     return collaborative.publish_item_based(log, given.output, given.targets, given.pool, *sizes)
 
 
@@ -58,6 +60,12 @@ def _train(spark: SparkSession, given: argparse.Namespace) -> Version:
     return ranking.train_model(positives, given.output, _training_settings(given))
 
 
+def _recommend_unseen(spark: SparkSession, given: argparse.Namespace) -> Version:
+    """Train on a Parquet rating log up to a date, list every user's best unseen items and count later picks."""
+    log = spark.read.parquet(given.rating_log)
+    return ranking.recommend_unseen(log, given.cutoff, given.output, given.top, _training_settings(given))
+
+
 def _analyze_matrix(spark: SparkSession, given: argparse.Namespace) -> Version:
     """Compute Gram matrices, SVD, approximations and projections of a Parquet table of vectors."""
     table = spark.read.parquet(given.matrix_table)
@@ -92,13 +100,17 @@ def _parser() -> argparse.ArgumentParser:
     all_users = command("recommend-all", _recommend_all, "rating_log")
     score_file = command("score-file", _score_file, "training_file", "request_file")
     train = command("train", _train, "rating_log")
+    unseen = command("recommend-unseen", _recommend_unseen, "rating_log")
     analyze = command("analyze-matrix", _analyze_matrix, "matrix_table")
     eigenpairs = command("eigenpairs", _eigenpairs, "cell_table")
 
     cluster.add_argument("-k", type=int, required=True, help="number of centres")
     eigenpairs.add_argument("-k", type=int, default=1, help="number of eigenpairs")
     one_user.add_argument("--user", type=int, required=True)
-    all_users.add_argument("--method", choices=["user", "item"], required=True)
+    all_users.add_argument("--method", choices=["user", "item", "latent"], required=True)
+    all_users.add_argument("--factors", type=int, default=5, help="for the latent method")
+    unseen.add_argument("--cutoff", required=True, help="learn from what came before this date")
+    unseen.add_argument("--top", type=int, default=neighborhood.LIST_LENGTH)
     analyze.add_argument("--id-column", default="row_id")
     for added in (cluster, analyze):
         added.add_argument("--dim", type=int, help="values per row; by default the most common number")
@@ -107,7 +119,8 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--pool", default=neighborhood.NEIGHBOR_POOL, help="SQL: possible item neighbours")
         added.add_argument("--neighbors", type=int, default=neighborhood.NEIGHBORS)
         added.add_argument("--top", type=int, default=neighborhood.LIST_LENGTH)
-    for added, defaults in ((score_file, ranking.FILE_SETTINGS), (train, TrainingSettings())):
+    trainers = (score_file, ranking.FILE_SETTINGS), (train, TrainingSettings()), (unseen, ranking.LIST_SETTINGS)
+    for added, defaults in trainers:
         for name, value in asdict(defaults).items():
             added.add_argument(f"--{name.replace('_', '-')}", type=type(value), default=value, help=str(value))
     return parser
