@@ -24,7 +24,7 @@ ODD_TEXTS = [
 ]
 
 # Names that the operators use for themselves.
-CLASHING = ["id", "owner", "rest", "row", "doc", "root", "keys", "spans", "row_key", "score", "label", "ids", "odd.name"]
+CLASHING = "id owner rest row doc root keys spans row_key score label ids odd.name".split()
 
 UNUSABLE_VECTORS = [None, [], [0.0] * 24, [None] + [1.0] * 23, [float("nan")] + [1.0] * 23, [float("-inf")] * 24]
 

@@ -77,7 +77,8 @@ def test_flat_trees_learn_a_nonlinear_rule_and_equal_a_walk():
     def walk(row, tree, node=0):
         if node >= forest.features.shape[1]:
             return forest.leaves[tree, node - forest.features.shape[1]]
-        return walk(row, tree, 2 * node + (2 if row[forest.features[tree, node]] > forest.thresholds[tree, node] else 1))
+        is_above = row[forest.features[tree, node]] > forest.thresholds[tree, node]
+        return walk(row, tree, 2 * node + (2 if is_above else 1))
 
     walked = [sum(walk(row, tree) for tree in range(len(forest.leaves))) for row in values[:20]]
     np.testing.assert_allclose(forest.logits(values[:20]), walked)

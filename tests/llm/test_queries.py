@@ -25,7 +25,13 @@ PER_DOCUMENT = [
     queries.personal_data,
     queries.document_duplicates,
 ]
-ALL = [corpus_pipeline.run, *PER_DOCUMENT, queries.embedding_duplicates, queries.nearest_embeddings, queries.packed_sequences]
+ALL = [
+    corpus_pipeline.run,
+    *PER_DOCUMENT,
+    queries.embedding_duplicates,
+    queries.nearest_embeddings,
+    queries.packed_sequences,
+]
 
 
 def read(folder: str, table: str, *names: str) -> list[tuple]:
@@ -93,7 +99,8 @@ def test_query_equals_its_sql(result, folders, query, name):
 def test_license_notices(result, texts):
     label = dict(zip(queries.BASE_PHRASES, ["cc-by", "gpl", "reserved"]))
     for row in result(queries.license_notices).to_pylist():
-        places = [(n, label[phrase]) for phrase in label for n in brute_force.phrase_places(texts[row["doc_id"]], phrase)]
+        text = texts[row["doc_id"]]
+        places = [(n, label[phrase]) for phrase in label for n in brute_force.phrase_places(text, phrase)]
         starts, labels = [n for n, _ in places], sorted({name for _, name in places})
         assert (row["first_word"], row["last_word"]) == (min(starts, default=None), max(starts, default=None))
         assert (row["n_base"], row["base_labels"]) == (len(places), ",".join(labels))
@@ -136,7 +143,7 @@ def test_document_duplicates(result, texts):
 
 def test_nearest_embeddings(result, sample):
     vectors = brute_force.unit_vectors(read(sample.folder, "embeddings", "vec_id", "embedding"))
-    expected = {(query, near) for query in vectors if query % 50 == 0 for near in brute_force.nearest(vectors, query, 5)}
+    expected = {(query, n) for query in vectors if query % 50 == 0 for n in brute_force.nearest(vectors, query, 5)}
     found = {(row["query_id"], row["vec_id"]) for row in result(queries.nearest_embeddings).to_pylist()}
     assert len(found) == len(expected)
     assert len(found & expected) >= 0.95 * len(expected)
@@ -167,7 +174,8 @@ def test_each_pipeline_stage_takes_effect(spark, sample, result, tmp_path):
     assert np.mean([doc_id in clean for doc_id, toxic in labels if toxic == 0]) > 0.99
     firsts = set(brute_force.duplicate_classes(after["toxicity"]).values())
     assert dict(after["near_duplicates"]) == {doc_id: clean[doc_id] for doc_id in firsts}
-    remaining = {n: words for n, total, words in brute_force.kept_words(after["near_duplicates"], 50) if words or not total}
+    cut = brute_force.kept_words(after["near_duplicates"], 50)
+    remaining = {doc_id: words for doc_id, total, words in cut if words or not total}
     assert {doc_id: tuple(brute_force.verbatim_words(text)) for doc_id, text in after["repeated_passages"]} == remaining
     changed = {doc_id for doc_id, _ in set(after["repeated_passages"]) ^ set(after["personal_data"])}
     assert changed == {doc_id for doc_id, text in after["repeated_passages"] if brute_force.rule_spans(text)}

@@ -21,7 +21,8 @@ def edited(words: list[str], seed: int, edits: int) -> str:
 
 
 def test_words_hash_alike_only_if_they_are_equal():
-    stems = ["a" * n + end for n in range(1, 40) for end in ("", "b", "\0", "é")] + ["12345678abcdefgh", "abcdefgh12345678"]
+    stems = ["a" * n + end for n in range(1, 40) for end in ("", "b", "\0", "é")]
+    stems += ["12345678abcdefgh", "abcdefgh12345678"]
     hashes = Words.of(pa.array([" ".join(stems), None, "\n".join(stems)]), VERBATIM).hashes().reshape(2, -1)
     assert len(set(hashes[0])) == len(stems)
     assert (hashes[0] == hashes[1]).all()

@@ -84,7 +84,8 @@ def test_best_fit_takes_the_fullest_bin_with_room(lengths):
 )
 def test_levels_merge_what_groups_left_underfull(tight_spark, lengths, most_sequences):
     """Groups of 32 alone would leave 22 sequences of the crumbs and about 176 of the mixed lengths."""
-    items = small_table(tight_spark, [(length, "mine", -1) for length in lengths], "length int, item string, offset int")
+    rows = [(length, "mine", -1) for length in lengths]
+    items = small_table(tight_spark, rows, "length int, item string, offset int")
     packed = pack_sequences(items.repartition(3), capacity=100, group_size=32).collect()
     assert sorted((row.length, row.item) for row in packed) == sorted((length, "mine") for length in lengths)
     assert brute_force.assert_packed(packed, 100) <= most_sequences

@@ -71,7 +71,8 @@ def test_the_learned_rotation_quantizes_better_than_none():
 
 def test_search_reaches_its_recall_with_exact_scores_and_ties_by_id(either_spark):
     rows = vector_rows()
-    vectors, table = brute_force.unit_vectors(rows), made_up.embeddings(either_spark, [*rows, *rows[:9], (1000, [1.0], 0)])
+    vectors = brute_force.unit_vectors(rows)
+    table = made_up.embeddings(either_spark, [*rows, *rows[:9], (1000, [1.0], 0)])
     search = HashIndex.build(table).search(table.where("vec_id % 5 = 0"))
     lists = {query: [] for query in vectors if query % 5 == 0}
     for row in sorted(search.neighbors.collect()):
