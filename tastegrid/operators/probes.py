@@ -4,15 +4,26 @@ Such a candidate scores only on the dense keys, or 0 if there are none. So the b
 lists: for each dense key the highest and the lowest weights, and the earliest candidates, which win ties. A query
 meets the heads of the lists of its own keys. What follows each list bounds the score of everyone else, as in
 Fagin, Lotem and Naor's threshold algorithm (2003).
+
+For a query with several dense keys that bound is loose, since it lets one rival follow all its lists at once. Far
+fewer vectors share two keys than one, so such a query next meets the candidates that agree with it on two, as in
+Deng, Tao and Li's overlap join (2018). Everyone else then gains on one key at most.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import functions as F
 
-from tastegrid.operators.sparse_join import EVERYONE, Meeting, SparseVectors
+from tastegrid.operators.sparse_join import (
+    AGREEING_TWICE,
+    DENSE_HELD,
+    EVERYONE,
+    MOST_PAIRED_KEYS,
+    Meeting,
+    SparseVectors,
+)
 from tastegrid.plans.ranking import top_n
 
 
@@ -21,11 +32,17 @@ class Probes:
     """Which queries meet which candidates whether they overlap or not, and a SQL condition on the outcome.
 
     ``beatable`` holds for a query's ``dense`` part and a neighbour's ``similarity`` and ``first_seq`` if a
-    candidate that the query has not met could outrank that neighbour.
+    candidate that the query has not met could outrank that neighbour. ``beatable_unpaired`` holds if one could
+    that :func:`pair_meetings` does not bring either.
     """
 
     meetings: tuple[Meeting, ...] = (EVERYONE,)
     beatable: str = "false"
+    beatable_unpaired: str = "true"
+
+    def after_pairs(self) -> Probes:
+        """These probes, with the tighter bound for queries that have been through :func:`pair_meetings`."""
+        return replace(self, beatable=f"({self.beatable}) AND ({self.beatable_unpaired})")
 
 
 @dataclass(frozen=True)
@@ -42,7 +59,7 @@ def choose_probes(candidates: SparseVectors, depth: int, all_holders: bool = Fal
     if candidates.summary.rows <= 2 * depth:
         return Probes()
     # The first list has no weights, and so is that of the earliest candidates.
-    weights = ["0D", *(f"{sign}dense[{n}]" for n in range(len(candidates.dense_keys)) for sign in "+-")]
+    weights = ["0D", *_signed_weights(candidates)]
     listed = candidates.summary.df.selectExpr("id", "first_seq", f"posexplode(array({', '.join(weights)})) AS (n, w)")
     ranked = top_n(listed, ["n"], [F.desc("w"), "first_seq", "id"], depth + 1)
     following = sorted(ranked.where(f"rank > {depth}").select("n", "w", "first_seq", "id").collect())
@@ -59,7 +76,24 @@ def choose_probes(candidates: SparseVectors, depth: int, all_holders: bool = Fal
         else:
             meetings.append(Meeting(f"{weight} > 0" if row.n else "true", head, is_few=True))
             rests[weight] = _Rest(row.w, row.first_seq, row.w - below)
-    return Probes(tuple(meetings), _beatable(rests, earliest))
+    unpaired = _beatable_unpaired(rests, earliest) if len(candidates.dense_keys) > 1 else "true"
+    return Probes(tuple(meetings), _beatable(rests, earliest), unpaired)
+
+
+def pair_meetings(candidates: SparseVectors) -> tuple[Meeting, ...]:
+    """Bring a query of few dense keys all who agree with it on two. Candidates with many come through single keys."""
+    has_many = f"{DENSE_HELD} > {MOST_PAIRED_KEYS}"
+    singly = (Meeting(f"{w} > 0", f"{w} > 0 AND {has_many}", is_few=False) for w in _signed_weights(candidates))
+    return AGREEING_TWICE, *singly
+
+
+def _signed_weights(vectors: SparseVectors) -> list[str]:
+    return [f"{sign}dense[{n}]" for n in range(len(vectors.dense_keys)) for sign in "+-"]
+
+
+def _outranks(score: str, first_seq: str) -> str:
+    rival, own = f"rint(({score} + 1e-14) * 1e9)", "rint(similarity * 1e9)"
+    return f"({rival} > {own} OR {rival} = {own} AND {first_seq} <= first_seq)"
 
 
 def _beatable(rests: dict[str, _Rest], earliest_unprobed: int) -> str:
@@ -72,11 +106,18 @@ def _beatable(rests: dict[str, _Rest], earliest_unprobed: int) -> str:
     ceiling = f"aggregate(array({', '.join(ceilings)}), 0D, (total, x) -> total + x)"
     length = "sqrt(aggregate(dense, 0D, (total, x) -> total + x * x))" if len(rests) > 1 else "0D"
 
-    def outranks(score: str, first_seq: str) -> str:
-        rival, own = f"rint((least({score}, {length}) + 1e-14) * 1e9)", "rint(similarity * 1e9)"
-        return f"({rival} > {own} OR {rival} = {own} AND {first_seq} <= first_seq)"
-
     # A rival either reaches the ceiling, and then is no earlier than what follows the lists, or falls short of it.
-    at_ceiling = outranks(ceiling, f"array_max(array({', '.join(seqs)}))")
-    below_ceiling = outranks(f"{ceiling} - array_min(array({', '.join(drops)}))", seqs[0])
+    at_ceiling = _outranks(f"least({ceiling}, {length})", f"array_max(array({', '.join(seqs)}))")
+    below_ceiling = _outranks(f"least({ceiling} - array_min(array({', '.join(drops)})), {length})", seqs[0])
     return f"{at_ceiling} OR {below_ceiling}"
+
+
+def _beatable_unpaired(rests: dict[str, _Rest], earliest_unprobed: int) -> str:
+    """Such a rival gains nothing, or gains on one key: by the weight that follows its list, or by a lighter one."""
+    rivals = [("0D", earliest_unprobed)]
+    for weight, rest in rests.items():
+        rivals.append((f"greatest({weight}, 0) * {rest.weight!r}D", max(rest.first_seq, earliest_unprobed)))
+        rivals.append((f"greatest({weight}, 0) * {rest.weight - rest.drop!r}D", earliest_unprobed))
+    listed = ", ".join(f"struct({score} AS score, {first_seq}L AS seq)" for score, first_seq in rivals)
+    outranked = f"exists(array({listed}), rival -> {_outranks('rival.score', 'rival.seq')})"
+    return f"{DENSE_HELD} > {MOST_PAIRED_KEYS} OR {outranked}"

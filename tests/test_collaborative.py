@@ -86,6 +86,9 @@ def sparse_vectors(kind: str) -> np.ndarray:
         matrix[:, 0] = random.integers(-2, 3, 700)
     elif kind == "several common keys":
         matrix[:, :5] = random.normal(size=(700, 5)) * (random.random((700, 5)) < 0.6)
+    elif kind.startswith("overlapping keys"):
+        values = random.integers(-1, 2, (700, 12)) if kind.endswith("ties") else random.normal(size=(700, 12))
+        matrix[:, :12] = values * (random.random((700, 12)) < np.where(np.arange(700) % 50, 0.13, 0.9)[:, None])
     elif kind == "one against all":
         matrix[:, 0], matrix[5] = 1, -np.eye(400)[0]
     elif kind == "one lopsided key":
@@ -107,6 +110,17 @@ SKEWS = ["one key for all", "one against all", "one lopsided key", "a third are
 
 @pytest.mark.parametrize("kind", ["rarely overlapping", "several common keys", *SKEWS])
 def test_neighbor_search_is_exact(spark, kind):
+    assert_search_is_exact(spark, kind)
+
+
+@pytest.mark.parametrize("kind", ["overlapping keys", "overlapping keys with ties"])
+def test_neighbor_search_is_exact_through_pairs_of_keys(spark, monkeypatch, compared, kind):
+    monkeypatch.setattr(similarity, "DENSE_COUNT", 32)
+    assert_search_is_exact(spark, kind)
+    assert len(compared) > 1
+
+
+def assert_search_is_exact(spark, kind):
     matrix, first_seqs = sparse_vectors(kind), np.random.default_rng(4).permutation(700)
     units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
     cosines = units @ units.T - 9 * np.eye(700)
@@ -144,6 +158,15 @@ def test_frequent_keys_cost_pairs_in_proportion_to_the_vectors(spark, compared,
     assert_allclose(found["similarity"].to_numpy().reshape(-1, 2)[holders["id"]], best, atol=2e-9)
 
 
+def test_overlapping_frequent_keys_cost_few_pairs_per_vector(spark, compared):
+    cells = spark.range(12_000).selectExpr("id", "explode(sequence(-20L, 0L)) AS key")
+    held = cells.where("key = 0 OR pmod(xxhash64(id, key), 20) = 0")
+    own = "IF(key = 0, id, key) AS key", "IF(key = 0, 1D, sin(id * 21 + key)) AS value"
+    entries = held.selectExpr("id", *own, "id AS first_seq")
+    assert similarity.cosine_neighbors(entries, entries, 2).count() == 2 * 12_000
+    assert sum(compared) < 30 * 12_000
+
+
 @pytest.mark.parametrize("kind", SKEWS)
 def test_hot_keys_and_copies_do_not_pair_everything(spark, compared, kind):
     entries = entries_of(spark, sparse_vectors(kind), range(700))
