@@ -5,6 +5,7 @@ import pytest
 from numpy.testing import assert_allclose, assert_array_equal
 
 from tastegrid.jobs.ranking import FILE_SETTINGS, recommend_unseen
+from tastegrid.operators.feedback import item_user_counts, split_positives
 from tastegrid.queries import inputs, ranking, streams
 from tastegrid.queries.files_sql import READ_INTERACTIONS, READ_SCORE_REQUESTS
 from tastegrid.queries.inputs_sql import CUTOFF, HAS_IDS, MODEL, POSITIVES
@@ -99,6 +100,18 @@ def test_holdout_ranking_beats_popularity(spark, sample):
     assert (found["score"] > found["rival_score"]).mean() > wanted["popularity_wins"].mean() + 0.08
 
 
+def test_holdout_ranking_beats_popularity_when_a_user_and_an_item_each_take_a_third(spark, sample, tmp_path):
+    third = "pmod(xxhash64(seq), 3)"
+    ids = f"IF({third} = 0, 1, user_id) AS user_id", f"IF({third} = 1, 7, item_id) AS item_id"
+    log = inputs.rating_log(spark, sample.folder).selectExpr("seq", *ids, "rating", "rated_at")
+    log.write.parquet(f"{tmp_path}/rating_log.parquet")
+
+    found = frame_of(ranking.bpr_holdout_ranking(spark, str(tmp_path)))
+    reach = frame_of(item_user_counts(split_positives(log, inputs.CUTOFF)[0])).set_index("item_id")["n_users"]
+    popularity_wins = (np.sign(found["item_id"].map(reach) - found["rival_id"].map(reach)) + 1) / 2
+    assert (found["score"] > found["rival_score"]).mean() > popularity_wins.mean() + 0.05
+
+
 def test_parameter_search_keeps_the_best_trial(spark, sample):
     trials = frame_of(ranking.bpr_parameter_search(spark, sample.folder), "auc")
     assert len(trials.drop_duplicates(["factors", "rate", "regularization"])) == 8
