@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
 from tastegrid.plans.limits import cores, pieces, shuffle_width
 
@@ -61,12 +61,24 @@ def map_tiles(inputs: Sequence[DataFrame], tiles: int, kernel: Kernel, schema: s
             yield pa.RecordBatch.from_pydict({**nulls, **result}, arrow_schema)
 
     tasks = max(min(tiles, shuffle_width(spark)), min(pieces(tiles, MOST_TILES_PER_TASK), MOST_TASKS))
-    tagged = [df.selectExpr("*", f"{n}Y AS _input") for n, df in enumerate(inputs)]
-    rows = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
-    dealt = rows.selectExpr("*", f"int(tile % {tasks}) AS _task").repartitionById(tasks, "_task")
+    dealt = _stacked(inputs).selectExpr("*", f"int(tile % {tasks}) AS _task").repartitionById(tasks, "_task")
     return dealt.groupBy("_task", "tile").applyInArrow(run, struct)
 
 
+def _stacked(inputs: Sequence[DataFrame]) -> DataFrame:
+    """The rows of all inputs in one table, each with the number of its ``_input``.
+
+    An array column that an input lacks is empty there, not null. Spark's Arrow writer goes over a whole run of null
+    arrays again for every further row, which can cost more than the kernel.
+    """
+    arrays = {column.name for df in inputs for column in df.schema if isinstance(column.dataType, ArrayType)}
+    tagged = [
+        df.selectExpr("*", f"{n}Y AS _input", *(f"array() AS {name}" for name in sorted(arrays - set(df.columns))))
+        for n, df in enumerate(inputs)
+    ]
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), tagged)
+
+
 @dataclass(frozen=True)
 class Grid:
     """The tiles between the blocks of a left and a right table."""

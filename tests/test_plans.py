@@ -10,7 +10,7 @@ from tastegrid.plans.folding import fold
 from tastegrid.plans.joins import lookup
 from tastegrid.plans.ranking import top_n, with_index, with_position
 from tastegrid.plans.staging import shared_folder, small_table, stage
-from tastegrid.plans.tiles import Grid
+from tastegrid.plans.tiles import Grid, map_tiles
 from tastegrid.queries import ratings
 from tests.support import rows_of
 
@@ -88,6 +88,19 @@ def test_grid_blocks_stay_within_their_limit(spark, left, right):
     assert max(left / grid.left_blocks, right / grid.right_blocks) <= 1000
 
 
+def test_each_input_of_a_tile_keeps_its_own_arrays_and_nulls(spark):
+    inputs = [
+        small_table(spark, [(0, 7)], "tile long, plain long"),
+        small_table(spark, [(0, [1, 2]), (0, None), (1, [])], "tile long, ids array<long>"),
+        small_table(spark, [(1, [0.5])], "tile long, vec array<float>"),
+    ]
+
+    def describe(*tables):
+        yield {"seen": [" ".join(sorted(str(value) for table in tables for value in table[1].to_pylist()))]}
+
+    assert rows_of(map_tiles(inputs, 2, describe, "seen string")) == [("7 None [1, 2]",), ("[0.5] []",)]
+
+
 def test_audit_widens_until_recall_is_reached(spark):
     def lists(*scores):
         return small_table(spark, [(1, score) for score in scores], "id long, score double")
