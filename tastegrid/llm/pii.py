@@ -60,7 +60,9 @@ class Extraction:
         """The input rows with each span replaced by its kind, such as ``[EMAIL]``. Overlapping spans become one."""
         rows = lookup(with_rest(self.docs).selectExpr("*", ROW_KEY), self.found, "row_key", "left")
         schema = StructType.fromDDL("text string").add(rows.schema["rest"])
-        return rewritten(self.docs, map_runs(rows.select("text", "rest", "spans"), _redact, schema))
+        # Spark's Arrow writer takes quadratic time over a run of null arrays.
+        marked = rows.selectExpr("text", "rest", "coalesce(spans, array()) AS spans")
+        return rewritten(self.docs, map_runs(marked, _redact, schema))
 
 
 def extract_pii(docs: DataFrame, seeds: DataFrame | None = None, steps: int = 3, trust: float = 0.5) -> Extraction:
@@ -124,8 +126,8 @@ def _mentions(run: pa.RecordBatch) -> dict:
 
 
 def _redact(run: pa.RecordBatch) -> dict:
-    affected = run["spans"].is_valid()
-    pairs = zip(as_strings(run["text"].filter(affected)), run["spans"].drop_null().to_pylist())
+    affected = pc.greater(run["spans"].value_lengths(), 0)
+    pairs = zip(as_strings(run["text"].filter(affected)), run["spans"].filter(affected).to_pylist())
     cleaned = pa.array(["".join(_masked(text, spans)) for text, spans in pairs], run["text"].type)
     return {"text": pc.replace_with_mask(run["text"], affected, cleaned)}
 
