@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import columns
+from tastegrid.llm.balls import tight_balls
 from tastegrid.llm.buckets import across_families, candidate_groups, compare_blocks
 from tastegrid.llm.cap_filters import CapFilters
 from tastegrid.llm.components import connected_components, smallest_reachable
@@ -26,6 +27,9 @@ LINK_SCHEMA = "id long, links long, root long"
 # Two blocks of this size have a million cosines.
 MOST_BLOCK_VECTORS = 1024
 
+# Up to so many blocks, comparing all of a group costs less than looking for a ball in it. The result is the same.
+CROWDED_BLOCKS = 8
+
 
 def duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, miss: float = 1e-5, seed: int = 42) -> DataFrame:
     """Link the embeddings of one ``label`` whose cosine is at least ``cosine``.
@@ -38,7 +42,8 @@ def duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, miss: float =
     label, and never with one of another length. Rows with the same ``vec_id`` are one vector, the smallest
     usable one. Those with a null id give one kept row with a null component.
 
-    Exact copies cost one vector. Counting the links of distinct near copies takes all their cosines, in blocks.
+    Exact copies cost one vector, and a flood of vectors within half the linking angle of their mean one cosine
+    each. Counting the links of looser near copies takes all their cosines, in blocks.
     """
     if not (0 < cosine <= 1 and 0 < miss < 1):
         raise ValueError("cosine must be in (0, 1] and miss in (0, 1)")
@@ -68,15 +73,30 @@ def _compare(vectors: DataFrame, filters: CapFilters, cosine: float) -> Staged:
     scoped = vectors.selectExpr("id", "xxhash64(label, dim) AS scope", "vec")
     passes = checkpoint(scoped.mapInArrow(partial(_decode, filters=filters), "id long, buckets array<long>"))
     groups = candidate_groups(passes.selectExpr("id", "explode(buckets) AS bucket"))
-    joined = stage(groups.groupBy("id").agg(F.expr("sort_array(collect_list(pivot)) AS pivots")))
+    joined = checkpoint(groups.groupBy("id").agg(F.expr("sort_array(collect_list(pivot)) AS pivots")))
+
+    block_size = min(MOST_BLOCK_VECTORS, block_vectors(vectors.sparkSession))
+    sizes = joined.selectExpr("explode(pivots) AS pivot").groupBy("pivot").count()
+    crowded = stage(sizes.where(f"count > {CROWDED_BLOCKS * block_size}"))
+    if not crowded.rows:
+        return stage(_across_balls(vectors, joined.selectExpr("*", "id AS ball"), cosine, block_size))
+
+    # All of a ball join its home group, where they can be set apart as one family.
+    balls = tight_balls(vectors, joined, crowded, cosine)
+    housed = joined.join(sized(balls), "id", "left").selectExpr(
+        "id", "array_union(array(coalesce(home, pivots[0])), pivots) AS pivots", "coalesce(ball, id) AS ball"
+    )
+    return stage(_across_balls(vectors, housed, cosine, block_size).union(balls.df.select("id", "links", "ball")))
+
 
+def _across_balls(vectors: DataFrame, memberships: DataFrame, cosine: float, block_size: int) -> DataFrame:
+    """The links between vectors that share one of their ``pivots`` but not their ``ball``."""
     # A pair is counted in the first group that it shares, so vectors of one first group need not meet again.
-    members = joined.df.selectExpr("*", "explode(pivots) AS pivot").selectExpr(
-        "*", "1 AS weight", "struct(pivots[0] AS home, IF(pivots[0] = pivot, id, NULL) AS alone) AS family"
+    members = memberships.selectExpr("*", "explode(pivots) AS pivot").selectExpr(
+        "*", "1 AS weight", "struct(pivots[0] AS home, IF(pivots[0] = pivot, ball, NULL) AS ball) AS family"
     )
-    block_size = min(MOST_BLOCK_VECTORS, block_vectors(vectors.sparkSession))
     placed = vectors.join(sized(stage(across_families(members, block_size).drop("family"))), "id")
-    return stage(compare_blocks(placed, partial(_link, cosine=cosine), LINK_SCHEMA, apart=["label", "dim"]))
+    return compare_blocks(placed, partial(_link, cosine=cosine), LINK_SCHEMA, apart=["label", "dim"])
 
 
 def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters) -> Iterator[pa.RecordBatch]:
@@ -91,9 +111,9 @@ def _decode(batches: Iterator[pa.RecordBatch], filters: CapFilters) -> Iterator[
 
 
 def _link(rows: pa.Table, left: np.ndarray, right: np.ndarray, cosine: float) -> dict:
-    ids, copies = columns(rows, "id", "copies")
+    ids, copies, balls = columns(rows, "id", "copies", "ball")
     units = directions(rows["vec"])
-    close = units[left] @ units[right].T >= cosine
+    close = (units[left] @ units[right].T >= cosine) & (balls[left, None] != balls[right])
     if rows["low"][0] == rows["high"][0]:
         close = np.triu(close, 1)
     if close.any():

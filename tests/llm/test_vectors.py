@@ -3,11 +3,14 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
+from tastegrid.llm import vector_duplicates
+from tastegrid.llm.buckets import compare_blocks
 from tastegrid.llm.cap_filters import BLOCKS, DEEPEST, WIDTH, CapFilters
 from tastegrid.llm.embeddings import unit
 from tastegrid.llm.hamming import Quantizer, SubstringTables, hamming_distance
 from tastegrid.llm.neighbors import HashIndex
 from tastegrid.llm.vector_duplicates import duplicate_vectors
+from tastegrid.plans.staging import small_table
 from tests.llm import brute_force, made_up
 
 
@@ -52,6 +55,31 @@ def test_links_and_components_equal_brute_force(either_spark):
     assert brute_force.in_any_order(found) == brute_force.in_any_order([*expected, (None, 0, None, True)])
 
 
+def test_floods_of_almost_equal_vectors_are_counted_exactly_without_their_pairs(tight_spark, monkeypatch):
+    draw = np.random.default_rng(0)
+    center = unit(draw.standard_normal(24))
+    cosines = [0.97, 0.981, 0.9949, 0.9951, *draw.uniform(0.9999, 0.99999, 996)]
+    units, labels = np.array([made_up.turned(draw, center, cosine) for cosine in cosines]), np.arange(1000) // 800
+    units[10:20] = units[9]
+    lengths = [1.0] * 20 + [1e-300, 1e300, *draw.uniform(0.5, 2, 978)]
+    rows = [(n, (units[n] * lengths[n]).tolist(), int(labels[n])) for n in range(1000)]
+    table = small_table(tight_spark, rows, "vec_id long, embedding array<double>, label int")
+
+    shipped = []
+
+    def counting(placed, *arguments, **options):
+        shipped.append(placed.selectExpr("sum(last_partner - first_partner + 1)").first()[0])
+        return compare_blocks(placed, *arguments, **options)
+
+    monkeypatch.setattr(vector_duplicates, "compare_blocks", counting)
+    linked = (units @ units.T >= 0.98) & (labels[:, None] == labels)
+    roots = brute_force.components(range(1000), np.argwhere(np.triu(linked, 1)).tolist())
+    expected = [(n, linked[n].sum() - 1, roots[n], roots[n] == n) for n in range(1000)]
+    assert sorted(map(tuple, duplicate_vectors(table).collect())) == expected
+    # All pairs in blocks of 16 would ship each vector about 40 times.
+    assert sum(shipped) < 10 * len(rows)
+
+
 @pytest.mark.parametrize("n_codes", [1, 300, 40_000])
 @pytest.mark.parametrize("radius", [0, 3, 11, 26, 64])
 def test_probing_retrieves_exactly_the_codes_within_the_radius(n_codes, radius):
