@@ -39,7 +39,7 @@ class ByteBpe:
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         if sorted(ranks.values()) != list(range(len(ranks))) or any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("ranks must run from 0 without gaps and cover all 256 bytes")
-        self._tokens = pa.array(sorted(ranks, key=ranks.get), pa.large_binary())
+        self.tokens = pa.array(sorted(ranks, key=ranks.get), pa.large_binary())
         self._byte_ids = np.array([ranks[bytes([byte])] for byte in range(256)], np.int32)
         merges = sorted(
             (ranks[token[:cut]] << 32 | ranks[token[cut:]], rank)
@@ -90,7 +90,7 @@ class ByteBpe:
         data, offsets = flat_bytes(ids)
         if (offsets % ID_TYPE.itemsize).any():
             raise ValueError("ids must be whole 32-bit integers")
-        return joined(self._tokens.take(data.view(ID_TYPE)), offsets // ID_TYPE.itemsize)
+        return joined(self.tokens.take(data.view(ID_TYPE)), offsets // ID_TYPE.itemsize)
 
     def _replay(self, words: pa.Array) -> pa.Array:
         """The ids of non-empty words. Links that leave a word lead to one last position, which has no token."""
