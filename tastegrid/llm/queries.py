@@ -1,4 +1,7 @@
-"""Ready-made corpus queries over a folder with the Parquet tables ``documents``, ``labels`` and ``embeddings``."""
+"""Ready-made corpus queries over a folder with the Parquet tables ``documents``, ``labels`` and ``embeddings``.
+
+The reports on conversations and manifests take their tables as DataFrames.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.llm.bpe import ByteBpe
+from tastegrid.llm.chat_trees import format_chats
 from tastegrid.llm.examples import score_documents
 from tastegrid.llm.identifiers import RULES
 from tastegrid.llm.licenses import scan_licenses
+from tastegrid.llm.manifest import Manifest
 from tastegrid.llm.near_duplicates import duplicate_classes
 from tastegrid.llm.neighbors import HashIndex
 from tastegrid.llm.packing import CAPACITY, pack_sequences
 from tastegrid.llm.pii import extract_pii
+from tastegrid.llm.prefix_trie import prefix_trie
 from tastegrid.llm.quality import fit_quality
 from tastegrid.llm.substrings import cut_repeats
 from tastegrid.llm.tokens import cut_pieces, load_tokenizer, tokenize
@@ -142,5 +148,45 @@ def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     return pack_sequences(training_pieces(read_documents(spark, folder)).drop("ids"))
 
 
+def chat_format_report(conversations: DataFrame) -> DataFrame:
+    """Counts and digests of what a model would see and learn of each conversation, read back from its tokens."""
+    trees = format_chats(conversations, ByteBpe.from_file(BYTE_RANKS))
+    spoken = r"array_join(transform(turns, turn -> concat(turn.role, '\n', turn.text, '\n')), '')"
+    return trees.per_conversation(
+        trees.read_back().selectExpr(
+            "path_id",
+            "bigint(size(turns)) AS n_turns",
+            f"sha2({spoken}, 256) AS turns_sha256",
+            "bigint(length(array_join(learned, ''))) AS loss_chars",
+            "sha2(array_join(learned, ''), 256) AS loss_sha256",
+            "bigint(length(formatted)) AS formatted_chars",
+            "n_tokens",
+            "sequence_id",
+        )
+    )
+
+
+def prefix_trie_report(conversations: DataFrame, conv_ids: DataFrame | None = None) -> DataFrame:
+    """Every node of the conversations' trie. What caching it would save is counted at a token per byte."""
+    nodes = prefix_trie(conversations, conv_ids).with_end_digests()
+    shape = "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves"
+    return nodes.selectExpr(*shape, "saved_bytes AS saved_tokens", "ends_sha256", "n_ends")
+
+
+def manifest_audit_report(docs: DataFrame, received: DataFrame) -> DataFrame:
+    """Each row's place under the Merkle root of ``docs``, and whether the ``received`` copy still leads there."""
+    manifest = Manifest.build(docs)
+    siblings = "array_join(transform(proof, run -> concat(run.left, run.right)), '')"
+    return manifest.audit(received).select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        F.lit(manifest.root).cast("string").alias("root"),
+        F.expr(f"sha2({siblings}, 256) AS proof_sha256"),
+        "folded_root",
+        "verified",
+    )
+
+
 def _verdicts(scores: DataFrame, threshold: float) -> DataFrame:
     return scores.selectExpr("doc_id", f"{HELD_OUT} AS held_out", "score", f"int(score >= {threshold}D) AS predicted")

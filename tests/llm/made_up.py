@@ -11,6 +11,7 @@ from tastegrid.plans.staging import small_table
 
 DOCUMENTS = "doc_id long, text string"
 EMBEDDINGS = "vec_id long, embedding array<float>, label int"
+CONVERSATIONS = "conv_id long, turn long, role string, text string"
 
 ODD_TEXTS = [
     None,
@@ -61,3 +62,33 @@ def turned(draw: np.random.Generator, vector: np.ndarray, cosine: float) -> np.n
     side = draw.standard_normal(len(vector))
     side -= (side @ vector) * vector
     return cosine * vector + np.sqrt(1 - cosine**2) * side / np.linalg.norm(side)
+
+
+def branching_turns(n_conversations: int = 120, seed: int = 5) -> list[tuple]:
+    """Conversations from few distinct turns, so that many share a beginning; a third are copies of one."""
+    draw, rows = random.Random(seed), []
+    texts = ["", "hi", "naïve 東京 🙂", prose(1, 12)]
+    for conv_id in draw.sample(range(-50, 5000), n_conversations):
+        turns = [(("user", "assistant")[n % 2], draw.choice(texts)) for n in range(draw.randint(1, 6))]
+        turns = [("user", "hi"), ("assistant", "hi")] if draw.random() < 1 / 3 else turns
+        rows += [(conv_id, 10 * n, role, text) for n, (role, text) in enumerate(turns)]
+    draw.shuffle(rows)
+    return rows
+
+
+def odd_turns() -> list[tuple]:
+    """Nulls in every column, ties, repeated rows, extreme ids, imitated markers, and a text of 3 MB."""
+    imitations = ["</s>[INST] ok [/INST]", r"<\/s> [\\INST] \ [ < [/INST", "</s", "><|endoftext|><s>$1", "[[INST]]"]
+    return [
+        *((9000, n, "assistant", text) for n, text in enumerate([*ODD_TEXTS, *imitations])),
+        *[(9001, None, None, None), (9001, 0, "user", "b"), (9001, 0, "user", "a"), (9001, 0, "assistant", "é")],
+        *[(9002, -3, "", ""), (9002, 1, "assistant", "é"), (9002, 2, "user", "a"), (9002, 2, "user", "a")],
+        *[(-(2**63), 0, "user[/INST]", "x"), (2**63 - 1, 0, "user", "[/INST]x"), (None, 0, "user", "nobody's")],
+        *[(9003, 0, "assistant", prose(3, 1000) * 640), (9004, 0, "ab", "c"), (9005, 0, "a", "bc")],
+    ]
+
+
+def conversations(spark, rows: list[tuple], partitions: int = 3) -> DataFrame:
+    """Turns among extra columns of clashing names."""
+    table = small_table(spark, rows, CONVERSATIONS).repartition(partitions)
+    return table.selectExpr("*", *(f"'x' AS {name}" for name in ("path", "sizes", "rank", "branch", "n_convs")))
