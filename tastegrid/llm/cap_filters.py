@@ -21,11 +21,11 @@ WIDTH = BLOCKS * BLOCK_WIDTH
 
 # With this many directions for each vector of the table, unrelated vectors seldom pass the same filter.
 FILTERS_PER_VECTOR = 8192
-CALIBRATION_PAIRS = 2000
-SHARE_BELOW_HEIGHT = 0.1
+CALIBRATION_PAIRS = 10_000
 
-# A point far above the height would pass thousands of directions that differ in one word, and add little by it.
-DEEPEST = 0.01
+# The directions that a point passes come in clusters that differ in one word. So a height that few points reach in
+# any one code, with more codes, finds the same pairs through shorter lists.
+SHARE_ABOVE_HEIGHT = 0.1
 
 
 @dataclass(frozen=True)
@@ -47,8 +47,7 @@ class CapFilters:
         one = cls(math.ceil((FILTERS_PER_VECTOR * max(1, n_vectors)) ** (1 / BLOCKS)), 1.0, 1, seed)
         first, noise = np.random.default_rng(seed).standard_normal((2, CALIBRATION_PAIRS, WIDTH))
         first, second = unit(first), unit(cosine * first + math.sqrt(1 - cosine**2) * noise)
-        best = _block_scores(first, one.codebooks(0)).max(axis=2).sum(axis=0)
-        one = replace(one, height=float(np.quantile(best, SHARE_BELOW_HEIGHT)))
+        one = replace(one, height=float(np.quantile(_highest(first, one.codebooks(0)), 1 - SHARE_ABOVE_HEIGHT)))
         shared = set(zip(*one.decode(first, 0))) & set(zip(*one.decode(second, 0)))
         found = len({row for row, _ in shared})
         success = (found - 2 * math.sqrt(found * (1 - found / CALIBRATION_PAIRS))) / (CALIBRATION_PAIRS + 1)
@@ -63,10 +62,10 @@ class CapFilters:
 
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the filter of every pass, over all codes, of unit vectors of any one length."""
-        rows, filters = [], []
+        rows, filters, vectors = [], [], vectors.astype(np.float32)
         for code in range(self.codes):
             turn = orthonormal(np.random.default_rng([self.seed, code, 2]).standard_normal((vectors.shape[1], WIDTH)))
-            row, number = self.decode(unit(vectors @ turn), code)
+            row, number = self.decode(unit(vectors @ turn.astype(np.float32)), code)
             rows.append(row)
             filters.append(number * self.codes + code)
         return np.concatenate(rows), np.concatenate(filters)
@@ -74,25 +73,32 @@ class CapFilters:
     def decode(self, points: np.ndarray, code: int) -> tuple[np.ndarray, np.ndarray]:
         """List all directions of one code along which each point reaches the height.
 
-        For a point whose best direction is below it or over ``DEEPEST`` above, the height moves to that limit. A
-        choice of words is extended only while the best words of the remaining blocks would still reach it, so no
+        A choice of words is extended only while the best words of the remaining blocks would still reach it, so no
         work is spent on directions that are not listed.
         """
-        codebooks, rows, numbers = self.codebooks(code), [], []
-        for part in row_slices(len(points), BLOCKS * self.words):
-            scores = _block_scores(points[part], codebooks)
+        codebooks = self.codebooks(code).astype(points.dtype)
+        high = np.flatnonzero(_highest(points, codebooks) >= self.height)
+        rows, numbers = [high[:0]], [high[:0]]
+        for part in row_slices(len(high), BLOCKS * self.words):
+            scores = _block_scores(points[high[part]], codebooks).transpose(0, 2, 1)
             best = scores.max(axis=2)
-            slack = np.clip(best.sum(axis=0) - self.height, 0, DEEPEST)
+            slack = best.sum(axis=0) - self.height
             row, number = np.arange(len(slack)), np.zeros(len(slack), np.int64)
             for shortfall in best[:, :, None] - scores:
                 choice, word = np.nonzero(shortfall[row] <= slack[:, None])
                 row, number = row[choice], number[choice] * self.words + word
                 slack = slack[choice] - shortfall[row, word]
-            rows.append(part.start + row)
+            rows.append(high[part][row])
             numbers.append(number)
         return np.concatenate(rows), np.concatenate(numbers)
 
 
+def _highest(points: np.ndarray, codebooks: np.ndarray) -> np.ndarray:
+    """Each point's inner product with its best direction."""
+    parts = row_slices(len(points), BLOCKS * codebooks.shape[1])
+    return np.concatenate([_block_scores(points[part], codebooks).max(axis=1).sum(axis=0) for part in parts])
+
+
 def _block_scores(points: np.ndarray, codebooks: np.ndarray) -> np.ndarray:
-    """Inner products by block, point and word."""
-    return points.reshape(-1, BLOCKS, BLOCK_WIDTH).transpose(1, 0, 2) @ codebooks.transpose(0, 2, 1)
+    """Inner products by block, word and point."""
+    return codebooks @ points.T.reshape(BLOCKS, BLOCK_WIDTH, -1)

@@ -40,7 +40,8 @@ def duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, miss: float =
 
     A vector links with nothing if it is null, empty or zero, holds a null or non-finite value, or has a null
     label, and never with one of another length. Rows with the same ``vec_id`` are one vector, the smallest
-    usable one. Those with a null id give one kept row with a null component.
+    usable one. Those with a null id give one kept row with a null component. Other columns are not read, and an
+    empty table gives no rows.
 
     Exact copies cost one vector, and a flood of vectors within half the linking angle of their mean one cosine
     each. Counting the links of looser near copies takes all their cosines, in blocks.
