@@ -35,7 +35,12 @@ class Quantizer:
         return cls(center, axes[:, -BITS:] @ rotation)
 
     def codes(self, vectors: np.ndarray) -> np.ndarray:
-        return np.packbits((vectors - self.center) @ self.projection > 0, axis=1).view(np.int64).ravel()
+        """Vectors of another length than that of the sample are cut by fixed random planes instead."""
+        if vectors.shape[1] == len(self.center):
+            sides = (vectors - self.center) @ self.projection
+        else:
+            sides = vectors @ np.random.default_rng(vectors.shape[1]).standard_normal((vectors.shape[1], BITS))
+        return np.packbits(sides > 0, axis=1).view(np.int64).ravel()
 
 
 class SubstringTables:

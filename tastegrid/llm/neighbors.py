@@ -15,6 +15,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -53,8 +54,9 @@ class HashIndex:
     def build(cls, embeddings: DataFrame, sample_size: int = 8192, seed: int = 42) -> HashIndex:
         """Learn codes from at most ``sample_size`` rows of ``(vec_id, embedding)``, and index all rows.
 
-        Rows take no part if their id is null, or their vector is null, empty or zero, holds a null or non-finite
-        value, or is not of the commonest length. Rows with the same id count once, by their smallest vector.
+        Rows take no part if their id is null, or their vector is null, empty or zero or holds a null or non-finite
+        value. Rows with the same id count once, by their smallest vector. The sample is of the commonest length,
+        and each length is searched by itself. Other columns are not read, and an empty index finds nothing.
         """
         vectors = checkpoint(usable_vectors(embeddings))
         commonest = vectors.groupBy(F.expr("size(vec) AS dim")).count().orderBy(F.desc("count"), "dim").first()
@@ -95,22 +97,29 @@ class HashIndex:
         spark = queries.df.sparkSession
         grid = Grid.covering(spark, queries.rows, self.rows.rows, block_vectors(spark))
         sides = [grid.spread_left(queries.df, "id"), grid.spread_right(self.rows.df, "id")]
-        best = top_n(map_tiles(sides, grid.tiles, kernel, FOUND_SCHEMA), ["query_id"], [F.desc("score"), "vec_id"], k)
+        found = map_tiles(sides, grid.tiles, partial(_by_length, kernel=kernel), FOUND_SCHEMA)
+        best = top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
         return best.select("query_id", "rank", "vec_id", "score", "hamming")
 
 
 def _coded(vectors: DataFrame, quantizer: Quantizer) -> Staged:
     @F.arrow_udf("long")
     def code(vec: pa.Array) -> pa.Array:
-        return pa.array(quantizer.codes(directions(vec)))
+        dims, codes = vec.value_lengths().to_numpy(), np.empty(len(vec), np.int64)
+        for dim in np.unique(dims):
+            codes[dims == dim] = quantizer.codes(directions(vec.filter(dims == dim)))
+        return pa.array(codes)
 
-    return stage(vectors.where(f"size(vec) = {len(quantizer.center)}").withColumn("code", code("vec")))
+    return stage(vectors.withColumn("code", code("vec")))
+
+
+def _by_length(queries: pa.Table, shard: pa.Table, kernel: Kernel) -> Iterator[dict]:
+    asked, held = (pc.list_value_length(table["vec"]).to_numpy() for table in (queries, shard))
+    for dim in np.intersect1d(asked, held):
+        yield from kernel(queries.filter(asked == dim), shard.filter(held == dim).sort_by("id"))
 
 
 def _probe(queries: pa.Table, shard: pa.Table, k: int, radius: int) -> Iterator[dict]:
-    if not (queries.num_rows and shard.num_rows):
-        return
-    shard = shard.sort_by("id")
     ids, codes = columns(shard, "id", "code")
     tables, units = SubstringTables(codes, radius), directions(shard["vec"])
     places, scores = [], []
@@ -127,9 +136,6 @@ def _probe(queries: pa.Table, shard: pa.Table, k: int, radius: int) -> Iterator[
 
 
 def _scan(queries: pa.Table, shard: pa.Table, k: int) -> Iterator[dict]:
-    if not (queries.num_rows and shard.num_rows):
-        return
-    shard = shard.sort_by("id")
     wanted, units = directions(queries["vec"]), directions(shard["vec"])
     for part in row_slices(len(wanted), len(units)):
         cosines = wanted[part] @ units.T

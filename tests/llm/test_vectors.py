@@ -5,7 +5,7 @@ import pytest
 
 from tastegrid.llm import vector_duplicates
 from tastegrid.llm.buckets import compare_blocks
-from tastegrid.llm.cap_filters import BLOCKS, DEEPEST, WIDTH, CapFilters
+from tastegrid.llm.cap_filters import BLOCKS, WIDTH, CapFilters
 from tastegrid.llm.embeddings import unit
 from tastegrid.llm.hamming import Quantizer, SubstringTables, hamming_distance
 from tastegrid.llm.neighbors import HashIndex
@@ -17,8 +17,7 @@ from tests.llm import brute_force, made_up
 def test_list_decoding_finds_exactly_the_directions_exceeded():
     filters, points = CapFilters(6, 0.33, 1, seed=1), unit(np.random.default_rng(0).standard_normal((50, WIDTH)))
     heights = points @ np.array([np.concatenate(words) for words in product(*filters.codebooks(0))]).T
-    best = heights.max(axis=1, keepdims=True)
-    expected = np.argwhere(heights >= np.clip(0.33, best - DEEPEST, best))
+    expected = np.argwhere(heights >= 0.33)
     assert heights.shape[1] == 6**BLOCKS
     np.testing.assert_array_equal(np.column_stack(filters.decode(points, 0)), expected)
 
@@ -122,3 +121,15 @@ def test_a_small_index_gives_all_its_other_vectors(spark):
     table = made_up.embeddings(spark, [(0, [1.0, 0.0], 0), (1, [-1.0, 0.0], 0), (2, [0.0, 3.0], None)])
     found = HashIndex.build(table).search(table.where("vec_id = 0")).neighbors.drop("hamming").collect()
     assert sorted(map(tuple, found)) == [(0, 1, 2, 0.0), (0, 2, 1, -1.0)]
+
+
+def test_queries_of_every_length_find_the_vectors_of_their_length(spark):
+    draw = np.random.default_rng(0)
+    rows = [(n, draw.standard_normal(64 if n < 100 else 32).tolist(), 0) for n in range(160)]
+    table = made_up.embeddings(spark, rows)
+    found = HashIndex.build(table).search(table.where("vec_id % 10 = 0")).neighbors.collect()
+    expected = set()
+    for vectors in map(brute_force.unit_vectors, (rows[:100], rows[100:])):
+        expected |= {(query, n) for query in vectors if query % 10 == 0 for n in brute_force.nearest(vectors, query, 5)}
+    assert len(found) == len(expected)
+    assert len({(row.query_id, row.vec_id) for row in found} & expected) >= 0.95 * len(expected)
