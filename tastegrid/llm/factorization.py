@@ -10,7 +10,7 @@ They are kept sparse, so that thousands of harmless terms do not add up either.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 
@@ -20,14 +20,13 @@ from tastegrid.llm.examples import sigmoid
 
 @dataclass(frozen=True)
 class FactorizationSettings:
-    """The ``paired_terms`` commonest terms get ``rank`` factors.
+    """Every term has ``rank`` factors, which stay only if they earn their penalty.
 
     A term gets a weight if it is ``significance`` standard errors more frequent under label 1. The penalties
     apply to the summed loss, so they matter less the more examples there are.
     """
 
     rank: int = 8
-    paired_terms: int = 4096
     significance: float = 3.0
     steps: int = 200
     batch: int = 256
@@ -72,7 +71,7 @@ def _sums(groups: np.ndarray, values: np.ndarray, picks: np.ndarray, n_groups: i
 
 @dataclass
 class FactorizationMachine:
-    """``factors`` has a column for each of the first terms; the others have only their ``weights``."""
+    """Each term has one of the ``weights`` and a column of ``factors``."""
 
     bias: float
     weights: np.ndarray
@@ -87,7 +86,7 @@ class FactorizationMachine:
 
     def paired(self, sets: TermSets) -> TermSets:
         """The members that have a factor."""
-        return sets.only(np.pad(self.factors.any(axis=0), (0, len(self.weights) - self.factors.shape[1]))[sets.terms])
+        return sets.only(self.factors.any(axis=0)[sets.terms])
 
     def interactions(self, paired: TermSets) -> tuple[np.ndarray, np.ndarray]:
         """Each set's sum over pairs, in linear time, and the sums of its factors."""
@@ -99,13 +98,12 @@ class FactorizationMachine:
 def fit_machine(
     sets: TermSets, n_terms: int, labels: np.ndarray, bias: float, settings: FactorizationSettings
 ) -> FactorizationMachine:
-    """Fit terms that are numbered from the commonest.
+    """Fit a machine to sets of numbered terms.
 
     Weights come first, then factors for what those cannot explain, then the weights again. Fitted together from
     the start, the factors would learn the examples by heart before the few telling weights had grown.
     """
-    factors = np.zeros((settings.rank, min(n_terms, settings.paired_terms)))
-    model = FactorizationMachine(bias, np.zeros(n_terms), factors)
+    model = FactorizationMachine(bias, np.zeros(n_terms), np.zeros((settings.rank, n_terms), np.float32))
     if len(np.unique(labels)) == 2:
         _fit_weights(model, sets, labels, settings)
         _fit_factors(model, sets, labels, settings)
@@ -126,6 +124,10 @@ class _Adam:
         size = rate / (np.sqrt(self._square / (1 - 0.95**self._taken)) + 1e-3)
         return size * self._mean / (1 - 0.8**self._taken), size
 
+    def keep(self, wanted: np.ndarray) -> None:
+        """Forget all but some columns."""
+        self._mean, self._square = self._mean[..., wanted], self._square[..., wanted]
+
 
 def _evidence(sets: TermSets, n_terms: int, labels: np.ndarray, significance: float) -> np.ndarray:
     """Each term's smoothed log ratio between the labels, if it significantly favours label 1, and else zero."""
@@ -159,22 +161,30 @@ def _fit_weights(
 def _fit_factors(
     model: FactorizationMachine, sets: TermSets, labels: np.ndarray, settings: FactorizationSettings
 ) -> None:
-    """Stochastic steps under a group lasso, which sets in slowly so that useful factors can leave zero first."""
-    random, width = np.random.default_rng(settings.seed), model.factors.shape[1]
-    model.factors = 0.1 * random.standard_normal(model.factors.shape)
-    fixed, paired = sets.totals(model.weights), model.paired(sets)
+    """Stochastic steps under a group lasso, which sets in slowly so that useful factors can leave zero first.
+
+    Only a batch's own terms get a slope, and a term that the lasso has brought to zero costs nothing further.
+    """
+    random = np.random.default_rng(settings.seed)
+    model.factors = 0.1 * random.standard_normal(model.factors.shape, np.float32)
+    fixed, alive = sets.totals(model.weights), np.flatnonzero(model.factors.any(axis=0))
     optimizer, bias_optimizer = _Adam(0.2, settings.steps), _Adam(0.05, settings.steps)
     for step in range(settings.steps):
-        if not model.factors.any():
+        if not len(alive):
             return
         chosen = random.permutation(len(labels))[: settings.batch]
-        batch = model.paired(paired.take(chosen))
+        batch, factors = model.paired(sets.take(chosen)), model.factors[:, alive]
         pairs, sums = model.interactions(batch)
         errors = (labels[chosen] - sigmoid(model.bias + fixed[chosen] + pairs)) * len(labels) / len(chosen)
-        shares = errors / np.maximum(batch.sizes, 1)
-        slope = [batch.credits(shares * own, width) for own in sums] - model.factors * batch.credits(shares, width)
+        shares, batch = errors / np.maximum(batch.sizes, 1), replace(batch, terms=alive.searchsorted(batch.terms))
+        slope = -factors * batch.credits(shares, len(alive)).astype(np.float32)
+        for row, own in zip(slope, sums):
+            row += batch.credits(shares * own, len(alive))
         move, size = optimizer.step(slope, np.square(slope).mean(axis=0) + settings.factor_penalty**2)
-        model.factors += model.signs[:, None] * move
+        factors += model.signs[:, None].astype(np.float32) * move
         shrink = size * settings.factor_penalty * min(1, 2 * step / settings.steps)
-        model.factors *= np.maximum(1 - shrink / np.maximum(np.linalg.norm(model.factors, axis=0), 1e-12), 0)
+        factors *= np.maximum(1 - shrink / np.maximum(np.linalg.norm(factors, axis=0), 1e-12), 0)
+        model.factors[:, alive], survives = factors, factors.any(axis=0)
+        alive = alive[survives]
+        optimizer.keep(survives)
         model.bias += float(bias_optimizer.step(errors.sum(), errors.sum() ** 2)[0])

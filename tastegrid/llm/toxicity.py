@@ -41,12 +41,12 @@ class ToxicityModel:
     def fit(cls, terms: pa.ListArray, labels: np.ndarray, settings: FactorizationSettings) -> ToxicityModel:
         """Fit on each example's hashed terms, and keep only the terms that ended with a weight or a factor."""
         hashes, counts = np.unique(terms.flatten().to_numpy(), return_counts=True)
-        vocabulary = hashes[np.argsort(-counts, kind="stable")[: np.count_nonzero(counts >= FEWEST_EXAMPLES)]]
+        vocabulary = hashes[counts >= FEWEST_EXAMPLES]
         bias = prior_logit(labels, ASSUMED_TOXIC)
         machine = fit_machine(_numbered(terms, vocabulary), len(vocabulary), labels, bias, settings)
         used = np.union1d(np.flatnonzero(machine.weights), np.flatnonzero(machine.factors.any(axis=0)))
-        factors = machine.factors[:, used[used < machine.factors.shape[1]]]
-        return cls(vocabulary[used], FactorizationMachine(machine.bias, machine.weights[used], factors))
+        weights, factors = machine.weights[used], machine.factors[:, used]
+        return cls(vocabulary[used], FactorizationMachine(machine.bias, weights, factors))
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         return sigmoid(self.machine.logits(_numbered(hashed_terms(texts), self.vocabulary)))
@@ -62,7 +62,8 @@ def fit_toxicity(
     """Learn ``(doc_id, label)``, with 1 for toxic, from a uniform sample of whole documents.
 
     The sample has at most ``max_rows`` documents and ``max_terms`` terms in all. Null and empty texts have no
-    terms and score by the bias. With one kind of label only, or none, all texts score alike.
+    terms and score by the bias. With one kind of label only, or none, all texts score alike, and so they do after
+    an empty table. A long text takes about 40 times its size in memory.
     """
     return ToxicityModel.fit(*collect_examples(docs, labels, hashed_terms, "int", max_rows, max_terms), settings)
 

@@ -34,9 +34,28 @@ def test_factors_learn_an_interaction_that_weights_cannot(rank, low, high):
     assert low <= np.mean((model.scores(pa.array(texts[1200:])) >= 0.5) == labels[1200:]) <= high
 
 
+def test_two_terms_interact_although_thousands_of_others_are_commoner():
+    def example(n):
+        marked = [[INSULTS[0], GROUPS[0]], INSULTS[:1], GROUPS[:1], [], *[None] * 196][n % 200]
+        if marked is None:
+            return " ".join(made_up.words(n, 75, 4600)), 0
+        return " ".join(made_up.words(n, 2, 4600) + marked), int(len(marked) == 2)
+
+    texts, labels = map(np.array, zip(*map(example, range(12_000))))
+    terms = hashed_terms(pa.array(texts))
+    hashes, counts = np.unique(terms.flatten(), return_counts=True)
+    rare = hashed_terms(pa.array([f"{INSULTS[0]} {GROUPS[0]}"])).flatten()
+    assert np.sum(counts > counts[np.isin(hashes, rare)].max()) > 4096
+
+    model = ToxicityModel.fit(terms, labels, FactorizationSettings(significance=np.inf))
+    unseen = pa.array([example(n)[0] for n in range(12_000, 12_005)])
+    assert not model.machine.weights.any()
+    assert (model.scores(unseen) >= 0.5).tolist() == [True, False, False, False, False]
+
+
 def test_the_linear_time_logit_is_the_sum_over_pairs():
     draw = np.random.default_rng(0)
-    model = FactorizationMachine(0.3, draw.random(6), draw.standard_normal((4, 5)))
+    model = FactorizationMachine(0.3, draw.random(6), np.pad(draw.standard_normal((4, 5)), ((0, 0), (0, 1))))
     sets = TermSets(np.array([0, 0, 0, 0]), np.array([0, 2, 3, 5]), np.array([7, 0]))
     pairs = sum(model.signs @ (model.factors[:, a] * model.factors[:, b]) for a, b in [(0, 2), (0, 3), (2, 3)])
     np.testing.assert_allclose(model.logits(sets), [0.3 + model.weights[[0, 2, 3, 5]].sum() + pairs / 7, 0.3])
