@@ -2,7 +2,7 @@
 
 Pieces are hashed into groups of bounded size, and each group is packed by best fit, longest first. Its nearly
 full bins are done. Its underfull bins become items of the next level, where those of several groups are packed
-again, until one group is left. Only lengths go through the levels; the pieces are joined to their places once.
+again, until no two could merge. Only lengths go through the levels; the pieces are joined to their places once.
 """
 
 from __future__ import annotations
@@ -22,21 +22,23 @@ from tastegrid.plans.staging import Staged, stage
 from tastegrid.plans.tiles import block_of, map_tiles
 
 CAPACITY = 4096
-FAN_IN = 16
+SMALLEST_GROUP = 16
 NEARLY_FULL = 0.998
 
-# A bin is named after its first item. That item's row has the bin's fill in ``passed`` if the bin goes up a level.
-LEVEL_SCHEMA = "item long, bin long, offset long, passed long"
+# A bin is named after its first item. That item's row has the bin's ``fill``, and the others have 0.
+LEVEL_SCHEMA = "item long, bin long, offset long, fill long"
 
 
 def pack_sequences(items: DataFrame, capacity: int = CAPACITY, group_size: int = 16_384) -> DataFrame:
     """Give each row, by its ``length``, a ``sequence_id`` and an ``offset`` there. Offsets have no gaps.
 
     Other columns are kept, but for earlier ones of those two names. Repeated rows are placed separately. A length
-    that is null, below 1 or above ``capacity`` is an error. A task packs about ``group_size`` items at once.
+    that is null, below 1 or above ``capacity`` is an error. Of equal lengths the earlier row is placed first, and of
+    equally full bins the last to fill up is chosen. An empty table gives no rows. A task packs about ``group_size``
+    items at once.
     """
-    if capacity < 1 or group_size < FAN_IN:
-        raise ValueError(f"capacity must be positive and group_size at least {FAN_IN}")
+    if capacity < 1 or group_size < SMALLEST_GROUP:
+        raise ValueError(f"capacity must be positive and group_size at least {SMALLEST_GROUP}")
     # The checkpoint fixes the numbers of the rows before anything depends on them.
     unplaced = items.drop("sequence_id", "offset")
     numbered = unplaced.selectExpr("monotonically_increasing_id() AS item", "struct(*) AS row")
@@ -44,7 +46,7 @@ def pack_sequences(items: DataFrame, capacity: int = CAPACITY, group_size: int =
     if rows.metrics["unfit"]:
         raise ValueError(f"{rows.metrics['unfit']} lengths are not between 1 and {capacity}")
     lengths = rows.df.selectExpr("item", "bigint(row.length) AS length")
-    places = _place(lengths, pieces(rows.rows, group_size), capacity, group_size // FAN_IN)
+    places = _place(lengths, rows.rows, capacity, group_size)
     return rows.df.join(sized(places), "item").selectExpr("row.*", "bin AS sequence_id", "offset")
 
 
@@ -67,26 +69,27 @@ def best_fit(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray
     return bins, offsets
 
 
-def _place(items: DataFrame, groups: int, capacity: int, most_passed: int) -> Staged:
-    """The final ``(item, bin, offset)`` of ``(item, length)`` rows: this level's, moved by the levels above."""
-    kernel = partial(_pack_group, capacity=capacity, most_passed=most_passed if groups > 1 else 0)
-    grouped = items.selectExpr("*", f"{block_of(f'item, {groups}', groups)} AS tile")
-    level = stage(map_tiles([grouped], groups, kernel, LEVEL_SCHEMA), passed="count_if(passed > 0)")
-    if level.metrics["passed"] < 2:
+def _place(items: DataFrame, n_items: int, capacity: int, group_size: int, height: int = 0) -> Staged:
+    """The final ``(item, bin, offset)`` of ``(item, length)`` rows: this level's, moved by the levels above.
+
+    Every underfull bin goes up that has room for the emptiest. A group leaves at most one bin half empty, and that
+    stays alone only if the bins with room for it are rare, so the levels shrink fast.
+    """
+    groups, is_underfull = pieces(n_items, group_size), f"fill > 0 AND fill < {NEARLY_FULL * capacity}"
+    grouped = items.selectExpr("*", f"{block_of(f'item, {height}', groups)} AS tile")
+    packed = map_tiles([grouped], groups, partial(_pack_group, capacity=capacity), LEVEL_SCHEMA)
+    level = stage(packed, emptiest=f"nvl(min(IF({is_underfull}, fill, NULL)), {capacity})")
+    if groups == 1 or 2 * level.metrics["emptiest"] > capacity:
         return level.select("item", "bin", "offset")
-    underfull = level.df.where("passed > 0").selectExpr("bin AS item", "passed AS length")
-    above = _place(underfull, pieces(level.metrics["passed"], most_passed * FAN_IN), capacity, most_passed)
+    mergeable = level.df.where(f"{is_underfull} AND fill <= {capacity - level.metrics['emptiest']}")
+    passed = mergeable.selectExpr("bin AS item", "fill AS length")
+    above = _place(passed, passed.count(), capacity, group_size, height + 1)
     moved = level.df.join(sized(above.select("item AS bin", "bin AS merged", "offset AS shift")), "bin", "left")
     return stage(moved.selectExpr("item", "coalesce(merged, bin) AS bin", "offset + coalesce(shift, 0) AS offset"))
 
 
-def _pack_group(group: pa.Table, capacity: int, most_passed: int) -> Iterator[dict]:
-    """Pack one group. Should more bins be underfull than the level above has room for, the fullest are done too."""
+def _pack_group(group: pa.Table, capacity: int) -> Iterator[dict]:
     items, lengths = columns(group.sort_by([("length", "descending"), ("item", "ascending")]), "item", "length")
     bins, offsets = best_fit(lengths, capacity)
     fills = np.bincount(bins, lengths, len(items)).astype(np.int64)
-    underfull = np.flatnonzero((fills > 0) & (fills < NEARLY_FULL * capacity))
-    emptiest = underfull[np.argsort(fills[underfull], kind="stable")[:most_passed]]
-    passed = np.zeros(len(items), np.int64)
-    passed[emptiest] = fills[emptiest]
-    yield {"item": items, "bin": items[bins], "offset": offsets, "passed": passed}
+    yield {"item": items, "bin": items[bins], "offset": offsets, "fill": fills}
