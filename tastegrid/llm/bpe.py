@@ -26,6 +26,17 @@ from tastegrid.llm.texts import binary_column, flat_bytes, id_and_text, map_runs
 # The words within which merges apply: contractions, letters, numbers, other marks, and white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The pattern's classes are those of Unicode 16, as in tiktoken. These code points became letters or numbers later.
+LATER_ALPHANUMERICS = """
+    0558 058B-058C 088F 0C5C 0CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF 10940-10959
+    10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F 12550-12686 16EA0-16EB8 16EBB-16ED3
+    16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2 18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6
+    1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF 1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4
+    1E6FE-1E6FF 2B73A-2B73F 2B81E 2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+LATER_CLASS = "[" + regex.sub(r"(\w+)\s*", lambda code: chr(int(code[1], 16)), LATER_ALPHANUMERICS.strip()) + "]"
+PINNED_PATTERN = "(?V1)" + regex.sub(r"\\p\{.\}", lambda named: f"[{named[0]}--{LATER_CLASS}]", SPLIT_PATTERN)
+
 # Each merge has a fixed cost per replay, so runs are long.
 RUN_BYTES = 12 << 20
 
@@ -58,7 +69,8 @@ class ByteBpe:
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``ids`` of the whole text, as little-endian 32-bit integers, for every input row.
 
-        Null and empty texts have no ids. The names of special tokens are ordinary text.
+        Null and empty texts have no ids. The names of special tokens are ordinary text. A long text takes about 30
+        times its size in memory. Other columns are not read, and an empty table gives no rows.
         """
         encode = corpus_encoder(docs.sparkSession, self.encode_texts)
         return map_runs(id_and_text(docs), lambda run: {"ids": encode(run["text"])}, IDS_SCHEMA, size=RUN_BYTES)
@@ -79,7 +91,7 @@ class ByteBpe:
         return map_runs(id_and_text(docs), both, DECODED_SCHEMA, size=RUN_BYTES)
 
     def encode_texts(self, texts: pa.Array) -> pa.Array:
-        split = list(map(regex.compile(SPLIT_PATTERN).findall, as_strings(texts)))
+        split = _split(as_strings(texts))
         words = pa.array(chain.from_iterable(split), pa.large_string()).cast(pa.large_binary())
         bounds = offsets_of(np.fromiter(map(len, split), np.int64, len(split)))
         del split
@@ -122,6 +134,13 @@ class ByteBpe:
         return np.where(self._pairs[places] == pairs, self._ranks[places], NONE)
 
 
+def _split(texts: list[str]) -> list[list[str]]:
+    """The words of each text. The slower, pinned pattern is used only where it could make a difference."""
+    finders = regex.compile(SPLIT_PATTERN).findall, regex.compile(PINNED_PATTERN).findall
+    has_later = pc.match_substring_regex(pa.array(texts, pa.large_string()), LATER_CLASS).to_numpy(False).tolist()
+    return [finders[is_pinned](text) for text, is_pinned in zip(texts, has_later)]
+
+
 class _PairIndex:
     """Positions by the rank of the pair that starts there. Outdated entries are dropped when their rank comes up."""
 

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import json
 import os
 from array import array
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
@@ -19,6 +22,12 @@ TEXTS_AT_ONCE = 256
 # Has every kind of cut between segments, to show whether a tokenizer treats them independently.
 PROBE = "It's one, two;  three: and\n\nfour!\tFive?  Déjà vu... of the 1,024 U.S. items. \n"
 
+# Normalizers that never look across such a cut.
+LOCAL_NORMALIZERS = [
+    *({"type": name} for name in ("NFC", "NFD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+
 
 def load_tokenizer(name: str, folder: str | None = None) -> Tokenizer:
     """A tokenizer from its JSON file, set to neither cut nor pad."""
@@ -32,33 +41,49 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, as little-endian 32-bit integers, for every input row.
 
     No special tokens are added, and a null text is empty. A tokenizer that works word by word is given only the
-    distinct words; any other is given the texts.
+    distinct words; any other is given the texts. A long text takes about 30 times its size in memory. Other columns
+    are not read, and an empty table gives no rows.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(texts: pa.Array) -> pa.Array:
         return _encode(shipped.value, texts)
 
-    probe = pa.array([PROBE])
-    chosen = corpus_encoder(docs.sparkSession, encode) if encode_by_segment(probe, encode) == encode(probe) else encode
+    chosen = corpus_encoder(docs.sparkSession, encode) if _works_word_by_word(tokenizer) else encode
     return map_runs(id_and_text(docs), lambda run: {"ids": chosen(run["text"])}, IDS_SCHEMA, size=RUN_BYTES)
 
 
 def cut_pieces(encoded: DataFrame, capacity: int, end_id: int) -> DataFrame:
     """End each row's ``ids`` with ``end_id`` and cut them into pieces of ``capacity``, the last maybe shorter.
 
-    Returns ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and ``ids``.
+    Returns ``doc_id``, ``piece`` from 0, ``start`` (the document's ids before it), ``length`` and ``ids``. Null
+    ids are none.
     """
     width, end = ID_TYPE.itemsize, np.array(end_id, ID_TYPE).tobytes().hex()
     pieces = f"""transform(sequence(0, (length(ids) - 1) DIV {width * capacity}),
                            n -> substring(ids, int(n * {width * capacity} + 1), {width * capacity}))"""
     return (
-        encoded.selectExpr("doc_id", f"concat(ids, X'{end}') AS ids")
+        encoded.selectExpr("doc_id", f"concat(nvl(ids, X''), X'{end}') AS ids")
         .selectExpr("doc_id", f"posexplode({pieces}) AS (piece, ids)")
         .selectExpr("doc_id", "piece", f"piece * {capacity}L AS start", f"length(ids) DIV {width} AS length", "ids")
     )
 
 
+def _works_word_by_word(tokenizer: Tokenizer) -> bool:
+    """Whether nothing in its configuration can reach across a cut between segments, and a probe agrees."""
+    settings = json.loads(tokenizer.to_str())
+    normalizer = settings["normalizer"] or {"normalizers": []}
+    is_local = all(step in LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
+    spans_cut = any(
+        added["lstrip"] or added["rstrip"] or added["single_word"] or regex.search(r"[\s.,;:!?]", added["content"])
+        for added in settings["added_tokens"]
+    )
+    if spans_cut or not is_local or not settings["pre_tokenizer"]:
+        return False
+    probe, encode = pa.array([PROBE]), partial(_encode, tokenizer)
+    return encode_by_segment(probe, encode) == encode(probe)
+
+
 def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     # A task has one core. The library would start a thread, with a heap of its own, for each core of the machine.
     os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")

@@ -38,6 +38,14 @@ def test_replay_over_segments_equals_the_library(vocabulary, texts):
     assert list(map(ids_of, encoded.to_pylist())) == list(map(library.encode_ordinary, texts))
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    bpe, library = ByteBpe.from_file("byte_bpe_50k.tiktoken"), brute_force.library_encoding("byte_bpe_50k.tiktoken")
+    # After a letter, a number or white space, but not after any other mark, 's is one token.
+    texts = ["'s".join(map(chr, range(start, start + 2048))) for start in range(0, 0x110000, 2048) if start != 0xD800]
+    for text, packed in zip(texts, bpe.encode_texts(pa.array(texts)).to_pylist()):
+        assert packed == np.array(library.encode_ordinary(text), "<u4").tobytes(), hex(ord(text[0]))
+
+
 def test_documents_encode_like_the_library_and_decode_to_themselves(spark, vocabulary):
     (bpe, library), rows = vocabulary, awkward_rows()
     found = bpe.decode(bpe.encode(made_up.documents(spark, rows, partitions=24))).collect()
@@ -55,11 +63,14 @@ def test_bad_ids_and_vocabularies_are_refused(vocabulary):
         ByteBpe({b"a": 0})
 
 
-@pytest.mark.parametrize("word_by_word", [True, False])
-def test_pieces_hold_the_library_ids_and_an_end(spark, word_by_word):
+@pytest.mark.parametrize("change", [None, "normalizer", "added tokens"])
+def test_pieces_hold_the_library_ids_and_an_end(spark, change):
     tokenizer, rows = load_tokenizer("word_bpe_49k.json"), [*awkward_rows(), (500, "a " * 63), (501, "a " * 64)]
-    if not word_by_word:
+    rows.append((502, "in new york node.js"))
+    if change == "normalizer":
         tokenizer.normalizer = normalizers.Prepend("start ")
+    elif change == "added tokens":
+        tokenizer.add_tokens(["new york", "node.js"])
     expected = []
     for doc_id, text in rows:
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
@@ -91,6 +102,17 @@ def test_levels_merge_what_groups_left_underfull(tight_spark, lengths, most_sequ
     assert brute_force.assert_packed(packed, 100) <= most_sequences
 
 
+def test_no_bin_is_held_back_that_could_merge_with_another(spark):
+    lengths = [(length,) for length in [*range(51, 91)] * 4 + [*range(3, 50)] * 2]
+    packed = pack_sequences(small_table(spark, lengths, "length int"), capacity=100, group_size=16)
+    assert sum(sorted(fill for _, fill in packed.groupBy("sequence_id").sum("length").collect())[:2]) > 100
+
+
+def test_null_ids_are_a_piece_of_only_the_end(spark):
+    (piece,) = cut_pieces(small_table(spark, [(1, None)], segments.IDS_SCHEMA), 64, 1).collect()
+    assert ids_of(piece.ids) == [1]
+
+
 def test_lengths_that_cannot_be_packed_are_refused(spark):
     with pytest.raises(ValueError, match="3 lengths"):
         pack_sequences(small_table(spark, [(None,), (0,), (11,), (10,)], "length long"), capacity=10)
