@@ -25,6 +25,14 @@ def _is_phone(value: str) -> bool:
     return 9 <= len(_digits(value)) <= 15
 
 
+def _is_secret(value: str) -> bool:
+    return len(set(value)) >= 10 and 0 < len(_digits(value)) < len(value)
+
+
+# Credentials: a long value that is assigned to a telling name, or one with the prefix of a well-known issuer.
+SECRET = r"""(?i: token | secret | passw(?:or)?d | api[_-]?key ) ["']? \ ?[:=]\ ? ["']? \K [A-Za-z0-9_+/-]{20,}+
+           | (?<![\w-]) (?: AKIA | gh[pousr]_ | sk[-_] | xox[abp]- ) [A-Za-z0-9_-]{16,}+"""
+
 # Each kind's pattern and check. A leading run is tried only from its start or from the end of the last match,
 # which finds the same matches as trying it everywhere, in linear time.
 RULES = {
@@ -32,6 +40,7 @@ RULES = {
     "ip": (regex.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"), _is_ip),
     "card": (regex.compile(r"[0-9]++(?:[ -][0-9]++)*+"), _is_card),
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone),
+    "secret": (regex.compile(SECRET, regex.VERBOSE), _is_secret),
 }
 
 # Anything that could identify someone, by shape: a maybe disguised address, seven digits, or letters with digits.
@@ -43,7 +52,7 @@ CANDIDATE = regex.compile(
                                    [A-Za-z0-9][A-Za-z0-9_-]{5,}+ (?!\w) )""",
     regex.VERBOSE,
 )
-SHAPES = {"email": "address", "ip": "number", "card": "number", "phone": "number"}
+SHAPES = {"email": "address", "ip": "number", "card": "number", "phone": "number", "secret": "code"}
 
 # A text without any of this has neither matches nor candidates.
 TRIGGER = r"[0-9@]|[\[(]at[\])]"

@@ -1,6 +1,6 @@
 """Personal data by bootstrapped contextual extraction.
 
-Rules find email addresses, IP addresses, card numbers and phone numbers. Those are the seeds. The words around
+Rules find email addresses, IP addresses, card numbers, phone numbers and secrets, the seeds. The words around
 every identifier in the corpus form a graph of patterns and instances. A pattern is trusted for a kind once most
 of its distinct instances are known to be of that kind, and its other instances then become known: numbers without
 a country code, disguised addresses. They vouch for further patterns in the next step, and are found wherever
@@ -71,7 +71,8 @@ def extract_pii(docs: DataFrame, seeds: DataFrame | None = None, steps: int = 3,
     A pattern's confidence is the lower end of the 95% interval for the share of its instances that are of one
     kind, and must reach ``trust``. Copies of a text add no evidence. ``steps`` limits how far discoveries may
     drift from the seeds; with 0 only seeds are found. Null and empty texts have no spans. Repeated rows and rows
-    with a null ``doc_id`` are treated like any other.
+    with a null ``doc_id`` are treated like any other, and an empty table has no spans. A long text takes a few times
+    its size in memory, and a kilobyte for each identifier.
     """
     texts = id_and_text(docs).selectExpr(ROW_KEY, "text")
     seen = checkpoint(map_runs(texts, _mentions, MENTION_SCHEMA).selectExpr("row_key", "inline(mentions)"))

@@ -32,6 +32,7 @@ HELD_OUT = "coalesce(crc32(string(doc_id)) % 5 = 0, false)"
 GOOD_FROM = 0.3
 TOXIC_FROM = 0.5
 BASE_PHRASES = ("cc by", "general public license", "all rights reserved")
+BASE_KINDS = ("email", "ip", "card", "phone")
 BYTE_RANKS = "byte_bpe_50k.tiktoken"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
@@ -117,16 +118,17 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's spans of personal data as ``kind:start:end``, and counts and a digest of those found by rule."""
+    """Each document's personal data and secrets as ``kind:start:end``, and counts and a digest of the base rules'."""
 
     def listed(spans: str) -> str:
         by_kind = ", ".join(f"filter({spans}, span -> span.kind = '{kind}')" for kind in RULES)
         return f"array_join(transform(concat({by_kind}), span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
 
     found = extract_pii(read_documents(spark, folder)).spans()
-    return found.selectExpr("*", "filter(spans, span -> span.by_rule) AS base").selectExpr(
+    base = f"filter(spans, span -> span.by_rule AND span.kind IN {BASE_KINDS}) AS base"
+    return found.selectExpr("*", base).selectExpr(
         "doc_id",
-        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in RULES),
+        *(f"bigint(size(filter(base, span -> span.kind = '{kind}'))) AS n_{kind}" for kind in BASE_KINDS),
         f"sha2({listed('base')}, 256) AS base_sha256",
         f"{listed('spans')} AS spans",
     )

@@ -1,6 +1,7 @@
 """The ready-made queries and the pipeline, on the standard tables, on odd rows and on empty tables."""
 
 import hashlib
+import re
 import zlib
 from pathlib import Path
 
@@ -42,6 +43,10 @@ def sha256(data: bytes) -> str:
     return hashlib.sha256(data).hexdigest()
 
 
+def is_private(text: str | None) -> bool:
+    return bool(brute_force.rule_spans(text) or re.search(r'token = "\w{20}', text or ""))
+
+
 @pytest.fixture(scope="module")
 def folders(sample, tmp_path_factory) -> dict[str, str]:
     odd = {
@@ -178,8 +183,8 @@ def test_each_pipeline_stage_takes_effect(spark, sample, result, tmp_path):
     remaining = {doc_id: words for doc_id, total, words in cut if words or not total}
     assert {doc_id: tuple(brute_force.verbatim_words(text)) for doc_id, text in after["repeated_passages"]} == remaining
     changed = {doc_id for doc_id, _ in set(after["repeated_passages"]) ^ set(after["personal_data"])}
-    assert changed == {doc_id for doc_id, text in after["repeated_passages"] if brute_force.rule_spans(text)}
-    assert not any(brute_force.rule_spans(text) for _, text in after["personal_data"])
+    assert changed == {doc_id for doc_id, text in after["repeated_passages"] if is_private(text)}
+    assert not any(is_private(text) for _, text in after["personal_data"])
 
     pieces = result(corpus_pipeline.run).to_pylist()
     assert {piece["doc_id"] for piece in pieces} == remaining.keys()
