@@ -45,6 +45,9 @@ NOTICES = {
     "released into the public domain": "public-domain",
 }
 
+# One edit would turn such a name into an everyday word.
+SHORT_NAME = regex.compile(r"( [^ ]{1,3} (?=[^ ]+ $))?(.*)")
+
 SCAN_SCHEMA = """doc_id long, n_words long, notices array<struct<
                  label: string, phrase: string, start: long, end: long, word: long, edits: int, score: double>>"""
 
@@ -53,10 +56,12 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, charact
     """For every input row, ``doc_id``, ``n_words`` and the ``notices`` found, in order of position.
 
     Texts and phrases are compared as their words between single spaces: runs of anything but ASCII punctuation,
-    controls and white space, with A to Z folded. A phrase may have one edit per ``characters_per_edit``. A match
+    controls and white space, with A to Z folded. A phrase may have one edit per ``characters_per_edit``, but
+    none in a name of up to three letters that is followed by a single word, as in "MIT license". A match
     has its ``label`` and ``phrase``, its ``start`` and ``end`` in code points of the original text, the number
     of its first ``word``, its ``edits``, and as ``score`` the share of the phrase left unedited. Every place
-    where the phrase's very words stand is a match of no edits. A null text is empty.
+    where the phrase's very words stand is a match of no edits. A null text is empty, and a long one takes about
+    30 times its size in memory. Other columns are not read, and an empty table gives no rows.
     """
     finder = NoticeFinder(notices, characters_per_edit)
 
@@ -87,8 +92,9 @@ class Notice:
         if start >= 0 and text.startswith(self.spaced, start):
             return 0, start, start + len(self.spaced)
         low, high = max(0, start - self.most_edits), start + len(self.spaced) + self.most_edits
+        name, rest = map(regex.escape, SHORT_NAME.fullmatch(self.spaced).groups(""))
         for edits in range(1, self.most_edits + 1):
-            if match := regex.search(f"(?:{regex.escape(self.spaced)}){{e<={edits}}}", text[low:high]):
+            if match := regex.search(f"{name}(?:{rest}){{e<={edits}}}", text[low:high]):
                 return edits, low + match.start(), low + match.end()
         return None
 
