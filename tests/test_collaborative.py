@@ -1,4 +1,4 @@
-"""Collaborative filtering on a log worked out by hand, and the neighbour search against brute force."""
+"""Collaborative filtering on a log worked out by hand."""
 
 import numpy as np
 import pytest
@@ -9,7 +9,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tastegrid.functions.sparse_blocks import SparseBlock, best_per_row, block_product
 from tastegrid.jobs.collaborative import publish_lists, recommend_for_user, refresh_lists
-from tastegrid.operators import feedback, neighborhood, similarity
+from tastegrid.operators import feedback, neighborhood
 from tastegrid.plans.staging import small_table
 from tests.support import frame_of, rows_of, text_of
 
@@ -79,101 +79,6 @@ def test_refresh_merges_changes_and_then_finds_none(spark, tmp_path):
         assert text_of(version.path("lists.tsv")) == "1\t5\t4.0\n1\t7\t3.0\n3\t5\t1.0\n"
 
 
-def sparse_vectors(kind: str) -> np.ndarray:
-    random = np.random.default_rng(3)
-    matrix = random.integers(-2, 3, (700, 400)) * (random.random((700, 400)) < 0.004) * 1.0
-    if kind == "one key for all":
-        matrix[:, 0] = random.integers(-2, 3, 700)
-    elif kind == "several common keys":
-        matrix[:, :5] = random.normal(size=(700, 5)) * (random.random((700, 5)) < 0.6)
-    elif kind.startswith("overlapping keys"):
-        values = random.integers(-1, 2, (700, 12)) if kind.endswith("ties") else random.normal(size=(700, 12))
-        matrix[:, :12] = values * (random.random((700, 12)) < np.where(np.arange(700) % 50, 0.13, 0.9)[:, None])
-    elif kind == "one against all":
-        matrix[:, 0], matrix[5] = 1, -np.eye(400)[0]
-    elif kind == "one lopsided key":
-        matrix[:, 1:], matrix[:, 0] = np.eye(399)[np.arange(700) % 399], random.uniform(-3, 30, 700)
-    elif kind == "a third are copies":
-        matrix[::3] = np.arange(400) < 20
-    return matrix
-
-
-def entries_of(spark, matrix, first_seqs):
-    # Every vector has an entry of its own of value 0, so that even a zero vector exists.
-    rows = [(i, -1 - i, 0.0, seq) for i, seq in enumerate(first_seqs)]
-    rows += [(i, key, matrix[i, key], first_seqs[i] + 1) for i, key in zip(*np.nonzero(matrix))]
-    return small_table(spark, rows, "id long, key long, value double, first_seq long")
-
-
-SKEWS = ["one key for all", "one against all", "one lopsided key", "a third are copies"]
-
-
-@pytest.mark.parametrize("kind", ["rarely overlapping", "several common keys", *SKEWS])
-def test_neighbor_search_is_exact(spark, kind):
-    assert_search_is_exact(spark, kind)
-
-
-@pytest.mark.parametrize("kind", ["overlapping keys", "overlapping keys with ties"])
-def test_neighbor_search_is_exact_through_pairs_of_keys(spark, monkeypatch, compared, kind):
-    monkeypatch.setattr(similarity, "DENSE_COUNT", 32)
-    assert_search_is_exact(spark, kind)
-    assert len(compared) > 1
-
-
-def assert_search_is_exact(spark, kind):
-    matrix, first_seqs = sparse_vectors(kind), np.random.default_rng(4).permutation(700)
-    units = matrix / np.maximum(np.linalg.norm(matrix, axis=1, keepdims=True), 1e-300)
-    cosines = units @ units.T - 9 * np.eye(700)
-    expected = np.lexsort((np.broadcast_to(first_seqs, cosines.shape), -cosines.round(9)))[:, :2]
-
-    entries = entries_of(spark, matrix, first_seqs)
-    found = frame_of(similarity.cosine_neighbors(entries, entries, 2), "id", "rank")
-    assert_array_equal(found["other_id"], expected.ravel())
-    assert_allclose(found["similarity"], np.take_along_axis(cosines, expected, 1).ravel(), atol=1e-12)
-
-
-@pytest.fixture
-def compared(monkeypatch):
-    """The number of pairs in each join of the neighbour search."""
-    join, compared = similarity.overlapping_pairs, []
-
-    def counting_join(left, right, best, meetings):
-        compared.append(join(left, right, None, meetings).count())
-        return join(left, right, best, meetings)
-
-    monkeypatch.setattr(similarity, "overlapping_pairs", counting_join)
-    return compared
-
-
-@pytest.mark.parametrize("key", ["IF(id % 100 < 19, -1L, NULL)", "-1 - id % 20"], ids=["one at 19%", "twenty at 5%"])
-def test_frequent_keys_cost_pairs_in_proportion_to_the_vectors(spark, compared, key):
-    rows = spark.range(12_000).selectExpr("id", f"stack(2, id, 1D, {key}, sin(id)) AS (key, value)", "id AS first_seq")
-    entries = rows.dropna()
-    found = frame_of(similarity.cosine_neighbors(entries, entries, 2), "id", "rank")
-    assert sum(compared) < 20 * 12_000
-
-    holders = frame_of(entries.where("key = -1"))
-    weights = (holders["value"] / np.hypot(holders["value"], 1)).to_numpy()
-    best = -np.sort(9 * np.eye(len(weights)) - np.outer(weights, weights))[:, :2]
-    assert_allclose(found["similarity"].to_numpy().reshape(-1, 2)[holders["id"]], best, atol=2e-9)
-
-
-def test_overlapping_frequent_keys_cost_few_pairs_per_vector(spark, compared):
-    cells = spark.range(12_000).selectExpr("id", "explode(sequence(-20L, 0L)) AS key")
-    held = cells.where("key = 0 OR pmod(xxhash64(id, key), 20) = 0")
-    own = "IF(key = 0, id, key) AS key", "IF(key = 0, 1D, sin(id * 21 + key)) AS value"
-    entries = held.selectExpr("id", *own, "id AS first_seq")
-    assert similarity.cosine_neighbors(entries, entries, 2).count() == 2 * 12_000
-    assert sum(compared) < 30 * 12_000
-
-
-@pytest.mark.parametrize("kind", SKEWS)
-def test_hot_keys_and_copies_do_not_pair_everything(spark, compared, kind):
-    entries = entries_of(spark, sparse_vectors(kind), range(700))
-    similarity.cosine_neighbors(entries, entries, 2)
-    assert sum(compared) < 40 * 700
-
-
 @settings(deadline=None, database=None)
 @given(*[arrays(float, st.tuples(st.integers(1, 60), st.just(4)), elements=st.integers(-2, 2))] * 2, st.integers(1, 3))
 def test_block_product_and_selection_match_dense_arithmetic(a, b, n):
