@@ -14,14 +14,12 @@ from tastegrid.plans.staging import scratch_path, stage
 from tastegrid.queries import inputs
 from tastegrid.sources.tables import read_table
 
-RESUMED_SETTINGS = TrainingSettings(decay_every=5, epochs_per_merge=5)
-WARM_START_SETTINGS = TrainingSettings(epochs=5, epochs_per_merge=3)
-# At this rate, users with few items fit their shard's own copies within an epoch, so every epoch is merged.
-HOLDOUT_SETTINGS = TrainingSettings(
-    factors=32, epochs=12, triplets_per_user=60, rate=0.15, regularization=0.04, epochs_per_merge=1
-)
+RESUMED_SETTINGS = TrainingSettings(decay_every=5)
+WARM_START_SETTINGS = TrainingSettings(epochs=5)
+HOLDOUT_SETTINGS = TrainingSettings(factors=32, epochs=12, triplets_per_user=60, rate=0.15, regularization=0.04)
+# The trials run side by side, so a model is cut into blocks only if its size calls for that.
 SEARCH_GRID = [
-    replace(HOLDOUT_SETTINGS, epochs=9, epochs_per_merge=3, factors=width, rate=rate, regularization=regularization)
+    replace(HOLDOUT_SETTINGS, epochs=9, blocks=1, factors=width, rate=rate, regularization=regularization)
     for width, rate, regularization in product((8, 24), (0.1, 0.2), (0.01, 0.04))
 ]
 

@@ -52,3 +52,22 @@ def mean_auc(scores: np.ndarray, liked: np.ndarray, lacking: np.ndarray | None =
             wins = rivals.searchsorted(row[own], "left") + rivals.searchsorted(row[own], "right")
             aucs.append(wins.mean() / 2 / len(rivals))
     return float(np.mean(aucs))
+
+
+def sequential_bpr(liked: np.ndarray, settings) -> list[float]:
+    """Each epoch's mean loss when one model takes independently drawn triplets one at a time."""
+    random, rate, penalty = np.random.default_rng(0), settings.rate, settings.regularization
+    users, items = (0.01 * random.standard_normal((n, settings.factors)) for n in liked.shape)
+    biases, losses = np.zeros(liked.shape[1]), []
+    choices = [(np.flatnonzero(own), np.flatnonzero(~own)) for own in liked]
+    for chances in random.random((settings.epochs * settings.epoch_size(len(liked)), 3)):
+        user = int(chances[0] * len(liked))
+        i, j = (own[int(chance * len(own))] for own, chance in zip(choices[user], chances[1:]))
+        p, qi, qj = users[user].copy(), items[i].copy(), items[j].copy()
+        weight = 1 / (1 + np.exp(biases[i] - biases[j] + p @ (qi - qj)))
+        users[user] += rate * (weight * (qi - qj) - penalty * p)
+        for item, q, pull in ((i, qi, weight), (j, qj, -weight)):
+            items[item] += rate * (pull * p - penalty * q)
+            biases[item] += rate * (pull - penalty * biases[item])
+        losses.append(penalty * (p @ p + qi @ qi + qj @ qj + biases[i] ** 2 + biases[j] ** 2) - np.log(1 - weight))
+    return np.reshape(losses, (settings.epochs, -1)).mean(axis=1).tolist()

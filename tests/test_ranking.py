@@ -8,20 +8,22 @@ import pytest
 from numpy.testing import assert_allclose
 
 from tastegrid.jobs import ranking
-from tastegrid.operators import factors, retrieval, training
+from tastegrid.operators import descent, factors, retrieval, training
 from tastegrid.operators.factors import FactorModel
 from tastegrid.operators.feedback import PAIR_COLUMNS
 from tastegrid.operators.schedule import TrainingSettings
-from tastegrid.operators.shards import TrainingSet
+from tastegrid.operators.strata import Draws, TrainingSet
 from tastegrid.operators.unseen import sample_triplets
 from tastegrid.plans.staging import small_table
 from tastegrid.plans.tiles import map_tiles
+from tastegrid.queries import inputs
 from tastegrid.sources.store import Store
 from tastegrid.sources.tables import SCHEMAS
-from tests.brute_force import mean_auc
+from tests.brute_force import mean_auc, sequential_bpr
 from tests.support import frame_of, rows_of, text_of, vectors_of
 
-QUICK = TrainingSettings(factors=7, epochs=6, triplets=20_000, rate=0.05, epochs_per_merge=2)
+IN_BLOCKS = TrainingSettings(blocks=4, task_triplets=1, fewest_block_items=25)
+QUICK = replace(IN_BLOCKS, factors=7, epochs=6, triplets=20_000, rate=0.05, epochs_per_sweep=2)
 
 
 def pairs_of(spark, liked):
@@ -90,14 +92,11 @@ def test_rate_decays_in_steps_and_settings_are_checked():
         TrainingSettings(epochs=0)
 
 
-def assert_uniform_triplets(user, positive, negative, liked, lacking):
-    drawn = liked.any(axis=1) & lacking.any(axis=1)
-    for item, choices in ((positive, liked), (negative, lacking)):
-        counts = np.zeros(liked.shape)
-        np.add.at(counts, (user, item), 1)
-        shares = choices * drawn[:, None] / np.maximum(choices.sum(axis=1, keepdims=True), 1)
-        expected = len(user) / drawn.sum() * shares
-        assert (abs(counts - expected) <= 5 * np.sqrt(expected)).all()
+def assert_uniform(user, item, choices):
+    counts = np.zeros(choices.shape)
+    np.add.at(counts, (user, item), 1)
+    expected = len(user) / choices.any(axis=1).sum() * choices / np.maximum(choices.sum(axis=1, keepdims=True), 1)
+    assert (abs(counts - expected) <= 5 * np.sqrt(expected)).all()
 
 
 @pytest.fixture
@@ -110,23 +109,43 @@ def uneven():
 
 def test_sampled_triplets_are_uniform_and_repeatable(spark, tight_spark, uneven):
     drawn = frame_of(sample_triplets(pairs_of(spark, uneven), 30_000))
-    assert_uniform_triplets(drawn["user_id"], drawn["pos_item"], drawn["neg_item"], uneven, ~uneven)
+    assert_uniform(drawn["user_id"], drawn["pos_item"], uneven & ~uneven.all(axis=1, keepdims=True))
+    assert_uniform(drawn["user_id"], drawn["neg_item"], ~uneven)
     assert drawn.equals(frame_of(sample_triplets(pairs_of(tight_spark, uneven).repartition(5), 30_000)))
 
 
-@pytest.mark.parametrize("most_held_items", [100, 30])
-def test_training_draws_every_positive_and_every_lacked_item_uniformly(tight_spark, uneven, most_held_items):
-    settings = replace(QUICK, most_held_items=most_held_items)
-    data = TrainingSet.prepare(pairs_of(tight_spark, uneven), settings)
-    draws = data.draws(settings, range(1, 4))
-
-    def listed(packs, drawn):
-        return ({"user": user, "pos": pair[0], "neg": pair[1]} for user, pair in draws.of_shard(packs, drawn))
-
-    drawn = frame_of(map_tiles(data.sources(draws), data.n_shards, listed, "user long, pos long, neg long"))
-    assert len(drawn) == 3 * QUICK.triplets
-    assert_uniform_triplets(drawn["user"], drawn["pos"], drawn["neg"], uneven, ~uneven)
-    assert len(drawn.drop_duplicates(["user", "pos"])) + len(drawn.drop_duplicates(["user", "neg"])) == uneven[:5].size
+@pytest.mark.parametrize("blocks", [1, 4])
+def test_training_draws_uniformly_from_all_positives_and_from_the_lacked_items_of_their_block(spark, uneven, blocks):
+    liked, settings = uneven[: 6 if blocks == 1 else 4], replace(QUICK, blocks=blocks, sweep_travel=1e9)
+    data = TrainingSet.prepare(pairs_of(spark, liked), settings, spark.range(100).toDF("item_id"))
+    sweep = data.plan(settings, 0)
+    draws, items = sweep.draws, data.deal(data.ids, sweep).where("side = 'item'")
+
+    def listed(items, visits):
+        items = items.sort_by("home")
+        for visit, pair, epoch in draws.of_block(items, visits):
+            positive, negative = items["id"].to_numpy()[pair]
+            yield {"user": visits["user_id"].to_numpy()[visit], "pos": positive, "neg": negative, "epoch": epoch}
+
+    drawn = frame_of(map_tiles([items, sweep.scheduled()], blocks, listed, "user long, pos long, neg long, epoch long"))
+    assert drawn["epoch"].value_counts().to_dict() == {0: QUICK.triplets, 1: QUICK.triplets}
+    assert_uniform(drawn["user"], drawn["pos"], liked & ~liked.all(axis=1, keepdims=True))
+    assert not liked[drawn["user"], drawn["neg"]].any()
+    for visit in sweep.visits.df.collect():
+        negatives = drawn[(drawn["user"] == visit.user_id) & drawn["pos"].isin(visit.items)]["neg"].value_counts()
+        assert (abs(negatives - negatives.mean()) <= 5 * np.sqrt(negatives.mean())).all()
+    # A user with positives in every block meets all that they lack, the hot items included.
+    assert (data.hot is not None) == (blocks > 1)
+    for user in range(5) if blocks == 1 else [3]:
+        assert drawn[drawn["user"] == user]["neg"].nunique() == np.sum(~liked[user])
+
+
+def test_over_the_sweeps_any_two_items_share_a_block_equally_often(spark, planted):
+    data = TrainingSet.prepare(pairs_of(spark, planted[0]), QUICK)
+    homes = [data.home(Draws(range(epoch, epoch + 1), 1, QUICK.seed)) for epoch in range(400)]
+    blocks = np.array(data.items.selectExpr(f"array({', '.join(homes)})").collect())
+    together = (blocks == blocks.transpose(1, 0, 2)).sum(axis=2)[np.triu_indices(100, 1)]
+    assert (abs(together - 400 / data.n_blocks) < 5 * np.sqrt(400 / data.n_blocks)).all()
 
 
 @pytest.fixture
@@ -139,9 +158,9 @@ def planted():
 
 def test_training_finds_planted_tastes(either_spark, planted):
     shown, liked = planted
-    # One user has every item and one nearly so. Neither is held by a shard.
+    # One user has every item and one nearly so.
     shown[0], shown[1, :90], liked[:2] = True, True, True
-    trained = training.train_bpr(pairs_of(either_spark, shown), replace(QUICK, epochs=8, most_held_items=50))
+    trained = training.train_bpr(pairs_of(either_spark, shown), replace(QUICK, epochs=8))
     assert mean_auc(scores_of(trained.model), liked & ~shown, ~liked) > 0.9
     assert trained.history[-1].avg_loss < 0.7 * trained.history[0].avg_loss
     assert {epoch.n_triplets for epoch in trained.history} == {20_000}
@@ -157,30 +176,76 @@ def test_a_model_can_be_served_and_evaluated_straight_from_training(spark, uneve
     assert best.tolist() == np.where(uneven, -np.inf, scores)[:5].argmax(axis=1).tolist()
 
 
-def test_a_shard_gets_only_the_rows_that_it_draws(tight_spark):
+def test_no_two_tasks_of_a_stratum_share_a_row_and_none_gets_many(spark):
     liked = np.repeat(np.eye(200, dtype=bool), 3, axis=1)
     liked[0, :550] = True
-    settings = replace(QUICK, epochs=1, triplets=400, triplets_per_user=0, shard_size=40, most_held_items=40)
-    data = TrainingSet.prepare(pairs_of(tight_spark, liked), settings)
-    draws = data.draws(settings, range(1, 2))
-    rows = data.deal_model(training.begin_training(data, settings).rows, draws, data.sources(draws))
-    for table in (data.packs.selectExpr("tile", "explode(places)"), rows):
-        assert max(row["count"] for row in table.groupBy("tile").count().collect()) < 120
-    assert rows.where("side = 'item'").count() <= 2 * 400
-
-
-@pytest.mark.parametrize("triplets", [200, 2000], ids=["rows asked for", "all rows sent"])
-def test_sizing_settings_do_not_change_the_model(spark, tight_spark, planted, triplets):
-    settings = replace(QUICK, epochs=3, triplets=triplets, triplets_per_user=0)
-    usual, tight = (training.train_bpr(pairs_of(session, planted[0]), settings) for session in (spark, tight_spark))
+    settings = replace(QUICK, block_size=40)
+    data = TrainingSet.prepare(pairs_of(spark, liked), settings)
+    sweep = data.plan(settings, 0)
+    rows, visits = frame_of(data.deal(data.ids, sweep)), frame_of(sweep.scheduled(), "user_id", "stratum")
+    assert len(rows) == len(rows.drop_duplicates(["side", "id"])) == 800
+    assert not visits.duplicated(["user_id", "stratum"]).any()
+    assert max(rows["tile"].value_counts().max(), visits.explode("items").value_counts(["tile", "stratum"]).max()) < 120
+
+    tiles = rows.set_index(["side", "id"])["tile"]
+    assert all(set(tiles["item"][visit["items"]]) == {visit["tile"]} for _, visit in visits.iterrows())
+    arrivals = visits.groupby("user_id")["next_tile"].shift().fillna(visits["user_id"].map(tiles["user"]))
+    assert (arrivals == visits["tile"]).all()
+
+
+def test_one_block_follows_descent_one_triplet_at_a_time(spark, planted):
+    settings = replace(QUICK, epochs=5, blocks=1, epochs_per_sweep=5)
+    losses = [epoch.avg_loss for epoch in training.train_bpr(pairs_of(spark, planted[0]), settings).history]
+    assert losses[-1] < 0.5 * losses[0]
+    assert_allclose(losses, sequential_bpr(planted[0], settings), rtol=0.1)
+
+
+def test_in_blocks_every_epoch_stays_within_a_tenth_of_the_loss_in_one(spark, sample):
+    positives = inputs.positives(spark, sample.folder)
+    runs = [training.train_bpr(positives, replace(IN_BLOCKS, blocks=blocks)).history for blocks in (6, 1)]
+    assert_allclose(*runs, rtol=0.1)
+
+
+def test_both_ways_of_taking_a_step_agree(monkeypatch):
+    random, found = np.random.default_rng(0), []
+    start = random.normal(size=(9, 4)).astype("f"), random.normal(size=(7, 4)).astype("f"), random.normal(size=7)
+    triplets = random.integers(9, size=500), random.integers(7, size=(2, 500))
+    for most_cells in (0, 63):
+        monkeypatch.setattr(descent, "MOST_CELLS", most_cells)
+        model = descent.BlockModel(*map(np.copy, start), rate=0.05, regularization=0.1)
+        found.append(np.r_[model.descend(*triplets), model.users.ravel(), model.items.ravel(), model.biases])
+    assert_allclose(*found, atol=1e-5)
+
+
+def test_sizing_settings_and_checkpoints_do_not_change_the_model(spark, tight_spark, planted, monkeypatch):
+    settings = replace(QUICK, epochs=3, triplets=150, triplets_per_user=0, epochs_per_sweep=3)
+    usual = training.train_bpr(pairs_of(spark, planted[0]), settings)
+    monkeypatch.setattr(training, "STRATA_PER_CHECKPOINT", 2)
+    tight = training.train_bpr(pairs_of(tight_spark, planted[0]), settings)
     assert_allclose(scores_of(tight.model), scores_of(usual.model), atol=1e-9)
+    assert {epoch.n_triplets for epoch in tight.history} == {150}
 
 
-def test_an_item_that_every_shard_pulls_does_not_overshoot(spark):
+def test_teams_that_all_pull_one_item_do_not_overshoot(spark):
     liked = np.tile([True, False], (300, 1))
     liked[0] = False, True
-    few, many = (training.train_bpr(pairs_of(spark, liked), replace(QUICK, shards=n)).model for n in (1, 100))
-    assert np.median(np.diff(scores_of(many))) == pytest.approx(np.median(np.diff(scores_of(few))), rel=0.2)
+    # Even a team of 3 users draws 2,000 triplets in an epoch; one of the default size would draw millions.
+    settings = replace(QUICK, triplets=200_000, epochs=4)
+    one, teams = (training.train_bpr(pairs_of(spark, liked), replace(settings, block_size=n)).model for n in (999, 3))
+    assert np.median(np.diff(scores_of(teams))) == pytest.approx(np.median(np.diff(scores_of(one))), rel=0.2)
+
+
+def test_a_hot_item_burdens_all_blocks_alike_and_is_learned_as_in_one(spark):
+    liked = np.tile(np.eye(100, dtype=bool), (6, 1))
+    liked |= np.roll(liked, 1, axis=1)
+    liked[:, 0] = True
+    settings = replace(QUICK, epochs=4)
+    data = TrainingSet.prepare(pairs_of(spark, liked), settings)
+    loads = frame_of(data.plan(settings, 0).visits.df.selectExpr("tile", "upto - done AS n")).groupby("tile")["n"].sum()
+    assert data.hot.rows == 1 and loads.max() < 1.3 * loads.mean()
+    runs = training.fit(data, settings), training.train_bpr(pairs_of(spark, liked), replace(settings, blocks=1))
+    leads = [np.median(scores[:, :1] - scores[:, 1:]) for scores in (scores_of(run.model) for run in runs)]
+    assert leads[0] == pytest.approx(leads[1], rel=0.1)
 
 
 def test_a_resumed_run_equals_an_unbroken_one(spark, tight_spark, tmp_path, planted, monkeypatch):
