@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.vectors import is_finite, vector_sum
-from tastegrid.plans.joins import fits_broadcast, hot_keys, lookup, lookup_each
-from tastegrid.plans.staging import Staged, checkpoint, stage
+from tastegrid.plans.buckets import Bucketed
+from tastegrid.plans.joins import fits_broadcast, lookup, lookup_each
+from tastegrid.plans.staging import Staged, checkpoint, stage, stage_all
 from tastegrid.sources.tables import SCHEMAS, require_columns
 
 
@@ -33,14 +34,14 @@ class SparseMatrix:
     @classmethod
     def of(cls, df: DataFrame, row: str, column: str, value: str) -> SparseMatrix:
         entries = checkpoint(df.selectExpr(f"{row} AS i", f"{column} AS j", f"double({value}) AS value"))
-        return cls(entries, _indices(entries, "i"), _indices(entries, "j"))
+        return cls(entries, *stage_all(_indices(entries, "i"), _indices(entries, "j")))
 
     @classmethod
     def symmetric(cls, upper: DataFrame) -> SparseMatrix:
         """Mirror the cells of :func:`upper_cells`."""
         both = "slice(array(struct(i, j), named_struct('i', j, 'j', i)), 1, IF(i = j, 1, 2))"
         entries = checkpoint(upper.selectExpr(f"inline({both})", "weight AS value"))
-        indices = _indices(entries, "i")
+        indices = stage(_indices(entries, "i"))
         return cls(entries, indices, indices)
 
     @cached_property
@@ -54,15 +55,16 @@ class SparseMatrix:
     def times(self, vectors: DataFrame, width: int) -> DataFrame:
         """The matrix times ``width`` vectors: one join, and one sum that combines map-side.
 
-        A hub's row is summed piecewise, and its column is salted once the vectors are too large to broadcast.
+        The entries never move. Vectors too large to broadcast go to a copy of the entries that is bucketed by
+        column when first needed. A hub's column is split over buckets, and its row is summed piecewise.
         """
         block = vector_block(vectors.selectExpr("idx AS j", "vec"), self.column_ids.rows, width)
-        terms = lookup(self.entries, block, "j", hot=None if fits_broadcast(block) else self._hubs)
+        terms = lookup(self.entries, block, "j") if fits_broadcast(block) else self._by_column.lookup(block.df)
         return terms.groupBy(F.expr("i AS idx")).agg(vector_sum("vec", width, "value").alias("vec"))
 
     @cached_property
-    def _hubs(self) -> DataFrame:
-        return checkpoint(hot_keys(self.entries, "j"))
+    def _by_column(self) -> Bucketed:
+        return Bucketed.store(self.entries, "j", self.column_ids.rows)
 
 
 def upper_cells(contributions: DataFrame) -> DataFrame:
@@ -120,5 +122,5 @@ def deflate_by(matrix: SparseMatrix, vector: DataFrame) -> tuple[DataFrame, floa
     return deflate(matrix.upper_half(), quotient, unit), quotient, unit.df
 
 
-def _indices(entries: DataFrame, column: str) -> Staged:
-    return stage(entries.selectExpr(f"{column} AS idx").distinct())
+def _indices(entries: DataFrame, column: str) -> DataFrame:
+    return entries.selectExpr(f"{column} AS idx").distinct()

@@ -42,15 +42,19 @@ def lookup(facts: DataFrame, table: Staged, key: str, how: str = "inner", hot: D
     """
     if fits_broadcast(table):
         return facts.join(F.broadcast(table.df), key, how)
-    salts = F.broadcast(hot_keys(facts, key) if hot is None else hot)
+    hot = hot_keys(facts, key) if hot is None else hot
+    salted = spread_over_salts(facts, key, hot).join(copied_to_salts(table.df, key, hot), [key, "_salt"], how)
+    return salted.drop("_salt")
 
-    def salted(df: DataFrame, salt: str) -> DataFrame:
-        return df.join(salts, F.expr(f"{key} <=> _hot_key"), "left").selectExpr(*df.columns, f"{salt} AS _salt")
 
-    # The partition is part of the hash so that exact copies of a row are spread too.
-    left = salted(facts, "nvl2(_salts, pmod(xxhash64(spark_partition_id(), *), _salts), 0)")
-    right = salted(table.df, "explode(sequence(0L, nvl(_salts, 1) - 1))")
-    return left.join(right, [key, "_salt"], how).drop("_salt")
+def spread_over_salts(facts: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Give each row one ``_salt`` of its key. The partition is hashed in, so that exact copies are spread too."""
+    return _salted(facts, key, hot, "nvl2(_salts, pmod(xxhash64(spark_partition_id(), *), _salts), 0)")
+
+
+def copied_to_salts(table: DataFrame, key: str, hot: DataFrame) -> DataFrame:
+    """Copy each row to every ``_salt`` of its key."""
+    return _salted(table, key, hot, "explode(sequence(0L, nvl(_salts, 1) - 1))")
 
 
 def lookup_each(facts: DataFrame, tables: Sequence[Staged], how: str = "inner") -> DataFrame:
@@ -67,3 +71,8 @@ def restrict(df: DataFrame, selection: Selection, key: str) -> DataFrame:
     if isinstance(selection, DataFrame):
         return lookup(df, stage(selection.select(key).distinct()), key, "left_semi")
     return df if selection is None else df.where(selection)
+
+
+def _salted(df: DataFrame, key: str, hot: DataFrame, salt: str) -> DataFrame:
+    with_salts = df.join(F.broadcast(hot), F.expr(f"{key} <=> _hot_key"), "left")
+    return with_salts.selectExpr(*df.columns, f"{salt} AS _salt")
