@@ -54,11 +54,16 @@ def user_means(ratings: DataFrame) -> DataFrame:
 
 
 def utility_matrix(log: DataFrame) -> Staged:
-    """``(user_id, item_id, rating, user_mean, centered, first_seq)`` for every current rating.
+    """``(user_id, item_id, rating, user_mean, centered, first_seq)`` for every current rating."""
+    return centered_ratings(latest_ratings(log))
+
+
+def centered_ratings(latest: DataFrame) -> Staged:
+    """The :func:`utility_matrix` of :func:`latest_ratings`.
 
     Means are aggregated and joined back; a window would put all of a busy account's ratings in one task.
     """
-    ratings = stage(latest_ratings(log).drop("last_seq"))
+    ratings = stage(latest.drop("last_seq"))
     means = stage(user_means(ratings.df).drop("n_items"))
     matrix = lookup(ratings.df, means, "user_id").selectExpr(
         "user_id", "item_id", "rating", "user_mean", "rating - user_mean AS centered", "first_seq"

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tastegrid.jobs import collaborative
 from tastegrid.operators import evaluation, feedback, neighborhood
-from tastegrid.plans.concurrency import together
 from tastegrid.plans.staging import scratch_path
 from tastegrid.queries import inputs
 from tastegrid.sources.store import publish_tables
@@ -55,12 +54,9 @@ def recommend_item_based(spark: SparkSession, folder: str) -> DataFrame:
 def recommendation_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """What changes in the item-based lists that were published at the cut-off, once all ratings are in."""
     log, output = inputs.rating_log(spark, folder), scratch_path(spark, "refreshed")
-    _, new_lists = together(
-        spark,
-        lambda: collaborative.publish_item_based(log.where(f"rated_at < '{inputs.CUTOFF}'"), output),
-        lambda: neighborhood.recommend_item_based(log),
-    )
-    return collaborative.refresh_lists(new_lists, output).read("changes")
+    is_early = f"(rated_at < '{inputs.CUTOFF}') IS TRUE"
+    collaborative.refresh_item_based(log.where(is_early), 0, output)
+    return collaborative.refresh_item_based(log.where(f"NOT {is_early}"), 1, output).read("changes")
 
 
 def recommend_with_fallback(spark: SparkSession, folder: str) -> DataFrame:
