@@ -9,18 +9,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.operators.feedback import (
-    HAS_IDS,
-    item_user_counts,
-    latest_ratings,
-    merge_ratings,
-    popularity_scores,
-    user_means,
-)
+from tastegrid.functions.exact_sums import in_units, share_of_mean
+from tastegrid.operators.feedback import HAS_IDS, item_user_counts, popularity_scores, valid_ratings
 from tastegrid.plans.ranking import top_n
 from tastegrid.plans.staging import checkpoint
 from tastegrid.sources.formats import parse_ratings
-from tastegrid.sources.incremental import BUCKETS, AppendTable, KeyedTable, highest_wins
+from tastegrid.sources.incremental import BUCKETS, AppendTable, KeyedTable, highest_wins, summed
 from tastegrid.sources.store import Store
 from tastegrid.streaming.runner import StreamJob, first_sightings
 
@@ -50,19 +44,52 @@ class RatingIngest(StreamJob):
 class UserMeans(StreamJob):
     """From a rating log to ``(user_id, n_items, user_mean)``.
 
-    The users that a batch touches are averaged afresh from their stored ratings. Running sums would have to
-    subtract revised ratings, and would drift.
+    A revision takes the pair's old rating out of its user's exact sum and puts the new one in, so a batch never
+    reads a user's other ratings. Spark's state remembers each pair's first and current rating. Only for a pair that
+    is revised yet again does the old rating come from ``revisions``, a table of just the revised pairs.
     """
 
     def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS) -> None:
         super().__init__(spark, output)
-        self.ratings = KeyedTable(spark, f"{output}/ratings", merge_ratings, "user_id", buckets)
+        self._add_up = summed("n", "units")
+        self.sums = KeyedTable(spark, f"{output}/sums", self._add_up, "user_id", buckets)
         self.means = KeyedTable(spark, f"{output}/means", highest_wins("batch", "user_id"), "user_id", buckets)
+        self.revisions = KeyedTable(spark, f"{output}/revisions", highest_wins("seq", "pair"), "pair", buckets)
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """The pairs whose current rating came in this batch, with their ``original`` one if that came earlier."""
+        rows = valid_ratings(stream).selectExpr("*", "now() AS batch_time")
+        pairs = rows.groupBy("user_id", "item_id").agg(
+            F.expr("max(struct(seq, rating, -unix_micros(batch_time) AS earliness)) AS current"),
+            F.expr("max(struct(-unix_micros(batch_time) AS earliness, seq, rating)) AS first"),
+            F.expr("-unix_micros(max(batch_time)) AS earliness"),
+        )
+        return pairs.where("current.earliness = earliness").selectExpr(
+            "struct(user_id, item_id) AS pair",
+            "current.seq",
+            "current.rating",
+            "IF(first.earliness > earliness, first.rating, NULL) AS original",
+        )
 
     def absorb(self, rows: DataFrame, batch: int) -> None:
-        self.ratings.upsert(latest_ratings(rows), batch)
-        touched = self.ratings.read(matching=rows)
-        self.means.upsert(user_means(touched).selectExpr("*", f"{batch}L AS batch"), batch)
+        # Even a repeated batch has to be computed, or Spark's state would not advance.
+        rows = checkpoint(rows)
+        revised = rows.where("original IS NOT NULL")
+        replaced = revised.selectExpr("pair", "original AS rating")
+        if not self.revisions.is_empty():
+            earlier = revised.select("pair", "original").join(self.revisions.read(matching=revised), "pair", "left")
+            replaced = earlier.selectExpr("pair", "nvl(rating, original) AS rating")
+        terms = rows.selectExpr("pair.user_id", "1L AS n", "rating").union(
+            replaced.selectExpr("pair.user_id", "-1L", "-rating")
+        )
+        self.sums.upsert(self._add_up(in_units(terms, "rating")), batch)
+
+        sums = self.sums.read(matching=rows.select("pair.user_id"))
+        counted = sums.selectExpr("*", "sum(n) OVER (PARTITION BY user_id) AS n_items").groupBy("user_id", "n_items")
+        means = counted.agg(F.expr(f"sum({share_of_mean('n_items')}) AS user_mean"))
+        self.means.upsert(means.selectExpr("*", f"{batch}L AS batch"), batch)
+        # The revisions come last: until they are stored, a repeated batch still finds the old ratings.
+        self.revisions.upsert(revised.drop("original"), batch)
 
     def read(self) -> DataFrame:
         return self.means.read().drop("batch")
@@ -84,7 +111,7 @@ class Popularity(StreamJob):
         if self.scores.has_batch(batch):
             return
         if self.scores.latest():
-            counts = _add_counts(counts.union(self.read().drop("score")))
+            counts = summed("n_users")(counts.union(self.read().drop("score")))
         with self.scores.publish(batch=batch) as version:
             version.write("scores", popularity_scores(counts).df)
         self.scores.prune()
@@ -99,7 +126,7 @@ class WeeklyTopItems(StreamJob):
     def __init__(self, spark: SparkSession, output: str, n: int = 5, buckets: int = BUCKETS) -> None:
         super().__init__(spark, output)
         self.n = n
-        self.counts = KeyedTable(spark, f"{output}/counts", _add_counts, "week", buckets)
+        self.counts = KeyedTable(spark, f"{output}/counts", summed("n_users"), "week", buckets)
         self.lists = KeyedTable(spark, f"{output}/lists", highest_wins("batch", "week", "rank"), "week", buckets=1)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -116,7 +143,3 @@ class WeeklyTopItems(StreamJob):
 
     def read(self) -> DataFrame:
         return self.lists.read().drop("batch")
-
-
-def _add_counts(counts: DataFrame) -> DataFrame:
-    return counts.groupBy(counts.drop("n_users").columns).agg(F.expr("sum(n_users) AS n_users"))
