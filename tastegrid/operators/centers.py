@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tastegrid.functions.arrays import columns, distances, from_matrix, lengths, to_matrix
+from tastegrid.functions.center_index import CenterIndex
 from tastegrid.functions.vectors import vector_sum
 from tastegrid.plans.folding import fold
 from tastegrid.plans.staging import small_table
@@ -98,14 +99,16 @@ def traverse(points: pa.Table, k: int) -> Centers:
 
 
 def assign_clusters(points: DataFrame, centers: Centers) -> DataFrame:
-    """Add the nearest centre's ``cluster_id`` and ``distance`` to batch or streaming points, without a shuffle."""
-    vectors = centers.vectors
+    """Add the nearest centre's ``cluster_id`` and ``distance`` to batch or streaming points, without a shuffle.
+
+    Many centres are indexed, so that a point is compared with a small share of them.
+    """
+    index = CenterIndex(centers.vectors)
 
     @F.arrow_udf("cluster_id int, distance double")
     def nearest(vec: pa.Array) -> pa.Array:
-        apart = distances(vectors, to_matrix(vec, vectors.shape[1]))
-        fields = [apart.argmin(axis=0).astype(np.int32), apart.min(axis=0)]
-        return pa.StructArray.from_arrays(fields, ["cluster_id", "distance"])
+        labels, apart = index.nearest(to_matrix(vec, index.centers.shape[1]))
+        return pa.StructArray.from_arrays([labels.astype(np.int32), apart], ["cluster_id", "distance"])
 
     return points.withColumn("_nearest", nearest("vec")).selectExpr(*points.columns, "_nearest.*")
 
@@ -127,7 +130,7 @@ def refine_centers(points: DataFrame, centers: Centers, iterations: int) -> Cent
     for _ in range(iterations if len(centers) else 0):
         moved = centers.vectors.copy()
         partial_sums = points.select("vec").mapInArrow(
-            partial(_member_sums, centers=centers.vectors), "cluster_id long, n long, total array<double>"
+            partial(_member_sums, index=CenterIndex(centers.vectors)), "cluster_id long, n long, total array<double>"
         )
         sums = partial_sums.groupBy("cluster_id").agg(F.sum("n"), vector_sum("total", moved.shape[1]))
         for cluster_id, members, total in sums.collect():
@@ -170,11 +173,12 @@ def _rivals(points: pa.Table, centers: np.ndarray) -> pa.Table:
     return points.take(np.union1d(nearest.argmax(axis=1), runners_up))
 
 
-def _member_sums(batches: Iterator[pa.RecordBatch], centers: np.ndarray) -> Iterator[pa.RecordBatch]:
+def _member_sums(batches: Iterator[pa.RecordBatch], index: CenterIndex) -> Iterator[pa.RecordBatch]:
+    centers = index.centers
     counts, totals = np.zeros(len(centers), np.int64), np.zeros(centers.shape)
     for batch in batches:
         vectors = to_matrix(batch["vec"], centers.shape[1])
-        labels = distances(centers, vectors).argmin(axis=0)
+        labels, _ = index.nearest(vectors)
         counts += np.bincount(labels, minlength=len(centers))
         totals += np.column_stack([np.bincount(labels, column, len(centers)) for column in vectors.T])
     used = np.flatnonzero(counts)
