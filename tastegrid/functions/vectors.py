@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
@@ -60,6 +62,11 @@ def comparable(score: str) -> Column:
     return F.expr(f"rint({score} * 1e9)")
 
 
+def array_sql(values: Iterable[float]) -> str:
+    """SQL for a constant vector."""
+    return f"CAST(array({', '.join(f'{float(value)!r}D' for value in values)}) AS array<double>)"
+
+
 def times_matrix(vec: str, matrix: np.ndarray, origin: np.ndarray | float = 0.0) -> Column:
     """``(vec - origin) @ matrix`` for a small matrix. Equal vectors get bit-equal results."""
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tastegrid.jobs.ingest import write_points
 from tastegrid.operators.centers import assign_clusters, farthest_first_centers
-from tastegrid.operators.diameters import cluster_report
+from tastegrid.operators.diameters import cluster_report, group_diameters
+from tastegrid.operators.matrices import usual_length
 from tastegrid.sources.formats import read_points
 from tastegrid.sources.store import Store, Version, publish_tables
 
@@ -38,3 +39,14 @@ def label_points(points: DataFrame, k: int, output: str) -> Version:
     center_ids = F.broadcast(table.selectExpr("cluster_id", "id AS center_id"))
     labels = assign_clusters(points, centers).join(center_ids, "cluster_id")
     return publish_tables(output, centers=table, labels=labels.selectExpr("id", "cluster_id", "center_id", "distance"))
+
+
+def evaluate_grouping(
+    table: DataFrame, group: str, output: str, dim: int | None = None, vec_column: str = "vec"
+) -> Version:
+    """Publish the exact ``diameters`` of a grouping that was made elsewhere, and their average.
+
+    Only vectors of ``dim`` finite values count; by default that is the most common length.
+    """
+    dim = dim or usual_length(table, vec_column)
+    return publish_tables(output, diameters=group_diameters(table, group, dim, vec_column))

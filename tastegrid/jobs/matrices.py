@@ -6,7 +6,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.operators.decomposition import Projection, Summary, Svd, approximation_errors, energy_retained, svd
+from tastegrid.operators.components import leading_components, svd
+from tastegrid.operators.decomposition import Projection, Summary, Svd, approximation_errors, energy_retained
 from tastegrid.operators.matrices import gram_matrix
 from tastegrid.operators.pairwise import compare_projections, distance_correlation, match_ids, row_gram_matrix
 from tastegrid.operators.sparse import SparseMatrix, deflate_by
@@ -56,6 +57,19 @@ def publish_projection(rows: DataFrame, projection: Projection, output: str) ->
     return publish_tables(output, projected=projection.apply(rows), projection=projection.table(rows.sparkSession))
 
 
+def reduce_matrix(matrix: DataFrame, k: int, output: str) -> Version:
+    """Reduce a matrix of any width, as ``(id, vec)`` rows or ``(id, dim, value)`` cells, to ``k`` principal components.
+
+    Publishes the ``reduced`` rows, the ``spectrum``, and in ``columns`` the means and directions, with which
+    ``Components.load`` can project new rows.
+    """
+    components = leading_components(matrix, k)
+    with Store(matrix.sparkSession, output).publish() as version:
+        components.save(version)
+        version.write("reduced", components.project(matrix))
+    return version
+
+
 def compress_vectors(rows: DataFrame, output: str, energy: float = 0.9) -> Version:
     """Publish ``coordinates`` at the smallest rank that keeps ``energy``, their ``basis``, and the ``errors``."""
     decomposition = svd(rows)

@@ -49,11 +49,13 @@ class Projection:
 class Svd:
     """Falling singular ``values`` and the right singular vectors as the columns of ``right``.
 
-    Each vector is signed so that its entry of largest magnitude is positive, the first on ties.
+    Each vector is signed so that its entry of largest magnitude is positive, the first on ties. If not all
+    values are here, ``rest`` is the sum of the others' squares.
     """
 
     values: np.ndarray
     right: np.ndarray
+    rest: float = 0.0
 
     @classmethod
     def of(cls, factor: np.ndarray) -> Svd:
@@ -74,7 +76,7 @@ class Svd:
     def energy(self) -> np.ndarray:
         """For each rank from 1, its fraction of the summed squared singular values; 0 if that sum is 0."""
         kept = np.cumsum(self.values**2)
-        return kept / kept[-1] if kept.any() else kept
+        return kept / (kept[-1] + self.rest) if kept.any() else kept
 
     def rank_for(self, energy: float) -> int:
         """The smallest rank from 1 that keeps the given fraction of the energy."""
@@ -134,11 +136,6 @@ def triangular_factor(rows: DataFrame) -> np.ndarray:
     return np.pad(factor, ((0, factor.shape[1] - len(factor)), (0, 0)))
 
 
-def svd(rows: DataFrame) -> Svd:
-    """The singular values and right singular vectors of the uncentred matrix."""
-    return Summary.of(rows).svd()
-
-
 def low_rank_approximation(rows: DataFrame, decomposition: Svd, k: int) -> DataFrame:
     """The rows of the best approximation of rank ``k``. A ``k`` beyond the width acts as the width."""
     basis = decomposition.right[:, :k]
@@ -185,11 +182,6 @@ def center_columns(rows: DataFrame, dim: int) -> DataFrame:
     return rows.withColumn("vec", F.expr(f"array({shifted})"))
 
 
-def pca(rows: DataFrame, k: int) -> Projection:
-    """Fit the projection on the first ``k`` principal components."""
-    return Summary.of(rows).principal_components(k)
-
-
 def random_projection(dim: int, k: int, seed: int = 42) -> Projection:
     """A ``dim`` by ``k`` matrix of standard normal draws, a fresh one for each ``k``, without scaling."""
     return Projection(np.random.default_rng([seed, k]).standard_normal((dim, k)))

@@ -1,35 +1,32 @@
 """Cluster diameters without comparing all pairs of members.
 
 A few sweeps to the farthest member find a long pair. A longer one must have both ends far from any pivot,
-since its length is at most the sum of their distances from it, and one end beyond half that length. That
-leaves a thin outer shell to compare, in tiles, with a thicker one. Only the shells are ever shuffled.
+since its length is at most the sum of their distances from it. Only that outer shell is ever shuffled, and a tree
+of bounding balls (see ``ball_tree``) rules out most pairs within it, even if the shell is the whole cluster.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import columns, distances, from_matrix, lengths, row_slices, to_matrix
-from tastegrid.functions.vectors import vector_sum
+from tastegrid.functions.arrays import columns, distances, from_matrix, to_matrix
+from tastegrid.functions.balls import LEEWAY
+from tastegrid.functions.vectors import is_vector, vector_sum
+from tastegrid.operators.ball_tree import Frontier
 from tastegrid.operators.centers import Centers, farthest_first_centers
-from tastegrid.plans.limits import block_vectors, pieces
-from tastegrid.plans.staging import checkpoint, small_table
-from tastegrid.plans.tiles import block_of, for_each_block, map_tiles
+from tastegrid.plans.joins import lookup
+from tastegrid.plans.staging import small_table, stage
 
 DIAMETER_SCHEMA = (
     "k int, cluster_id int, n_points long, radius double, diameter double, point_a long, point_b long"
 )
 
-# Bounds are widened by this factor, so that rounding never rules out a member.
-LEEWAY = 1 + 1e-12
-
 
 def cluster_diameters(points: DataFrame, centers: Centers, accuracy: float = 1.0) -> DataFrame:
     """``(cluster_id, n_points, radius, diameter, point_a, point_b)`` for every centre.
@@ -71,6 +68,22 @@ def diameter_by_k(points: DataFrame, centers: Centers, ks: Sequence[int]) -> Dat
     )
 
 
+def group_diameters(table: DataFrame, group: str, dim: int, vec_column: str = "vec") -> DataFrame:
+    """``n_points`` and the exact ``diameter`` for every value of the column ``group`` but null, without any centres.
+
+    The points are the vectors of exactly ``dim`` finite values. A group of fewer than two has the diameter 0. Every
+    row repeats the plain mean of all diameters as ``average_diameter``.
+    """
+    labelled = table.select(table[group].alias("label"), table[vec_column].cast("array<double>").alias("vec"))
+    labelled = labelled.where("label IS NOT NULL").withColumn("is_point", is_vector("vec", dim))
+    sizes = labelled.groupBy("label").agg(F.expr("count_if(is_point) AS n_points"))
+    labels = stage(sizes.selectExpr("*", "monotonically_increasing_id() AS group"))
+    points = lookup(labelled.where("is_point"), labels, "label").selectExpr("group", "xxhash64(vec) AS id", "vec")
+    found = labels.df.join(Frontier.of(points, dim).farthest_pairs(), "group", "left")
+    rows = stage(found.selectExpr("label", "n_points", "nvl(diameter, 0) AS diameter"), mean="nvl(avg(diameter), 0)")
+    return rows.df.withColumn("average_diameter", F.lit(rows.metrics["mean"])).withColumnRenamed("label", group)
+
+
 @dataclass
 class _Cluster:
     """What is known about one cluster. ``reach`` is the farthest member's distance from each of ``pivots``."""
@@ -143,7 +156,8 @@ def _diameters(clusterings: _Clusterings, accuracy: float) -> DataFrame:
     goals = {key: cluster.diameter / accuracy for key, cluster in clusters.items()}
     goals = {key: goal for key, goal in goals.items() if goal < 2 * LEEWAY * clusters[key].reach.min()}
     if goals:
-        for key, longest in _search_shells(_shells(clusterings, clusters, goals), clusters, goals):
+        shells = Frontier.of(_shells(clusterings, clusters, goals), clusterings.centers.shape[1])
+        for key, *longest in shells.farthest_pairs().collect():
             clusters[key].offer(*longest)
     rows = []
     for key, (k, cluster_id) in enumerate(clusterings.clusters()):
@@ -193,66 +207,11 @@ def _nominate(_: int, ids: np.ndarray, vectors: np.ndarray, apart: np.ndarray) -
 
 
 def _shells(clusterings: _Clusterings, clusters: dict[int, _Cluster], goals: dict[int, float]) -> DataFrame:
-    """The distinct members that could end a pair beyond the goal, and whether each pivot sees them as outer."""
+    """``(id, vec, group)`` of the members that could end a pair beyond their cluster's goal."""
 
     def in_shell(key: int, ids: np.ndarray, vectors: np.ndarray, apart: np.ndarray) -> dict:
         kept = (LEEWAY * (apart + clusters[key].reach[:, None]) >= goals[key]).all(axis=0)
-        outer = 2 * LEEWAY * apart[:, kept] >= goals[key]
-        return {"id": ids[kept], "vec": from_matrix(vectors[kept]), "outer0": outer[0], "outer1": outer[1]}
-
-    schema = "id long, vec array<double>, outer0 boolean, outer1 boolean"
-    members = clusterings.scan({key: clusters[key].pivots for key in goals}, in_shell, schema)
-    return checkpoint(members.groupBy("cluster", "vec", "outer0", "outer1").agg(F.expr("min(id) AS id")))
-
-
-def _search_shells(shells: DataFrame, clusters: dict[int, _Cluster], goals: dict[int, float]) -> list[Row]:
-    """Each cluster's longest pair beyond its goal, if any. The pivot with fewer outer members is used."""
-    spark = shells.sparkSession
-    sizes = shells.groupBy("cluster").agg(F.count("id"), F.count_if("outer0"), F.count_if("outer1"))
-    block, layouts, searches, tiles = block_vectors(spark), [], {}, 0
-    for key, n_shell, *n_outer in sizes.collect():
-        pivot = int(np.argmin(n_outer))
-        height, width = pieces(n_outer[pivot], block), pieces(n_shell, block)
-        layouts.append((key, pivot, tiles, height, width))
-        searches[key] = (clusters[key].pivots[pivot], goals[key])
-        tiles += height * width
-    if not layouts:
-        return []
-    grids = small_table(spark, layouts, "cluster long, pivot int, first_tile long, height long, width long")
-    placed = shells.join(F.broadcast(grids), "cluster")
-
-    tallest, widest = (max(layout[position] for layout in layouts) for position in (-2, -1))
-    outer = for_each_block(placed.where("IF(pivot = 0, outer0, outer1)"), "id", widest, "width")
-    inner = for_each_block(placed, "id", tallest, "height")
-    inputs = [
-        outer.selectExpr("cluster", "id", "vec", f"first_tile + {block_of('id', 'height')} * width + _block AS tile"),
-        inner.selectExpr("cluster", "id", "vec", f"first_tile + _block * width + {block_of('id', 'width')} AS tile"),
-    ]
-    kernel = partial(_longer_pairs, searches=searches)
-    pairs = map_tiles(inputs, tiles, kernel, "cluster long, length double, a long, b long")
-    return pairs.groupBy("cluster").agg(F.expr("max(struct(length, a, b))")).collect()
-
-
-def _longer_pairs(outer: pa.Table, shell: pa.Table, searches: Mapping) -> Iterator[dict]:
-    """Ever longer pairs of one tile, going inwards from the outermost points while the bound allows."""
-    if not (outer.num_rows and shell.num_rows):
-        return
-    key = outer["cluster"][0].as_py()
-    pivot, goal = searches[key]
-
-    def outermost_first(points: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        vectors = to_matrix(points["vec"]) - pivot
-        order = np.argsort(-lengths(vectors))
-        return columns(points, "id")[0][order], vectors[order], lengths(vectors)[order]
-
-    (ids, a, radii), (other_ids, b, other_radii) = outermost_first(outer), outermost_first(shell)
-    for rows in row_slices(len(a), len(b)):
-        useful = np.searchsorted(-other_radii, radii[rows.start] - goal, "right")
-        if not useful:
-            break
-        squares = radii[rows, None] ** 2 + other_radii[:useful] ** 2 - 2 * a[rows] @ b[:useful].T
-        row, column = np.unravel_index(squares.argmax(), squares.shape)
-        length = lengths(a[rows][row] - b[column])
-        if length > goal:
-            goal = length
-            yield {"cluster": [key], "length": [length], "a": [ids[rows][row]], "b": [other_ids[column]]}
+        return {"id": ids[kept], "vec": from_matrix(vectors[kept])}
+
+    members = clusterings.scan({key: clusters[key].pivots for key in goals}, in_shell, "id long, vec array<double>")
+    return members.withColumnRenamed("cluster", "group")

@@ -11,13 +11,14 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from typing import Protocol
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tastegrid.functions.draws import normal_vector
-from tastegrid.functions.vectors import dot, times_matrix
+from tastegrid.functions.vectors import array_sql, dot, times_matrix
 from tastegrid.operators.decomposition import RANK_TOLERANCE, triangular_factor
 from tastegrid.operators.sparse import SparseMatrix
 from tastegrid.plans.joins import lookup_each
@@ -35,6 +36,14 @@ BLOCKS_BEFORE_RESTART = 12
 NOISE = 1e-13
 
 
+class Multiplier(Protocol):
+    """A matrix, stored or implied, that can multiply a block of ``(idx, vec)`` vectors."""
+
+    column_ids: Staged
+
+    def times(self, vectors: DataFrame, width: int) -> DataFrame: ...
+
+
 @dataclass(frozen=True)
 class Eigenpairs:
     """Eigenvalues by falling magnitude, and unit eigenvectors as the positions of ``vectors (idx, vec)``.
@@ -51,7 +60,7 @@ class Eigenpairs:
     def entries(self) -> DataFrame:
         """``(component, idx, entry, eigenvalue)``, with components numbered from 1."""
         cells = self.vectors.df.selectExpr("idx", "posexplode(vec) AS (n, entry)")
-        return cells.selectExpr("n + 1 AS component", "idx", "entry", f"{_array_sql(self.values)}[n] AS eigenvalue")
+        return cells.selectExpr("n + 1 AS component", "idx", "entry", f"{array_sql(self.values)}[n] AS eigenvalue")
 
     def report(self) -> DataFrame:
         """``(component, eigenvalue, residual, converged, iterations)``."""
@@ -71,7 +80,7 @@ class TruncatedSvd:
 
     def coordinates(self) -> Staged:
         """``(idx, vec)``: each row along the right vectors. Lengths and angles are those of the approximation."""
-        return self.left.select("idx", f"zip_with(vec, {_array_sql(self.values)}, (x, s) -> x * s) AS vec")
+        return self.left.select("idx", f"zip_with(vec, {array_sql(self.values)}, (x, s) -> x * s) AS vec")
 
     def cells(self, df: DataFrame, row: str, column: str, name: str) -> DataFrame:
         """Add the low-rank approximation's value at each row and column; 0 outside the matrix."""
@@ -81,6 +90,11 @@ class TruncatedSvd:
         return ends.select(*df.columns, F.coalesce(dot("_left", "_right", len(self.values)), F.lit(0.0)).alias(name))
 
 
+def block_width(k: int) -> int:
+    """How many vectors are multiplied at once in the search for ``k``."""
+    return max(8, k + 3)
+
+
 def power_iteration(
     matrix: SparseMatrix, tolerance: float = TOLERANCE, max_iterations: int = MAX_ITERATIONS, seed: int = 42
 ) -> Eigenpairs:
@@ -89,24 +103,25 @@ def power_iteration(
 
 
 def leading_eigenpairs(
-    factors: Sequence[SparseMatrix],
+    factors: Sequence[Multiplier],
     k: int,
     tolerance: float = TOLERANCE,
     max_iterations: int = MAX_ITERATIONS,
     seed: int = 42,
+    floor: float = 0.0,
 ) -> Eigenpairs:
     """The ``k`` eigenpairs of largest magnitude of a symmetric product of matrices, which is never formed.
 
     A pair has converged when one more multiplication would move its unit vector by less than ``tolerance``,
-    sign aside.
+    sign aside, or when its residual is below the ``floor`` to which the products are precise.
     """
     if k < 1 or max_iterations < 1:
         raise ValueError("k and max_iterations must be at least 1")
-    indices = factors[-1].column_ids
+    indices = factors[-1].column_ids.select("idx")
     if not indices.rows:
         nothing = indices.select("idx", "CAST(array() AS array<double>) AS vec")
         return Eigenpairs(np.zeros(0), nothing, np.zeros(0), np.zeros(0, bool), 0)
-    block = width = min(max(8, k + 3), indices.rows)
+    block = width = min(block_width(k), indices.rows)
     basis = indices.df.withColumn("vec", normal_vector(block, 1.0, seed, "start", "idx"))
     projected = np.zeros((0, 0))
 
@@ -119,7 +134,7 @@ def leading_eigenpairs(
         extended = checkpoint(joined.selectExpr("idx", "vec || image AS vec"))
         step = _RitzStep.take(triangular_factor(extended), projected, width)
 
-        limits = np.maximum(tolerance * np.abs(step.values), NOISE * np.abs(step.values[0]))
+        limits = np.maximum(tolerance * np.abs(step.values), max(NOISE * np.abs(step.values[0]), floor))
         converged = (step.residuals <= limits)[:k]
         width = step.next_block.shape[1]
         if converged.all() or not width:
@@ -142,7 +157,7 @@ def truncated_svd(matrix: SparseMatrix, k: int, tolerance: float = 1e-5) -> Trun
     right = pairs.vectors.select("idx", f"slice(vec, 1, {len(values)}) AS vec")
     if not len(values):
         return TruncatedSvd(values, right.where("false"), right)
-    scaled = f"zip_with(vec, {_array_sql(values)}, (x, s) -> x / s) AS vec"
+    scaled = f"zip_with(vec, {array_sql(values)}, (x, s) -> x / s) AS vec"
     return TruncatedSvd(values, stage(matrix.times(right.df, len(values)).selectExpr("idx", scaled)), right)
 
 
@@ -186,7 +201,3 @@ def _signed(vectors: DataFrame, k: int) -> Staged:
     staged = stage(vectors, **{f"peak{n}": peak for n, peak in enumerate(peaks)})
     flipped = [f"{'-' if staged.metrics[f'peak{n}'] < 0 else ''}vec[{n}]" for n in range(k)]
     return replace(staged, df=staged.df.selectExpr("idx", f"array({', '.join(flipped)}) AS vec"))
-
-
-def _array_sql(values: np.ndarray) -> str:
-    return f"CAST(array({', '.join(f'{value!r}D' for value in values.tolist())}) AS array<double>)"

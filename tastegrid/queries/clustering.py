@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions import vectors
 from tastegrid.jobs import clustering
-from tastegrid.operators import centers, decomposition, diameters, feedback, nearest
+from tastegrid.operators import centers, components, diameters, feedback, nearest
 from tastegrid.operators.factors import FACTORS
 from tastegrid.operators.matrices import valid_rows
 from tastegrid.plans.staging import checkpoint, scratch_path
@@ -26,6 +26,13 @@ def cluster_diameter_job(spark: SparkSession, folder: str) -> DataFrame:
     return file.renumber(version.read("clusters").withColumnRenamed("id", "line_no").drop("vec"))
 
 
+def label_diameter_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The exact diameter of the embeddings of each label, and the average over the labels."""
+    embeddings, output = read_table(spark, folder, "embeddings"), scratch_path(spark, "label-diameters")
+    version = clustering.evaluate_grouping(embeddings, "label", output, inputs.EMBEDDING_DIM, "embedding")
+    return version.read("diameters")
+
+
 def cluster_report(spark: SparkSession, folder: str) -> DataFrame:
     """The clusters of the point table with their centres' coordinates, and their average diameter."""
     return diameters.cluster_report(inputs.points(spark, folder), CLUSTERS).withColumnRenamed("id", "point_id")
@@ -97,7 +104,7 @@ def kmeans_refine(spark: SparkSession, folder: str) -> DataFrame:
 def pca_then_cluster(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's cluster in the space of the first three principal components."""
     points = inputs.points(spark, folder)
-    reduced = checkpoint(decomposition.pca(points, 3).apply(points))
+    reduced = checkpoint(components.pca(points, 3).apply(points))
     return centers.assign_clusters(*_with_centers(reduced)).selectExpr("id AS point_id", "cluster_id", "distance")
 
 

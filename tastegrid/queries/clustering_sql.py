@@ -96,3 +96,11 @@ SEGMENT_TOP_ITEMS = f"""WITH {_SEGMENTS}, {POSITIVES},
     SELECT segment, row_number() OVER (PARTITION BY segment ORDER BY n_users DESC, item_id)::INT AS rank,
            item_id, n_users, n_users / members AS share
     FROM reach JOIN sizes USING (segment) QUALIFY rank <= 5"""
+
+LABEL_DIAMETER_JOB = f"""
+    WITH labelled AS (SELECT label, embedding::DOUBLE[] AS vec FROM embeddings WHERE label IS NOT NULL),
+    points AS MATERIALIZED (FROM labelled WHERE {is_vector(64)}),
+    sizes AS (SELECT label, count(*) FILTER ({is_vector(64)}) AS n_points FROM labelled GROUP BY label),
+    spans AS (SELECT label, max(list_distance(a.vec, b.vec)) AS d FROM points a JOIN points b USING (label) GROUP BY 1)
+    SELECT label, n_points, coalesce(d, 0) AS diameter, avg(coalesce(d, 0)) OVER () AS average_diameter
+    FROM sizes LEFT JOIN spans USING (label)"""

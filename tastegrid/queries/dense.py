@@ -8,7 +8,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tastegrid.jobs import matrices as jobs
-from tastegrid.operators import decomposition, matrices, pairwise
+from tastegrid.operators import components, decomposition, matrices, pairwise
 from tastegrid.operators.decomposition import Summary
 from tastegrid.operators.factors import FACTORS
 from tastegrid.operators.feedback import latest_ratings
@@ -60,7 +60,7 @@ def svd_factors(spark: SparkSession, folder: str) -> DataFrame:
 def low_rank_approximation(spark: SparkSession, folder: str) -> DataFrame:
     """Every cell of the points' best approximation of rank five."""
     points = inputs.points(spark, folder)
-    rebuilt = decomposition.low_rank_approximation(points, decomposition.svd(points), RANK)
+    rebuilt = decomposition.low_rank_approximation(points, components.svd(points), RANK)
     return matrices.matrix_cells(rebuilt).withColumnRenamed("id", "point_id")
 
 
@@ -77,7 +77,7 @@ def restore_from_svd(spark: SparkSession, folder: str) -> DataFrame:
 
 def energy_retained(spark: SparkSession, folder: str) -> DataFrame:
     """For every rank, how much of the points' energy it keeps and how large its error is."""
-    return decomposition.energy_retained(spark, decomposition.svd(inputs.points(spark, folder)))
+    return decomposition.energy_retained(spark, components.svd(inputs.points(spark, folder)))
 
 
 def center_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -89,7 +89,7 @@ def center_columns(spark: SparkSession, folder: str) -> DataFrame:
 def pca_projection(spark: SparkSession, folder: str) -> DataFrame:
     """Each point's first five principal components."""
     points = inputs.points(spark, folder)
-    version = jobs.publish_projection(points, decomposition.pca(points, RANK), scratch_path(spark, "pca"))
+    version = jobs.publish_projection(points, components.pca(points, RANK), scratch_path(spark, "pca"))
     return _as_columns(version.read("projected"), "pc")
 
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tastegrid.jobs.matrices import publish_deflation, publish_eigenpairs, publish_rating_svd
+from tastegrid.jobs.matrices import publish_deflation, publish_eigenpairs, publish_rating_svd, reduce_matrix
 from tastegrid.operators import spectral
-from tastegrid.operators.feedback import implicit_positives
+from tastegrid.operators.feedback import implicit_positives, latest_ratings
 from tastegrid.operators.sparse import SparseMatrix, deflate, rayleigh_quotients, upper_cells
 from tastegrid.plans.joins import lookup
 from tastegrid.plans.staging import scratch_path, small_table, stage
@@ -78,5 +78,16 @@ def svd_request_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.selectExpr("user_id", "item_id", "user_mean", "user_mean + cell AS score")
 
 
+def wide_pca_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Five principal components of the raw ratings over the whole catalogue: items' directions and users' scores."""
+    cells = latest_ratings(inputs.rating_log(spark, folder)).selectExpr("user_id", "item_id", "rating")
+    version = reduce_matrix(cells.toDF("id", "dim", "value"), COMPONENTS, scratch_path(spark, "wide-pca"))
+    users = version.read("reduced").selectExpr("'user' AS side", "id", "vec")
+    both = users.union(version.read("columns").selectExpr("'item'", "dim", "weights"))
+    values = both.selectExpr("side", "id", "posexplode(vec) AS (n, value)").selectExpr("*", "n + 1 AS component")
+    described = values.join(F.broadcast(version.read("spectrum")), "component")
+    return described.select("side", "id", "component", "value", "singular_value", "energy")
+
+
 def _matrix(spark: SparkSession, folder: str) -> SparseMatrix:
     return SparseMatrix.symmetric(upper_cells(read_table(spark, folder, "matrix_cells")))

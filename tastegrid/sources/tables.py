@@ -20,7 +20,7 @@ SCHEMAS = {
     "point_lines": LINES_SCHEMA,
     "matrix_rows": "row_id bigint, vec array<double>",
     "matrix_cells": "i bigint, j bigint, weight double",
-    "embeddings": "vec_id bigint, embedding array<float>",
+    "embeddings": "vec_id bigint, embedding array<float>, label int",
 }
 
 

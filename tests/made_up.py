@@ -107,7 +107,7 @@ def awkward_rows(seed: int = 7) -> dict[str, list[tuple]]:
             (pick([*range(-2, 60), None], 0), pick([*range(60), LARGEST_ID]), pick([-2.0, -1.0, 0.0, 1.0, nan, None]))
             for _ in range(500)
         ],
-        "embeddings": vector_rows(list(range(40)), 64),
+        "embeddings": [(n, vec, pick([0, 1, None], 7) if vec else -1) for n, vec in vector_rows(range(40), 64)],
     }
 
 
@@ -126,5 +126,5 @@ def single_rows() -> dict[str, list[tuple]]:
         "point_lines": [(1, "1 2 3 4 5 6 7 8")],
         "matrix_rows": [(4, [1.0] * 8)],
         "matrix_cells": [(3, 3, 0.0)],
-        "embeddings": [(4, [0.5] * 64)],
+        "embeddings": [(4, [0.5] * 64, 3)],
     }

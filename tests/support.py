@@ -17,6 +17,7 @@ from tastegrid.queries.inputs_sql import is_vector
 from tastegrid.sources.tables import SCHEMAS
 
 ARROW_TYPES = {
+    "int": pa.int32(),
     "bigint": pa.int64(),
     "double": pa.float64(),
     "string": pa.string(),

@@ -6,7 +6,7 @@ from numpy.testing import assert_allclose, assert_array_equal
 
 from tastegrid.functions.vectors import dot
 from tastegrid.jobs.matrices import analyze_matrix, compress_vectors, publish_projection
-from tastegrid.operators import decomposition, matrices, pairwise, spectral
+from tastegrid.operators import components, decomposition, matrices, pairwise, spectral
 from tastegrid.operators.decomposition import Projection, Summary
 from tastegrid.operators.sparse import SparseMatrix
 from tastegrid.plans.staging import small_table
@@ -52,7 +52,7 @@ def test_analysis_of_a_tall_matrix(spark, tmp_path):
 
 def test_distance_correlation_counts_the_zero_diagonal_and_is_zero_for_constants(spark):
     rows = points_of(spark, TALL)
-    reduced = decomposition.pca(rows, 1).apply(rows)
+    reduced = components.pca(rows, 1).apply(rows)
     assert pairwise.distance_correlation(rows, reduced) == pytest.approx(0.912253, abs=1e-6)
     assert pairwise.distance_correlation(rows, points_of(spark, np.ones((4, 1)))) == 0
 
@@ -67,7 +67,7 @@ def test_estimated_correlation_is_not_thrown_by_outliers(spark):
 
 def test_missing_rank_gives_zero_values_and_zero_columns(spark):
     rows = points_of(spark, np.outer([1, 2], [1, 2, 3]))
-    found = decomposition.svd(rows)
+    found = components.svd(rows)
     assert_allclose(found.values, [np.sqrt(70), 0, 0])
     assert_allclose(found.right.T @ found.right, np.eye(3), atol=1e-12)
     assert_array_equal(vectors_of(found.left_vectors(rows))[:, 1:], 0)
@@ -83,7 +83,7 @@ def test_a_huge_offset_does_not_spoil_the_covariance(spark):
 
 def test_published_projections_apply_to_new_rows(spark, tmp_path):
     rows = points_of(spark, SQUARE)
-    version = publish_projection(rows, decomposition.pca(rows, 2), f"{tmp_path}/pca")
+    version = publish_projection(rows, components.pca(rows, 2), f"{tmp_path}/pca")
     restored = Projection.from_table(version.read("projection"))
     assert_allclose(vectors_of(restored.apply(rows)), vectors_of(version.read("projected")))
 
