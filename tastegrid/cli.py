@@ -32,6 +32,12 @@ def _cluster(spark: SparkSession, given: argparse.Namespace) -> Version:
     return clustering.cluster_points_file(spark, given.points_file, given.k, given.output, given.dim)
 
 
+def _group_diameters(spark: SparkSession, given: argparse.Namespace) -> Version:
+    """Measure the exact diameter of every group in a Parquet table of vectors, and their average."""
+    table = spark.read.parquet(given.vector_table)
+    return clustering.evaluate_grouping(table, given.group_column, given.output, given.dim, given.vector_column)
+
+
 def _recommend_user(spark: SparkSession, given: argparse.Namespace) -> Version:
     """List one user's best items from a ratings file, by similar users and by similar items."""
     options = given.targets, given.pool, given.neighbors, given.top
@@ -48,6 +54,12 @@ def _recommend_all(spark: SparkSession, given: argparse.Namespace) -> Version:
     return collaborative.publish_item_based(log, given.output, given.targets, given.pool, *sizes)
 
 
+def _refresh(spark: SparkSession, given: argparse.Namespace) -> Version:
+    """Add a numbered batch of a Parquet rating log to the item-based lists, and list what changes."""
+    options = given.targets, given.pool, given.neighbors, given.top
+    return collaborative.refresh_item_based(spark.read.parquet(given.rating_log), given.batch, given.output, *options)
+
+
 def _score_file(spark: SparkSession, given: argparse.Namespace) -> Version:
     """Train a ranking model on an interactions file and score a request file."""
     files = given.training_file, given.request_file
@@ -73,6 +85,13 @@ def _analyze_matrix(spark: SparkSession, given: argparse.Namespace) -> Version:
     return matrices.analyze_matrix(rows, given.output)
 
 
+def _reduce_matrix(spark: SparkSession, given: argparse.Namespace) -> Version:
+    """Reduce a matrix of any width, as a Parquet table of id and vec or of id, dim and value, to k components."""
+    table = spark.read.parquet(given.matrix_table).withColumnRenamed(given.id_column, "id")
+    matrix = valid_rows(table, "id", given.dim or usual_length(table)) if "vec" in table.columns else table
+    return matrices.reduce_matrix(matrix, given.k, given.output)
+
+
 def _eigenpairs(spark: SparkSession, given: argparse.Namespace) -> Version:
     """Find the leading eigenpairs of a symmetric matrix given as a Parquet table of i, j and weight."""
     matrix = SparseMatrix.symmetric(upper_cells(spark.read.parquet(given.cell_table)))
@@ -96,12 +115,15 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     cluster = command("cluster", _cluster, "points_file")
+    groups = command("group-diameters", _group_diameters, "vector_table")
     one_user = command("recommend-user", _recommend_user, "ratings_file")
     all_users = command("recommend-all", _recommend_all, "rating_log")
+    refresh = command("refresh", _refresh, "rating_log")
     score_file = command("score-file", _score_file, "training_file", "request_file")
     train = command("train", _train, "rating_log")
     unseen = command("recommend-unseen", _recommend_unseen, "rating_log")
     analyze = command("analyze-matrix", _analyze_matrix, "matrix_table")
+    reduction = command("reduce-matrix", _reduce_matrix, "matrix_table")
     eigenpairs = command("eigenpairs", _eigenpairs, "cell_table")
 
     cluster.add_argument("-k", type=int, required=True, help="number of centres")
@@ -112,9 +134,14 @@ def _parser() -> argparse.ArgumentParser:
     unseen.add_argument("--cutoff", required=True, help="learn from what came before this date")
     unseen.add_argument("--top", type=int, default=neighborhood.LIST_LENGTH)
     analyze.add_argument("--id-column", default="row_id")
-    for added in (cluster, analyze):
+    reduction.add_argument("--id-column", default="id")
+    reduction.add_argument("-k", type=int, required=True, help="number of components")
+    groups.add_argument("--group-column", default="label")
+    groups.add_argument("--vector-column", default="embedding")
+    refresh.add_argument("--batch", type=int, required=True, help="higher than that of every earlier batch")
+    for added in (cluster, groups, analyze, reduction):
         added.add_argument("--dim", type=int, help="values per row; by default the most common number")
-    for added in (one_user, all_users):
+    for added in (one_user, all_users, refresh):
         added.add_argument("--targets", default=neighborhood.TARGET_ITEMS, help="SQL: items to recommend")
         added.add_argument("--pool", default=neighborhood.NEIGHBOR_POOL, help="SQL: possible item neighbours")
         added.add_argument("--neighbors", type=int, default=neighborhood.NEIGHBORS)

@@ -15,6 +15,9 @@ COMMANDS = [
     ("recommend-all {tables}/rating_log.parquet {out} --method latent --factors 2", "coordinates"),
     ("recommend-unseen {tables}/rating_log.parquet {out} --cutoff 2024-10-01 --epochs 1", "lists"),
     ("analyze-matrix {tables}/matrix_rows.parquet {out}", "summary"),
+    ("reduce-matrix {tables}/matrix_rows.parquet {out} -k 2 --id-column row_id", "reduced"),
+    ("group-diameters {tables}/embeddings.parquet {out}", "diameters"),
+    ("refresh {tables}/rating_log.parquet {out} --batch 1", "lists.tsv"),
     ("eigenpairs {tables}/matrix_cells.parquet {out} -k 2", "report"),
 ]
 
