@@ -3,12 +3,17 @@
 That is too many to shuffle as rows. Tasks pack their ``(owner, key)`` entries by range of key into compressed
 blocks, about five bytes an entry for 32-bit keys. A key that a task meets more than once is settled there and
 sent on only once, so a passage that a third of the corpus holds costs its range one entry per block.
+
+The ranges grow with the corpus, but a task never cuts its entries into more than a few thousand blocks, or they
+would shrink to single entries. With more ranges, entries go to a span of ranges first and are relayed from there.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 import numpy as np
@@ -28,6 +33,8 @@ PACK_SCHEMA = "tile long, settled boolean, n long, payload binary"
 # Entries are so narrow that a task takes several times its usual number of rows.
 ENTRIES_PER_ROW = 3
 
+FAN_OUT = 4096
+
 
 @dataclass(frozen=True)
 class KeyExchange:
@@ -43,6 +50,7 @@ class KeyExchange:
     sent: type = np.uint64
     reported: type = np.uint64
     spare_first: bool = False
+    fan_out: int = FAN_OUT
 
     @classmethod
     def covering(cls, spark: SparkSession, entries: int) -> KeyExchange:
@@ -50,6 +58,12 @@ class KeyExchange:
         task_entries = ENTRIES_PER_ROW * task_rows(spark)
         return cls(max(cores(spark), pieces(entries, task_entries)), task_entries)
 
+    @property
+    def spans(self) -> list[int]:
+        """How many ranges a block is bound for on each hop."""
+        hops = max(1, math.ceil(math.log(self.ranges, self.fan_out)))
+        return [math.ceil(self.ranges ** (1 / hops)) ** hop for hop in reversed(range(hops))]
+
     def shared(self, texts: DataFrame, entries_of: Callable[[pa.RecordBatch], Entries]) -> DataFrame:
         """``(owner, keys)`` for each owner with keys that another has too. ``texts`` has ``owner`` and ``text``."""
 
@@ -61,12 +75,16 @@ class KeyExchange:
 
         def match(packs: pa.Table) -> Iterator[dict]:
             settled = packs["settled"].to_numpy()
-            yield packs.filter(settled).to_pydict()
-            owners, keys = _unpack(packs.filter(~settled), self.sent)
+            if len(self.spans) == 1:
+                yield packs.filter(settled).to_pydict()
+            else:
+                owners, keys, _ = _unpack(packs.filter(settled), self.reported)
+                yield from self._to_owners(owners, keys, np.arange(len(keys)))
+            owners, keys, _ = _unpack(packs.filter(~settled), self.sent)
             yield from self._to_owners(owners, keys, self._settle(owners, keys)[0])
 
         def gather(packs: pa.Table) -> Iterator[dict]:
-            owners, keys = _unpack(packs, self.reported)
+            owners, keys, _ = _unpack(packs, self.reported)
             order = np.lexsort((keys, owners))
             order = order[changes(owners[order]) | changes(keys[order])]
             starts = np.flatnonzero(changes(owners[order]))
@@ -74,8 +92,8 @@ class KeyExchange:
 
         # What a task settles by itself depends on the order of its rows, which a retry must therefore repeat.
         sent = map_batches(texts.sortWithinPartitions("owner", "text"), send, PACK_SCHEMA)
-        matched = map_tiles([sent], self.ranges, match, PACK_SCHEMA)
-        return map_tiles([matched], self.ranges, gather, "owner long, keys binary")
+        matched = map_tiles([self._relayed(sent)], self.ranges, match, PACK_SCHEMA)
+        return map_tiles([self._relayed(matched)], self.ranges, gather, "owner long, keys binary")
 
     def is_reported(self, reported: pa.Array, rows: np.ndarray, keys: np.ndarray) -> np.ndarray:
         """Whether each key is among those ``reported``, a ``keys`` column, for the row that it comes from."""
@@ -85,6 +103,21 @@ class KeyExchange:
         tags = known + np.repeat(salts, np.diff(offsets) // known.itemsize)
         return np.asarray(pc.is_in(pa.array(keys.astype(self.reported) + salts[rows]), pa.array(tags)))
 
+    def _relayed(self, packs: DataFrame) -> DataFrame:
+        """Bring blocks to single ranges. Those bound for a span are shared among as many tasks as it has ranges."""
+        for span, next_span in pairwise(self.spans):
+            dealt = packs.selectExpr("* EXCEPT (tile)", f"tile * {span} + pmod(xxhash64(payload), {span}) AS tile")
+            packs = map_tiles([dealt], self.ranges, partial(self._relay, span=span, next_span=next_span), PACK_SCHEMA)
+        return packs
+
+    def _relay(self, packs: pa.Table, span: int, next_span: int) -> Iterator[dict]:
+        # A retry must make the same blocks, since their content decides where they go next.
+        packs, first = packs.sort_by("payload"), packs["tile"][0].as_py() // span * span
+        for settled, key_type in ((False, self.sent), (True, self.reported)):
+            owners, keys, places = _unpack(packs.filter(pc.equal(packs["settled"], settled)), key_type, span)
+            order = np.argsort(owners, kind="stable")
+            yield from self._pack(owners[order], keys[order], first + places[order], settled, next_span)
+
     def _settle(self, owners: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The entries to report, and a mask that leaves each key one entry, of its smallest owner."""
         # Most keys occur once. Sorting their leading bits together with their places rules those out cheaply.
@@ -101,36 +134,48 @@ class KeyExchange:
 
     def _to_keys(self, owners: np.ndarray, keys: np.ndarray, needed: np.ndarray) -> Iterator[dict]:
         keys = keys[needed]
-        return self._pack(owners[needed], keys.astype(self.sent), keys, settled=False)
+        return self._pack(owners[needed], keys.astype(self.sent), self._range_of(keys), False, self.spans[0])
 
     def _to_owners(self, owners: np.ndarray, keys: np.ndarray, shared: np.ndarray) -> Iterator[dict]:
         shared = shared[np.argsort(owners[shared])]
-        owners = owners[shared]
-        return self._pack(owners, keys[shared].astype(self.reported), owners.view(np.uint64) * GOLDEN, settled=True)
+        ranges = self._range_of(owners[shared].view(np.uint64) * GOLDEN)
+        return self._pack(owners[shared], keys[shared].astype(self.reported), ranges, True, self.spans[0])
+
+    def _range_of(self, address: np.ndarray) -> np.ndarray:
+        return ((address >> 32) * self.ranges >> 32).view(np.int64)
 
-    def _pack(self, owners: np.ndarray, keys: np.ndarray, address: np.ndarray, settled: bool) -> Iterator[dict]:
-        """One block per range of ``address``. Owners go as differences, byte plane by byte plane."""
+    def _pack(
+        self, owners: np.ndarray, keys: np.ndarray, ranges: np.ndarray, settled: bool, span: int
+    ) -> Iterator[dict]:
+        """One block per span. The owners' differences and the places in the span go byte plane by byte plane."""
         if not len(keys):
             return
-        tiles = ((address >> 32) * self.ranges >> 32).astype(np.min_scalar_type(self.ranges))
+        tiles = (ranges // span).astype(np.min_scalar_type(self.ranges // span))
         order = np.argsort(tiles, kind="stable")
         tiles, owners, keys = tiles[order], owners[order], keys[order]
         bounds = np.append(np.flatnonzero(changes(tiles)), len(tiles))
         codec, payloads = pa.Codec("zstd", 1), []
         for start, end in pairwise(bounds):
-            planes = np.diff(owners[start:end], prepend=0).view(np.uint8).reshape(-1, 8).T
+            numbers = np.diff(owners[start:end], prepend=0)
+            if span > 1:
+                numbers = np.column_stack([numbers, ranges[order[start:end]] % span])
+            planes = numbers.view(np.uint8).reshape(end - start, -1).T
             payloads.append(keys[start:end].tobytes() + codec.compress(planes.tobytes(), asbytes=True))
         tiles = tiles[bounds[:-1]].astype(np.int64)
         yield {"tile": tiles, "settled": np.full(len(tiles), settled), "n": np.diff(bounds), "payload": payloads}
 
 
-def _unpack(packs: pa.Table, key_type: type) -> Entries:
-    codec, owners, keys = pa.Codec("zstd"), [np.empty(0, np.int64)], [np.empty(0, key_type)]
+def _unpack(packs: pa.Table, key_type: type, span: int = 1) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The owners and keys, and if the span has several ranges, the places there."""
+    codec, width = pa.Codec("zstd"), 8 if span == 1 else 16
+    owners, keys, places = ([np.empty(0, kind)] for kind in (np.int64, key_type, np.int64))
     for n, payload in zip(packs["n"].to_pylist(), packs["payload"].to_pylist()):
         keys.append(np.frombuffer(payload, key_type, n))
-        planes = np.frombuffer(codec.decompress(payload[keys[-1].nbytes :], 8 * n), np.uint8).reshape(8, n)
-        owners.append(np.ascontiguousarray(planes.T).view(np.int64).cumsum())
-    return np.concatenate(owners), np.concatenate(keys)
+        planes = np.frombuffer(codec.decompress(payload[keys[-1].nbytes :], width * n), np.uint8).reshape(width, n)
+        numbers = np.ascontiguousarray(planes.T).view(np.int64)
+        owners.append(numbers[:, 0].cumsum())
+        places.append(numbers[:, 1:].flatten())
+    return np.concatenate(owners), np.concatenate(keys), np.concatenate(places)
 
 
 def _gathered(parts: Iterator[Entries], size: int) -> Iterator[Entries]:

@@ -9,6 +9,7 @@ from tastegrid.llm import near_duplicates
 from tastegrid.llm.buckets import across_families, compare_blocks
 from tastegrid.llm.components import connected_components
 from tastegrid.llm.darts import signatures, weighted_regions
+from tastegrid.llm.shared_keys import KeyExchange
 from tastegrid.llm.substrings import cut_repeats, drop_repeated_passages
 from tastegrid.llm.texts import VERBATIM, Words
 from tastegrid.plans.staging import small_table
@@ -76,6 +77,22 @@ def test_all_levels_read_the_texts_from_one_shuffle(tight_spark, tmp_path):
     assert result._jdf.queryExecution().executedPlan().toString().count("ReusedExchange") == 2
 
 
+@pytest.mark.parametrize("spare_first", [False, True])
+def test_keys_relayed_over_several_hops_are_matched_as_in_one(spark, spare_first):
+    def word_hashes(run):
+        words = Words.of(run["text"], VERBATIM)
+        return run["owner"].to_numpy()[words.rows()], words.hashes()
+
+    bags = {owner: set(made_up.words(owner, 20)) for owner in range(-5, 60)}
+    texts = small_table(spark, [(owner, " ".join(bag)) for owner, bag in bags.items()], "owner long, text string")
+    exchange = KeyExchange(23, 100, spare_first=spare_first, fan_out=3)
+    assert exchange.spans == [9, 3, 1]
+    found = {row.owner: len(row.keys) // 8 for row in exchange.shared(texts.repartition(3), word_hashes).collect()}
+    for owner, bag in bags.items():
+        others = [other for rival, other in bags.items() if rival < owner or rival > owner and not spare_first]
+        assert found.get(owner, 0) == len(bag & set().union(*others))
+
+
 def test_signatures_agree_as_often_as_the_weights_overlap():
     long = made_up.words(1, 3000)
     texts = ["a a a a a a b", "a a b b b b b", "a b", " ".join(long), " ".join(long[:2000]), "c"]
