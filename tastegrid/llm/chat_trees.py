@@ -85,7 +85,7 @@ def format_chats(
 
     Where a tree outgrows that, or about ``branch_size`` distinct conversations, it goes on in a new sequence that
     repeats the turns above. Nothing is cut off: a longer conversation has a sequence to itself, for which a task
-    needs about 40 bytes of memory per byte of text. The result does not depend on row order or partitioning.
+    needs tens of times its size in memory. The result does not depend on row order or partitioning.
 
     Nulls, ties, repeated rows and further columns are treated as :func:`turns_of` says. An empty text is a turn
     of markers and role alone, and an empty table gives no sequences.
@@ -140,6 +140,7 @@ class _Turn(NamedTuple):
 @dataclass
 class _Node:
     turn: _Turn
+    number: int
     start: int
     position: int
     ancestors: list[tuple[int, int]]
@@ -149,12 +150,12 @@ class _Node:
     def end(self) -> int:
         return self.start + len(self.turn.mask)
 
-    def child(self, turn: _Turn, start: int) -> _Node:
+    def child(self, turn: _Turn, number: int, start: int) -> _Node:
         """A node below this one. Ancestors that touch in the sequence share an interval."""
         touches = bool(self.ancestors) and self.ancestors[-1][1] == self.start
         last = (self.ancestors[-1][0] if touches else self.start, self.end)
         ancestors = [*self.ancestors[: len(self.ancestors) - touches], last]
-        return _Node(turn, start, self.position + len(self.turn.mask), ancestors)
+        return _Node(turn, number, start, self.position + len(self.turn.mask), ancestors)
 
 
 @dataclass
@@ -174,15 +175,15 @@ class _Sequence:
         return sum(takewhile(bool, (node.turn == turn for node, turn in zip(self.trail, turns))))
 
     def add(self, path_id: int, n_convs: int, turns: list[_Turn]) -> None:
-        """Paths come in order and a prefix sorts first, so each brings a new last node."""
         del self.trail[self.shared(turns) :]
         for turn in turns[len(self.trail) :]:
-            node = self.trail[-1].child(turn, self.n_tokens) if self.trail else _Node(turn, 0, 0, [])
+            place = turn, len(self.nodes), self.n_tokens
+            node = self.trail[-1].child(*place) if self.trail else _Node(*place, position=0, ancestors=[])
             self.nodes.append(node)
             self.trail.append(node)
         for node in self.trail:
             node.n_convs += n_convs
-        self.ends.append((path_id, len(self.nodes) - 1))
+        self.ends.append((path_id, self.trail[-1].number))
 
     def record(self) -> Sized:
         ids, mask = (b"".join(parts) for parts in zip(*(node.turn for node in self.nodes)))
