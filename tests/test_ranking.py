@@ -195,9 +195,12 @@ def test_no_two_tasks_of_a_stratum_share_a_row_and_none_gets_many(spark):
 
 def test_one_block_follows_descent_one_triplet_at_a_time(spark, planted):
     settings = replace(QUICK, epochs=5, blocks=1, epochs_per_sweep=5)
-    losses = [epoch.avg_loss for epoch in training.train_bpr(pairs_of(spark, planted[0]), settings).history]
+    data = TrainingSet.prepare(pairs_of(spark, planted[0]), settings)
+    start = training.begin_training(data, settings).model
+    losses = [epoch.avg_loss for epoch in training.fit(data, settings, start).history]
     assert losses[-1] < 0.5 * losses[0]
-    assert_allclose(losses, sequential_bpr(planted[0], settings), rtol=0.1)
+    expected = sequential_bpr(planted[0], vectors_of(start.users.df), vectors_of(start.items.df), settings)
+    assert_allclose(losses, expected, rtol=0.1)
 
 
 def test_in_blocks_every_epoch_stays_within_a_tenth_of_the_loss_in_one(spark, sample):
