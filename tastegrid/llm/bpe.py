@@ -69,7 +69,7 @@ class ByteBpe:
     def encode(self, docs: DataFrame) -> DataFrame:
         """``doc_id`` and the ``ids`` of the whole text, as little-endian 32-bit integers, for every input row.
 
-        Null and empty texts have no ids. The names of special tokens are ordinary text. A long text takes about 30
+        Null and empty texts have no ids. The names of special tokens are ordinary text. A long text takes tens of
         times its size in memory. Other columns are not read, and an empty table gives no rows.
         """
         encode = corpus_encoder(docs.sparkSession, self.encode_texts)

@@ -60,8 +60,8 @@ def scan_licenses(docs: DataFrame, notices: Mapping[str, str] = NOTICES, charact
     none in a name of up to three letters that is followed by a single word, as in "MIT license". A match
     has its ``label`` and ``phrase``, its ``start`` and ``end`` in code points of the original text, the number
     of its first ``word``, its ``edits``, and as ``score`` the share of the phrase left unedited. Every place
-    where the phrase's very words stand is a match of no edits. A null text is empty, and a long one takes about
-    30 times its size in memory. Other columns are not read, and an empty table gives no rows.
+    where the phrase's very words stand is a match of no edits. A null text is empty, and a long one takes tens
+    of times its size in memory. Other columns are not read, and an empty table gives no rows.
     """
     finder = NoticeFinder(notices, characters_per_edit)
 

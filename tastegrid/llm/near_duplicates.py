@@ -80,7 +80,8 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
 
     A text too short for a shingle matches only texts of the same words; null, empty and wordless ones form one
     class. Rows with the same ``doc_id`` are one document, linked through any of its texts. A row with a null
-    ``doc_id`` takes no part: it is kept and has a null class.
+    ``doc_id`` takes no part: it is kept and has a null class. Other columns are not read, an empty table gives no
+    rows, and a long text takes tens of times its size in memory.
     """
     classes = lookup(id_and_text(docs).selectExpr("doc_id AS id"), _roots(docs, similarity), "id", "left")
     return classes.selectExpr("id AS doc_id", "coalesce(root, id) AS class_id", "root IS NULL AS kept")

@@ -59,7 +59,9 @@ def fit_quality(
 ) -> QualityModel:
     """Learn ``(doc_id, label)``, with 1 for good, from a uniform sample of at most ``max_rows`` documents.
 
-    Null and empty texts have all statistics zero. With one kind of label only, or none, all texts score alike.
+    Null and empty texts have all statistics zero. With one kind of label only, or none, all texts score alike,
+    and so they do after an empty table. Of equally good splits, that on the first statistic at the lowest value
+    wins. Other columns are not read, and a long text takes tens of times its size in memory.
     """
     features, marks = collect_examples(
         docs, labels, lambda texts: from_matrix(text_statistics(texts)), "float", max_rows, max_rows * len(STATISTICS)

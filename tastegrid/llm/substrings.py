@@ -37,7 +37,8 @@ def cut_repeats(docs: DataFrame, window: int = WINDOW, doublings: int = DOUBLING
     the input, not on what is left. ``doublings`` changes the cost only.
 
     Null, empty and short texts pass unchanged. Rows with the same ``doc_id`` take nothing from each other, and
-    a row with a null one neither loses words nor causes a loss.
+    a row with a null one neither loses words nor causes a loss. An empty table gives no rows, and a long text
+    takes tens of times its size in memory.
     """
     if window < 1 or doublings < 0:
         raise ValueError("window must be positive and doublings not negative")

@@ -41,7 +41,7 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     """``doc_id`` and the ``ids`` of the whole text, as little-endian 32-bit integers, for every input row.
 
     No special tokens are added, and a null text is empty. A tokenizer that works word by word is given only the
-    distinct words; any other is given the texts. A long text takes about 30 times its size in memory. Other columns
+    distinct words; any other is given the texts. A long text takes tens of times its size in memory. Other columns
     are not read, and an empty table gives no rows.
     """
     shipped = docs.sparkSession.sparkContext.broadcast(tokenizer)

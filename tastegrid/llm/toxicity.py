@@ -63,7 +63,7 @@ def fit_toxicity(
 
     The sample has at most ``max_rows`` documents and ``max_terms`` terms in all. Null and empty texts have no
     terms and score by the bias. With one kind of label only, or none, all texts score alike, and so they do after
-    an empty table. A long text takes about 40 times its size in memory.
+    an empty table. A long text takes tens of times its size in memory.
     """
     return ToxicityModel.fit(*collect_examples(docs, labels, hashed_terms, "int", max_rows, max_terms), settings)
 

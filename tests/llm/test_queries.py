@@ -54,8 +54,11 @@ def folders(sample, tmp_path_factory) -> dict[str, str]:
         "labels": [(9000, 0, 0), (9001, None, None), (9100, 1, 0), (9100, 1, 0), (9007, 0, 1), (None, 1, 1)],
         "embeddings": [(50 * n, vector, None) for n, vector in enumerate(made_up.UNUSABLE_VECTORS)],
     }
+    # A chain of links, broken in one place by another label.
+    odd["embeddings"] += [(1000 + n, [np.cos(n / 6), np.sin(n / 6)], int(n == 7)) for n in range(12)]
     found = {"sample": sample.folder}
-    for name, tables in {"odd": odd, "empty": dict.fromkeys(odd, [])}.items():
+    long = {**odd, "documents": [(9000, made_up.prose(905, 1000) * 450)]}
+    for name, tables in {"odd": odd, "long": long, "empty": dict.fromkeys(odd, [])}.items():
         found[name] = str(tmp_path_factory.mktemp(name))
         for table, rows in tables.items():
             schema = pq.read_schema(Path(sample.folder, f"{table}.parquet"))
@@ -70,7 +73,8 @@ def result(spark, folders):
         return query(spark, folder).toArrow()
 
     with Runner() as runner:
-        running = {(query, name): runner.submit(run, query, folders[name]) for query in ALL for name in folders}
+        cases = [(query, name) for query in ALL for name in folders if name != "long" or query in PER_DOCUMENT]
+        running = {(query, name): runner.submit(run, query, folders[name]) for query, name in cases}
         yield lambda query, name="sample": running[query, name].result()
 
 
@@ -85,7 +89,7 @@ def test_empty_tables_give_no_rows_and_odd_ones_the_same_columns(result, query):
     assert result(query, "empty").schema.types == result(query, "odd").schema.types == result(query).schema.types
 
 
-@pytest.mark.parametrize("name", ["sample", "odd"])
+@pytest.mark.parametrize("name", ["sample", "odd", "long"])
 @pytest.mark.parametrize("query", PER_DOCUMENT)
 def test_every_document_gets_one_row(result, folders, query, name):
     found = zip(result(query, name)["doc_id"].to_pylist())
@@ -119,6 +123,8 @@ def test_classifiers_are_accurate_on_held_out_documents(result, sample, query, c
     assert all(row["held_out"] == (zlib.crc32(str(row["doc_id"]).encode()) % 5 == 0) for row in rows)
     judged = [row for row in rows if row["held_out"] and labels.get(row["doc_id"]) is not None]
     assert np.mean([row["predicted"] == labels[row["doc_id"]] for row in judged]) >= 0.95
+    for label in (0, 1):
+        assert np.mean([row["predicted"] == label for row in judged if labels[row["doc_id"]] == label]) >= 0.7
 
 
 def test_held_out_labels_are_never_learned_from(spark, sample):
