@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 
 from tastegrid.functions.arrays import row_slices
-from tastegrid.llm.embeddings import orthonormal, unit
+from tastegrid.llm.embeddings import unit
 
 BLOCKS = 4
 BLOCK_WIDTH = 16
@@ -60,12 +60,17 @@ class CapFilters:
         words = np.random.default_rng([self.seed, code, 1]).standard_normal((BLOCKS, self.words, BLOCK_WIDTH))
         return unit(words) / math.sqrt(BLOCKS)
 
+    def turn(self, code: int, dim: int) -> np.ndarray:
+        """A random map from ``dim`` to ``WIDTH`` dimensions, with orthonormal rows or columns."""
+        draws = np.random.default_rng([self.seed, code, 2]).standard_normal((max(dim, WIDTH), min(dim, WIDTH)))
+        axes = np.linalg.qr(draws).Q.astype(np.float32)
+        return axes if dim >= WIDTH else axes.T
+
     def passed(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and the filter of every pass, over all codes, of unit vectors of any one length."""
         rows, filters, vectors = [], [], vectors.astype(np.float32)
         for code in range(self.codes):
-            turn = orthonormal(np.random.default_rng([self.seed, code, 2]).standard_normal((vectors.shape[1], WIDTH)))
-            row, number = self.decode(unit(vectors @ turn.astype(np.float32)), code)
+            row, number = self.decode(unit(vectors @ self.turn(code, vectors.shape[1])), code)
             rows.append(row)
             filters.append(number * self.codes + code)
         return np.concatenate(rows), np.concatenate(filters)
