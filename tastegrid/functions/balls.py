@@ -88,7 +88,8 @@ def farthest_pair(a: np.ndarray, b: np.ndarray, goal: float = 0.0) -> tuple[int,
     """The rows of two sets of offsets that lie farthest apart; any two if none are ``goal`` apart."""
     if len(a) * len(b) <= BALL_POINTS**2:
         return _farthest_of_all(a, b)[1:]
-    (balls, members, outermost), (other_balls, other_members, other_outermost) = _cut(a), _cut(b)
+    balls, members, outermost = cut = _cut(a)
+    other_balls, other_members, other_outermost = cut if a is b else _cut(b)
     length, row, column = _farthest_of_all(a[outermost], b[other_outermost])
     best, bounds = (length, outermost[row], other_outermost[column]), balls.farthest_from(other_balls)
     if a is b:
@@ -124,7 +125,7 @@ def _split_direction(offsets: np.ndarray) -> np.ndarray:
     """About the direction of most spread, or zero if halving by length would tighten the bounds more."""
     centred = offsets - offsets.mean(axis=0)
     radii = lengths(centred)
-    direction = centred[radii.argmax()]
+    direction = centred[radii.argmax()] / (radii.max() or 1)
     for _ in range(2):
         direction = centred @ direction @ centred
         direction = direction / (lengths(direction) or 1)

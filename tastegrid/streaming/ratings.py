@@ -46,7 +46,8 @@ class UserMeans(StreamJob):
 
     A revision takes the pair's old rating out of its user's exact sum and puts the new one in, so a batch never
     reads a user's other ratings. Spark's state remembers each pair's first and current rating. Only for a pair that
-    is revised yet again does the old rating come from ``revisions``, a table of just the revised pairs.
+    is revised yet again does the old rating come from ``revisions``, a table of just the revised pairs. Batches are
+    ordered by their start times, so the clock must not be set back between them.
     """
 
     def __init__(self, spark: SparkSession, output: str, buckets: int = BUCKETS) -> None:
