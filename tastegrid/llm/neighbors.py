@@ -1,9 +1,12 @@
 """Approximate nearest neighbours by multi-index hashing.
 
-Every vector gets a learned 64-bit code. The table is hashed by id into shards of bounded size, so that copies
-spread like any other rows. A task indexes one shard's codes by substring, retrieves for each query of a block
-every code within a Hamming radius, and ranks those by exact cosine. The radius is the smallest that reaches the
-wanted recall on a sample of queries that is searched by brute force.
+Every vector gets a learned 64-bit code. A search retrieves every code within a Hamming radius of the query's, and
+ranks those by exact cosine. The radius is the smallest that reaches the wanted recall on a sample of queries that
+is searched by brute force.
+
+The tables are partitioned by substring value, and a query joins only the cells that it probes (see ``probe_cells``).
+Where the radius is so wide that those would hold most of the index, as for evenly spread vectors, it is cheaper to
+hash the vectors by id into shards and to let each block of queries probe each shard's tables. Both find the same.
 """
 
 from __future__ import annotations
@@ -19,9 +22,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tastegrid.functions.arrays import columns, pop_highest, row_slices
+from tastegrid.functions.arrays import columns, pop_highest, row_slices, run_positions
 from tastegrid.llm.embeddings import directions, usable_vectors
 from tastegrid.llm.hamming import BITS, Quantizer, SubstringTables, hamming_distance
+from tastegrid.llm.probe_cells import ProbeCells
 from tastegrid.plans.audit import audit_sample
 from tastegrid.plans.limits import block_vectors
 from tastegrid.plans.ranking import top_n
@@ -33,6 +37,9 @@ log = logging.getLogger(__name__)
 FOUND_SCHEMA = "query_id long, vec_id long, score double, hamming int"
 WIDENING = 8
 
+# Cells ship each vector once per table, which pays if a query then meets at most this share of the index.
+MOST_COVERAGE = 0.5
+
 
 @dataclass(frozen=True)
 class Search:
@@ -77,7 +84,7 @@ class HashIndex:
         if k < 1 or not 0 < recall <= 1:
             raise ValueError("k must be positive and recall in (0, 1]")
         pending = _coded(usable_vectors(queries), self.quantizer)
-        truth = self._best(stage(audit_sample(pending.df, "id")), partial(_scan, k=k), k)
+        truth = _best(self._in_shards(stage(audit_sample(pending.df, "id")), partial(_scan, k=k)), k)
         needed = truth.select("hamming").toArrow()["hamming"].to_numpy()
         radius = int(np.quantile(needed, recall, method="higher")) if len(needed) else BITS
         reached = float(np.mean(needed <= radius)) if len(needed) else 1.0
@@ -85,7 +92,7 @@ class HashIndex:
 
         neighbors = truth.limit(0)
         for reach in [*range(radius, BITS, WIDENING), BITS]:
-            found = stage(self._best(pending, partial(_probe, k=k, radius=reach), k))
+            found = stage(_best(self._within(pending, reach, k), k))
             if reach == BITS or found.rows == k * pending.rows:
                 break
             full = found.df.where(f"rank = {k}").select("query_id")
@@ -93,13 +100,24 @@ class HashIndex:
             pending = stage(pending.df.join(full.toDF("id"), "id", "left_anti"))
         return Search(neighbors.unionByName(found.df), radius, reached)
 
-    def _best(self, queries: Staged, kernel: Kernel, k: int) -> DataFrame:
+    def _within(self, queries: Staged, radius: int, k: int) -> DataFrame:
+        """Vectors within the radius of each query, among them the ``k`` nearest."""
+        cells = ProbeCells.for_rows(self.rows.rows, radius, block_vectors(queries.df.sparkSession))
+        if cells.coverage > MOST_COVERAGE:
+            return self._in_shards(queries, partial(_probe, k=k, radius=radius))
+        kernel = partial(_by_length, kernel=partial(_probe_cell, cells=cells, k=k))
+        return cells.meet(queries.df, self.rows.df, kernel, FOUND_SCHEMA)
+
+    def _in_shards(self, queries: Staged, kernel: Kernel) -> DataFrame:
         spark = queries.df.sparkSession
         grid = Grid.covering(spark, queries.rows, self.rows.rows, block_vectors(spark))
         sides = [grid.spread_left(queries.df, "id"), grid.spread_right(self.rows.df, "id")]
-        found = map_tiles(sides, grid.tiles, partial(_by_length, kernel=kernel), FOUND_SCHEMA)
-        best = top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
-        return best.select("query_id", "rank", "vec_id", "score", "hamming")
+        return map_tiles(sides, grid.tiles, partial(_by_length, kernel=kernel), FOUND_SCHEMA)
+
+
+def _best(found: DataFrame, k: int) -> DataFrame:
+    best = top_n(found, ["query_id"], [F.desc("score"), "vec_id"], k)
+    return best.select("query_id", "rank", "vec_id", "score", "hamming")
 
 
 def _coded(vectors: DataFrame, quantizer: Quantizer) -> Staged:
@@ -135,6 +153,18 @@ def _probe(queries: pa.Table, shard: pa.Table, k: int, radius: int) -> Iterator[
     yield _found(queries, asking, shard, np.concatenate(places), np.concatenate(scores))
 
 
+def _probe_cell(queries: pa.Table, block: pa.Table, cells: ProbeCells, k: int) -> Iterator[dict]:
+    (query_ids, query_codes), (ids, codes) = columns(queries, "id", "code"), columns(block, "id", "code")
+    wanted, units = directions(queries["vec"]), directions(block["vec"])
+    for pairs in cells.within(block["cell"][0].as_py(), query_codes, codes):
+        asking, places = np.compress(query_ids[pairs[0]] != ids[pairs[1]], pairs, axis=1)
+        cosines = np.empty(len(places))
+        for part in row_slices(len(places), units.shape[1]):
+            cosines[part] = np.einsum("ij,ij->i", units[places[part]], wanted[asking[part]])
+        best = np.lexsort((places, -cosines, asking))[run_positions(np.bincount(asking)) < k]
+        yield _found(queries, asking[best], block, places[best], cosines[best])
+
+
 def _scan(queries: pa.Table, shard: pa.Table, k: int) -> Iterator[dict]:
     wanted, units = directions(queries["vec"]), directions(shard["vec"])
     for part in row_slices(len(wanted), len(units)):

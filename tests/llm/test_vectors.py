@@ -3,15 +3,18 @@ from itertools import combinations, product
 import numpy as np
 import pytest
 
-from tastegrid.llm import vector_duplicates
+from tastegrid.llm import neighbors, vector_duplicates
 from tastegrid.llm.buckets import compare_blocks
 from tastegrid.llm.cap_filters import BLOCKS, WIDTH, CapFilters
 from tastegrid.llm.embeddings import unit
 from tastegrid.llm.hamming import Quantizer, SubstringTables, hamming_distance
 from tastegrid.llm.neighbors import HashIndex
+from tastegrid.llm.probe_cells import TABLES, ProbeCells
 from tastegrid.llm.vector_duplicates import duplicate_vectors
+from tastegrid.plans.limits import BLOCK_VECTORS
 from tastegrid.plans.staging import small_table
 from tests.llm import brute_force, made_up
+from tests.support import assert_same_rows
 
 
 def test_list_decoding_finds_exactly_the_directions_exceeded():
@@ -133,3 +136,51 @@ def test_queries_of_every_length_find_the_vectors_of_their_length(spark):
         expected |= {(query, n) for query in vectors if query % 10 == 0 for n in brute_force.nearest(vectors, query, 5)}
     assert len(found) == len(expected)
     assert len({(row.query_id, row.vec_id) for row in found} & expected) >= 0.95 * len(expected)
+
+
+def pairs_from_all_cells(cells: ProbeCells, method, queries: np.ndarray, codes: np.ndarray) -> list[tuple]:
+    pairs = []
+    for table in range(TABLES):
+        homes = (table << cells.bits) + (codes >> 16 * table) % 2**cells.bits
+        for cell in np.unique(homes):
+            held = np.flatnonzero(homes == cell)
+            for asking, places in method(int(cell), queries, codes[held]):
+                pairs += zip(asking.tolist(), held[places].tolist())
+    return sorted(pairs)
+
+
+@pytest.mark.parametrize("bits", [0, 5, 16])
+@pytest.mark.parametrize("radius", [0, 2, 9, 26, 64])
+def test_the_cells_give_every_pair_within_the_radius_once(bits, radius):
+    draw, cells = np.random.default_rng(radius), ProbeCells(bits, radius, 100)
+    flips = np.packbits(draw.random((300, 64)) < draw.random((300, 1)) ** 2 / 2, axis=1).view(np.int64).ravel()
+    codes = flips ^ np.int64(-0x123456789ABCDEF)
+    expected = np.argwhere(hamming_distance(codes[:20, None], codes) <= radius).tolist()
+    assert pairs_from_all_cells(cells, cells.within, codes[:20], codes) == list(map(tuple, expected))
+
+
+@pytest.mark.parametrize("n_copies", [0, 1500])
+def test_clustered_vectors_are_searched_in_few_cells_with_the_same_result(spark, monkeypatch, n_copies):
+    draw = np.random.default_rng(0)
+    vectors = [made_up.turned(draw, center, 0.995) for center in unit(draw.standard_normal((200, 64))).repeat(15, 0)]
+    rows = [(n, vector.tolist(), 0) for n, vector in enumerate(vectors + vectors[:1] * n_copies)]
+
+    def search(session):
+        table = made_up.embeddings(session, rows)
+        index = HashIndex.build(table)
+        return index, index.search(table.where("vec_id % 50 = 0"), recall=1.0)
+
+    _, in_shards = search(spark)
+    session, grids, covering = spark.newSession(), [], neighbors.Grid.covering
+    session.conf.set(BLOCK_VECTORS, "16")
+    monkeypatch.setattr(neighbors.Grid, "covering", lambda *shape: grids.append(shape) or covering(*shape))
+    index, in_cells = search(session)
+    assert_same_rows(in_cells.neighbors.toArrow(), in_shards.neighbors.toArrow())
+    # The one grid is the audit's.
+    assert len(grids) == 1
+
+    units = brute_force.unit_vectors(rows)
+    expected = {(query, n) for query in range(0, len(rows), 50) for n in brute_force.nearest(units, query, 5)}
+    assert set(map(tuple, in_cells.neighbors.select("query_id", "vec_id").collect())) == expected
+    codes, cells = index.quantizer.codes(np.array(vectors)), ProbeCells.for_rows(len(rows), in_cells.radius, 16)
+    assert len(pairs_from_all_cells(cells, cells.entries, codes[::50], codes)) < 0.05 * len(codes[::50]) * len(codes)
