@@ -72,7 +72,7 @@ class ByteBpe:
         Null and empty texts have no ids. The names of special tokens are ordinary text. A long text takes tens of
         times its size in memory. Other columns are not read, and an empty table gives no rows.
         """
-        encode = corpus_encoder(docs.sparkSession, self.encode_texts)
+        encode = corpus_encoder(self.encode_texts)
         return map_runs(id_and_text(docs), lambda run: {"ids": encode(run["text"])}, IDS_SCHEMA, size=RUN_BYTES)
 
     def decode(self, encoded: DataFrame) -> DataFrame:
@@ -82,7 +82,7 @@ class ByteBpe:
 
     def encode_and_decode(self, docs: DataFrame) -> DataFrame:
         """``decode(encode(docs))`` with one Python worker per task instead of two."""
-        encode = corpus_encoder(docs.sparkSession, self.encode_texts)
+        encode = corpus_encoder(self.encode_texts)
 
         def both(run: pa.RecordBatch) -> dict:
             ids = encode(run["text"])

@@ -123,7 +123,7 @@ def format_chats(
     vocabulary = [*bpe.tokens.to_pylist(), *(marker.encode() for marker in template.markers)]
     tokenize = partial(
         _tokenized_turns,
-        encode=corpus_encoder(spark, bpe.encode_texts),
+        encode=corpus_encoder(bpe.encode_texts),
         first_marker=len(bpe.tokens),
         learn_closing=template.learn_closing,
     )

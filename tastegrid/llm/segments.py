@@ -8,13 +8,14 @@ from __future__ import annotations
 
 import os
 import string
+import uuid
 from collections.abc import Callable
+from functools import lru_cache
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
 
 from tastegrid.llm.texts import binary_column, flat_bytes
 
@@ -26,6 +27,7 @@ IDS_SCHEMA = "doc_id long, ids binary"
 MEMORY_SCHEMA = pa.schema({"segment": pa.binary(), "ids": pa.binary()})
 MOST_REMEMBERED_BYTES = 32 << 20
 MOST_REMEMBERED_RUNS = 256
+MOST_REMEMBERED_ENCODERS = 2
 
 MOST_VOCABULARY_BYTES = 64 << 20
 
@@ -49,11 +51,10 @@ def read_vocabulary(name: str, folder: str | None = None) -> bytes:
     return path.read_bytes()
 
 
-def corpus_encoder(spark: SparkSession, encode: Encoder) -> Encoder:
+def corpus_encoder(encode: Encoder) -> Encoder:
     """An encoder for runs of texts that calls ``encode`` only on segments that its worker has not met lately."""
-    # A worker keeps its copy of a broadcast from task to task, so each has a private memory that outlives them.
-    memory = spark.sparkContext.broadcast([])
-    return lambda texts: encode_by_segment(texts, lambda distinct: _recall(distinct, encode, memory.value))
+    name = uuid.uuid4().hex
+    return lambda texts: encode_by_segment(texts, lambda distinct: _recall(distinct, encode, _memory_of(name)))
 
 
 def encode_by_segment(texts: pa.Array, encode: Encoder) -> pa.Array:
@@ -84,6 +85,12 @@ def as_strings(values: pa.Array) -> list[str]:
     return [(value or b"").decode(errors="replace") for value in values.cast(pa.large_binary()).to_numpy(False)]
 
 
+@lru_cache(MOST_REMEMBERED_ENCODERS)
+def _memory_of(encoder: str) -> list[pa.RecordBatch]:
+    """What this worker remembers for an encoder from task to task, until later encoders take its place."""
+    return []
+
+
 def _recall(distinct: pa.Array, encode: Encoder, memory: list[pa.RecordBatch]) -> pa.Array:
     """Encode what ``memory`` lacks and add it there. Beyond its bounds, the oldest additions are forgotten."""
     known, distinct = pa.Table.from_batches(memory, MEMORY_SCHEMA), distinct.cast(pa.binary())

@@ -49,7 +49,7 @@ def tokenize(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
     def encode(texts: pa.Array) -> pa.Array:
         return _encode(shipped.value, texts)
 
-    chosen = corpus_encoder(docs.sparkSession, encode) if _works_word_by_word(tokenizer) else encode
+    chosen = corpus_encoder(encode) if _works_word_by_word(tokenizer) else encode
     return map_runs(id_and_text(docs), lambda run: {"ids": chosen(run["text"])}, IDS_SCHEMA, size=RUN_BYTES)
 
 
