@@ -99,6 +99,25 @@ def nearest(vectors: dict[int, np.ndarray], query: int, k: int) -> list[int]:
     return sorted(vectors.keys() - {query}, key=lambda other: (-(vectors[other] @ vectors[query]), other))[:k]
 
 
+def forest_logits(forest, rows: dict[int, list[float]]) -> dict[int, float]:
+    """Each row walks down each tree, node by node."""
+    logits = dict.fromkeys(rows, forest.base)
+    for features, thresholds, leaves in zip(forest.features.tolist(), forest.thresholds.tolist(), forest.leaves):
+        for name, values in rows.items():
+            node = 0
+            while node < len(features):
+                node = 2 * node + (2 if values[features[node]] > thresholds[node] else 1)
+            logits[name] += leaves[node - len(features)]
+    return logits
+
+
+def pairwise_logit(model, terms: np.ndarray) -> float:
+    """A factorization machine's logit, from the product of every two known terms."""
+    known, machine = np.isin(model.vocabulary, terms), model.machine
+    products = machine.factors[:, known].T * machine.signs @ machine.factors[:, known]
+    return machine.bias + machine.weights[known].sum() + np.triu(products, 1).sum() / max(1, len(terms))
+
+
 def rule_spans(text: str | None) -> list[tuple[str, int, int]]:
     def digits(value: str) -> list[int]:
         return [int(digit) for digit in re.findall("[0-9]", value)]

@@ -13,7 +13,9 @@ import pytest
 
 import corpus_pipeline
 from tastegrid.llm import queries, queries_sql
+from tastegrid.llm.quality import fit_quality, text_statistics
 from tastegrid.llm.tokens import load_tokenizer
+from tastegrid.llm.toxicity import fit_toxicity, hashed_terms
 from tests.llm import brute_force, made_up
 from tests.support import Runner, assert_same_rows
 
@@ -127,6 +129,27 @@ def test_classifiers_are_accurate_on_held_out_documents(result, sample, query, c
         assert np.mean([row["predicted"] == label for row in judged if labels[row["doc_id"]] == label]) >= 0.7
 
 
+def assert_scores(scored: pa.Table, logits: dict[int, float], threshold: float) -> None:
+    expected = 1 / (1 + np.exp([-logits[doc_id] for doc_id in scored["doc_id"].to_pylist()]))
+    np.testing.assert_allclose(scored["score"], expected, atol=1e-6)
+    np.testing.assert_array_equal(scored["predicted"], expected >= threshold)
+
+
+def test_quality_scores_equal_a_walk_down_every_tree(spark, sample, result, texts):
+    labels = queries.training_labels(spark, sample.folder, "quality")
+    forest = fit_quality(queries.read_documents(spark, sample.folder), labels).forest
+    statistics = {doc_id: text_statistics(pa.array([text]))[0].tolist() for doc_id, text in texts.items()}
+    assert_scores(result(queries.quality_scores), brute_force.forest_logits(forest, statistics), 0.3)
+
+
+def test_toxicity_scores_equal_the_sum_over_terms_and_their_pairs(spark, sample, result, texts):
+    labels = queries.training_labels(spark, sample.folder, "toxic")
+    model = fit_toxicity(queries.read_documents(spark, sample.folder), labels)
+    terms = {doc_id: hashed_terms(pa.array([text]))[0].values.to_numpy() for doc_id, text in texts.items()}
+    logits = {doc_id: brute_force.pairwise_logit(model, own) for doc_id, own in terms.items()}
+    assert_scores(result(queries.toxicity_scores), logits, 0.5)
+
+
 def test_held_out_labels_are_never_learned_from(spark, sample):
     ids = [row.doc_id for row in queries.training_labels(spark, sample.folder, "toxic").collect()]
     assert ids and all(zlib.crc32(str(doc_id).encode()) % 5 for doc_id in ids)
@@ -171,15 +194,39 @@ def test_packed_sequences(result, texts):
     assert brute_force.assert_packed(pieces, 4096) <= 1.005 * sum(piece["length"] for piece in pieces) / 4096 + 1
 
 
-def test_each_pipeline_stage_takes_effect(spark, sample, result, tmp_path):
-    docs = spark.read.parquet(f"{sample.folder}/documents.parquet")
+def after_each_stage(spark, folder: str, tmp_path) -> dict[str, list[tuple]]:
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
     columns, after = docs.dtypes, {}
     for name, apply in corpus_pipeline.STAGES[:-1]:
-        apply(spark, docs, sample.folder).write.parquet(f"{tmp_path}/{name}.parquet")
+        apply(spark, docs, folder).write.parquet(f"{tmp_path}/{name}.parquet")
         docs = spark.read.parquet(f"{tmp_path}/{name}.parquet")
         assert docs.dtypes == columns
         after[name] = read(tmp_path, name, "doc_id", "text")
+    return after
 
+
+def test_each_pipeline_stage_keeps_the_right_odd_rows(spark, folders, result, tmp_path):
+    after, same = after_each_stage(spark, folders["odd"], tmp_path), brute_force.in_any_order
+    rejected = {row["doc_id"] for row in result(queries.toxicity_scores, "odd").to_pylist() if row["predicted"]}
+    assert same(after["toxicity"]) == same(row for row in made_up.odd_documents() if row[0] not in rejected)
+    firsts = {None, *brute_force.duplicate_classes(after["toxicity"]).values()}
+    assert {doc_id for doc_id, _ in after["near_duplicates"]} == firsts
+    assert same(after["near_duplicates"]) <= same(after["toxicity"]) and 2**63 - 1 not in firsts
+    cut = brute_force.kept_words(after["near_duplicates"], 50)
+    kept = ((doc_id, tuple(brute_force.verbatim_words(text))) for doc_id, text in after["repeated_passages"])
+    assert same(kept) == same((doc_id, words) for doc_id, total, words in cut if words or not total)
+    assert same(after["personal_data"]) == same(after["repeated_passages"])
+
+    tokenizer, pieces = load_tokenizer(queries.WORD_TOKENIZER), result(corpus_pipeline.run, "odd").to_pylist()
+    expected = []
+    for doc_id, text in after["personal_data"]:
+        ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], "<u4")
+        expected += [(doc_id, piece.tobytes()) for piece in np.split(ids, range(4096, len(ids), 4096))]
+    assert same((piece["doc_id"], piece["ids"]) for piece in pieces) == same(expected)
+
+
+def test_each_pipeline_stage_takes_effect(spark, sample, result, tmp_path):
+    after = after_each_stage(spark, sample.folder, tmp_path)
     labels, clean = read(sample.folder, "labels", "doc_id", "toxic"), dict(after["toxicity"])
     assert np.mean([doc_id in clean for doc_id, toxic in labels if toxic == 1]) < 0.15
     assert np.mean([doc_id in clean for doc_id, toxic in labels if toxic == 0]) > 0.99
