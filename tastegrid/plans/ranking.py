@@ -18,12 +18,16 @@ def top_n(df: DataFrame, by: Sequence[str], order: Sequence[Column | str], n: in
     """The first ``n`` rows of each group, with their ``rank`` from 1.
 
     Spark trims each group to ``n`` rows per partition before the shuffle, so a huge group is never gathered.
-    It does that only up to a limit on ``n``, which is raised for the session if need be.
+    It does that only up to the session's limit on ``n``; beyond it, a shuffle by group and partition trims them.
     """
+
+    def ranked(rows: DataFrame, *groups: str) -> DataFrame:
+        window = Window.partitionBy(*groups).orderBy(*order)
+        return rows.withColumn("rank", F.row_number().over(window)).where(f"rank <= {n}")
+
     if n > int(df.sparkSession.conf.get(TRIMMING_LIMIT)):
-        df.sparkSession.conf.set(TRIMMING_LIMIT, str(n))
-    window = Window.partitionBy(*by).orderBy(*order)
-    return df.withColumn("rank", F.row_number().over(window)).where(f"rank <= {n}")
+        df = ranked(df.withColumn("_source", F.spark_partition_id()), *by, "_source").drop("_source")
+    return ranked(df, *by)
 
 
 def with_index(df: DataFrame, order: Sequence[Column | str], name: str) -> Staged:

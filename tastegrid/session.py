@@ -13,6 +13,8 @@ DEFAULT_SETTINGS = {
     # Iterative jobs checkpoint often; let Spark drop the checkpoints that nothing uses any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Trim long top lists, too, before they are shuffled.
+    "spark.sql.optimizer.windowGroupLimitThreshold": "100000",
     "spark.sql.session.timeZone": "UTC",
     # The streams that remove repeats remember every distinct pair, which would outgrow the heap.
     "spark.sql.streaming.stateStore.providerClass": (
