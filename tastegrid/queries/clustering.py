@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tastegrid.functions import vectors
 from tastegrid.jobs import clustering
-from tastegrid.operators import centers, components, diameters, feedback, nearest
+from tastegrid.operators import centers, components, decomposition, diameters, feedback, nearest
 from tastegrid.operators.factors import FACTORS
 from tastegrid.operators.matrices import valid_rows
 from tastegrid.plans.staging import checkpoint, scratch_path
