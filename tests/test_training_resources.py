@@ -23,3 +23,13 @@ def test_a_run_leaves_only_its_model_on_disk(spark, monkeypatch):
     assert len(resources.checkpoints(spark) - before) == 1
     assert shuffled < trained.rows.size
     assert trained.model.rows().count() == 300
+
+
+def test_trials_with_the_same_draws_share_their_plans_and_equal_separate_runs(spark, monkeypatch):
+    grid = [replace(SHORT, epochs=2, **own) for own in ({}, {"seed": 1}, {"factors": 3, "regularization": 0.1})]
+    data = training.TrainingSet.prepare(pairs_of(spark, LIKED), SHORT)
+    alone = [training.fit(data, settings).history for settings in grid]
+    plan, plans = training.TrainingSet.plan, []
+    monkeypatch.setattr(training.TrainingSet, "plan", lambda *given: plans.append(given) or plan(*given))
+    np.testing.assert_allclose([trained.history for trained in training.fit_each(data, grid)], alone, rtol=1e-12)
+    assert len(plans) == 4
