@@ -33,3 +33,14 @@ def test_trials_with_the_same_draws_share_their_plans_and_equal_separate_runs(sp
     monkeypatch.setattr(training.TrainingSet, "plan", lambda *given: plans.append(given) or plan(*given))
     np.testing.assert_allclose([trained.history for trained in training.fit_each(data, grid)], alone, rtol=1e-12)
     assert len(plans) == 4
+
+
+def test_a_task_makes_only_one_copy_of_its_vectors():
+    n, vectors = 20_000, np.ones((40_000, 200), "f")
+    rows = {"side": ["item", "user"] * n, "id": np.arange(2 * n) // 2, "vec": arrays.from_matrix(vectors)}
+    rows |= {name: np.full(2 * n, value) for name, value in {"bias": 0.0, "home": -1, "tile": 0}.items()}
+    rows = pa.Table.from_batches(pa.table(rows).to_batches(1000))
+    visit = dict.fromkeys(["user_id", "home", "tile", "next_tile", "stratum", "done"], [0])
+    visit = pa.table({**visit, "quota": [9], "upto": [9], "items": [[3]]})
+    batches = training._train_block(rows, visit, training.Draws(range(1, 2), 9, 1), replace(SHORT, factors=200))
+    assert resources.peak_bytes(batches) < 1.5 * vectors.nbytes
