@@ -38,3 +38,21 @@ def test_a_hub_and_missing_repeated_and_null_indices_count_as_in_a_join(spark):
     rows = [(3, [1.0]), (3, [2.0]), (None, [5.0]), (4, [None]), *((j, [1.0]) for j in range(9, 500))]
     product = matrix_of(session, DENSE).times(small_table(session, rows, "idx long, vec array<double>"), 1)
     assert_allclose(vectors_of(product)[:, 0], 3 * DENSE[:, 3] + DENSE[:, 9:].sum(axis=1), atol=1e-12)
+
+
+def test_a_tall_basis_stores_only_what_a_step_adds(spark, monkeypatch):
+    store, widths = spectral.in_buckets, []
+
+    def recording_store(*given):
+        stored = store(*given)
+        widths.append(len(stored.first()["vec"]))
+        return stored
+
+    monkeypatch.setattr(spectral, "BASIS_ROWS", 100)
+    monkeypatch.setattr(spectral, "BLOCKS_BEFORE_RESTART", 4)
+    monkeypatch.setattr(spectral, "in_buckets", recording_store)
+    dense = DENSE / np.sqrt(np.arange(1, 301))[:, None]
+    found, (_, values, right) = spectral.truncated_svd(matrix_of(spark, dense), 5), np.linalg.svd(dense)
+    assert_allclose(found.values, values[:5])
+    assert_allclose(np.abs(right[:5] @ vectors_of(found.right.df)), np.eye(5), atol=1e-4)
+    assert widths[:9] == [8] * 8 + [24]
