@@ -56,3 +56,10 @@ def test_a_tall_basis_stores_only_what_a_step_adds(spark, monkeypatch):
     assert_allclose(found.values, values[:5])
     assert_allclose(np.abs(right[:5] @ vectors_of(found.right.df)), np.eye(5), atol=1e-4)
     assert widths[:9] == [8] * 8 + [24]
+
+
+def test_centred_components_need_no_join_by_column(spark, monkeypatch):
+    monkeypatch.delattr(SparseMatrix, "_by_column")
+    dense = DENSE / np.arange(1, 301)[:, None]
+    found = components.leading_components(matrix_of(banded(spark), dense).entries.toDF("id", "dim", "value"), 2)
+    assert_allclose(found.values, np.linalg.svd(dense - dense.mean(axis=0))[1][:2])
