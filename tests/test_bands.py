@@ -63,3 +63,13 @@ def test_centred_components_need_no_join_by_column(spark, monkeypatch):
     dense = DENSE / np.arange(1, 301)[:, None]
     found = components.leading_components(matrix_of(banded(spark), dense).entries.toDF("id", "dim", "value"), 2)
     assert_allclose(found.values, np.linalg.svd(dense - dense.mean(axis=0))[1][:2])
+
+
+def test_a_step_with_a_tall_basis_shuffles_one_block_of_vectors(spark, monkeypatch):
+    monkeypatch.setattr(spectral, "BASIS_ROWS", 100)
+    matrix = matrix_of(banded(spark), DENSE)
+    factors = [matrix.transposed, matrix]
+    assert all(factor._by_row.partitions for factor in factors)
+    found, shuffled = with_shuffled_bytes(spark, lambda: spectral.leading_eigenpairs(factors, 5, max_iterations=3))
+    assert found.iterations == 3
+    assert shuffled < (1 + 3) * 400 * 130
