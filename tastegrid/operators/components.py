@@ -24,7 +24,7 @@ from tastegrid.functions.arrays import from_matrix, to_matrix
 from tastegrid.functions.vectors import array_sql, is_finite, vector_sum
 from tastegrid.operators.decomposition import RANK_TOLERANCE, Projection, Summary, Svd
 from tastegrid.operators.matrices import matrix_cells
-from tastegrid.operators.sparse import SparseMatrix, vector_block
+from tastegrid.operators.sparse import SparseMatrix, product_times, vector_block
 from tastegrid.operators.spectral import NOISE, block_width, leading_eigenpairs
 from tastegrid.plans.joins import fits_broadcast, lookup
 from tastegrid.plans.staging import Staged, small_table, stage
@@ -111,11 +111,12 @@ def pca(rows: DataFrame, k: int) -> Projection:
 class _SparseScatter:
     """The centred matrix's transpose times itself, which is that of the raw one less ``n`` times the means' product.
 
+    The two ``factors`` carry the means as one more row, so that a product is centred without a join.
     ``column_ids`` has each ``idx`` with its ``mean``, and the matrix's ``squares`` as a metric. Results below
     ``noise`` mean nothing.
     """
 
-    matrix: SparseMatrix
+    factors: tuple[SparseMatrix, SparseMatrix]
     column_ids: Staged
     noise: float
 
@@ -129,14 +130,14 @@ class _SparseScatter:
             F.expr(f"{mean} AS mean"), F.expr(f"{stored} + ({n} - count(1)) * pow({mean}, 2) AS squares")
         )
         columns = stage(columns, squares="nvl(sum(squares), 0)", of_means=f"nvl(sum({n} * mean * mean), 0)")
-        return cls(matrix, columns.select("idx", "mean"), NOISE * columns.metrics["of_means"])
+        left = right = matrix
+        if centered:
+            spare = _unused_index(matrix.row_ids.df)
+            left, right = (_with_row(matrix, spare, columns.df, value) for value in (f"-{n} * mean", "mean"))
+        return cls((left.transposed, right), columns.select("idx", "mean"), NOISE * columns.metrics["of_means"])
 
     def times(self, vectors: DataFrame, width: int) -> DataFrame:
-        overlaps = {f"along{n}": f"sum(mean * vec[{n}])" for n in range(width)}
-        given = stage(vectors.join(self.column_ids.df, "idx"), **overlaps)
-        shifts = array_sql([self.matrix.row_ids.rows * given.metrics[name] for name in overlaps])
-        raw = self.matrix.transposed.times(self.matrix.times(given.df, width), width).join(self.column_ids.df, "idx")
-        return raw.selectExpr("idx", f"zip_with(vec, {shifts}, (x, shift) -> x - mean * shift) AS vec")
+        return product_times(self.factors, vectors, width)
 
 
 @dataclass(frozen=True)
@@ -184,6 +185,19 @@ class _DenseScatter:
         return products.groupBy("idx").agg(vector_sum("vec", width).alias("vec"))
 
 
+def _unused_index(indices: DataFrame) -> int:
+    free = indices.selectExpr("try_add(idx, 1) AS idx").join(indices, "idx", "left_anti")
+    return free.selectExpr("nvl(min(idx), 0)").first()[0]
+
+
+def _with_row(matrix: SparseMatrix, index: int, columns: DataFrame, value: str) -> SparseMatrix:
+    """The matrix with a new row, which has the SQL ``value`` at each ``idx`` of ``columns``."""
+    ids, row = matrix.row_ids, columns.selectExpr(f"{index}L", "idx", value)
+    with_new = ids.df.union(small_table(columns.sparkSession, [(index,)], "idx long"))
+    grown = Staged(with_new, ids.rows + 1, ids.size + ids.size // max(1, ids.rows))
+    return SparseMatrix(matrix.entries.union(row), grown, matrix.column_ids)
+
+
 def _in_one_pass(rows: DataFrame, k: int, centered: bool) -> Components:
     summary = Summary.of(rows)
     found = Svd.of(summary.factor[1:, 1:]) if centered else summary.svd()

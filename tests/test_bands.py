@@ -73,3 +73,14 @@ def test_a_step_with_a_tall_basis_shuffles_one_block_of_vectors(spark, monkeypat
     found, shuffled = with_shuffled_bytes(spark, lambda: spectral.leading_eigenpairs(factors, 5, max_iterations=3))
     assert found.iterations == 3
     assert shuffled < (1 + 3) * 400 * 130
+
+
+def test_centring_a_product_shuffles_nothing_more(spark):
+    session, vectors, centred = banded(spark), np.sin(np.arange(3200)).reshape(400, 8), DENSE - DENSE.mean(axis=0)
+    cells = matrix_of(session, DENSE).entries.selectExpr(f"{2**63 - 1}L - i AS id", "j AS dim", "value")
+    scatter = components._SparseScatter.of(cells, centered=True)
+    block = checkpoint(points_of(session, vectors).toDF("idx", "vec"))
+    scatter.times(block, 8)
+    product, shuffled = with_shuffled_bytes(spark, lambda: checkpoint(scatter.times(block, 8)))
+    assert_allclose(vectors_of(product), centred.T @ centred @ vectors, atol=1e-10)
+    assert shuffled < 400 * 150
