@@ -84,3 +84,11 @@ def test_centring_a_product_shuffles_nothing_more(spark):
     product, shuffled = with_shuffled_bytes(spark, lambda: checkpoint(scatter.times(block, 8)))
     assert_allclose(vectors_of(product), centred.T @ centred @ vectors, atol=1e-10)
     assert shuffled < 400 * 150
+
+
+def test_cooccurrence_counts_a_hub_once_and_a_null_row_never(spark):
+    session, visits = banded(spark, task_rows=350), (DENSE[:40] != 0).astype(float)
+    cells = small_table(session, [*np.argwhere(visits).tolist(), (None, 7)], "i long, j long")
+    matrix, vectors = SparseMatrix.of(cells, "i", "j", "1"), np.sin(np.arange(3200)).reshape(400, 8)
+    product = spectral.product_times([matrix.transposed, matrix], points_of(session, vectors).toDF("idx", "vec"), 8)
+    assert_allclose(vectors_of(product), visits.T @ visits @ vectors, atol=1e-10)
