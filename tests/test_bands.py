@@ -70,9 +70,12 @@ def test_a_step_with_a_tall_basis_shuffles_one_block_of_vectors(spark, monkeypat
     matrix = matrix_of(banded(spark), DENSE)
     factors = [matrix.transposed, matrix]
     assert all(factor._by_row.partitions for factor in factors)
+    # Spark may drop the files of earlier steps meanwhile, so the shuffles are counted as well.
+    first_shuffle = spark._jsc.sc().newShuffleId() + 1
     found, shuffled = with_shuffled_bytes(spark, lambda: spectral.leading_eigenpairs(factors, 5, max_iterations=3))
     assert found.iterations == 3
     assert shuffled < (1 + 3) * 400 * 130
+    assert spark._jsc.sc().newShuffleId() - first_shuffle <= 1 + 3
 
 
 def test_centring_a_product_shuffles_nothing_more(spark):
