@@ -4,6 +4,7 @@ import numpy as np
 import pyarrow as pa
 
 from tastegrid.plans import blocks
+from tests.resources import peak_bytes
 
 
 def test_a_long_run_reaches_a_worker_in_small_batches(spark, monkeypatch):
@@ -33,3 +34,17 @@ def test_blocks_are_rebuilt_wherever_their_pieces_and_the_batches_end(monkeypatc
         passing = sum(run, [])
         rows = pa.table({"held": [held] + [[]] * (len(passing) - 1), "passing": passing})
         assert list(blocks._unpack(iter(rows.to_batches(7)))) == tables
+
+
+def test_a_worker_holds_one_batch_of_a_run_and_no_copy_of_it():
+    block = next(blocks._pack(iter([pa.record_batch({"id": np.arange(100_000)})])))["rows"].flatten()
+    nothing, held_on_arrival = pa.array([[]] * 25 * len(block), pa.list_(pa.binary())), []
+
+    def batches():
+        for _ in range(3):
+            held_on_arrival.append(pa.total_allocated_bytes())
+            yield pa.record_batch({"held": nothing, "passing": pa.concat_arrays([block] * 25)})
+
+    assert peak_bytes(blocks._unpack(batches())) < 1.25 * 25 * block.nbytes
+    assert np.ptp(held_on_arrival) < 3 * block.nbytes
+    assert [table.num_rows for table in blocks._unpack(batches())] == [100_000] * 75
