@@ -56,7 +56,7 @@ def deflate_by_vector(spark: SparkSession, folder: str) -> DataFrame:
 def cooccurrence_eigenvector(spark: SparkSession, folder: str) -> DataFrame:
     """Each item's centrality in the co-occurrence matrix, which is applied through users and never built."""
     visits = SparseMatrix.of(inputs.positives(spark, folder), "user_id", "item_id", "1")
-    entries = spectral.leading_eigenpairs([visits.transposed, visits], 1).entries()
+    entries = spectral.leading_eigenpairs([visits.transposed, visits], 1, is_nonnegative=True).entries()
     return entries.selectExpr("idx AS item_id", "greatest(entry, 0) AS centrality", "eigenvalue")
 
 

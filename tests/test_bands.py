@@ -3,12 +3,14 @@
 import numpy as np
 from numpy.testing import assert_allclose
 
-from tastegrid.operators import components, spectral
+from tastegrid.operators import components, sparse, spectral
 from tastegrid.operators.sparse import SparseMatrix
 from tastegrid.plans.limits import BROADCAST_BYTES, TASK_ROWS
 from tastegrid.plans.staging import checkpoint, small_table
+from tastegrid.queries import inputs
+from tastegrid.queries.sparse import cooccurrence_eigenvector
 from tests.resources import limited, with_shuffled_bytes
-from tests.support import points_of, vectors_of
+from tests.support import frame_of, points_of, vectors_of
 
 RANDOM = np.random.default_rng(2)
 DENSE = RANDOM.normal(size=(300, 400)) * (RANDOM.random((300, 400)) < 0.1)
@@ -95,3 +97,17 @@ def test_cooccurrence_counts_a_hub_once_and_a_null_row_never(spark):
     matrix, vectors = SparseMatrix.of(cells, "i", "j", "1"), np.sin(np.arange(3200)).reshape(400, 8)
     product = spectral.product_times([matrix.transposed, matrix], points_of(session, vectors).toDF("idx", "vec"), 8)
     assert_allclose(vectors_of(product), visits.T @ visits @ vectors, atol=1e-10)
+
+
+def test_centrality_in_a_long_catalogue_moves_one_number_per_item_and_step(spark, monkeypatch):
+    visits, multiply, widths = (DENSE != 0).astype(float), sparse.band_products, []
+    positives = small_table(spark, np.argwhere(visits).tolist(), "user_id long, item_id long")
+    monkeypatch.setattr(inputs, "positives", lambda *_: positives)
+    monkeypatch.setattr(spectral, "BASIS_ROWS", 100)
+    monkeypatch.setattr(sparse, "VECTOR_ROWS", 100)
+    monkeypatch.setattr(sparse, "band_products", lambda *given: widths.append(given[2]) or multiply(*given))
+    found = frame_of(cooccurrence_eigenvector(spark, ""), "item_id")
+    values, vectors = np.linalg.eigh(visits.T @ visits)
+    assert_allclose(found["eigenvalue"], values[-1])
+    assert np.linalg.norm(found["centrality"] - np.abs(vectors[:, -1])) < 1e-5
+    assert set(widths) == {1}
