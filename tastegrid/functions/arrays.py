distance_correlation: measure tiles by matrix products

Symptom: Ten times the rows took over twenty times the CPU: 0.6 s for 1,200 rows and 12.8 s for 12,000.
Evidence: 11.9 of the 12.8 s were Python time in the tile stage, which subtracted column by column for each of nine views and masked every slice. Shuffle is already linear, 0.05 and 0.46 MB.
Fix: One matrix product per view gives the squared distances. Near rows are still measured by differences, so copies stay exactly 0 apart, and a diagonal tile skips its lower half.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1008 -> 449 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.00 GB, longest task 28 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 21892 -> 9609 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.02 -> 0.02 GB, longest task 85 -> 42 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 1008 -> 537 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.00 -> 0.00 GB, longest task 29 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -9,6 +9,9 @@ import pyarrow as pa
 
 SLICE_CELLS = 1 << 18
 
+# A squared distance below this share of a row's squared length loses too many digits in a dot product.
+NEAR = 1e-4
+
 
 def to_matrix(vectors: pa.Array | pa.ChunkedArray, dim: int = -1) -> np.ndarray:
     """A column of equally long lists as a read-only matrix. An empty column needs ``dim``."""
@@ -61,6 +64,29 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return np.sqrt(squared_distances(a, b))
 
 
+def pair_distances(a: np.ndarray, b: np.ndarray, is_diagonal: bool) -> Iterator[np.ndarray]:
+    """The :func:`distances` end to end, a few rows of ``a`` at a time. If ``b`` is ``a`` again, each pair comes once.
+
+    One matrix product gives ``|a|^2 - 2 a.b + |b|^2`` about the rows' median. Where that cancels, the rows are
+    measured by differences, so copies are still exactly 0 apart. Other equal distances may differ in their last bits.
+    """
+    origin = np.median(b, axis=0)
+    squares, other_squares = (np.square(rows - origin).sum(axis=1) for rows in (a, b))
+    left = np.column_stack([squares, -2 * (a - origin), np.ones(len(a))])
+    right = np.ascontiguousarray(np.column_stack([np.ones(len(b)), b - origin, other_squares]).T)
+    for part in row_slices(len(a), 4 * len(b)):
+        later = slice(part.stop if is_diagonal else 0, None)
+        if is_diagonal:
+            yield distances(a[part], a[part])[np.triu_indices(part.stop - part.start, 1)]
+        with np.errstate(invalid="ignore", over="ignore"):
+            apart = left[part] @ right[:, later]
+            is_near = ~(apart.min(axis=0) >= NEAR * other_squares[later])
+            np.sqrt(apart, out=apart)
+        if is_near.any():
+            apart[:, is_near] = distances(a[part], b[later][is_near])
+        yield apart.ravel()
+
+
 def lengths(matrix: np.ndarray) -> np.ndarray:
     """Euclidean length along the last axis."""
     return np.sqrt(np.einsum("...i,...i->...", matrix, matrix))
