similar_items: take each vector to its block in one shuffle

Symptom: A 44 MB rating log made the query write and read 261 MB of shuffle.
Evidence: 130 MB were the same vectors moving three times: 66 MB to gather their scaled entries, then 32 MB each into held and passing blocks. Scaling also broadcast all norms, a table that grows with the catalogue.
Fix: Entries are dealt by id once, scaled where they arrive and stored in blocks as they lie. Both sides of a search, and its meetings with very long vectors, share those blocks. The norms are no longer broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2336 -> 1948 s, shuffle 4.09 -> 2.26 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 203 -> 168 MB; at 6 GB of input CPU 29817 -> 28186 s, shuffle 34.47 -> 22.56 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 52 -> 58 s, peak JVM execution memory of a task 642 -> 847 MB; with hot keys, at 1 GB of input CPU 1862 -> 1675 s, shuffle 3.12 -> 1.78 GB, spill 0.00 -> 0.00 GB, read 0.42 -> 0.42 GB, longest task 35 -> 32 s, peak JVM execution memory of a task 170 -> 103 MB.

@@ -44,10 +44,13 @@ class Blocks:
     partitions: int
 
     @classmethod
-    def store(cls, df: DataFrame, block: str, count: int, *order: str) -> Blocks:
-        """Sort the rows into ``count`` blocks, each in a partition of its own. ``block`` is SQL for a row's number."""
-        dealt = df.repartitionById(count, F.expr(f"int({block})")).sortWithinPartitions(*order)
-        return cls(checkpoint(dealt.mapInArrow(_pack, BLOCK_SCHEMA)), count)
+    def store(cls, df: DataFrame, block: str | None, count: int, *order: str) -> Blocks:
+        """Sort the rows into ``count`` blocks, each in a partition of its own. ``block`` is SQL for a row's number.
+
+        Without it, the table's own partitions are merged into the blocks, and nothing is shuffled.
+        """
+        dealt = df.coalesce(count) if block is None else df.repartitionById(count, F.expr(f"int({block})"))
+        return cls(checkpoint(dealt.sortWithinPartitions(*order).mapInArrow(_pack, BLOCK_SCHEMA)), count)
 
     @classmethod
     def single_run(cls, df: DataFrame) -> Blocks:
