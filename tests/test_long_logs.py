@@ -1,13 +1,16 @@
 """A task's share of a rating log does not grow with the log."""
 
+import pytest
 from pyspark.sql import functions as F
 
+from tastegrid.operators import neighborhood
 from tastegrid.operators.feedback import utility_matrix
 from tastegrid.operators.neighborhood import user_based_scores
 from tastegrid.plans import joins
 from tastegrid.plans.limits import BROADCAST_BYTES, TASK_ROWS, cores
-from tastegrid.plans.staging import checkpoint, stage
+from tastegrid.plans.staging import checkpoint, small_table, stage
 from tests.resources import limited
+from tests.support import rows_of
 
 
 def largest_task(df) -> int:
@@ -23,6 +26,28 @@ def test_a_busy_neighbour_is_averaged_in_tasks_of_bounded_size(spark):
     assert largest_task(scores) < 4000
 
 
+@pytest.mark.parametrize("neighbor", ["id % 100", "IF(id < 1000, 0, id % 100)"], ids=["even", "one busy"])
+def test_supplied_ratings_are_joined_and_averaged_in_small_tasks(spark, monkeypatch, neighbor):
+    session, joined = limited(spark, {TASK_ROWS: 4000, BROADCAST_BYTES: 0}), []
+    monkeypatch.setattr(neighborhood, "lookup", lambda *a, **b: joined.append(joins.lookup(*a, **b)) or joined[0])
+    ratings = session.range(4000).selectExpr("id DIV 40 AS user_id", "id % 40 AS item_id", "2D AS rating")
+    neighbors = session.range(2000).selectExpr("id AS user_id", f"{neighbor} AS neighbor_id")
+    scores = checkpoint(user_based_scores(stage(ratings), neighbors, None))
+    assert rows_of(scores.groupBy("score", "n_ratings").count()) == [(2, 1, 80_000)]
+    assert largest_task(checkpoint(joined[0])) < 2 * 4000
+    assert largest_task(scores) < 0.6 * 4000
+
+
+@pytest.mark.parametrize("id_type", ["long", "int"])
+def test_null_repeated_and_missing_neighbours_score_alike_in_either_plan(either_spark, id_type):
+    rated = [(1, 7, 2.0), (2, 7, 5.0), (2, 8, None), (None, 7, 1.0)]
+    ratings = stage(small_table(either_spark, rated, "user_id long, item_id long, rating double"))
+    links = [(10, 1), (10, 1), (10, 2), (11, None), (12, 99), (None, 1)]
+    neighbors = small_table(either_spark, links, f"user_id long, neighbor_id {id_type}")
+    assert rows_of(user_based_scores(ratings, neighbors)) == [(None, 7, 2, 1), (10, 7, 3, 3), (10, 8, None, 1)]
+    assert rows_of(user_based_scores(ratings, neighbors.where("user_id = 0"))) == []
+
+
 def test_a_long_log_is_merged_in_tasks_of_bounded_size(spark):
     n = 4000 * cores(spark)
     columns = "id AS seq", f"id % {n} DIV 20 AS user_id", "id % 20 AS item_id", f"1D + id DIV {n} AS rating"
